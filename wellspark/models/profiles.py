@@ -40,11 +40,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     """Add a ``cluster_id`` by k-means. Cluster 0 has the greatest share in its first period."""
     features = array_to_vector(F.array(SHARES))
     profiles = materialize(profiles)
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_id", F.lit(0))
-
     # Equal profiles enter once, with a weight, so that copies cannot crowd out starting centres.
     shapes = profiles.groupBy(SHARES).count().withColumn("features", features)
+    if shapes.limit(2).count() < 2:
+        return profiles.withColumn("cluster_id", F.lit(0))
+
     for attempt in range(_SEEDINGS):
         means = KMeans(k=clusters, weightCol="count", maxIter=300, tol=1e-9, seed=seed + attempt)
         model = means.fit(shapes)

@@ -52,3 +52,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     """All rows of all batches. Columns are matched by name, and absent ones are null."""
     return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), batches)
+
+
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """One row per column, with its position from 1, its type and its count of non-null values."""
+    columns = [
+        F.struct(
+            F.lit(position).alias("position"),
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("column_type"),
+            F.count(F.col(f"`{name}`")).alias("filled_rows"),
+        )
+        for position, (name, kind) in enumerate(rows.dtypes, 1)
+    ]
+    return rows.agg(F.array(columns).alias("columns")).select(F.inline("columns"))

@@ -15,9 +15,14 @@ from wellspark.operators.ranking import first_per_key, top_per_key
 from wellspark.sources.scratch import materialize
 
 
+def in_state(bottom_holes: DataFrame, state_text: str) -> DataFrame:
+    """Note that the test is for a part of the text: ``ak`` finds North Dakota and not Alaska."""
+    return bottom_holes.where(contains_any_case("state_name", state_text))
+
+
 def typed_bottom_holes(bottom_holes: DataFrame, state_text: str) -> DataFrame:
     """The state's bottom holes under the master's column names; unreadable values are null."""
-    return bottom_holes.where(contains_any_case("state_name", state_text)).select(
+    return in_state(bottom_holes, state_text).select(
         F.col("api").alias("api_fm"),
         F.col("histoper").alias("original_operator"),
         F.col("symcode").alias("primary_fluid"),

@@ -87,6 +87,14 @@ def freshness(wells: DataFrame, history: DataFrame, last_day: date) -> DataFrame
     )
 
 
+def booked_readings(readings: DataFrame, master: DataFrame) -> DataFrame:
+    """Each reading once for every well whose property code its ``reading_key`` starts with."""
+    codes = master.select("well_key", "property_code")
+    keyed = readings.withColumnRenamed("well_key", "reading_key")
+    prefixed = with_prefixes(keyed, "reading_key", codes, "property_code")
+    return skew_join(prefixed, codes, ["property_code"]).select(*codes.columns, *keyed.columns)
+
+
 def days_after_marks(readings: DataFrame, marks: DataFrame, last_day: date) -> DataFrame:
     """The settled days after each well's mark, from the readings booked to its property code.
 

@@ -46,21 +46,33 @@ def latest_completions(completions: DataFrame, ties: Sequence[ColumnOrName]) ->
     return first_per_key(completions.where(none_null("well_key")), [well_of("well_key")], order)
 
 
+def clean_attributes(attributes: DataFrame) -> DataFrame:
+    """The hand-kept attributes with null for ``NA``, in whatever format they came."""
+    return attributes.withColumns(
+        {name: F.nullif(name, F.lit(NULL_TEXT)) for name in attributes.columns}
+    )
+
+
 def with_attributes(completions: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Add the hand-kept attributes of each full completion key.
+    """Pair each completion with every attribute row of its full key, or with nulls."""
+    return skew_join(completions, attributes, ["well_key"], "left")
 
-    Of conflicting attribute rows the least is taken, so that no completion is ever repeated.
-    """
-    cells = [F.nullif(name, F.lit(NULL_TEXT)).alias(name) for name in attributes.columns]
-    chosen = first_per_key(attributes.select(cells), ["well_key"], attributes.columns)
-    return skew_join(completions, chosen, ["well_key"], "left")
+
+def latest_described(completions: DataFrame) -> DataFrame:
+    """The completion that describes each well: ties go by area, field, key and the other values."""
+    described = describe_completions(completions)
+    return latest_completions(described, [*_area_order(), *described.columns])
 
 
 def basic_master(completions: DataFrame, attributes: DataFrame, areas: Sequence[str]) -> DataFrame:
-    """One row per well in the areas: its latest completion there, and that one's attributes."""
-    described = describe_completions(in_areas(completions, areas))
-    latest = latest_completions(described, [*_area_order(), *described.columns])
-    return with_attributes(latest, attributes).withColumn("well_key", well_of("well_key"))
+    """One row per well in the areas: its latest completion there, and that one's attributes.
+
+    Of conflicting attribute rows the least is taken. Both sides are reduced to one row per key
+    before they are joined, so repeated keys never multiply.
+    """
+    latest = latest_described(in_areas(completions, areas))
+    chosen = first_per_key(clean_attributes(attributes), ["well_key"], attributes.columns)
+    return with_attributes(latest, chosen).withColumn("well_key", well_of("well_key"))
 
 
 def is_storage(storage_text: str) -> Column:

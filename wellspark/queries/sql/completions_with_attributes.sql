@@ -1,0 +1,2 @@
+-- uses: described_completions, attribute_csv_ingest
+SELECT * FROM described_completions LEFT JOIN attribute_csv_ingest USING (well_key)

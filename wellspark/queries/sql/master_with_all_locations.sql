@@ -1,0 +1,2 @@
+-- uses: well_master_basic, well_locations
+SELECT * FROM well_master_basic LEFT JOIN well_locations USING (api_fm)

@@ -11,6 +11,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset this would be the NUL character, which would then vanish from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": NULL_TEXT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
