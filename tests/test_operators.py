@@ -14,7 +14,7 @@ from wellspark.operators.asof import asof_join
 from wellspark.operators.changes import apply_changes, find_changes
 from wellspark.operators.columns import SchemaError, check_schema, conform, union_batches
 from wellspark.operators.components import with_components
-from wellspark.operators.joins import skew_join, with_group_totals, with_prefixes
+from wellspark.operators.joins import prefix_join, skew_join, with_group_totals
 from wellspark.operators.quantiles import exact_quantiles
 
 
@@ -71,9 +71,9 @@ def test_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure):
 def test_prefixes_are_literal_and_join_by_equality(spark):
     rows = frame(spark, "key string", [("abc",), ("ab",), ("a_",), ("ABC",), ("",), (None,)])
     codes = frame(spark, "code string", [("ab",), ("abc",), ("a_",), ("%",), ("",), (None,)])
-    joined = with_prefixes(rows, "key", codes, "code").join(codes, "code")
+    joined = prefix_join(rows, "key", codes, "code").select("code", "key")
     assert_rows(joined, [("ab", "abc"), ("abc", "abc"), ("ab", "ab"), ("a_", "a_")])
-    assert with_prefixes(rows, "key", codes.limit(0), "code").isEmpty()
+    assert prefix_join(rows, "key", codes.limit(0), "code").isEmpty()
 
 
 def test_first_per_key_limits_before_the_shuffle(spark):

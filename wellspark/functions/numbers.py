@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from wellspark.functions import ColumnOrName, as_column
+from wellspark.functions.arrays import once
 from wellspark.functions.text import matches
 
 # A sign, digits with an optional point (group 1) and an exponent, with spaces around them.
@@ -30,6 +31,19 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))
 
 
+def small_median(value: ColumnOrName) -> Column:
+    """An aggregate median for groups of bounded size, such as the days of a month.
+
+    Spark's ``median`` builds a hash table per group, which dominates where groups are tiny.
+    """
+
+    def middle(ordered: Column) -> Column:
+        low, high = F.shiftright(F.size(ordered) - 1, 1), F.shiftright(F.size(ordered), 1)
+        return (F.get(ordered, low) + F.get(ordered, high)) / 2
+
+    return once(F.sort_array(F.collect_list(value)), middle)
+
+
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole``, null unless ``whole`` is above 0."""
     whole = as_column(whole)

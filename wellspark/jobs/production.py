@@ -93,9 +93,11 @@ def upsert_late_days(
         last_day=settings.last_settled_day,
     )
     days = materialize(days)
-    before = history.read().select(*WELL_DAY, F.lit("updated").alias("change_kind"))
-    history.upsert(materialize(production.recompute_days(readings, days)), WELL_DAY)
-    kinds = days.join(before, WELL_DAY, "left").fillna({"change_kind": "inserted"})
+    stored = history.read_around(days).select(*WELL_DAY, F.lit("updated").alias("change_kind"))
+    changes = production.recompute_days(readings, days).join(stored, WELL_DAY, "left")
+    changes = materialize(changes.fillna({"change_kind": "inserted"}))
+    history.upsert(changes, WELL_DAY)
+    kinds = changes.select(*WELL_DAY, "change_kind")
     return history.read().join(kinds, WELL_DAY, "left").fillna({"change_kind": "kept"})
 
 

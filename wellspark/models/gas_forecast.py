@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellspark.functions.numbers import small_median
 from wellspark.functions.times import months_since
 from wellspark.models.rates import monthly_rates
 from wellspark.models.regression import fit_linear
@@ -25,7 +26,7 @@ def predict_month(readings: DataFrame, month: date) -> DataFrame:
     """
     is_closing = F.datediff(F.last_day("reading_day"), "reading_day") < _CLOSING_DAYS
     closing_gas = F.when(is_closing, F.col("gas"))
-    closing_rate = F.when(F.count(closing_gas) >= _LEAST_CLOSING_DAYS, F.median(closing_gas))
+    closing_rate = F.when(F.count(closing_gas) >= _LEAST_CLOSING_DAYS, small_median(closing_gas))
 
     in_time = Window.partitionBy("well_key").orderBy("month_start")
     has_next = F.lead("month_start").over(in_time) == F.add_months("month_start", 1)

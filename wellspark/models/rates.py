@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellspark.functions.numbers import small_median
 from wellspark.functions.times import month_of
 from wellspark.plans.readings import per_well_day
 from wellspark.schemas import GAS
@@ -22,7 +23,7 @@ def median_rates(readings: DataFrame, period: Column, *more: Column) -> DataFram
     alone, so that later windows and groups by well need no further shuffle.
     """
     days = flowing_days(readings).repartition("well_key")
-    return days.groupBy("well_key", period).agg(F.median("gas").alias("rate"), *more)
+    return days.groupBy("well_key", period).agg(small_median("gas").alias("rate"), *more)
 
 
 def monthly_rates(readings: DataFrame, *more: Column) -> DataFrame:

@@ -16,7 +16,7 @@ def asof_join(
     at: str,
     since: str,
     ticks: Column | None = None,
-    fan_out: int = 256,
+    fan_out: int = 64,
 ) -> DataFrame:
     """Add to each row the version with the latest ``since`` at or before its ``at``, or nulls.
 

@@ -47,18 +47,18 @@ def with_group_totals(rows: DataFrame, key: Sequence[str], **totals: Column) ->
     return skew_join(rows, grouped, key, match_nulls=True)
 
 
-def with_prefixes(rows: DataFrame, column: str, codes: DataFrame, code: str) -> DataFrame:
-    """Repeat each row with every prefix of ``column`` that could equal a ``code`` of ``codes``.
+def prefix_join(rows: DataFrame, column: str, codes: DataFrame, code: str) -> DataFrame:
+    """Pair each row with every row of ``codes`` whose ``code`` its ``column`` starts with.
 
-    This turns "starts with" into an equi-join on the new column ``code``, where Spark would
-    otherwise test every row against every code. Only prefix lengths that occur among the codes
-    are made, usually two or three. Empty codes match nothing.
+    Spark would test every row against every code. Here each row is repeated with its prefixes of
+    the lengths that occur among the codes, usually two or three, and those are joined by equality.
+    Codes are literal, and an empty one matches nothing.
     """
     lengths = codes.where(F.col(code) != "").agg(F.collect_set(F.length(code))).scalar()
-    return (
+    prefixed = (
         rows.withColumn("_lengths", lengths)
         .withColumn("_length", F.explode_outer("_lengths"))
         .where(F.length(column) >= F.col("_length"))
-        .withColumn(code, F.left(column, "_length"))
-        .drop("_lengths", "_length")
+        .select(*rows.columns, F.left(column, "_length").alias(code))
     )
+    return skew_join(prefixed, codes, [code])

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from wellspark.functions.geo import distance_m, in_space
 from wellspark.operators.columns import union_batches
@@ -64,7 +65,7 @@ def nearest_in_area(
         )
         sites = materialize(_cut_boxes(sites, boxes.where(crowded)))
 
-    place = F.rank().over(Window.partitionBy(*search).orderBy("distance_m"))
+    place = F.rank().over(_per_search(search).orderBy("distance_m"))
     near = union_batches(found).where(F.col("distance_m") <= within_m)
     return near.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
 
@@ -123,7 +124,7 @@ def _promising_visits(searches: DataFrame, boxes: DataFrame, search: list[str],
     origin, low, high = F.col("_from"), F.col("_low"), F.col("_high")
     in_reach = _gap(origin, origin, low, high) <= F.col("_reach")
     far_corner = _length([F.greatest(origin[a] - low[a], high[a] - origin[a]) for a in _AXES])
-    enough = F.min(F.when(F.col("_sites") >= k, far_corner)).over(Window.partitionBy(*search))
+    enough = F.min(F.when(F.col("_sites") >= k, far_corner)).over(_per_search(search))
     return (
         skew_join(searches, boxes, ["area", "_parent"], where=in_reach)
         .withColumn("_reach", F.least("_reach", enough + _SLACK_M))
@@ -170,6 +171,11 @@ def _with_cells_near(
     return rows.withColumn("area", F.struct(*_AXES)).drop(*_AXES)
 
 
+def _per_search(search: list[str]) -> WindowSpec:
+    """The hash in front lets the sort compare plain numbers instead of structs."""
+    return Window.partitionBy(F.xxhash64(*search), *search)
+
+
 def _position(site: str) -> Column:
     return F.struct(*(value.alias(axis) for axis, value in in_space(site).items()))
 

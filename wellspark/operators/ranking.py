@@ -47,19 +47,10 @@ def number_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], block: Column, name: str
 ) -> DataFrame:
     """Number each key's rows from 1, without gaps, in column ``name``."""
-    before = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = rows.groupBy(*key, block.alias("_block")).count()
-    offsets = blocks.select(
-        _block_id(key, F.col("_block")), F.sum("count").over(before).alias("_before")
-    )
-    within = F.row_number().over(Window.partitionBy("_block_id").orderBy(*order))
-    return (
-        rows.select("*", _block_id(key, block))
-        .withColumn(name, within)
-        .join(offsets, "_block_id")
-        .withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0)))
-        .drop("_block_id", "_before")
-    )
+    before = F.sum("count").over(Window.partitionBy(*key).orderBy("_block")) - F.col("count")
+    both = _in_and_across_blocks(rows, key, order, block, F.row_number(), blocks, before)
+    return both.select(*rows.columns, (F.col("_across") + F.col("_within")).alias(name))
 
 
 def with_next(
@@ -67,18 +58,9 @@ def with_next(
 ) -> DataFrame:
     """Add the value of ``column`` in the key's next row by that column, null for the last."""
     blocks = rows.groupBy(*key, block.alias("_block")).agg(F.min(column).alias("_first"))
-    successors = blocks.select(
-        _block_id(key, F.col("_block")),
-        F.lead("_first").over(Window.partitionBy(*key).orderBy("_block")).alias("_after"),
-    )
-    within = F.lead(column).over(Window.partitionBy("_block_id").orderBy(column))
-    return (
-        rows.select("*", _block_id(key, block))
-        .withColumn(name, within)
-        .join(successors, "_block_id")
-        .withColumn(name, F.coalesce(name, "_after"))
-        .drop("_block_id", "_after")
-    )
+    after = F.lead("_first").over(Window.partitionBy(*key).orderBy("_block"))
+    both = _in_and_across_blocks(rows, key, [column], block, F.lead(column), blocks, after)
+    return both.select(*rows.columns, F.coalesce("_within", "_across").alias(name))
 
 
 def number_all(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -101,6 +83,22 @@ def number_all(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Dat
     return numbered.select((F.col("_id") + F.col("_shift")).alias(name), *rows.columns)
 
 
-def _block_id(key: Sequence[str], block: Column) -> Column:
-    """Null fields of a struct compare as equal, and the join on it reuses the window's shuffle."""
-    return F.struct(*key, block.alias("_block")).alias("_block_id")
+def _in_and_across_blocks(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[ColumnOrName],
+    block: Column,
+    within: Column,
+    blocks: DataFrame,
+    across: Column,
+) -> DataFrame:
+    """Add ``_within``, a window function over the row's block, and that block's ``_across``."""
+    # As a struct, null keys match and the join reuses the window's shuffle and sort. The hash in
+    # front of it lets that sort compare plain numbers.
+    identity = {"_hash": F.xxhash64(*key, "_block"), "_id": F.struct(*key, "_block")}
+    return (
+        rows.withColumn("_block", block)
+        .withColumns(identity)
+        .withColumn("_within", within.over(Window.partitionBy(*identity).orderBy(*order)))
+        .join(blocks.withColumns(identity).select(*identity, across.alias("_across")), [*identity])
+    )

@@ -11,12 +11,13 @@ from wellspark.functions.logic import any_of, first_that_applies, none_null
 from wellspark.functions.text import matches
 from wellspark.operators.columns import union_batches
 from wellspark.operators.components import with_components
-from wellspark.operators.joins import skew_join, with_group_totals, with_prefixes
+from wellspark.operators.joins import prefix_join, skew_join, with_group_totals
 from wellspark.operators.proximity import nearest_in_area
 from wellspark.plans.locations import usable_sites
 from wellspark.plans.production import WELL_DAY
 from wellspark.plans.wells import distinct_wells
 from wellspark.schemas import GAS, MEASURES
+from wellspark.sources.scratch import materialize
 
 
 def broken_links(inputs: Mapping[str, DataFrame]) -> DataFrame:
@@ -91,15 +92,16 @@ def double_bookings(readings: DataFrame, master: DataFrame) -> DataFrame:
     keys = readings.groupBy(F.col("well_key").alias("reading_key")).agg(
         F.count("*").alias("reading_count"), F.sum(GAS).alias("gas")
     )
-    codes = master.groupBy(code).agg(F.count("*").alias("wells"))
+    wells = materialize(master.select("well_key", code))
+    codes = wells.groupBy(code).agg(F.count("*").alias("wells"))
     # A key meets at most one code of each length, so this window is tiny.
     claimants = F.sum("wells").over(Window.partitionBy("reading_key"))
     contested = (
-        skew_join(with_prefixes(keys, "reading_key", master, code), codes, [code])
+        prefix_join(keys, "reading_key", codes, code)
         .withColumn("claimants", claimants)
         .where(F.col("claimants") > 1)
     )
-    claims = skew_join(contested, master.select("well_key", code), [code])
+    claims = skew_join(contested, wells, [code])
     return claims.select("reading_key", "well_key", code, "claimants", "reading_count", "gas")
 
 

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 from wellspark import schemas
 from wellspark.functions.keys import well_of
 from wellspark.functions.times import day_of, midnight, week_of
-from wellspark.operators.joins import skew_join, with_prefixes
+from wellspark.operators.joins import prefix_join, skew_join
 from wellspark.operators.ranking import number_rows
 from wellspark.plans.readings import by_well, is_after, of_completions, per_well_month, settled
 from wellspark.schemas import GAS, MEASURES, OIL, PRESSURES, VOLUMES, WATER
+from wellspark.sources.scratch import materialize
 
 WELL_DAY = ["well_key", "date_time"]
 
 # The high-water mark of a well that has no history yet.
 NO_MARK = date(1900, 1, 1)
 
+_CODE = "property_code"
+
 
 def roll_up(readings: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
     """Sum the volumes and take the highest pressures; a measure with no value stays null.
@@ -87,26 +90,27 @@ def freshness(wells: DataFrame, history: DataFrame, last_day: date) -> DataFrame
     )
 
 
-def booked_readings(readings: DataFrame, master: DataFrame) -> DataFrame:
-    """Each reading once for every well whose property code its ``reading_key`` starts with."""
-    codes = master.select("well_key", "property_code")
+def booked_readings(readings: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each reading, under ``reading_key``, with every ``property_code`` that its key starts with.
+
+    The codes are matched to the distinct keys, so the readings need only one join by equality.
+    """
     keyed = readings.withColumnRenamed("well_key", "reading_key")
-    prefixed = with_prefixes(keyed, "reading_key", codes, "property_code")
-    return skew_join(prefixed, codes, ["property_code"]).select(*codes.columns, *keyed.columns)
+    claims = prefix_join(keyed.select("reading_key").distinct(), "reading_key", codes, _CODE)
+    return skew_join(keyed, materialize(claims), ["reading_key"])
 
 
 def days_after_marks(readings: DataFrame, marks: DataFrame, last_day: date) -> DataFrame:
     """The settled days after each well's mark, from the readings booked to its property code.
 
-    A reading is booked to every code that its key starts with. Readings at or before the marks
-    are dropped before the roll-up, and wells that share a code share one roll-up.
+    Readings at or before the marks are dropped before the roll-up, and wells that share a code
+    share one roll-up.
     """
-    code, day = "property_code", day_of("date_time")
-    codes = marks.groupBy(code).agg(F.min("mark").alias("mark"))
-    candidates = with_prefixes(settled(readings, last_day), "well_key", marks, code)
-    booked = skew_join(candidates, codes, [code], "left_semi", where=day > F.col("mark"))
-    per_code = roll_up(at_midnight(booked), [code, "date_time"])
-    per_well = skew_join(per_code, marks, [code], where=day > F.col("mark"))
+    is_new = day_of("date_time") > F.col("mark")
+    codes = marks.groupBy(_CODE).agg(F.min("mark").alias("mark"))
+    booked = booked_readings(settled(readings, last_day), codes).where(is_new)
+    per_code = roll_up(at_midnight(booked), [_CODE, "date_time"])
+    per_well = skew_join(per_code, marks, [_CODE], where=is_new)
     return fill_pressures(per_well).select(schemas.BOOKED_HISTORY.names)
 
 

@@ -139,8 +139,11 @@ def gas_spikes(readings: DataFrame, factor: float = 10.0) -> DataFrame:
     flowing = readings.where(is_keyed() & (F.col(GAS) > 0)).select(
         "well_key", "date_time", GAS, month_of("date_time").alias("month_start")
     )
-    # The median is at least the minimum, so a cheap aggregate clears most months of suspicion.
-    spread = flowing.groupBy(group).agg((F.max(GAS) > factor * F.min(GAS)).alias("is_wide"))
+    # A median lies within one standard deviation of the mean. Applied to the logarithms, that lets
+    # a cheap aggregate clear nearly every month of suspicion, and never one with a spike.
+    log_gas = F.log(GAS)
+    least_median = F.exp(F.avg(log_gas) - F.stddev_pop(log_gas) - 1e-6)
+    spread = flowing.groupBy(group).agg((F.max(GAS) > factor * least_median).alias("is_wide"))
     wide = materialize(spread.where("is_wide").select(group))
     suspects = materialize(skew_join(flowing, wide, group, "left_semi"))
     medians = exact_quantiles(suspects, group, GAS, {"median_gas": 0.5})

@@ -34,11 +34,11 @@ def completions_in_scope(spark: SparkSession, folder: str, settings: Settings =
     return wells.in_areas(InputFolder(spark, folder)["completions"], settings.areas)
 
 
-def completions_with_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every completion with each of its attribute rows, conflicting ones included."""
+def latest_with_all_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each well's latest completion with all its attribute rows, of which the master keeps one."""
     inputs = InputFolder(spark, folder)
-    described = wells.describe_completions(inputs["completions"])
-    return wells.with_attributes(described, wells.clean_attributes(inputs["well_attributes"]))
+    latest = wells.latest_described(inputs["completions"])
+    return wells.with_attributes(latest, wells.clean_attributes(inputs["well_attributes"]))
 
 
 def latest_completion_per_well(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,14 +68,12 @@ def master_with_storage_area(
     return wells.label_storage(master, settings.storage_text, settings.storage_label)
 
 
-def master_with_all_locations(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Every well with each location of its API number, of which the master keeps one."""
+def located_completions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every completion with the map location that its API number would give the master."""
     inputs = InputFolder(spark, folder)
     holes = inputs["bottom_holes"], inputs["surface_holes"]
-    every_location = locations.all_locations(*holes, settings.state_text)
-    return wells.with_locations(shared.basic_master(inputs, settings), every_location)
+    chosen = locations.one_location_per_api(*holes, settings.state_text)
+    return wells.with_locations(wells.describe_completions(inputs["completions"]), chosen)
 
 
 def declared_well_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -121,7 +119,8 @@ def readings_by_property_code(
 ) -> DataFrame:
     """The readings behind an incremental load, under each well that they are booked to."""
     inputs = InputFolder(spark, folder)
-    return production.booked_readings(inputs["readings"], shared.basic_master(inputs, settings))
+    codes = shared.basic_master(inputs, settings).select("property_code", "well_key")
+    return production.booked_readings(inputs["readings"], codes)
 
 
 def daily_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,6 @@ from wellspark.sources.parquet_tables import Layout, ParquetTable
 from wellspark.sources.scratch import scratch_path
 
 _MONTH = "year(date_time) * 100 + month(date_time)"
-_WELL_SERIES = Layout(_MONTH, order=("well_key", "date_time"))
 
 
 class Target:
@@ -23,8 +22,8 @@ class Target:
         self.folder = Folder(spark, path)
         by_well = Layout(f"pmod(xxhash64(well_key), {buckets})")
         self._layouts = {
-            "production_history": _WELL_SERIES,
-            "booked_history": _WELL_SERIES,
+            "production_history": Layout(_MONTH, order=("well_key", "date_time")),
+            "booked_history": Layout(_MONTH),
             "daily_production": Layout(_MONTH),
             "distinct_readings": Layout(_MONTH),
             "field_weekly_totals": Layout("year(week_start)"),
