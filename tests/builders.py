@@ -49,8 +49,8 @@ def survey_body(*depths):
 
 
 def config_request(request_id, well=A, **changes):
-    valid = {"well_key": well, "config_name": "Workover"} | dict.fromkeys(schemas.CONFIG_NUMBERS, "60")
-    return {"request_id": request_id, **valid, **changes}
+    valid = {"config_name": "Workover"} | dict.fromkeys(schemas.CONFIG_NUMBERS, "60")
+    return {"request_id": request_id, "well_key": well, **valid, **changes}
 
 
 def bag(rows, *columns):

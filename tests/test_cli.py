@@ -26,7 +26,9 @@ def run(folder, target):
     return command
 
 
-def test_refresh_resumes_repeats_and_publishes(run, folder, target, database, database_url, monkeypatch):
+def test_refresh_resumes_repeats_and_publishes(
+    run, folder, target, database, database_url, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Refresh, "load_surveys", lambda self: 1 / 0)
         run("refresh")
@@ -74,6 +76,6 @@ def test_areas_set_the_scope(run, target):
 
 
 def test_query_writes_its_result(spark, folder, tmp_path):
-    output = str(tmp_path / "result")
-    main(["query", "history_freshness", "--input", folder, "--run-date", "2023-02-02", "--output", output])
-    assert_same_table(spark.read.parquet(output), run_statement(statement("history_freshness"), folder))
+    name, output = "history_freshness", str(tmp_path / "result")
+    main(["query", name, "--input", folder, "--run-date", "2023-02-02", "--output", output])
+    assert_same_table(spark.read.parquet(output), run_statement(statement(name), folder))

@@ -37,7 +37,8 @@ def test_ids_continue_per_well_and_survive_a_stop(spark, target, monkeypatch):
         config_request(2, config_name=None),
         config_request(3, B, flow_path="Casing"),
     ]
-    arguments = frame(spark, "config_requests", rows), configs, accepted, rejected, SETTINGS.run_date
+    requests = frame(spark, "config_requests", rows)
+    arguments = requests, configs, accepted, rejected, SETTINGS.run_date
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(configs, "append", lambda rows: 1 / 0)
         jobs.take_in_requests(*arguments)

@@ -78,5 +78,10 @@ def test_curve_takes_the_nearest_start_line_before_it(spark):
         *((7, "gas", curve), (8, "GAS", curve + "x"), (9, "GAS", "1. X M/D 12 MOS EXP 60")),
     ]
     lines = frame(spark, "decline_lines", [("P", "S", n, "plan ", *rest) for n, *rest in script])
-    expected = [(1, None, 0.5), (2, date(2020, 1, 1), 0), (4, date(2020, 3, 1), 0.5), (6, None, 0.5)]
+    expected = [
+        (1, None, 0.5),
+        (2, date(2020, 1, 1), 0),
+        (4, date(2020, 3, 1), 0.5),
+        (6, None, 0.5),
+    ]
     assert_rows(curve_parameters(lines), expected, "sequence_no", "start_date", "b_factor")

@@ -31,7 +31,10 @@ def test_entries_are_typed_one_by_one(spark):
     arguments = {
         "schema": StructType.fromDDL("n double, s string"),
         "path": "$.rows",
-        "root_values": {"long": ("$.meta.id", DecimalType(38, 0)), "by": ("$.meta.by", StringType())},
+        "root_values": {
+            "long": ("$.meta.id", DecimalType(38, 0)),
+            "by": ("$.meta.by", StringType()),
+        },
     }
     root = (Decimal("123456789012345678901234567890"), "ré")
     expected = [
@@ -83,10 +86,12 @@ def test_export_is_sorted_ascii_and_reads_back(spark):
     name = 'a"\\/\n\x01\x7f\x80翿\U0001f600'
     first = (A, Decimal(1), at("2003-01-15 12:05:06"), name, Decimal(10**17))
     rows = [first, (A, None, None, None, None), first, (None, Decimal(1))]
-    [(_, text)] = config_documents(frame(spark, "wellbore_configs", rows), "America/Anchorage").collect()
+    configs = frame(spark, "wellbore_configs", rows)
+    [(_, text)] = config_documents(configs, "America/Anchorage").collect()
     written = (
         '{"id":1,"date":"2003-01-15T21:05:06.000Z",'
-        '"name":"a\\"\\\\/\\n\\u0001\x7f\\u0080\\u7FFF\\uD83D\\uDE00","flow_path":100000000000000000}'
+        '"name":"a\\"\\\\/\\n\\u0001\x7f\\u0080\\u7FFF\\uD83D\\uDE00",'
+        '"flow_path":100000000000000000}'
     )
     nulls = '{"id":null,"date":null,"name":null,"flow_path":null}'
     assert text == f'{{"well_key":"{A}","configs":[{nulls},{written},{written}]}}'

@@ -130,7 +130,9 @@ def test_attributes_as_a_hand_kept_file(spark, tmp_path):
 def test_exports_as_a_folder_of_files(spark, tmp_path):
     (tmp_path / "forecast_exports").mkdir()
     (tmp_path / "forecast_exports" / "a b+é%.txt").write_bytes(b"one\r\ntwo")
-    assert_rows(InputFolder(spark, str(tmp_path))["forecast_exports"], [("a b+é%.txt", "one\r\ntwo")])
+    assert_rows(
+        InputFolder(spark, str(tmp_path))["forecast_exports"], [("a b+é%.txt", "one\r\ntwo")]
+    )
 
 
 def test_input_check_finds_missing_tables_and_columns(spark, tmp_path):

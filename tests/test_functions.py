@@ -54,7 +54,15 @@ def test_text_comparison(spark):
 
 
 def test_parse_day(spark):
-    bad = ["2023-02-29", "2020-2-3", "0000-01-01", "2020-02-03\n", "02/03/2020", "2020-02-03x", None]
+    bad = [
+        "2023-02-29",
+        "2020-2-3",
+        "0000-01-01",
+        "2020-02-03\n",
+        "02/03/2020",
+        "2020-02-03x",
+        None,
+    ]
     cases = {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(bad)
     timed = ["2020-02-03 04:05", "2020-02-03Tany\nthing"]
     assert_maps(spark, times.parse_day, cases | dict.fromkeys(timed))
@@ -104,7 +112,12 @@ def test_points(spark):
     unreadable = ["POINT EMPTY", "POINT (-151.5", "POINT(1 2)", "POINT (1e1 2)", None]
     cases = {"POINT (-151.5 60)": (-151.5, 60.0)} | dict.fromkeys(unreadable, (None, None))
     assert_maps(spark, geo.parse_point, cases)
-    usable = {"POINT (180 -90)": True, "POINT (0 1)": True, "POINT (0 0)": False, "POINT (1 91)": False}
+    usable = {
+        "POINT (180 -90)": True,
+        "POINT (0 1)": True,
+        "POINT (0 0)": False,
+        "POINT (1 91)": False,
+    }
     assert_maps(spark, lambda shape: geo.is_usable(geo.parse_point(shape)), usable)
 
 

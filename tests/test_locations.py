@@ -23,7 +23,9 @@ def scatter(chance, longitude, latitude, metres, count):
 
 def holes(spark, points, api=None):
     rows = [(api or f"{n:04d}", f"POINT ({x:.12f} {y:.12f})") for n, (x, y) in enumerate(points)]
-    return frame(spark, "surface_holes", [*rows, *rows[:9], ("x", "POINT (0 0)"), (None, rows[0][1])])
+    return frame(
+        spark, "surface_holes", [*rows, *rows[:9], ("x", "POINT (0 0)"), (None, rows[0][1])]
+    )
 
 
 def distances(first, second):
@@ -65,7 +67,9 @@ def test_pads_link_crowds_only_where_two_wellheads_are_close(spark):
     least = np.arange(len(points))
     while not np.array_equal(least, lower := np.where(linked, least, len(points)).min(axis=1)):
         least = lower
-    expected = [(f"{n:04d}", f"{pad:04d}", int((least == pad).sum())) for n, pad in enumerate(least)]
+    expected = [
+        (f"{n:04d}", f"{pad:04d}", int((least == pad).sum())) for n, pad in enumerate(least)
+    ]
     assert {size for _, _, size in expected} >= {2, 12, 150, 300}
     assert_rows(pads(holes(spark, points)), expected, "api", "pad_api", "pad_wells")
 
@@ -77,7 +81,9 @@ def test_nearest_map_point_of_a_much_repeated_api(spark):
         completion(str(n), wellhead_uwi="1-2", wellhead_longitude=x, wellhead_latitude=y)
         for n, (x, y) in enumerate(wellheads)
     ]
-    found = misplaced_wellheads(frame(spark, "completions", completions), holes(spark, mapped, "12"))
+    found = misplaced_wellheads(
+        frame(spark, "completions", completions), holes(spark, mapped, "12")
+    )
     nearest = distances(wellheads, mapped).min(axis=1)
     expected = {str(n): metres for n, metres in enumerate(nearest) if metres > 50}
     far = found.where(F.col("finding") == "far").select("well_key", "distance_m")

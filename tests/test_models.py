@@ -55,7 +55,8 @@ def test_hyperbolas_are_recovered_over_the_whole_parameter_range():
 
 
 def test_hyperbolic_fit_of_every_well_beats_a_dense_grid(spark, rough_folder):
-    fits = {row.well_key: row for row in models.hyperbolic_decline_fit(spark, rough_folder).collect()}
+    found = models.hyperbolic_decline_fit(spark, rough_folder)
+    fits = {row.well_key: row for row in found.collect()}
     for well, months in run_statement(MONTHLY_RATES, rough_folder).to_pandas().groupby("well"):
         months = months.loc[months.rate.idxmax() :]
         if len(months) < 6:
@@ -64,8 +65,8 @@ def test_hyperbolic_fit_of_every_well_beats_a_dense_grid(spark, rough_folder):
         numbers = (months.month.dt.year * 12 + months.month.dt.month).to_numpy()
         years = (numbers - numbers[0]) / 12
         assert (fit.peak_month, fit.months) == (months.month.iloc[0].date(), len(months))
-        errors = np.log(fit.initial_rate) + log_curve(fit.yearly_decline, fit.b_factor, years) - log_rates
-        assert fit.log_rmse == pytest.approx(np.sqrt(np.mean(errors**2)))
+        fitted = np.log(fit.initial_rate) + log_curve(fit.yearly_decline, fit.b_factor, years)
+        assert fit.log_rmse == pytest.approx(np.sqrt(np.mean((fitted - log_rates) ** 2)))
         assert fit.log_rmse <= least_rmse_on_a_grid(years, log_rates) + 1e-5
     assert not fits
 
@@ -77,7 +78,8 @@ def test_regimes_break_at_a_workover_and_at_a_bend_but_not_at_spikes(spark):
     worked_over = 500 * np.exp(-0.3 * years) * np.where(day >= 210, 2, 1) * noise
     worked_over *= np.exp(-2.7 * np.maximum(day - 490, 0) / 365.25)
     rows = daily(A, steady) + daily(B, worked_over) + daily(C, [7, 0]) + [reading(C, None, gas=1)]
-    one, first, second, third, short = sorted(regimes.decline_regimes(frame(spark, "readings", rows)).collect())
+    found = regimes.decline_regimes(frame(spark, "readings", rows))
+    one, first, second, third, short = sorted(found.collect())
 
     assert (one.flowing_days, one.is_current, one.rate_step) == (700, True, None)
     assert (one.initial_rate, one.yearly_decline) == pytest.approx((500, 0.3), rel=0.05)
@@ -90,25 +92,24 @@ def test_regimes_break_at_a_workover_and_at_a_bend_but_not_at_spikes(spark):
 
 def test_gas_forecast_beats_repeating_the_last_month(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
-    found = models.next_month_gas_forecast(spark, folder).toPandas().set_index("well_key").sort_index()
+    found = models.next_month_gas_forecast(spark, folder).orderBy("well_key").toPandas()
     rates = run_statement(MONTHLY_RATES, folder).to_pandas().pivot(index="well", columns="month")
     rates = rates["rate"].dropna(subset=["2022-12-01"])
-    assert found.index.tolist() == rates.index.tolist()
+    assert found.well_key.tolist() == rates.index.tolist()
     np.testing.assert_allclose(found.last_rate, rates["2022-12-01"])
     np.testing.assert_allclose(found.actual_rate, rates["2023-01-01"])
-    model, naive = (
-        np.log(found[name] / found.actual_rate).abs().mean() for name in ("predicted_rate", "last_rate")
-    )
+    guesses = found.predicted_rate, found.last_rate
+    model, naive = (np.log(guess / found.actual_rate).abs().mean() for guess in guesses)
     assert model < 0.9 * naive
 
 
 def test_gas_forecast_does_not_look_ahead(spark, rough_folder):
     readings = InputFolder(spark, rough_folder)["readings"]
     seeing, blind = (
-        dict(gas_forecast.predict_month(rows, date(2023, 1, 1))["well_key", "predicted_rate"].collect())
+        gas_forecast.predict_month(rows, date(2023, 1, 1)).select("well_key", "predicted_rate")
         for rows in (readings, readings.where("date_time < '2023-01-01'"))
     )
-    assert seeing == pytest.approx(blind, rel=1e-9)
+    assert dict(seeing.collect()) == pytest.approx(dict(blind.collect()), rel=1e-9)
 
 
 def test_tubing_estimate_holds_on_later_days_that_it_never_saw(spark, data_dir):
@@ -137,8 +138,15 @@ def test_fluid_classifier_is_mostly_right_on_held_out_wells(spark, data_dir):
 
 def test_well_never_learns_its_own_label(spark):
     readings = frame(spark, "readings", [reading(A, None, oil=1), reading(B, None, gas=1)])
-    labels = [(f"{A}.01", None, " OIL "), (f"{A}.02", None, "NA"), (B, None, "Gas"), (B, None, "Oil")]
-    found = sorted(fluids.classify_fluids(readings, frame(spark, "well_attributes", labels)).collect())
+    labels = [
+        (f"{A}.01", None, " OIL "),
+        (f"{A}.02", None, "NA"),
+        (B, None, "Gas"),
+        (B, None, "Oil"),
+    ]
+    found = sorted(
+        fluids.classify_fluids(readings, frame(spark, "well_attributes", labels)).collect()
+    )
     assert [row.known_fluid for row in found] == ["oil", None]
     assert found[0].confidence == pytest.approx(1 / 3)
 

@@ -76,7 +76,10 @@ def test_incremental_load_appends_only_after_each_wells_mark(spark, target, read
     assert_rows(run(11, late, master(spark, (A, A), (Z, Z))), [NINTH, new_well], *SHOWN)
 
     full = production.daily_history(late, master(spark), date(2024, 1, 9))
-    drift = [(A, at("2024-01-08"), "different", 10, 9), (*new_well[:2], "only_incremental", None, 9)]
+    drift = [
+        (A, at("2024-01-08"), "different", 10, 9),
+        (*new_well[:2], "only_incremental", None, 9),
+    ]
     assert_rows(audits.history_drift(history.read(), full), drift)
 
 
@@ -95,7 +98,9 @@ def test_upsert_recomputes_touched_days_from_all_their_readings(spark, target):
     ]
     new = [reading(f"{A}.02", "2023-12-01", tubing=-999), reading(A, "2024-01-09", "2024-01-10")]
     history, earlier_run = target["production_history"], date(2024, 1, 5)
-    jobs.reload_history(frame(spark, "readings", old), master(spark), history, SETTINGS.on(earlier_run))
+    jobs.reload_history(
+        frame(spark, "readings", old), master(spark), history, SETTINGS.on(earlier_run)
+    )
     arguments = frame(spark, "readings", old + new), master(spark), history, SETTINGS, earlier_run
     expected = [(1, 0, "kept"), (2, -999, "updated"), (3, 0, "inserted")]
     assert_rows(jobs.upsert_late_days(*arguments), expected, GAS, "tubing_pressure", "change_kind")

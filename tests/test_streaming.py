@@ -76,7 +76,11 @@ def test_weekly_totals_add_up_over_batches(feed, target):
         [reading(A, sunday, gas=4), reading(B, sunday, oil=-1)],
     )
     first, second = at("2024-01-01").date(), at(monday).date()
-    expected = [("NORTH", first, 1, 4, 0, 0), ("NORTH", second, 1, 1, 0, 0), (None, first, 2, 0, 1, 0)]
+    expected = [
+        ("NORTH", first, 1, 4, 0, 0),
+        ("NORTH", second, 1, 1, 0, 0),
+        (None, first, 2, 0, 1, 0),
+    ]
     assert_rows(target["field_weekly_totals"].read(), expected)
 
 
@@ -97,7 +101,10 @@ def test_older_reading_never_replaces_a_newer_pressure(feed, target):
         [reading(A, "2024-01-05", tubing=50), reading(A, "2024-01-06", gas=1, tubing=0)],
         [reading(A, "2024-01-01", gas=2, tubing=900), reading(B, "2024-01-02")],
     )
-    expected = [(A, at("2024-01-06"), 3, 3, 50, at("2024-01-05")), (B, at("2024-01-02"), 1, 0, None, None)]
+    expected = [
+        (A, at("2024-01-06"), 3, 3, 50, at("2024-01-05")),
+        (B, at("2024-01-02"), 1, 0, None, None),
+    ]
     assert_rows(target["well_state"].read(), expected)
 
 
@@ -125,7 +132,11 @@ def test_only_a_later_good_answer_replaces_a_survey(feed, target):
     feed(
         "survey_stations",
         [answer(1, "a", (0, 0), (9, 9)), answer(5, "b", (5, 5)), answer(6, "b", (6, None))],
-        [answer(2, "a", (7, 6)), answer(4, "b", (1, 1), (2, 2)), answer(7, "a", (1, 1), status=500)],
+        [
+            answer(2, "a", (7, 6)),
+            answer(4, "b", (1, 1), (2, 2)),
+            answer(7, "a", (1, 1), status=500),
+        ],
     )
     assert_rows(target["survey_stations"].read(), [("a", 1, 2, 7, 6), ("b", 1, 5, 5, 5)])
 

@@ -41,7 +41,9 @@ def test_attributes_belong_to_the_full_key_and_never_repeat_a_well(spark):
     completions = [completion(f"{A}.01"), completion(f"{A}.02"), completion(f"{B}.01")]
     attributes = [(f"{A}.01", "old"), (f"{B}.01", "A", "Oil"), (f"{B}.01", "NA", "Gas")]
     master = master_of(spark, completions, attributes)
-    assert_rows(master, [(A, None, None), (B, None, "Gas")], "well_key", "property_code", "primaryfluid")
+    assert_rows(
+        master, [(A, None, None), (B, None, "Gas")], "well_key", "property_code", "primaryfluid"
+    )
 
 
 def test_enrichment_relabels_storage_and_takes_one_location(spark):

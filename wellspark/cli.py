@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellspark import InputFolder, Settings, Target
 from wellspark.jobs import configs, declines, production, refresh, surveys, wells
+from wellspark.jobs.publish import create_declared_tables, publish_tables
 from wellspark.plans.surveys import coverage, wanted_surveys, wells_to_survey
 from wellspark.plans.wells import basic_master, distinct_wells, first_completions, in_areas
 from wellspark.queries.catalog import all_queries
@@ -136,7 +137,10 @@ def take_in_requests(run: Run) -> None:
 def publish(run: Run) -> None:
     """Copy the five target tables to a SQL database; the login comes from the environment."""
     login = {key: os.environ[name] for key, name in DATABASE_LOGIN.items() if name in os.environ}
-    refresh.publish(run.target, Database(run.spark, run.options.url, login))
+    database = Database(run.spark, run.options.url, login)
+    if run.options.declared:
+        create_declared_tables(database)
+    publish_tables(run.target, database)
 
 
 def stream(run: Run) -> None:
@@ -145,7 +149,8 @@ def stream(run: Run) -> None:
     source, connect = STREAMS[name]
     rows = runner.read_stream(run.spark, run.options.input, source, run.options.files_per_batch)
     writer = connect(rows, target, run.settings)
-    runner.start(writer, target.folder / f"checkpoints/{name}", run.options.every).awaitTermination()
+    checkpoint = target.folder / f"checkpoints/{name}"
+    runner.start(writer, checkpoint, run.options.every).awaitTermination()
 
 
 def query(run: Run) -> None:
@@ -200,6 +205,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("publish", publish, target)
     command.add_argument("--url", required=True, help="JDBC address of the database")
+    command.add_argument(
+        "--declared", action="store_true", help="create absent tables as the tool prescribes them"
+    )
 
     command = add("stream", stream, source, target, scope)
     command.add_argument("name", choices=STREAMS)

@@ -69,8 +69,12 @@ def iso_to_local(text: ColumnOrName, zone: str) -> Column:
     day, time, sign, offset = (captured(text, _ISO, group) for group in range(1, 5))
     written = F.concat(day, F.lit(" "), F.rpad(time, 8, ":00")).try_cast("timestamp_ntz")
     source_zone = F.when(sign == "", "UTC").when(offset <= _GREATEST_OFFSET, F.concat(sign, offset))
-    local = F.convert_timezone(source_zone, F.lit(zone), written)
-    return F.coalesce(midnight(parse_day(text)), local)
+    utc_time = F.convert_timezone(source_zone, F.lit("UTC"), written)
+    return F.coalesce(midnight(parse_day(text)), utc_to_local(utc_time, zone))
+
+
+def utc_to_local(time: ColumnOrName, zone: str) -> Column:
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
 
 
 def local_to_utc(time: ColumnOrName, zone: str) -> Column:

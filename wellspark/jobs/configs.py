@@ -1,4 +1,4 @@
-"""The intake of new wellbore configurations."""
+"""The intake of new wellbore configurations, and the export of stored ones."""
 
 from datetime import date
 
@@ -8,7 +8,9 @@ from wellspark import schemas
 from wellspark.operators.columns import union_batches
 from wellspark.plans import configs as rules
 from wellspark.plans.configs import CONFIG_KEY
+from wellspark.sources.scratch import materialize
 from wellspark.sources.tables import Table
+from wellspark.sources.text_files import write_texts
 
 
 def seed_configs(existing: DataFrame, configs: Table) -> None:
@@ -28,8 +30,8 @@ def take_in_requests(
     """Number the valid requests and append them to ``configs``; return those that were new.
 
     The configuration table has no request ids, so ``accepted`` records which id each request was
-    given. It is written first, and ``configs`` then catches up with it. A request that is sent
-    again, or a run that stopped between the two writes, therefore uses up no further id.
+    given. It is written first, and ``configs`` then catches up with it. Sending requests again,
+    also after a stop between the two writes, therefore uses up no further id.
     """
     quarantine_requests(requests, rejected)
     configs.create(schemas.WELLBORE_CONFIGS)
@@ -37,7 +39,7 @@ def take_in_requests(
     fresh = accepted.missing(rules.typed_requests(requests, run_date), ["request_id"])
     taken = union_batches(table.read().select(CONFIG_KEY) for table in (configs, accepted))
     numbered = accepted.append(rules.with_next_ids(fresh, taken))
-    configs.append_missing(accepted.read(), CONFIG_KEY)
+    configs.append_missing(accepted.read().join(requests, "request_id", "left_semi"), CONFIG_KEY)
     return numbered
 
 
@@ -47,3 +49,10 @@ def request_log(accepted: Table, rejected: Table) -> DataFrame:
         table.read().select("request_id", "well_key", result)
         for table, result in ((accepted, "wb_config_id"), (rejected, "reject_reason"))
     )
+
+
+def export_documents(configs: DataFrame, folder: str, zone: str) -> DataFrame:
+    """Write one JSON document per well and line to a new folder, and return the documents."""
+    documents = materialize(rules.config_documents(configs, zone))
+    write_texts(documents, "document", folder)
+    return documents

@@ -9,7 +9,9 @@ from wellspark.sources.tables import Table
 from wellspark.sources.text_files import write_texts
 
 
-def import_scripts(properties: DataFrame, lines: DataFrame, table: Table, settings: Settings) -> None:
+def import_scripts(
+    properties: DataFrame, lines: DataFrame, table: Table, settings: Settings
+) -> None:
     """Drop and re-create the decline table from the reserves database's chosen scenarios."""
     table.replace(declines.chosen_scripts(properties, lines, settings))
 

@@ -20,7 +20,9 @@ from wellspark.sources.scratch import materialize
 from wellspark.sources.tables import Table
 
 
-def reload_history(readings: DataFrame, wells: DataFrame, history: Table, settings: Settings) -> None:
+def reload_history(
+    readings: DataFrame, wells: DataFrame, history: Table, settings: Settings
+) -> None:
     """Replace the history by all settled days of the wells."""
     history.replace(production.daily_history(readings, wells, settings.last_settled_day))
 

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from wellspark.jobs import configs, declines, production, surveys
 from wellspark.jobs.wells import publish_master
-from wellspark.operators.columns import conform, union_batches
+from wellspark.operators.columns import union_batches
 from wellspark.plans.wells import basic_master, enriched_master
 from wellspark.settings import Settings
-from wellspark.sources.database import Database
 from wellspark.sources.inputs import InputFolder
 from wellspark.sources.target import Target
 
@@ -116,7 +115,8 @@ class Refresh:
         arguments = self.settings.fingerprint(self.inputs.folder.path)
         latest = self.target.folder.last_name("runs/*") or "0-"
         number, _, its_arguments = latest.partition("-")
-        if its_arguments == arguments and not self.target.folder.holds(f"runs/{latest}/{last_stage}"):
+        finished = self.target.folder.holds(f"runs/{latest}/{last_stage}")
+        if its_arguments == arguments and not finished:
             return f"runs/{latest}"
         return f"runs/{int(number) + 1:06d}-{arguments}"
 
@@ -127,13 +127,3 @@ def row_counts(target: Target, names: Sequence[str]) -> DataFrame:
         target[name].read().agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name in names
     )
-
-
-def publish(target: Target, database: Database, names: Sequence[str] = TABLES) -> None:
-    """Copy tables to a SQL database. One that exists there keeps its definition.
-
-    Its columns that the target does not fill stay null.
-    """
-    for name in names:
-        rows, table = target[name].read(), database.table(name)
-        table.reload(conform(rows, table.schema, missing="null") if table.exists() else rows)

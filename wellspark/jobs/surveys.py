@@ -41,7 +41,8 @@ def classify_wells(master: DataFrame, responses: DataFrame, settings: Settings)
 def insert_headers(outcomes: DataFrame, configs: Table, run_date: date) -> DataFrame:
     """Give a first configuration to the surveyed wells that lack one; return the new rows."""
     configs.create(schemas.WELLBORE_CONFIGS)
-    return configs.append_missing(surveys.config_headers(outcomes, run_date), CONFIG_KEY)
+    headers = materialize(surveys.config_headers(outcomes, run_date))
+    return configs.append_missing(headers, CONFIG_KEY)
 
 
 def append_stations(outcomes: DataFrame, details: Table, unusable: Table) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Loads of the well table."""
+"""Loads of the well table, and the listing of completions."""
 
 from datetime import datetime
 from typing import Literal
@@ -68,3 +68,10 @@ def merge_master(master: DataFrame, table: ParquetTable, log: ParquetTable) -> D
         log.append(entries.withColumn("master_version", F.lit(receipt.step + 1)), receipt)
     table.replace(apply_changes(stored, changes, "well_key"))
     return entries
+
+
+def export_listing(completions: DataFrame, folder: str) -> DataFrame:
+    """Write the numbered listing to a new folder whose files follow its order, and return it."""
+    listing = wells.numbered_listing(completions)
+    listing.orderBy("list_position").write.parquet(folder)
+    return listing.sparkSession.read.schema(listing.schema).parquet(folder)

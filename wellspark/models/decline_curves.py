@@ -46,9 +46,8 @@ def hyperbolic_fits(readings: DataFrame, least_months: int = 6) -> DataFrame:
     by_rate = Window.partitionBy("well_key").orderBy(F.desc("rate"), "month_start")
     years = months_since("month_start", "peak_month") / 12
     point = F.struct(years.alias("years"), F.log("rate").alias("log_rate"))
-    fit = F.pandas_udf(
-        fit_hyperbolas, "initial_rate double, yearly_decline double, b_factor double, log_rmse double"
-    )
+    parameters = "initial_rate double, yearly_decline double, b_factor double, log_rmse double"
+    fit = F.pandas_udf(fit_hyperbolas, parameters)
     return (
         monthly_rates(readings)
         .withColumn("peak_month", F.first("month_start").over(by_rate))

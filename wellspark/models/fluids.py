@@ -43,7 +43,10 @@ def classify_fluids(readings: DataFrame, attributes: DataFrame, folds: int = 3)
     confidence = F.array_max("chances")
     likeliest = F.element_at(F.lit(FLUIDS), F.array_position("chances", confidence).cast("int"))
     return predicted.select(
-        "well_key", "known_fluid", likeliest.alias("predicted_fluid"), confidence.alias("confidence")
+        "well_key",
+        "known_fluid",
+        likeliest.alias("predicted_fluid"),
+        confidence.alias("confidence"),
     )
 
 

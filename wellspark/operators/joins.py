@@ -41,6 +41,15 @@ def skew_join(
     return left.join(right.withColumnsRenamed(partner), condition, how).drop(*partner.values())
 
 
+def left_join_all(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join whose hot key may also be on the right.
+
+    Spark splits only the left side of an outer join, but either side of an inner one.
+    """
+    unmatched = skew_join(left, right.select(*on).distinct(), on, "left_anti")
+    return skew_join(left, right, on).unionByName(unmatched, allowMissingColumns=True)
+
+
 def with_group_totals(rows: DataFrame, key: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group. A window would send the whole group to one task."""
     grouped = rows.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items()))

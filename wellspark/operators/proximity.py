@@ -119,7 +119,9 @@ def touching_cliques(sites: DataFrame, within_m: float, box_sites: int = BOX_SIT
     return union_batches([pairs.where("settled"), searched]).select("clique", "other")
 
 
-def _promising_visits(searches: DataFrame, boxes: DataFrame, search: list[str], k: int) -> DataFrame:
+def _promising_visits(
+    searches: DataFrame, boxes: DataFrame, search: list[str], k: int
+) -> DataFrame:
     """Pair searches with the boxes in reach. A box of k sites limits reach to its far corner."""
     origin, low, high = F.col("_from"), F.col("_low"), F.col("_high")
     in_reach = _gap(origin, origin, low, high) <= F.col("_reach")

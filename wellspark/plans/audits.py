@@ -118,10 +118,9 @@ def misplaced_wellheads(
         .withColumn("origin", site("wellhead_longitude", "wellhead_latitude"))
     )
     search = ["api_fm", "origin"]
-    nearest = nearest_in_area(
-        wellheads.where(is_usable("origin")).select(*search, F.col("api_fm").alias("area")).distinct(),
-        usable_sites(surface_holes).withColumnRenamed("api", "area").distinct(),
-    )
+    searches = wellheads.where(is_usable("origin")).select(*search, F.col("api_fm").alias("area"))
+    map_points = usable_sites(surface_holes).withColumnRenamed("api", "area")
+    nearest = nearest_in_area(searches.distinct(), map_points.distinct())
     finding = first_that_applies(
         {
             "bad_position": ~is_usable("origin"),
@@ -139,10 +138,9 @@ def misplaced_wellheads(
 def identity_groups(completions: DataFrame, attributes: DataFrame) -> DataFrame:
     """Each well's group: the wells tied to it by chains of shared API numbers or property codes."""
     wells = distinct_wells(completions)
-    apis = (
-        completions.select(well_of("well_key").alias("well_key"), api_of("wellhead_uwi").alias("api"))
-        .where(none_null("well_key") & matches("api", f"[0-9]{{{API_LENGTH}}}"))
-    )
+    apis = completions.select(
+        well_of("well_key").alias("well_key"), api_of("wellhead_uwi").alias("api")
+    ).where(none_null("well_key") & matches("api", f"[0-9]{{{API_LENGTH}}}"))
     # Linking the wells of an API number to the least of them ties them together without pairs.
     by_api = with_group_totals(apis, ["api"], other=F.min("well_key")).drop("api")
     by_code = attributes.select(

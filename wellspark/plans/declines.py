@@ -93,7 +93,9 @@ def review_revisions(parameters: DataFrame) -> DataFrame:
     )
 
 
-def monthly_gas_forecasts(parameters: DataFrame, properties: DataFrame, last_day: date) -> DataFrame:
+def monthly_gas_forecasts(
+    parameters: DataFrame, properties: DataFrame, last_day: date
+) -> DataFrame:
     """Gas per well, scenario and month up to ``last_day``, from each script's first gas curve.
 
     A month's volume is its days times the Arps rate at the middle of the month.

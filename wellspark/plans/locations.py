@@ -9,7 +9,7 @@ from wellspark.functions.numbers import parse_decimal
 from wellspark.functions.text import contains_any_case
 from wellspark.functions.times import parse_day
 from wellspark.operators.components import with_components
-from wellspark.operators.joins import skew_join, with_group_totals
+from wellspark.operators.joins import left_join_all, skew_join, with_group_totals
 from wellspark.operators.proximity import clique_cell, nearest_sites, touching_cliques
 from wellspark.operators.ranking import first_per_key, top_per_key
 from wellspark.sources.scratch import materialize
@@ -44,7 +44,7 @@ def coordinates(shape: str, prefix: str) -> list[Column]:
 def all_locations(bottom_holes: DataFrame, surface_holes: DataFrame, state_text: str) -> DataFrame:
     """Every bottom hole with every wellhead of its API number, as the map database holds them."""
     bottoms = typed_bottom_holes(bottom_holes, state_text)
-    return skew_join(bottoms, _wellheads(surface_holes), ["api_fm"], "left")
+    return left_join_all(bottoms, _wellheads(surface_holes), ["api_fm"])
 
 
 def one_location_per_api(
@@ -77,8 +77,8 @@ def nearest_neighbours(holes: DataFrame, count: int = 3, within_m: float = 500.0
     """
     placed = _one_site_per_api(holes)
     near = nearest_sites(placed.select("site").distinct(), count + 1, within_m)
-    firsts = top_per_key(placed, ["site"], ["api"], count + 1, "_place")
-    candidates = skew_join(near, firsts.select("site", F.col("api").alias("neighbour_api")), ["site"])
+    firsts = top_per_key(placed, ["site"], ["api"], count + 1, "_place").drop("_place")
+    candidates = skew_join(near, firsts.withColumnRenamed("api", "neighbour_api"), ["site"])
 
     order = ["distance_m", "neighbour_api"]
     shortlist = top_per_key(candidates, ["origin"], order, count + 1, "_place")

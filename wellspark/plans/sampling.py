@@ -25,7 +25,9 @@ def draw_wells(completions: DataFrame, fraction: float, seed: int) -> DataFrame:
     )
     quota = F.greatest(F.lit(1), F.round(F.count("*") * fraction))
     quotas = wells.groupBy("area_name").agg(quota.alias("quota"))
-    placed = number_rows(wells, ["area_name"], ["lot", "well_key"], F.shiftright("lot", 50), "place")
+    # Lots are spread evenly, so their top 14 bits cut even the largest area into equal blocks.
+    block = F.shiftright("lot", 50)
+    placed = number_rows(wells, ["area_name"], ["lot", "well_key"], block, "place")
     is_drawn = F.col("place") <= F.col("quota")
     drawn = skew_join(placed, quotas, ["area_name"], "left_semi", is_drawn, match_nulls=True)
     return drawn.select("well_key", "area_name")

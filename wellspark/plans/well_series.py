@@ -103,11 +103,11 @@ def carried_pressures(readings: DataFrame) -> DataFrame:
         carried[f"{name}_day"] = F.max(read_on).over(so_far)
         age = F.datediff("day", f"{name}_day").alias(name.replace("pressure", "age_days"))
         gauges += [F.col(name), age]
-    days_covered = F.sequence(F.lit(0), F.datediff(F.coalesce("until", "reading_day"), "reading_day"))
+    days_unreported = F.coalesce(F.datediff("until", "reading_day"), F.lit(0))
     return (
         per_well_day(readings, **{name: real_pressure(name) for name in PRESSURES})
         .withColumns(carried)
-        .withColumn("offset", F.explode(days_covered))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), days_unreported)))
         .withColumn("day", F.date_add("reading_day", "offset"))
         .select(
             "well_key",

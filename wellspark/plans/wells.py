@@ -10,7 +10,7 @@ from wellspark.functions import ColumnOrName
 from wellspark.functions.keys import api_of, completion_rank, restore_identifier, well_of
 from wellspark.functions.logic import none_null
 from wellspark.functions.text import contains_any_case, is_one_of
-from wellspark.operators.joins import skew_join
+from wellspark.operators.joins import left_join_all, skew_join
 from wellspark.operators.ranking import first_per_key, greatest_with_ties, number_all
 from wellspark.plans.locations import one_location_per_api
 from wellspark.settings import Settings
@@ -53,9 +53,9 @@ def clean_attributes(attributes: DataFrame) -> DataFrame:
     )
 
 
-def with_attributes(completions: DataFrame, attributes: DataFrame) -> DataFrame:
+def with_all_attributes(completions: DataFrame, attributes: DataFrame) -> DataFrame:
     """Pair each completion with every attribute row of its full key, or with nulls."""
-    return skew_join(completions, attributes, ["well_key"], "left")
+    return left_join_all(completions, clean_attributes(attributes), ["well_key"])
 
 
 def latest_described(completions: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def basic_master(completions: DataFrame, attributes: DataFrame, areas: Sequence[
     """
     latest = latest_described(in_areas(completions, areas))
     chosen = first_per_key(clean_attributes(attributes), ["well_key"], attributes.columns)
-    return with_attributes(latest, chosen).withColumn("well_key", well_of("well_key"))
+    return latest.join(chosen, "well_key", "left").withColumn("well_key", well_of("well_key"))
 
 
 def is_storage(storage_text: str) -> Column:

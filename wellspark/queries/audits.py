@@ -33,7 +33,7 @@ def heavy_reporting_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def production_spikes(spark: SparkSession, folder: str) -> DataFrame:
-    """Gas readings over ten times their completion's usual level, such as slipped decimal points."""
+    """Gas readings over ten times their completion's usual level, such as slipped decimals."""
     return readings.gas_spikes(InputFolder(spark, folder)["readings"])
 
 

@@ -26,7 +26,9 @@ def config_intake_rejected(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_requests(requests, Target.scratch(spark)["rejected_requests"])
 
 
-def config_union_batches(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def config_union_batches(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Build the configuration table from stored rows, survey headers and requests, by origin."""
     inputs, target = InputFolder(spark, folder), Target.scratch(spark)
     outcomes = shared.survey_outcomes(shared.enriched_master(inputs, settings), inputs, settings)

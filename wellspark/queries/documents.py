@@ -6,14 +6,13 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from wellspark import InputFolder, Settings, Target
 from wellspark.functions.times import iso_text, iso_to_local, local_to_utc
+from wellspark.jobs.configs import export_documents
 from wellspark.jobs.quality import screen_documents
 from wellspark.operators import documents
-from wellspark.plans.configs import config_documents
 from wellspark.queries import DEFAULTS
 from wellspark.schemas import REAL, TEXT
-from wellspark.sources.scratch import materialize, scratch_path
+from wellspark.sources.scratch import scratch_path
 from wellspark.sources.survey_service import MD_FIELD, TVD_FIELD
-from wellspark.sources.text_files import write_texts
 
 
 def json_documents_to_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,9 +51,7 @@ def json_path_profile(spark: SparkSession, folder: str) -> DataFrame:
 def well_json_export(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write each well's configurations as one nested, ASCII-only JSON document per line."""
     configs = InputFolder(spark, folder)["wellbore_configs"]
-    exported = materialize(config_documents(configs, settings.zone))
-    write_texts(exported, "document", scratch_path(spark, "well_documents"))
-    return exported
+    return export_documents(configs, scratch_path(spark, "well_documents"), settings.zone)
 
 
 def iso_timestamps_to_local(

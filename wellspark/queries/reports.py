@@ -56,13 +56,17 @@ def area_field_totals(spark: SparkSession, folder: str, settings: Settings = DEF
     return field_reports.area_field_totals(inputs["readings"], labelled)
 
 
-def top_wells_per_field(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def top_wells_per_field(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The five largest gas wells of each field and year, with their share of the field."""
     inputs = InputFolder(spark, folder)
     return field_reports.top_wells(inputs["readings"], shared.basic_master(inputs, settings))
 
 
-def storage_gas_balance(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def storage_gas_balance(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Gas injected into and withdrawn from each storage field, with the running balance."""
     inputs = InputFolder(spark, folder)
     master = shared.basic_master(inputs, settings)

@@ -1,6 +1,6 @@
 WITH lines AS (
     SELECT file_name, unnest(parts) AS text, generate_subscripts(parts, 1)::INTEGER AS line_no
-    FROM (SELECT file_name, regexp_split_to_array(file_text, '\r?\n') AS parts FROM forecast_exports)
+    FROM (SELECT *, regexp_split_to_array(file_text, '\r?\n') AS parts FROM forecast_exports)
 ), kinds AS (
     SELECT *, length(regexp_extract(text, '^ {0,2}')) AS indent
     FROM lines

@@ -11,7 +11,9 @@ WITH curves AS (
     SELECT *,
            (start_date + to_months(k::INTEGER))::DATE AS month_start,
            decline_percent / 100 * (k + 0.5) / 12 AS x
-    FROM (SELECT *, unnest(range(date_diff('month', start_date, DATE '2023-02-01'))) AS k FROM curves)
+    FROM (
+        SELECT *, unnest(range(date_diff('month', start_date, DATE '2023-02-01'))) AS k FROM curves
+    )
     WHERE k < duration_months
 ), forecasts AS (
     SELECT well_key,

@@ -3,7 +3,9 @@ SELECT DISTINCT kind, api, longitude, latitude
 FROM (
     SELECT kind,
            api,
-           regexp_extract(shape, '^POINT \((-?\d+(?:\.\d+)?) (-?\d+(?:\.\d+)?)\)$', ['x', 'y']) AS p,
+           regexp_extract(
+               shape, '^POINT \((-?\d+(?:\.\d+)?) (-?\d+(?:\.\d+)?)\)$', ['x', 'y']
+           ) AS p,
            TRY_CAST(p['x'] AS DOUBLE) AS longitude,
            TRY_CAST(p['y'] AS DOUBLE) AS latitude
     FROM (

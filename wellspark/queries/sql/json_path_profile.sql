@@ -9,7 +9,9 @@ WITH RECURSIVE visited AS (
                json_path,
                unnest(
                    CASE json_type(node)
-                       WHEN 'ARRAY' THEN [{step: '[]', node: it} FOR it IN json_extract(node, '$[*]')]
+                       WHEN 'ARRAY' THEN [
+                           {step: '[]', node: it} FOR it IN json_extract(node, '$[*]')
+                       ]
                        WHEN 'OBJECT' THEN [
                            {step: '.' || it[1], node: it[2]}
                            FOR it IN list_zip(json_keys(node), json_extract(node, '$.*'))

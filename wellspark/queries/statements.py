@@ -7,14 +7,14 @@ SQL_FOLDER = Path(__file__).with_name("sql")
 
 
 def statement(name: str, *more_folders: Path) -> str:
-    """The text of ``<name>.sql``, complete with the statements that its ``-- uses:`` line names."""
+    """The text of ``<name>.sql``, complete with the statements named in its ``-- uses:`` lines."""
     paths = (folder / f"{name}.sql" for folder in (*more_folders, SQL_FOLDER))
     path = next((path for path in paths if path.exists()), None)
     if path is None:
         raise FileNotFoundError(f"there is no statement called {name}")
     text = path.read_text(encoding="utf-8")
-    uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
+    uses = ", ".join(re.findall(r"^-- uses: (.+)$", text, re.MULTILINE))
     if not uses:
         return text
-    parts = (f"{used} AS (\n{statement(used, *more_folders)})" for used in uses[1].split(", "))
+    parts = (f"{used} AS (\n{statement(used, *more_folders)})" for used in uses.split(", "))
     return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{text})\n"

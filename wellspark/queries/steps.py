@@ -29,7 +29,9 @@ def described_completions(spark: SparkSession, folder: str) -> DataFrame:
     return wells.describe_completions(InputFolder(spark, folder)["completions"])
 
 
-def completions_in_scope(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def completions_in_scope(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The completions of the areas that the loads cover."""
     return wells.in_areas(InputFolder(spark, folder)["completions"], settings.areas)
 
@@ -38,7 +40,7 @@ def latest_with_all_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Each well's latest completion with all its attribute rows, of which the master keeps one."""
     inputs = InputFolder(spark, folder)
     latest = wells.latest_described(inputs["completions"])
-    return wells.with_attributes(latest, wells.clean_attributes(inputs["well_attributes"]))
+    return wells.with_all_attributes(latest, inputs["well_attributes"])
 
 
 def latest_completion_per_well(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +70,9 @@ def master_with_storage_area(
     return wells.label_storage(master, settings.storage_text, settings.storage_label)
 
 
-def located_completions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def located_completions(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every completion with the map location that its API number would give the master."""
     inputs = InputFolder(spark, folder)
     holes = inputs["bottom_holes"], inputs["surface_holes"]
@@ -76,7 +80,9 @@ def located_completions(spark: SparkSession, folder: str, settings: Settings = D
     return wells.with_locations(wells.describe_completions(inputs["completions"]), chosen)
 
 
-def declared_well_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def declared_well_table(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Create the forecasting database's 65-column well table, and load the master into it."""
     table = Target.scratch(spark)["well_information"]
     table.create(schemas.WELL_INFORMATION)
@@ -85,7 +91,9 @@ def declared_well_table(spark: SparkSession, folder: str, settings: Settings = D
     return table.read()
 
 
-def well_table_columns(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def well_table_columns(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """That table's columns in order, with how many wells have a value in each."""
     return describe_columns(declared_well_table(spark, folder, settings))
 

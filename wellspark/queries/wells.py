@@ -5,14 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark import InputFolder, Settings, Target, schemas
-from wellspark.jobs.wells import PERFORATION_COLUMNS, bootstrap_wells, publish_master
+from wellspark.jobs.wells import (
+    PERFORATION_COLUMNS,
+    bootstrap_wells,
+    export_listing,
+    publish_master,
+)
 from wellspark.plans import locations, wells
 from wellspark.queries import DEFAULTS, shared
 from wellspark.sources.csv_files import read_csv, write_csv
-from wellspark.sources.scratch import materialize, scratch_path
+from wellspark.sources.scratch import scratch_path
 
 
-def well_master_enriched(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def well_master_enriched(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Replace the well table by the master with map locations, and keep a dated CSV snapshot."""
     target = Target.scratch(spark)
     table = target["well_information"]
@@ -52,8 +59,7 @@ def top_completions_with_ties(spark: SparkSession, folder: str) -> DataFrame:
 
 def completions_sorted_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Write all completions as one numbered listing, ordered by area and field."""
-    listing = wells.numbered_listing(InputFolder(spark, folder)["completions"])
-    return materialize(listing.orderBy("list_position"))
+    return export_listing(InputFolder(spark, folder)["completions"], scratch_path(spark, "listing"))
 
 
 def api_identifier_repair(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,11 +51,16 @@ class Table(ABC):
         return self.read()
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key the table does not hold. Null equals null."""
+        """The rows whose key the table does not hold. Null equals null.
+
+        An anti-join alone would shuffle the stored keys however few the rows are, so those are
+        first narrowed to the keys in question.
+        """
         if not self.exists():
             return rows
-        stored = self.read_around(rows).select(*key).distinct()
-        return skew_join(rows, stored, key, "left_anti", match_nulls=True)
+        asked, stored = rows.select(*key), self.read_around(rows).select(*key)
+        known = skew_join(stored, asked.distinct(), key, "left_semi", match_nulls=True)
+        return skew_join(rows, known.distinct(), key, "left_anti", match_nulls=True)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append the rows whose key is new, which makes a load safe to repeat."""

@@ -10,4 +10,6 @@ from wellspark.streaming.runner import accumulate
 
 def survey_stations(responses: DataFrame, table: ParquetTable) -> DataStreamWriter:
     """Keep the stations of each API number's latest good answer, in whatever order answers come."""
-    return accumulate(responses, table, ["api14"], surveys.latest_good_stations, surveys.latest_only)
+    return accumulate(
+        responses, table, ["api14"], surveys.latest_good_stations, surveys.latest_only
+    )
