@@ -1,15 +1,18 @@
 """JSON columns. All documents, including the broken ones, are made up for the tests."""
 
 import json
+import re
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.types import DecimalType, StringType, StructType
 
-from tests.builders import A, assert_rows, at, bag, frame
+from tests.builders import A, assert_rows, at, frame
 from wellspark.operators import documents
 from wellspark.plans.configs import config_documents
 from wellspark.queries.documents import json_documents_to_rows, json_quarantine
-from wellspark.queries.steps import stations_of_all_answers
+from wellspark.sources.survey_service import MD_FIELD, TVD_FIELD
 
 
 def texts(spark, bodies):
@@ -98,9 +101,48 @@ def test_export_is_sorted_ascii_and_reads_back(spark):
     assert json.loads(text)["configs"][1]["name"] == name
 
 
-def test_loose_reading_finds_all_that_strict_reading_finds(spark, rough_folder):
-    strict = stations_of_all_answers(spark, rough_folder)
-    stations = bag(strict, "response_id", "deviation_md", "deviation_tvd")
-    assert stations < bag(json_documents_to_rows(spark, rough_folder), "response_id", "md", "tvd")
-    quarantined = {row.response_id for row in json_quarantine(spark, rough_folder).collect()}
-    assert quarantined and quarantined.isdisjoint(station[0] for station in stations)
+def load_loosely(body, unquoted_keys):
+    """Rewrite loose quoting as standard JSON and parse that; None if it is no object or array."""
+
+    def standard(token):
+        double_quoted, single_quoted, key = token.groups()
+        if single_quoted is not None:
+            swapped = {"\\'": "'", '"': '\\"'}
+            return '"%s"' % re.sub(r'\\.|"', lambda it: swapped.get(it[0], it[0]), single_quoted)
+        return double_quoted or (f'"{key}"' if unquoted_keys else key)
+
+    tokens = r"""("(?:[^"\\]|\\.)*")|'((?:[^'\\]|\\.)*)'|(\w+)(?=\s*:)"""
+    try:
+        root = json.loads(re.sub(tokens, standard, body or ""))
+    except ValueError:
+        return None
+    return root if isinstance(root, dict | list) else None
+
+
+def member(value, name, *kinds):
+    found = value.get(name) if isinstance(value, dict) else None
+    return found if type(found) in kinds else None
+
+
+@pytest.fixture(scope="module")
+def answers(data_dir):
+    return pq.read_table(f"{data_dir}/sf0.1/survey_responses.parquet").to_pylist()
+
+
+def test_rows_of_all_answers_agree_with_brute_force(spark, data_dir, answers):
+    expected = []
+    for answer in answers:
+        root = load_loosely(answer["body"], unquoted_keys=True)
+        entries = root if isinstance(root, list) else member(root, "elements", list)
+        meta = member(root, "meta", dict)
+        trace, tool = member(meta, "trace", int), member(meta, "tool", str)
+        for place, entry in enumerate(entries or [], 1):
+            depths = (member(entry, name, int, float) for name in (MD_FIELD, TVD_FIELD))
+            expected.append((answer["response_id"], place, *depths, trace and str(trace), tool))
+    assert_rows(json_documents_to_rows(spark, f"{data_dir}/sf0.1"), expected)
+
+
+def test_quarantine_of_all_answers_agrees_with_brute_force(spark, data_dir, answers):
+    unusable = [it for it in answers if load_loosely(it["body"], unquoted_keys=False) is None]
+    expected = [(answer["response_id"], answer["body"]) for answer in unusable]
+    assert_rows(json_quarantine(spark, f"{data_dir}/sf0.1"), expected, "response_id", "body")

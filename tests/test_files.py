@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from wellspark import InputFolder, schemas
 from wellspark.operators.columns import SchemaError
 from wellspark.sources.csv_files import read_csv, write_csv, write_snapshot
 from wellspark.sources.parquet_tables import Layout, ParquetTable, Receipt
-from wellspark.sources.scratch import scratch_path
+from wellspark.sources.scratch import materialize, scratch_path, scratch_scope
 
 
 @pytest.fixture
@@ -64,6 +65,7 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     table.upsert(pairs(spark, (11, "B"), (21, "f"), (None, "E")), ["k"], receipt=Receipt("me", 4))
     assert_rows(table.read(), [(1, "a"), (11, "B"), (12, "d"), (21, "f"), (None, "E")])
     assert len(before & set(table.read().inputFiles())) == 1
+    assert_rows(table.read_partitions(range(1, 3)), [(11,), (12,), (21,)], "k")
     assert table.has(Receipt("me", 4)) and not table.has(Receipt("me", 5))
 
 
@@ -76,8 +78,9 @@ def test_upsert_keeps_the_stored_partitioning(spark, table):
 def test_files_are_sorted_and_replaced_folders_are_reported(spark, table):
     table.replace(pairs(spark, (0, "old")))
     table.replace(pairs(spark, *((k, "") for k in (7, 2, 9, 4))).repartition(4))
-    [unused] = table.unused_folders()
-    assert pq.read_table(unused)["v"].to_pylist() == ["old"]
+    table.draft("under-way").append(pairs(spark, (5, "next")))
+    data, version = table.unused_paths()
+    assert pq.read_table(data)["v"].to_pylist() == ["old"] and version.endswith("01.json")
     assert [row.k for row in table.read().collect()] == [2, 4, 7, 9]
 
 
@@ -96,6 +99,17 @@ def test_scratch_lies_in_the_shared_checkpoint_folder(spark, tmp_path):
     assert shared in scratch_path(spark, "step") != scratch_path(spark, "step")
 
 
+def test_scope_removes_only_its_own_scratch_files(spark):
+    def file_of(rows):
+        return Path(urlparse(materialize(rows).inputFiles()[0]).path)
+
+    outer = file_of(spark.range(1))
+    with scratch_scope(spark):
+        inner = file_of(spark.range(1))
+        assert inner.exists()
+    assert outer.exists() and not inner.exists()
+
+
 CELLS = st.none() | st.text(st.sampled_from(' ,"\\\r\n\t#\'NA0é\U0001f600\x00'), max_size=5)
 
 

@@ -7,10 +7,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import A, B, C, frame, reading
+from tests.builders import A, B, C, bag, frame, reading
 from tests.comparison import run_statement
 from wellspark import InputFolder
-from wellspark.models import decline_curves, fluids, gas_forecast, pressures, profiles, regimes
+from wellspark.models import (
+    decline_curves,
+    fluids,
+    gas_forecast,
+    pressures,
+    profiles,
+    regimes,
+    reserves,
+)
+from wellspark.plans.declines import curve_parameters, monthly_gas_forecasts
 from wellspark.queries import models
 from wellspark.queries.statements import statement
 from wellspark.schemas import GAS
@@ -90,6 +99,37 @@ def test_regimes_break_at_a_workover_and_at_a_bend_but_not_at_spikes(spark):
     assert (short.initial_rate, short.yearly_decline) == pytest.approx((7, 0))
 
 
+def test_scripts_of_fits_forecast_the_fitted_rates(spark):
+    shapes = {A: (0.0, 0.0), B: (0.9, 1e-9), C: (10.0, 2.0)}
+    columns = "well_key string, peak_month date, initial_rate double, yearly_decline double"
+    fits = [(well, date(2021, 3, 1), 800.0, *shape) for well, shape in shapes.items()]
+    lines = reserves.scripts_of_fits(frame(spark, f"{columns}, b_factor double", fits), "FIT", 12)
+    properties = frame(spark, "reserve_properties", [(well, well) for well in shapes])
+    months = monthly_gas_forecasts(curve_parameters(lines), properties, date(2030, 1, 1)).collect()
+    assert len(months) == 36
+    for well, _, month, gas in months:
+        rate = 800 * np.exp(log_curve(*shapes[well], month.year - 2021 + (month.month - 3) / 12))
+        assert gas == pytest.approx(rate * pd.Timestamp(month).days_in_month, rel=1e-5)
+
+
+def test_every_fitted_well_gets_a_readable_script(spark, rough_folder):
+    scripts = curve_parameters(models.fitted_forecast_scripts(spark, rough_folder))
+    fits = models.hyperbolic_decline_fit(spark, rough_folder)
+    assert bag(scripts, "propnum", "start_date") == bag(fits, "well_key", "peak_month")
+
+
+def test_remaining_gas_is_what_the_well_goes_on_to_give(spark):
+    day = np.arange(4000)
+    life = np.where(day < 140, 100, 600 * np.exp(-0.6 * day / 365.25))
+    rows = daily(A, life[:420]) + daily(B, [4] * 30) + daily(C, np.linspace(20, 30, 60))
+    found = reserves.remaining_gas(regimes.decline_regimes(frame(spark, "readings", rows)))
+    declining, spent, rising = sorted(found.collect())
+    future = life[420:][life[420:] >= 10]
+    assert declining.remaining_gas == pytest.approx(future.sum(), rel=0.01)
+    assert declining.remaining_years == pytest.approx(len(future) / 365.25, rel=0.01)
+    assert (spent.remaining_gas, rising.yearly_decline) == (0, 0.05)
+
+
 def test_gas_forecast_beats_repeating_the_last_month(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     found = models.next_month_gas_forecast(spark, folder).orderBy("well_key").toPandas()

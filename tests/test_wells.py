@@ -5,10 +5,12 @@ from datetime import datetime
 import pytest
 
 from tests.builders import AREA, SETTINGS, A, B, C, assert_rows, bag, completion, frame
-from wellspark import schemas
+from tests.comparison import assert_same_table, run_statement
+from wellspark import InputFolder, schemas
 from wellspark.jobs import wells as jobs
 from wellspark.operators.columns import SchemaError
 from wellspark.plans import wells
+from wellspark.queries.statements import statement
 
 
 def master_of(spark, completions, attributes=()):
@@ -46,6 +48,14 @@ def test_attributes_belong_to_the_full_key_and_never_repeat_a_well(spark):
     )
 
 
+def test_reloading_twice_leaves_the_stated_master(spark, rough_folder, target):
+    inputs, table = InputFolder(spark, rough_folder), target["well_master"]
+    table.create(schemas.BASIC_MASTER)
+    for _ in range(2):
+        jobs.reload_basic_master(inputs["completions"], inputs["well_attributes"], table, SETTINGS)
+    assert_same_table(table.read(), run_statement(statement("well_master_basic"), rough_folder))
+
+
 def test_enrichment_relabels_storage_and_takes_one_location(spark):
     master = master_of(
         spark,

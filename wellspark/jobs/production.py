@@ -43,13 +43,13 @@ def reload_in_portions(
 
     Args:
         portions: How many spans of time to load. Each but the oldest covers ``portion_days``.
-            Spans of time let a scan skip the files of the other portions.
+            Every portion scans a Parquet input again, but shuffles and writes only its own span.
         at_most: Load no more portions than this now, to fit a maintenance window.
 
     Returns:
         Whether the history has been replaced.
     """
-    name = f"reload-{history.version + 1}-{settings.fingerprint(portions, portion_days)}"
+    name = f"reload-{settings.fingerprint(portions, portion_days)}"
     draft = history.draft(name)
     ends = [
         settings.last_settled_day - timedelta(days=portion_days * back)

@@ -10,16 +10,16 @@ from wellspark.sources.target import Target
 
 # The tables whose definition the forecasting tool prescribes, and the width of their text columns.
 DECLARED_TABLES = {
-    "well_information": (schemas.WELL_INFORMATION, 50),
-    "cwb_config": (schemas.WELLBORE_CONFIGS, 255),
+    "well_information": (schemas.WELL_INFORMATION, schemas.WELL_TEXT_WIDTH),
+    "cwb_config": (schemas.WELLBORE_CONFIGS, schemas.CONFIG_TEXT_WIDTH),
 }
 
 
 def create_declared_tables(database: Database) -> None:
     """Create the prescribed well and configuration tables, empty, unless they exist."""
     for name, (schema, width) in DECLARED_TABLES.items():
-        texts = [column.name for column in schema if column.dataType == schemas.TEXT]
-        database.table(name, dict.fromkeys(texts, f"VARCHAR({width})")).create(schema)
+        column_types = dict.fromkeys(schemas.text_columns(schema), f"VARCHAR({width})")
+        database.table(name, column_types).create(schema)
 
 
 def publish_tables(target: Target, database: Database, names: Sequence[str] = TABLES) -> None:

@@ -16,7 +16,7 @@ from wellspark.operators.proximity import nearest_in_area
 from wellspark.plans.locations import usable_sites
 from wellspark.plans.production import WELL_DAY
 from wellspark.plans.wells import distinct_wells
-from wellspark.schemas import GAS, MEASURES
+from wellspark.schemas import GAS, MEASURES, WELL_INFORMATION, WELL_TEXT_WIDTH, text_columns
 from wellspark.sources.scratch import materialize
 
 
@@ -150,3 +150,13 @@ def identity_groups(completions: DataFrame, attributes: DataFrame) -> DataFrame:
         by_code = skew_join(by_code, wells.toDF(end), [end], "left_semi")
     grouped = with_components(wells, "well_key", by_api.unionByName(by_code), "group_key")
     return with_group_totals(grouped, ["group_key"], group_size=F.count("*"))
+
+
+def overlong_values(master: DataFrame) -> DataFrame:
+    """The master's texts that are too long for the declared well table, which would refuse them."""
+    texts = [name for name in text_columns(WELL_INFORMATION) if name in master.columns]
+    keyed = master.withColumn("well", F.col("well_key"))
+    cells = keyed.unpivot("well", texts, "column_name", "text")
+    return cells.select(
+        F.col("well").alias("well_key"), "column_name", F.length("text").alias("length"), "text"
+    ).where(F.col("length") > WELL_TEXT_WIDTH)

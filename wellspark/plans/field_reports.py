@@ -4,7 +4,7 @@ Readings are reduced per well before they meet the master, which keeps both a ho
 dominant field out of the join. Field names are folded, since the master spells them many ways.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.functions.numbers import sum_or_zero
@@ -130,7 +130,7 @@ def pressure_quantiles(readings: DataFrame, master: DataFrame, accuracy: int = 1
     """
     quantiles = {"q10": 0.1, "q50": 0.5, "q90": 0.9, "q99": 0.99}
 
-    def gauge(name: str):
+    def gauge(name: str) -> Column:
         value = F.when(F.col(f"{name}_pressure") > 0, F.col(f"{name}_pressure"))
         estimates = F.percentile_approx(value, list(quantiles.values()), accuracy)
         return F.struct(

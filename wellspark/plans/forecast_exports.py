@@ -8,6 +8,8 @@ holds a keyword, an expression and a qualifier::
       START     01/2023                                   ...       PLAN23
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,7 +106,7 @@ def replace_scripts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def fits_layout() -> Column:
     """Whether a decline line can be written without losing anything. Never null."""
-    texts = [column.name for column in schemas.DECLINE_LINES if column.dataType == schemas.TEXT]
+    texts = schemas.text_columns(schemas.DECLINE_LINES)
     return (
         none_null(*schemas.DECLINE_LINES.names)
         & (F.length("keyword") <= KEYWORD_WIDTH)
@@ -158,6 +160,6 @@ def _is_section(line: Column) -> Column:
     return line["text"].startswith(" ") & ~line["text"].startswith(INDENT)
 
 
-def _heading(is_heading) -> Column:
+def _heading(is_heading: Callable[[Column], Column]) -> Column:
     first = F.col("lines")[0]
     return F.when(is_heading(first), trimmed_or_null(first["text"]))

@@ -25,7 +25,7 @@ def is_producing() -> Column:
 
 
 def is_after(day: date) -> Column:
-    """Whether a reading's day is later. The test is on the bare column, so scans can skip files."""
+    """Whether a reading's day is later. It tests the bare column, so a database can apply it."""
     return F.col("date_time") >= midnight(day + timedelta(days=1))
 
 

@@ -56,6 +56,13 @@ def location_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.misplaced_wellheads(inputs["completions"], inputs["surface_holes"])
 
 
+def well_table_overflows(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The master's values that must be shortened before the declared well table can take it."""
+    return audits.overlong_values(shared.enriched_master(InputFolder(spark, folder), settings))
+
+
 def well_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Well keys grouped by shared API numbers and property codes, to find re-keyed wells."""
     inputs = InputFolder(spark, folder)

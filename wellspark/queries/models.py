@@ -5,7 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark import InputFolder, Settings
-from wellspark.models import decline_curves, fluids, gas_forecast, pressures, profiles, regimes
+from wellspark.models import (
+    decline_curves,
+    fluids,
+    gas_forecast,
+    pressures,
+    profiles,
+    regimes,
+    reserves,
+)
 from wellspark.queries import DEFAULTS
 
 
@@ -24,6 +32,16 @@ def decline_regime_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return regimes.decline_regimes(InputFolder(spark, folder)["readings"])
 
 
+def fitted_forecast_scripts(spark: SparkSession, folder: str, scenario: str = "FIT") -> DataFrame:
+    """The hyperbolic fits as forecast scripts, ready to join the decline table as a scenario."""
+    return reserves.scripts_of_fits(hyperbolic_decline_fit(spark, folder), scenario)
+
+
+def remaining_gas_reserves(spark: SparkSession, folder: str) -> DataFrame:
+    """How much longer and how much more gas each well gives if its current decline holds."""
+    return reserves.remaining_gas(decline_regime_breaks(spark, folder))
+
+
 def next_month_gas_forecast(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -37,6 +37,14 @@ MEASURES = VOLUMES + PRESSURES
 
 CONFIG_NUMBERS = ("datum_md_depth", "wellhead_temperature", "sandface_temperature")
 
+# The widths of the text columns in the forecasting database's well and configuration tables.
+WELL_TEXT_WIDTH = 50
+CONFIG_TEXT_WIDTH = 255
+
+
+def text_columns(schema: StructType) -> list[str]:
+    return [column.name for column in schema if column.dataType == TEXT]
+
 
 def _table(*base: StructField, **columns: DataType) -> StructType:
     return StructType([*base, *(StructField(name, kind) for name, kind in columns.items())])

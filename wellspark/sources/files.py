@@ -1,6 +1,8 @@
 """Small bookkeeping files, on whichever file system Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,5 +54,15 @@ class Folder:
         self._system.deleteOnExit(self._new_path(path))
         return path
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Make a folder of a new name in this one, and remove it when the block ends."""
+        path = self.make_temporary_child(prefix)
+        try:
+            yield path
+        finally:
+            self._system.delete(self._new_path(path), True)
+            self._system.cancelDeleteOnExit(self._new_path(path))
+
     def _matches(self, pattern: str):
         return self._system.globStatus(self._new_path(self / pattern)) or []

@@ -3,12 +3,12 @@
 Overwriting a folder in place leaves nothing to read if the job dies halfway. So every write goes
 to a new folder under ``data/``, and then a small numbered file under ``versions/`` names the
 folders that make up the table. Until that file appears, readers see the table as it was. Nothing
-is ever deleted; ``unused_folders`` tells a retention job what it may remove.
+is ever deleted; ``unused_paths`` tells a retention job what it may remove.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ from wellspark.sources.files import Folder
 from wellspark.sources.tables import Table
 
 _PARTITION = "table_part"
+_DIGITS = 10
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,13 @@ class ParquetTable(Table):
         current = self._existing()
         return self._scan(current, current.folders)
 
+    def read_partitions(self, values: Iterable[int]) -> DataFrame:
+        """Only the rows of some partitions, such as ``range(202301, 202304)`` for three months."""
+        current = self._existing()
+        if not current.partition:
+            raise ValueError(f"the table at {self.folder.path} has no partitions")
+        return self._scan(current, _folders_of(current, values))
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         current = self._existing()
         return self._scan(current, _touched_folders(current, rows))
@@ -131,21 +139,29 @@ class ParquetTable(Table):
         self._commit(current, sorted(untouched) + self._write(current, rows), receipt)
 
     def draft(self, name: str) -> "ParquetTable":
-        """A side table in which the next contents can be built up, over several runs if need be."""
-        return ParquetTable(self.spark, self.folder / f"data/{name}", self.layout)
+        """A side table in which the next version can be built up, over several runs if need be.
+
+        Any other write to the table makes it obsolete, and the name then gives a new draft.
+        """
+        path = self.folder / _data_folder(self._current(), name)
+        return ParquetTable(self.spark, path, self.layout)
 
     def adopt_draft(self, name: str) -> None:
         """Make a draft's rows the whole table, without copying them."""
-        draft = self.draft(name)._existing()
-        current = self._current()
+        current, draft = self._current(), self.draft(name)._existing()
         adopted = _Version(current.number, draft.schema, draft.partition, [], current.receipts)
-        self._commit(adopted, [f"data/{name}/{folder}" for folder in draft.folders])
+        self._commit(adopted, [f"{_data_folder(current, name)}/{it}" for it in draft.folders])
 
-    def unused_folders(self) -> list[str]:
-        """Paths of replaced and half-written data, removable while no job uses the table."""
-        used = {folder.split("/")[1] for folder in self._current().folders}
-        unused = (name for name in self.folder.names("data/*") if name not in used)
-        return [self.folder / f"data/{name}" for name in unused]
+    def unused_paths(self) -> list[str]:
+        """What earlier and failed writes left behind. A write that is under way is not listed."""
+        current = self._current()
+        used = {folder.split("/")[1] for folder in current.folders} | {_version_file(current)}
+        return [
+            self.folder / f"{parent}/{name}"
+            for parent in ("data", "versions")
+            for name in self.folder.names(f"{parent}/[0-9]*")
+            if name not in used and int(name[:_DIGITS]) <= current.number
+        ]
 
     def _current(self) -> _Version:
         name = self.folder.last_name("versions/*.json")
@@ -177,7 +193,7 @@ class ParquetTable(Table):
         return reader.parquet(*(self.folder / folder for folder in folders))
 
     def _write(self, version: _Version, rows: DataFrame) -> list[str]:
-        folder = f"data/{version.number + 1:010d}-{uuid.uuid4().hex[:8]}"
+        folder = _data_folder(version, uuid.uuid4().hex[:8])
         parts = [_PARTITION] if version.partition else []
         if parts:
             rows = rows.withColumn(_PARTITION, _partition_of(version))
@@ -194,7 +210,7 @@ class ParquetTable(Table):
     def _commit(self, base: _Version, folders: list[str], receipt: Receipt | None = None) -> None:
         receipts = base.receipts | (dict([receipt]) if receipt else {})
         version = _Version(base.number + 1, base.schema, base.partition, folders, receipts)
-        self.folder.write_text(f"versions/{version.number:010d}.json", json.dumps(asdict(version)))
+        self.folder.write_text(f"versions/{_version_file(version)}", json.dumps(asdict(version)))
 
 
 def _partition_of(version: _Version) -> Column:
@@ -204,6 +220,17 @@ def _partition_of(version: _Version) -> Column:
 def _touched_folders(version: _Version, rows: DataFrame) -> list[str]:
     if not version.partition or not version.folders:
         return version.folders
-    values = rows.agg(F.collect_set(_partition_of(version))).first()[0]
-    endings = tuple(f"/{_PARTITION}={value}" for value in values)
+    return _folders_of(version, rows.agg(F.collect_set(_partition_of(version))).first()[0])
+
+
+def _folders_of(version: _Version, partitions: Iterable[int]) -> list[str]:
+    endings = tuple(f"/{_PARTITION}={value}" for value in partitions)
     return [folder for folder in version.folders if folder.endswith(endings)]
+
+
+def _data_folder(base: _Version, name: str) -> str:
+    return f"data/{base.number + 1:0{_DIGITS}d}-{name}"
+
+
+def _version_file(version: _Version) -> str:
+    return f"{version.number:0{_DIGITS}d}.json"

@@ -2,21 +2,32 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.sources.files import Folder
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    shared = _shared_folder(spark)
-    owner = (spark.conf.get("spark.app.id"), shared)
-    if owner not in _application_folders:
-        _application_folders[owner] = Folder(spark, shared).make_temporary_child("wellspark")
-    return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir``, kept until the scope or application ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch files made within the block when it ends, as long-lived jobs must."""
+    with Folder(spark, _application_folder(spark)).temporary_child("scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -29,6 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    owner = (spark.conf.get("spark.app.id"), shared)
+    if owner not in _application_folders:
+        _application_folders[owner] = Folder(spark, shared).make_temporary_child("wellspark")
+    return _application_folders[owner]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:

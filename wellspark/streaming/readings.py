@@ -11,7 +11,7 @@ from wellspark.functions.times import day_of
 from wellspark.jobs.production import append_new_days
 from wellspark.plans import field_reports, production, sessions
 from wellspark.plans.production import WELL_DAY
-from wellspark.plans.readings import by_well, is_after, is_keyed
+from wellspark.plans.readings import by_well, is_keyed
 from wellspark.schemas import BOOKED_HISTORY, GAS, MEASURES, OIL, WATER
 from wellspark.settings import Settings
 from wellspark.sources.parquet_tables import ParquetTable, Receipt
@@ -114,11 +114,12 @@ def incremental_load(
                 landed.append(batch, receipt)
             candidates = landed.read()
         else:
-            waiting = landed.read().where(is_after(loaded_until))
+            waiting = landed.read().where(F.col("reading_day") > F.lit(loaded_until))
             candidates = waiting.unionByName(landed.append(batch, receipt))
         loaded_until = None
         if run_date := batch.agg(day_of(F.max("posted_at"))).first()[0]:
             append_new_days(candidates, master, history, settings.on(run_date))
             loaded_until = settings.on(run_date).last_settled_day
 
-    return each_batch(readings, handle)
+    # Spark skips Parquet files by the statistics of a date column, but not of a zoneless time.
+    return each_batch(readings.withColumn("reading_day", day_of("date_time")), handle)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wellspark import schemas
 from wellspark.sources.parquet_tables import ParquetTable, Receipt
-from wellspark.sources.scratch import materialize
+from wellspark.sources.scratch import materialize, scratch_scope
 
 
 def read_stream(
@@ -28,7 +28,8 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, Receipt], None])
     def with_receipt(batch: DataFrame, batch_id: int) -> None:
         # The query's id is kept in its checkpoint, so it lasts exactly as long as batch ids do.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, Receipt(f"stream {query_id}", batch_id))
+        with scratch_scope(batch.sparkSession):
+            handle(batch, Receipt(f"stream {query_id}", batch_id))
 
     return stream.writeStream.foreachBatch(with_receipt)
 
