@@ -106,6 +106,18 @@ def test_number_all_spans_slices_and_splits_copies(spark, chance, configure):
     assert_rows(ranking.number_all(rows, ["v"], "n"), enumerate([None, *sorted(values)], 1))
 
 
+def test_oversized_lists_are_cut_into_consecutive_stretches(spark, chance):
+    groups = {"small": [3, 1, 3], "hot": [chance.randrange(40) for _ in range(95)], None: [7] * 25}
+    rows = frame(spark, "k string, v int", [(k, v) for k in groups for v in groups[k]])
+    lists = ranking.collect_in_order(rows, ["k"], "items", most_rows=10).select("k", "items.v")
+    parts = defaultdict(list)
+    for key, values in lists.collect():
+        parts[key].append(values)
+    assert parts["small"] == [[1, 3, 3]]
+    for key, values in groups.items():
+        assert max(map(len, parts[key])) <= 10 and sum(sorted(parts[key]), []) == sorted(values)
+
+
 @pytest.mark.parametrize("fan_out", [256, 6])
 def test_asof_join(spark, chance, fan_out):
     times = {"hot": [*chance.sample(range(-100, 100), 60), 5000], "one": [3], None: [0]}

@@ -14,6 +14,7 @@ from wellspark.functions.arrays import once
 from wellspark.functions.logic import first_that_applies
 from wellspark.functions.text import matches
 from wellspark.functions.variants import json_value
+from wellspark.operators.ranking import collect_in_order
 
 _WHITE_SPACE = r"[ \t\r\n]*"
 _EXPORT_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
@@ -119,15 +120,12 @@ def rows_to_documents(
 ) -> DataFrame:
     """One ASCII-only ``document`` per key, listing the key's rows in ``order`` under ``nested``.
 
-    A document is one value, so one task has to hold it. Up to that point, copies of a row travel
-    as a single row with a count.
+    A key with too many rows for one value gets several documents; see ``collect_in_order``.
     """
     entry = F.struct(*(value.alias(name) for name, value in members.items()))
-    counted = rows.groupBy(key, F.struct(*order).alias("place"), entry.alias("entry")).count()
-    in_order = F.sort_array(F.collect_list(F.struct("place", "entry", "count")))
-    copies = F.transform(in_order, lambda it: F.array_repeat(it["entry"], it["count"].cast("int")))
-    document = F.to_json(F.struct(key, F.flatten(copies).alias(nested)), _EXPORT_OPTIONS)
-    return counted.groupBy(key).agg(document.alias("document"))
+    listed = collect_in_order(rows.select(key, *order, entry.alias("entry")), [key], "items")
+    document = F.to_json(F.struct(key, F.col("items.entry").alias(nested)), _EXPORT_OPTIONS)
+    return listed.select(key, document.alias("document"))
 
 
 def profile_paths(rows: DataFrame, column: str) -> DataFrame:
@@ -137,8 +135,8 @@ def profile_paths(rows: DataFrame, column: str) -> DataFrame:
     would need one pass over the data per level of nesting, so tasks walk the documents in Python
     and hand only their counts to the shuffle.
     """
-    counts = rows.select(column).where(F.col(column).isNotNull())
-    counts = counts.mapInArrow(
+    texts = rows.select(column).where(F.col(column).isNotNull())
+    counts = texts.mapInArrow(
         _count_paths, "json_path string, value_type string, value_count long, documents long"
     )
     return counts.groupBy("json_path", "value_type").agg(

@@ -34,6 +34,8 @@ def skew_join(
     """
     if not match_nulls:
         right = right.where(none_null(*on))
+        if how in ("inner", "left_semi"):
+            left = left.where(none_null(*on))
     partner = {name: f"_partner_{name}" for name in on}
     condition = all_of(F.col(name).eqNullSafe(F.col(partner[name])) for name in on)
     if where is not None:

@@ -1,4 +1,4 @@
-"""Picking and numbering rows in order.
+"""Picking, numbering and listing rows in order.
 
 A window puts a whole group in one task. Where a group has no bound, the operators here take a
 ``block``: an expression that never falls along the order, such as the week of a time. Rows are
@@ -14,6 +14,9 @@ from wellspark.functions import ColumnOrName
 from wellspark.operators.joins import skew_join
 from wellspark.sources.scratch import materialize
 
+# A text made from a much longer list would near the 2 GB that Spark allows a single value.
+MOST_ROWS_PER_LIST = 5_000_000
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[ColumnOrName], order: Sequence[ColumnOrName], n: int, name: str
@@ -83,6 +86,27 @@ def number_all(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Dat
     return numbered.select((F.col("_id") + F.col("_shift")).alias(name), *rows.columns)
 
 
+def collect_in_order(
+    rows: DataFrame, key: Sequence[str], name: str, most_rows: int = MOST_ROWS_PER_LIST
+) -> DataFrame:
+    """One row per key, with its rows' other columns as a sorted list of structs called ``name``.
+
+    A list has to fit in one task. A key with more than ``most_rows`` rows therefore gets several
+    rows, each with a consecutive stretch of its list.
+    """
+    values = [column for column in rows.columns if column not in key]
+    oversized = rows.groupBy(*key).count().where(F.col("count") > most_rows).drop("count")
+    parted = rows.withColumn("_part", F.lit(0))
+    if not oversized.isEmpty():
+        large = skew_join(rows, oversized, key, "left_semi", match_nulls=True)
+        numbered = number_all(large, [*key, *values], "_part")
+        parted = skew_join(parted, oversized, key, "left_anti", match_nulls=True).unionByName(
+            numbered.withColumn("_part", F.ceil(F.col("_part") / most_rows))
+        )
+    items = F.sort_array(F.collect_list(F.struct(*values)))
+    return parted.groupBy(*key, "_part").agg(items.alias(name)).drop("_part")
+
+
 def _in_and_across_blocks(
     rows: DataFrame,
     key: Sequence[str],

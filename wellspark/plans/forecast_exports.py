@@ -19,7 +19,7 @@ from wellspark.functions.logic import all_of, first_that_applies, none_null
 from wellspark.functions.text import folded, trimmed_or_null
 from wellspark.operators.columns import union_batches
 from wellspark.operators.joins import skew_join
-from wellspark.operators.ranking import greatest_with_ties
+from wellspark.operators.ranking import collect_in_order, greatest_with_ties
 
 # The layout of a script line, in characters; the qualifier takes the rest.
 INDENT = "  "
@@ -118,38 +118,30 @@ def fits_layout() -> Column:
 def script_texts(lines: DataFrame) -> DataFrame:
     """One ``file_text`` per property and qualifier, from the decline lines that fit the layout.
 
-    A text is one value, so one task has to hold it. Up to that point, copies of a line travel as
-    a single row with a count.
+    A script with too many lines for one value gets several texts; see ``collect_in_order``.
     """
-    parts = ["sequence_no", "section_name", "keyword", "expression_text"]
-    scripts = (
-        lines.where(fits_layout())
-        .groupBy(F.col("well_key").alias("propnum"), "qualifier", *parts)
-        .count()
-        .groupBy("propnum", "qualifier")
-        .agg(
-            F.sum("count").alias("script_lines"),
-            F.sort_array(F.collect_list(F.struct(*parts, "count"))).alias("lines"),
-        )
+    key = ["propnum", "qualifier"]
+    order = ["sequence_no", "section_name", "keyword", "expression_text"]
+    fitting = lines.where(fits_layout()).withColumnRenamed("well_key", "propnum")
+    body = F.array_join(F.transform(with_previous("lines"), _laid_out), "\n")
+    return collect_in_order(fitting.select(*key, *order), key, "lines").select(
+        *key,
+        F.size("lines").cast("long").alias("script_lines"),
+        F.concat_ws("\n", "propnum", body).alias("file_text"),
     )
-    body = F.array_join(F.transform(with_previous("lines"), _laid_out), "")
-    return scripts.withColumn("file_text", F.concat("propnum", body)).drop("lines")
 
 
 def _laid_out(pair: Column) -> Column:
-    """A line and its copies, each after a line break, under a heading if the section is new."""
+    """A script line, under a heading if its section differs from that of the line before."""
     line, section = pair["item"], pair["item"]["section_name"]
-    heading = F.concat(F.lit("\n "), section)
+    is_new = ~section.eqNullSafe(pair["previous"]["section_name"])
     text = F.concat(
-        F.lit("\n" + INDENT),
+        F.lit(INDENT),
         F.rpad(line["keyword"], KEYWORD_WIDTH, " "),
         F.rpad(line["expression_text"], EXPRESSION_WIDTH, " "),
         F.col("qualifier"),
     )
-    return F.concat(
-        F.when(section == pair["previous"]["section_name"], "").otherwise(heading),
-        F.repeat(text, line["count"].cast("int")),
-    )
+    return F.concat_ws("\n", F.when(is_new, F.concat(F.lit(" "), section)), text)
 
 
 def _is_well(line: Column) -> Column:

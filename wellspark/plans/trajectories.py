@@ -10,7 +10,9 @@ from wellspark.functions.keys import api_of, survey_key
 from wellspark.operators.joins import skew_join
 from wellspark.plans.surveys import latest_answers, sorted_stations, with_depths
 
+# The size of the tables of shortcuts that thinning works out at a time.
 _STARTS_PER_STEP = 128
+_CELLS_PER_STEP = 2_000_000
 
 
 def trajectories(responses: DataFrame) -> DataFrame:
@@ -95,8 +97,12 @@ def fewest_stations(md: np.ndarray, tvd: np.ndarray, tolerance: float) -> list[i
     # A route is coded as hops * count + previous station, so that one minimum keeps both.
     routes = np.full(count, count * count, dtype=np.int64)
     routes[0] = 0
-    for first in range(0, count - 1, _STARTS_PER_STEP):
-        shortcuts = _allowed_shortcuts(md[first:], tvd[first:], tolerance)
+    step = max(1, min(_STARTS_PER_STEP, _CELLS_PER_STEP // count))
+    for first in range(0, count - 1, step):
+        can_be_shortened = routes[first:].min() // count + 1 < routes[-1] // count
+        if not can_be_shortened:
+            break
+        shortcuts = _allowed_shortcuts(md[first:], tvd[first:], step, tolerance)
         ends = routes[first : first + shortcuts.shape[1]]
         for start, allowed in enumerate(shortcuts, first):
             np.minimum(ends, (routes[start] // count + 1) * count + start, out=ends, where=allowed)
@@ -106,7 +112,9 @@ def fewest_stations(md: np.ndarray, tvd: np.ndarray, tolerance: float) -> list[i
     return chain[::-1]
 
 
-def _allowed_shortcuts(md: np.ndarray, tvd: np.ndarray, tolerance: float) -> np.ndarray:
+def _allowed_shortcuts(
+    md: np.ndarray, tvd: np.ndarray, starts: int, tolerance: float
+) -> np.ndarray:
     """For each of the first stations, the later ones that a straight line from it may reach.
 
     Every station passed narrows the range of slopes that stay near it. The view ahead doubles
@@ -116,8 +124,8 @@ def _allowed_shortcuts(md: np.ndarray, tvd: np.ndarray, tolerance: float) -> np.
     room = tolerance * (1 - 1e-9)
     ahead = 2 * _STARTS_PER_STEP
     while True:
-        run = md[None, :ahead] - md[:_STARTS_PER_STEP, None]
-        rise = tvd[None, :ahead] - tvd[:_STARTS_PER_STEP, None]
+        run = md[None, :ahead] - md[:starts, None]
+        rise = tvd[None, :ahead] - tvd[:starts, None]
         later = run > 0
         run[~later] = 1.0
         low = np.maximum.accumulate(np.where(later, (rise - room) / run, -np.inf), axis=1)

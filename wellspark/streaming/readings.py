@@ -109,13 +109,14 @@ def incremental_load(
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
         nonlocal loaded_until
-        if loaded_until is None:
-            if not landed.has(receipt):
-                landed.append(batch, receipt)
-            candidates = landed.read()
+        earlier = landed.read() if loaded_until else None
+        if not landed.has(receipt):
+            batch = landed.append(batch, receipt)
+        if loaded_until:
+            waiting = earlier.where(F.col("reading_day") > F.lit(loaded_until))
+            candidates = waiting.unionByName(batch)
         else:
-            waiting = landed.read().where(F.col("reading_day") > F.lit(loaded_until))
-            candidates = waiting.unionByName(landed.append(batch, receipt))
+            candidates = landed.read()
         loaded_until = None
         if run_date := batch.agg(day_of(F.max("posted_at"))).first()[0]:
             append_new_days(candidates, master, history, settings.on(run_date))
