@@ -207,6 +207,14 @@ def test_profiles_are_right_and_lie_nearest_their_own_cluster(spark, rough_folde
     assert (nearest == found.cluster_id).all()
 
 
+def test_all_clusters_are_used_despite_outliers_and_copies(spark):
+    shapes = [1.0, 0.21, *(0.2 + step * 1e-7 for step in range(18)), *[0.2] * 200]
+    columns = ", ".join(f"{name} double" for name in profiles.SHARES)
+    rows = frame(spark, columns, [(first, 1 - first, 0, 0, 0, 0) for first in shapes])
+    found = bag(profiles.cluster_profiles(rows), "share_1", "cluster_id")
+    assert len(found) == 20 and {cluster for _, cluster in found} == {0, 1, 2, 3}
+
+
 def test_models_cope_with_too_little_to_learn_from(spark):
     rows = [reading(A, day, gas=5, casing=100) for day in ("2022-01-01", "2022-12-01")]
     readings = frame(spark, "readings", rows)

@@ -78,7 +78,7 @@ def _predict_fold(wells: DataFrame, fold: int) -> DataFrame:
         label = (F.array_position(F.lit(FLUIDS), F.col("known_fluid")) - 1.0).alias(
             "label", metadata={"ml_attr": {"type": "nominal", "vals": FLUIDS}}
         )
-        tree = DecisionTreeClassifier(maxDepth=3, minInfoGain=0.01, seed=1)
+        tree = DecisionTreeClassifier(maxDepth=3, maxBins=256, minInfoGain=0.01, seed=1)
         held_out = tree.fit(labelled.select(label, "features")).transform(held_out)
         chances = vector_to_array(F.col("probability"))
     return held_out.select("well_key", "known_fluid", chances.alias("chances"))

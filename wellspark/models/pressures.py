@@ -13,17 +13,18 @@ from wellspark.plans.well_series import real_pressure
 from wellspark.schemas import GAS, OIL, WATER
 from wellspark.sources.scratch import materialize
 
-# About two days' worth of psi, added to both sides of a well's ratio so that a well with few
-# gauge readings stays near the common model.
-_PRIOR_PSI = 1500.0
+# A greater ratio of tubing to casing pressure is a gauge fault, and is learned as this one.
+_GREATEST_RATIO = 3.0
+# A well's own correction counts half at this many gauged days, and fully only with many more.
+_HALF_WEIGHT_DAYS = 2
 
 
 def estimate_tubing_pressure(readings: DataFrame, train_before: date) -> DataFrame:
     """An estimate for every well day that has a casing pressure, beside the gauge's own value.
 
-    One regression over all wells gives the common relation, and each well's ratio of gauged to
-    modelled pressure corrects it for the well's own tubing. Both learn only from the days before
-    ``train_before``, so the later days can be used to judge the estimates.
+    One regression over all wells learns the ratio of tubing to casing pressure from pressure and
+    flow, and each well's mean residual corrects it for the well's own tubing. Both learn only from
+    the days before ``train_before``, so the later days can be used to judge the estimates.
     """
     days = materialize(
         per_well_day(
@@ -35,18 +36,17 @@ def estimate_tubing_pressure(readings: DataFrame, train_before: date) -> DataFra
         ).where(none_null("casing_pressure"))
     )
     gauged = days.where((F.col("reading_day") < F.lit(train_before)) & none_null("tubing_pressure"))
-    casing = F.col("casing_pressure")
-    flows = [F.log1p(F.greatest(name, F.lit(0.0))) for name in ("gas", "liquid")]
-    common = F.greatest(
-        F.lit(0.0), fit_linear(gauged, F.col("tubing_pressure"), [casing, *flows], untrained=casing)
+    ratio = F.least(F.col("tubing_pressure") / F.col("casing_pressure"), F.lit(_GREATEST_RATIO))
+    sizes = [F.log1p(F.greatest(name, F.lit(0.0))) for name in ("casing_pressure", "gas", "liquid")]
+    common = fit_linear(gauged, ratio, sizes, untrained=F.lit(1.0))
+    corrections = gauged.groupBy("well_key").agg(
+        (F.sum(ratio - common) / (F.count("*") + _HALF_WEIGHT_DAYS)).alias("correction")
     )
-    ratios = gauged.groupBy("well_key").agg(
-        ((F.sum("tubing_pressure") + _PRIOR_PSI) / (F.sum(common) + _PRIOR_PSI)).alias("ratio")
-    )
-    return days.join(ratios, "well_key", "left").select(
+    expected_ratio = F.greatest(common + F.coalesce("correction", F.lit(0.0)), F.lit(0.0))
+    return days.join(corrections, "well_key", "left").select(
         "well_key",
         "reading_day",
         "casing_pressure",
         "tubing_pressure",
-        (common * F.coalesce("ratio", F.lit(1.0))).alias("estimated_tubing_pressure"),
+        (expected_ratio * F.col("casing_pressure")).alias("estimated_tubing_pressure"),
     )

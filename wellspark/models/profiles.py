@@ -1,6 +1,6 @@
 """Analogue wells: clusters of the shape of the first half year of gas."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from wellspark.sources.scratch import materialize
 PERIOD_DAYS = 30
 SHARES = [f"share_{period}" for period in range(1, 7)]
 
-_SEEDINGS = 5
+_SEEDINGS = ("k-means||", "random", "random", "random", "random")
 
 
 def early_profiles(readings: DataFrame) -> DataFrame:
@@ -42,16 +42,24 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     profiles = materialize(profiles)
     # Equal profiles enter once, with a weight, so that copies cannot crowd out starting centres.
     shapes = profiles.groupBy(SHARES).count().withColumn("features", features)
-    if shapes.limit(2).count() < 2:
+    clusters = shapes.limit(clusters).count()
+    if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
 
-    for attempt in range(_SEEDINGS):
-        means = KMeans(k=clusters, weightCol="count", maxIter=300, tol=1e-9, seed=seed + attempt)
-        model = means.fit(shapes)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
-            break
+    model = _fit_all_clusters(shapes, clusters, seed)
     centres = model.clusterCenters()
     steepest_first = sorted(range(len(centres)), key=lambda index: -centres[index][0])
     cluster_id = F.array_position(F.lit(steepest_first), F.col("prediction")) - 1
     clustered = model.transform(profiles.withColumn("features", features))
     return clustered.select(*profiles.columns, cluster_id.cast("int").alias("cluster_id"))
+
+
+def _fit_all_clusters(shapes: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """Run k-means to its fixed point, and start afresh if that leaves a cluster empty."""
+    for attempt, seeding in enumerate(_SEEDINGS):
+        # The default solver fails where the seeding finds fewer centres than were asked for.
+        means = KMeans(k=clusters, weightCol="count", solver="row", maxIter=300, tol=1e-9)
+        model = means.setInitMode(seeding).setSeed(seed + attempt).fit(shapes)
+        if all(model.summary.clusterSizes):
+            break
+    return model
