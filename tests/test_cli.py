@@ -4,8 +4,9 @@ import shutil
 
 import pytest
 
-from tests.builders import bag
+from tests.builders import assert_rows, bag, frame
 from tests.comparison import assert_same_table, run_statement
+from wellspark import InputFolder
 from wellspark.cli import main
 from wellspark.jobs.refresh import TABLES, Refresh
 from wellspark.operators.columns import SchemaError
@@ -75,6 +76,16 @@ def test_areas_set_the_scope(run, target):
     assert not target["booked_history"].read().isEmpty()
 
 
+def test_extract_lands_a_source_table(spark, database, database_url, tmp_path):
+    rows = [("POINT (1 2)", "007"), (None, "5"), ("", None)]
+    holes = database.table("holes", {"ID": "VARCHAR(12)"})
+    holes.append(frame(spark, "SHAPE string, ID string", rows))
+    where = ["--url", database_url, "--input", str(tmp_path)]
+    how = ["--sql", "SELECT shape, id AS api FROM holes", "--slice-by", "api", "--bounds", "1", "5"]
+    main(["extract", "surface_holes", *where, *how])
+    assert_rows(InputFolder(spark, str(tmp_path))["surface_holes"], rows, "shape", "api")
+
+
 def test_query_writes_its_result(spark, folder, tmp_path):
     name, output = "history_freshness", str(tmp_path / "result")
     main(["query", name, "--input", folder, "--run-date", "2023-02-02", "--output", output])

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.builders import AREA, SETTINGS, A, B, C, assert_rows, bag, completion, frame
+from tests.builders import AREA, SETTINGS, A, B, C, assert_rows, bag, completion, final_plan, frame
 from tests.comparison import assert_same_table, run_statement
 from wellspark import InputFolder, schemas
 from wellspark.jobs import wells as jobs
@@ -48,6 +48,12 @@ def test_attributes_belong_to_the_full_key_and_never_repeat_a_well(spark):
     )
 
 
+def test_attributes_are_not_read_unless_used(spark, data_dir):
+    inputs = InputFolder(spark, f"{data_dir}/sf0.001")
+    master = wells.basic_master(inputs["completions"], inputs["well_attributes"], [AREA])
+    assert "Join" not in final_plan(master.select("well_key", "field_name"))
+
+
 def test_reloading_twice_leaves_the_stated_master(spark, rough_folder, target):
     inputs, table = InputFolder(spark, rough_folder), target["well_master"]
     table.create(schemas.BASIC_MASTER)

@@ -5,24 +5,24 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspark import InputFolder, Settings, Target
+from wellspark import InputFolder, Settings, Target, schemas
 from wellspark.jobs import configs, declines, production, refresh, surveys, wells
 from wellspark.jobs.publish import create_declared_tables, publish_tables
 from wellspark.plans.surveys import coverage, wanted_surveys, wells_to_survey
 from wellspark.plans.wells import basic_master, distinct_wells, first_completions, in_areas
 from wellspark.queries.catalog import all_queries
 from wellspark.session import get_session
-from wellspark.sources.database import Database
+from wellspark.sources.database import Database, range_slices
 from wellspark.sources.survey_service import SurveyService
 from wellspark.streaming import runner
 from wellspark.streaming.catalog import STREAMS
 
-# The JDBC properties of the target database, and the environment variables that hold them.
+# The JDBC properties of a database login, and the environment variables that hold them.
 DATABASE_LOGIN = {"user": "WELLSPARK_DATABASE_USER", "password": "WELLSPARK_DATABASE_PASSWORD"}
 
 
@@ -43,7 +43,14 @@ class Run:
 
     @property
     def settings(self) -> Settings:
-        return Settings(self.options.run_date, areas=tuple(self.options.areas))
+        given = {field.name: getattr(self.options, field.name) for field in fields(Settings)}
+        lists = {name: tuple(value) for name, value in given.items() if isinstance(value, list)}
+        return Settings(**(given | lists))
+
+    @property
+    def database(self) -> Database:
+        login = {key: os.environ[it] for key, it in DATABASE_LOGIN.items() if it in os.environ}
+        return Database(self.spark, self.options.url, login)
 
     def read(self, *names: str) -> list[DataFrame]:
         """Input tables, after a check of their columns."""
@@ -51,6 +58,13 @@ class Run:
         return [self.inputs[name] for name in names]
 
 
+def extract(run: Run) -> None:
+    """Land the result of a SQL query in the input folder, as one of the source tables."""
+    options = run.options
+    slices = range_slices(options.slice_by, options.bounds) if options.slice_by else ()
+    run.inputs.add(options.name, run.database.extract(options.sql, slices))
+
+
 def refresh_all(run: Run) -> None:
     """Refresh all five target tables; after a stop, resume at the first unfinished stage."""
     refresh.Refresh(run.inputs, run.target, run.settings).run().show(truncate=False)
@@ -80,6 +94,7 @@ def reload_history(run: Run) -> None:
         run.target["production_history"],
         run.settings,
         portions=run.options.portions,
+        portion_days=run.options.portion_days,
         at_most=run.options.at_most,
     )
     print("The history has been replaced." if finished else "Portions remain; call again.")
@@ -135,12 +150,10 @@ def take_in_requests(run: Run) -> None:
 
 
 def publish(run: Run) -> None:
-    """Copy the five target tables to a SQL database; the login comes from the environment."""
-    login = {key: os.environ[name] for key, name in DATABASE_LOGIN.items() if name in os.environ}
-    database = Database(run.spark, run.options.url, login)
+    """Copy the five target tables to a SQL database, each in one transaction."""
     if run.options.declared:
-        create_declared_tables(database)
-    publish_tables(run.target, database)
+        create_declared_tables(run.database)
+    publish_tables(run.target, run.database)
 
 
 def stream(run: Run) -> None:
@@ -165,13 +178,17 @@ def query(run: Run) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    source, target, scope = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    source, target, database, scope = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--input", required=True, help="folder of the source tables")
     target.add_argument("--target", required=True, help="folder of the target tables")
+    database.add_argument("--url", required=True, help="JDBC address of the database")
     scope.add_argument(
         "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
     )
-    scope.add_argument("--areas", nargs="+", default=Settings.areas, help="default: %(default)s")
+    for field in fields(Settings)[1:]:
+        kind = {"nargs": "+"} if isinstance(field.default, tuple) else {"type": field.type}
+        option = "--" + field.name.replace("_", "-")
+        scope.add_argument(option, default=field.default, help="default: %(default)s", **kind)
 
     parser = argparse.ArgumentParser("wellspark", description="Prepare well data for forecasting.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -188,12 +205,19 @@ def build_parser() -> argparse.ArgumentParser:
     add("take-in-requests", take_in_requests, source, target, scope)
     add("merge-exports", merge_exports, source, target)
 
+    command = add("extract", extract, database, source)
+    command.add_argument("name", choices=schemas.INPUTS)
+    command.add_argument("--sql", required=True, help="a query that gives the table's columns")
+    command.add_argument("--slice-by", help="a column by which to read in parallel slices")
+    command.add_argument("--bounds", nargs="+", default=(), help="ascending values to cut at")
+
     command = add("bootstrap", bootstrap, source, target)
     command.add_argument("--area-text", required=True, help="text that the area must contain")
     command.add_argument("--size", type=int, default=200, help="completions to take")
 
     command = add("reload-history", reload_history, source, target, scope)
     command.add_argument("--portions", type=int, default=4, help="spans of time to load")
+    command.add_argument("--portion-days", type=int, default=180, help="days in all but the oldest")
     command.add_argument("--at-most", type=int, help="portions to load in this call")
 
     command = add("upsert-history", upsert_history, source, target, scope)
@@ -203,8 +227,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--base-url", required=True, help="address of the station list")
     command.add_argument("--max-parallel", type=int, default=8, help="requests under way at once")
 
-    command = add("publish", publish, target)
-    command.add_argument("--url", required=True, help="JDBC address of the database")
+    command = add("publish", publish, target, database)
     command.add_argument(
         "--declared", action="store_true", help="create absent tables as the tool prescribes them"
     )

@@ -49,18 +49,23 @@ def reload_in_portions(
     Returns:
         Whether the history has been replaced.
     """
+    if min(portions, portion_days) < 1:
+        raise ValueError("a reload needs at least one portion of at least one day")
     name = f"reload-{settings.fingerprint(portions, portion_days)}"
-    draft = history.draft(name)
+    draft, loaded = history.draft(name), 0
     ends = [
         settings.last_settled_day - timedelta(days=portion_days * back)
         for back in reversed(range(portions))
     ]
-    pending = [span for span in pairwise([None, *ends]) if not draft.has(Receipt(str(span[1])))]
-    for after, until in pending[:at_most]:
+    for after, until in pairwise([None, *ends]):
+        receipt = Receipt(f"days until {until}")
+        if draft.has(receipt):
+            continue
+        if loaded == at_most:
+            return False
         portion = readings.where(is_after(after)) if after else readings
-        draft.append(production.daily_history(portion, wells, until), Receipt(str(until)))
-    if pending != pending[:at_most]:
-        return False
+        draft.append(production.daily_history(portion, wells, until), receipt)
+        loaded += 1
     history.adopt_draft(name)
     return True
 

@@ -71,7 +71,11 @@ def basic_master(completions: DataFrame, attributes: DataFrame, areas: Sequence[
     before they are joined, so repeated keys never multiply.
     """
     latest = latest_described(in_areas(completions, areas))
-    chosen = first_per_key(clean_attributes(attributes), ["well_key"], attributes.columns)
+    # From an aggregate Spark knows the keys to be unique, and leaves the whole join out for a
+    # caller that uses no attribute.
+    values = F.struct(*attributes.drop("well_key").columns)
+    least = clean_attributes(attributes).groupBy("well_key").agg(F.min(values).alias("least"))
+    chosen = least.select("well_key", "least.*")
     return latest.join(chosen, "well_key", "left").withColumn("well_key", well_of("well_key"))
 
 

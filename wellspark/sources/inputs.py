@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark import schemas
-from wellspark.operators.columns import check_schema
+from wellspark.operators.columns import check_schema, conform
 from wellspark.sources.csv_files import read_csv
 from wellspark.sources.files import Folder
 from wellspark.sources.text_files import read_whole_files
@@ -36,6 +36,10 @@ class InputFolder(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(schemas.INPUTS)
 
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Store rows as a source table that the folder does not hold yet."""
+        conform(rows, schemas.INPUTS[name]).write.parquet(self.folder / f"{name}.parquet")
+
     def check(self, *names: str) -> None:
         """Raise ``SchemaError`` unless the files have the declared columns and types.
 
