@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspark import schemas
+from wellspark.operators.columns import union_batches
 from wellspark.plans import surveys
 from wellspark.plans.configs import CONFIG_KEY
 from wellspark.settings import Settings
@@ -19,17 +20,29 @@ from wellspark.sources.survey_service import SurveyService
 from wellspark.sources.tables import Table
 
 
-def land_answers(wanted: DataFrame, service: SurveyService, responses: ParquetTable) -> DataFrame:
-    """Fetch each ``api14`` that has no successful answer yet; store and return the raw answers."""
+def land_answers(
+    wanted: DataFrame, service: SurveyService, responses: ParquetTable, portion_size: int = 100_000
+) -> DataFrame:
+    """Fetch each ``api14`` that has no successful answer yet; store and return the raw answers.
+
+    Requests are slow and rationed. Their answers are therefore stored after about every
+    ``portion_size`` of them, which is the most that a lost task or a stop makes us ask again.
+    """
     if responses.exists():
         answered = responses.read().where(F.col("http_status") == surveys.HTTP_OK)
         wanted = wanted.join(answered.select("api14").distinct(), "api14", "left_anti")
-    stamps = {
-        # Unique, and greater in every later run.
-        "response_id": F.lit((responses.version + 1) << 44) + F.monotonically_increasing_id(),
-        "fetched_at": F.lit(datetime.now(UTC).isoformat(timespec="seconds")),
-    }
-    return responses.append(service.fetch(wanted).withColumns(stamps))
+    wanted = materialize(wanted)
+    portions = wanted.count() // portion_size + 1
+    landed = []
+    for portion in range(portions):
+        requests = wanted.where(F.pmod(F.xxhash64("api14"), F.lit(portions)) == portion)
+        stamps = {
+            # Unique, and greater in every later write.
+            "response_id": F.lit((responses.version + 1) << 44) + F.monotonically_increasing_id(),
+            "fetched_at": F.lit(datetime.now(UTC).isoformat(timespec="seconds")),
+        }
+        landed.append(responses.append(service.fetch(requests).withColumns(stamps)))
+    return union_batches(landed)
 
 
 def classify_wells(master: DataFrame, responses: DataFrame, settings: Settings) -> DataFrame:

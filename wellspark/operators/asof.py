@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.logic import none_null
 from wellspark.operators.joins import skew_join
+from wellspark.sources.scratch import materialize
 
 
 def asof_join(
@@ -33,6 +34,8 @@ def asof_join(
     ticks = F.col(since).cast("long") if ticks is None else ticks
     stretches: list[str] = []
     while span := _widest_crowd(versions, [*key, *stretches], ticks, fan_out):
+        if not stretches:
+            versions = materialize(versions)
         group, stretch = [*key, *stretches], f"_stretch_{len(stretches)}"
         versions = versions.withColumn(stretch, ticks - F.pmod(ticks, F.lit(span // fan_out + 1)))
         starts = versions.groupBy(*group, stretch).agg(F.min(since).alias("_start"))
