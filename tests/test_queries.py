@@ -1,7 +1,10 @@
 """The ready-made queries against their SQL statements, on tables with hot keys and odd rows."""
 
+import re
+
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_same_table, run_statement
 from wellspark import schemas
@@ -11,13 +14,37 @@ from wellspark.queries.statements import SQL_FOLDER, statement
 
 STATED = [name for name in all_queries() if (SQL_FOLDER / f"{name}.sql").exists()]
 
+# Joins of all pairs, and Python called row by row.
+UNSCALABLE_STEPS = re.compile("BroadcastNestedLoopJoin|CartesianProduct|BatchEvalPython")
+WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition")
+# These order one summary row per lag in days, and per slice of a sort.
+SUMMARY_WINDOWS = {"readings_late_arrival_profile", "completions_sorted_listing"}
+
+
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Collects the plan of everything that the test writes, intermediate results included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_statement(spark, rough_folder, name):
+def test_query_agrees_with_its_statement(spark, rough_folder, written_plans, name):
     result = all_queries()[name](spark, rough_folder)
+    plans = "\n".join([*written_plans, physical_plan(result)])
     assert_same_table(result, run_statement(statement(name), rough_folder))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "NestedLoop" not in plan and "Cartesian" not in plan and "BatchEvalPython" not in plan
+    assert not UNSCALABLE_STEPS.search(plans)
+    assert bool(WINDOW_IN_ONE_TASK.search(plans)) == (name in SUMMARY_WINDOWS)
 
 
 def test_snapshot_restores_the_master(spark, data_dir):

@@ -110,4 +110,5 @@ def upsert_late_days(
 
 def bootstrap_history(readings: DataFrame, sample: DataFrame, history: Table) -> None:
     """Empty and reload a first history with the unaggregated readings of sampled completions."""
+    history.create(schemas.SAMPLE_HISTORY)
     history.reload(production.unaggregated_history(readings, sample))

@@ -18,7 +18,7 @@ from wellspark.functions.times import (
     parse_day,
 )
 from wellspark.operators.asof import asof_join
-from wellspark.operators.columns import conform
+from wellspark.operators.columns import conform, union_batches
 from wellspark.operators.documents import rows_to_documents
 from wellspark.operators.joins import skew_join
 from wellspark.operators.ranking import first_per_key, number_rows, with_next
@@ -92,6 +92,14 @@ def as_config_rows(rows: DataFrame) -> DataFrame:
     return conform(rows, schemas.WELLBORE_CONFIGS, missing="null")
 
 
+def with_origin(configs: DataFrame, **additions: DataFrame) -> DataFrame:
+    """Add ``origin``: the name of the addition that brought the row's id, or else ``stored``."""
+    new_ids = union_batches(
+        rows.select(*CONFIG_KEY, F.lit(name).alias("origin")) for name, rows in additions.items()
+    )
+    return skew_join(configs, new_ids, CONFIG_KEY, "left").fillna({"origin": "stored"})
+
+
 def validity_periods(configs: DataFrame) -> DataFrame:
     """Periods that do not overlap: each configuration holds until the well's next, exclusive."""
     starts = _one_per_time(configs).withColumnRenamed("date_time", "valid_from")

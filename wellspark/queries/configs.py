@@ -1,12 +1,10 @@
 """Queries about wellbore configurations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wellspark import InputFolder, Settings, Target, schemas
 from wellspark.jobs.configs import quarantine_requests, seed_configs, take_in_requests
 from wellspark.jobs.surveys import insert_headers
-from wellspark.operators.columns import union_batches
 from wellspark.plans import configs
 from wellspark.queries import DEFAULTS, shared
 
@@ -34,12 +32,10 @@ def config_union_batches(
     outcomes = shared.survey_outcomes(shared.enriched_master(inputs, settings), inputs, settings)
     table = target["cwb_config"]
     table.create(schemas.WELLBORE_CONFIGS)
-    batches = {
-        "stored": table.append(inputs["wellbore_configs"]),
-        "survey": insert_headers(outcomes, table, settings.run_date),
-        "form": _take_in(inputs, target, settings).drop("request_id"),
-    }
-    return union_batches(rows.withColumn("origin", F.lit(name)) for name, rows in batches.items())
+    table.append(inputs["wellbore_configs"])
+    headers = insert_headers(outcomes, table, settings.run_date)
+    accepted = _take_in(inputs, target, settings)
+    return configs.with_origin(table.read(), survey=headers, form=accepted)
 
 
 def config_validity_periods(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,6 +153,7 @@ ENRICHED_MASTER = _table(
     wellhead_longitude=REAL,
     wellhead_latitude=REAL,
 )
+SAMPLE_HISTORY = _table(well_key=TEXT, date_time=DAY, **dict.fromkeys(MEASURES, REAL))
 BOOKED_HISTORY = _table(
     date_time=CLOCK, well_key=TEXT, property_code=TEXT, **dict.fromkeys(MEASURES, REAL)
 )

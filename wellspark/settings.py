@@ -6,7 +6,19 @@ from datetime import date, timedelta
 
 # The forecast scenarios to import: the plan, and the January and July reserves reviews of
 # 2018 to 2022.
-SCENARIOS = ("PLAN23", *(f"NS{month}{year}" for year in range(18, 23) for month in ("01", "07")))
+SCENARIOS = (
+    "PLAN23",
+    "NS0118",
+    "NS0718",
+    "NS0119",
+    "NS0719",
+    "NS0120",
+    "NS0720",
+    "NS0121",
+    "NS0721",
+    "NS0122",
+    "NS0722",
+)
 
 
 @dataclass(frozen=True)
