@@ -158,7 +158,7 @@ def publish(run: Run) -> None:
 
 def stream(run: Run) -> None:
     """Keep a target table current from Parquet files that land in the input folder."""
-    name, target = run.options.name, run.target
+    name, target = run.options.name, Target(run.spark, run.options.target, run.options.buckets)
     source, connect = STREAMS[name]
     rows = runner.read_stream(run.spark, run.options.input, source, run.options.files_per_batch)
     writer = connect(rows, target, run.settings)
@@ -235,7 +235,8 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("stream", stream, source, target, scope)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--every", help="an interval such as '5 minutes'; default: run once")
-    command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--files-per-batch", type=int, help="default: all that have landed")
+    command.add_argument("--buckets", type=int, help="parts of a new table that is upserted by key")
 
     command = add("query", query, source, scope)
     command.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")

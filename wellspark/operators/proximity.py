@@ -6,7 +6,7 @@ boxes that could still hold one of its answers. Sites are compared only in boxes
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,25 +45,21 @@ def nearest_in_area(
         The columns of ``searches`` except ``area``, with ``site`` and ``distance_m``.
     """
     search = [name for name in searches.columns if name != "area"]
+    whole_area = {"_parent": F.lit(""), "_box": F.lit("")}
     searches = searches.withColumns(
-        {"_from": _position("origin"), "_parent": F.lit(""), "_reach": F.lit(within_m + _SLACK_M)}
+        {"_from": _position("origin"), "_reach": F.lit(within_m + _SLACK_M), **whole_area}
     )
-    sites = sites.withColumns({"_at": _position("site"), "_parent": F.lit(""), "_box": F.lit("")})
-    crowded = (F.col("_sites") > box_sites) & (_longest_side() > _SLACK_M)
-
-    found = []
-    while True:
-        boxes = materialize(_bounding_boxes(sites, ["area", "_parent", "_box"]))
-        visits = _promising_visits(searches, boxes, search, k)
-        if boxes.where(crowded).isEmpty():
-            found.append(_sites_in_reach(visits, sites, search))
-            break
-        visits = materialize(visits)
-        found.append(_sites_in_reach(visits.where(~crowded), sites, search))
-        searches = visits.where(crowded).select(
-            *search, "area", "_from", "_reach", F.col("_box").alias("_parent")
-        )
-        sites = materialize(_cut_boxes(sites, boxes.where(crowded)))
+    sites = sites.withColumns({"_at": _position("site"), **whole_area})
+
+    sizes = sites.groupBy("area").count()
+    crowded = materialize(sizes.where(F.col("count") > box_sites).drop("count"))
+    if crowded.isEmpty():
+        found = [_sites_in_reach(searches, sites, search)]
+    else:
+        sparse = skew_join(sites, crowded, ["area"], "left_anti")
+        in_crowds = (skew_join(rows, crowded, ["area"], "left_semi") for rows in (searches, sites))
+        found = [_sites_in_reach(searches, sparse, search)]
+        found += _search_boxes(*in_crowds, search, k, box_sites)
 
     place = F.rank().over(_per_search(search).orderBy("distance_m"))
     near = union_batches(found).where(F.col("distance_m") <= within_m)
@@ -119,6 +115,26 @@ def touching_cliques(sites: DataFrame, within_m: float, box_sites: int = BOX_SIT
     return union_batches([pairs.where("settled"), searched]).select("clique", "other")
 
 
+def _search_boxes(
+    searches: DataFrame, sites: DataFrame, search: list[str], k: int, box_sites: int
+) -> Iterator[DataFrame]:
+    """Go down through ever smaller boxes, and give each level's finds in its uncrowded ones."""
+    crowded = (F.col("_sites") > box_sites) & (_longest_side() > _SLACK_M)
+    searches = searches.drop("_box")
+    while True:
+        boxes = materialize(_bounding_boxes(sites, ["area", "_parent", "_box"]))
+        visits = _promising_visits(searches, boxes, search, k)
+        if boxes.where(crowded).isEmpty():
+            yield _sites_in_reach(visits, sites, search)
+            return
+        visits = materialize(visits)
+        yield _sites_in_reach(visits.where(~crowded), sites, search)
+        searches = visits.where(crowded).select(
+            *search, "area", "_from", "_reach", F.col("_box").alias("_parent")
+        )
+        sites = materialize(_cut_boxes(sites, boxes.where(crowded)))
+
+
 def _promising_visits(
     searches: DataFrame, boxes: DataFrame, search: list[str], k: int
 ) -> DataFrame:

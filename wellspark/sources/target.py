@@ -14,12 +14,13 @@ class Target:
 
     Time series are partitioned by month, never by well. Tables that are upserted by key alone
     are cut into ``buckets`` by a hash of the key when they are created: the more buckets, the
-    less a small upsert rewrites.
+    less a small upsert rewrites. By default there is one for each core of the cluster.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        buckets = buckets or spark.sparkContext.defaultParallelism
         by_well = Layout(f"pmod(xxhash64(well_key), {buckets})")
         self._layouts = {
             "production_history": Layout(_MONTH, order=("well_key", "date_time")),
