@@ -154,7 +154,9 @@ def test_exact_quantiles(spark, chance, accuracy):
         assert [row[name] for name in wanted] == pytest.approx(expected, rel=1e-12)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, chance):
+@pytest.mark.parametrize("edges_per_batch", ["3", "10000"])
+def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, chance, configure, edges_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     chain = chance.sample(range(100), 100)
     links = [
         *zip(chain, chain[1:]),

@@ -5,6 +5,9 @@ grows with the logarithm of the longest chain. Each step is a minimum per node a
 node with millions of neighbours is never gathered in one task.
 """
 
+from collections.abc import Hashable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +18,39 @@ from wellspark.sources.scratch import materialize
 def with_components(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """Add, as column ``name``, the least node that chains of links join to each row's ``node``.
 
-    ``links`` has two columns of nodes. Their direction, repeats and nulls do not matter.
+    ``links`` has two columns of text or whole numbers. Direction, repeats and nulls do not matter.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    edges = edges.where(F.col("high") != F.col("low")).distinct()
+    # Linked wells tend to have close numbers, so most chains lie within one batch of sorted edges.
+    edges = edges.orderBy("low", "high").mapInArrow(_shorten_chains, edges.schema)
+    edges = materialize(edges)
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     labelled = skew_join(rows, edges.toDF(node, name), [node], "left")
     return labelled.withColumn(name, F.coalesce(name, node))
 
 
+def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch's edges by stars that join the same nodes, which saves passes."""
+    for batch in batches:
+        parents = {}
+        for ends in zip(*(column.to_pylist() for column in batch.columns)):
+            low, high = sorted(_root(parents, end) for end in ends)
+            if low != high:
+                parents[high] = low
+        roots = [_root(parents, node) for node in parents]
+        yield pa.record_batch([list(parents), roots], schema=batch.schema)
+
+
+def _root(parents: dict, node: Hashable) -> Hashable:
+    while node in parents:
+        parents[node] = parents.get(parents[node], parents[node])
+        node = parents[node]
+    return node
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 
