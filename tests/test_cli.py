@@ -69,6 +69,12 @@ def test_reload_then_upsert_gives_the_full_history(run, folder, target):
     assert_same_table(target["production_history"].read(), full)
 
 
+def test_intake_into_a_new_target_continues_the_existing_ids(run, folder, target):
+    run("take-in-requests")
+    expected = run_statement(statement("config_intake_accepted"), folder)
+    assert_same_table(target["accepted_requests"].read(), expected)
+
+
 def test_areas_set_the_scope(run, target):
     run("append-history", "--areas", "kenai - ken")
     areas = {area.strip().lower() for (area,) in bag(target["well_master"].read(), "area_name")}

@@ -144,8 +144,10 @@ def import_surveys(run: Run) -> None:
 
 def take_in_requests(run: Run) -> None:
     """Check and number new configuration requests, and append the valid ones."""
+    existing, requests = run.read("wellbore_configs", "config_requests")
+    configs.seed_configs(existing, run.target["cwb_config"])
     tables = (run.target[name] for name in ("cwb_config", "accepted_requests", "rejected_requests"))
-    added = configs.take_in_requests(*run.read("config_requests"), *tables, run.settings.run_date)
+    added = configs.take_in_requests(requests, *tables, run.settings.run_date)
     print(f"Accepted {added.count()} new requests.")
 
 

@@ -90,6 +90,7 @@ def upsert_late_days(
 ) -> DataFrame:
     """Recompute the well days that gained readings or have settled since ``previous_run``.
 
+    Older days of a well that has only now come into scope are not among them; they need a reload.
     Returns the merged history with a ``change_kind`` of ``inserted``, ``updated`` or ``kept``.
     """
     days = production.touched_days(

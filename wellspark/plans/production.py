@@ -11,7 +11,14 @@ from wellspark.functions.keys import well_of
 from wellspark.functions.times import day_of, midnight, week_of
 from wellspark.operators.joins import prefix_join, skew_join
 from wellspark.operators.ranking import number_rows
-from wellspark.plans.readings import by_well, is_after, of_completions, per_well_month, settled
+from wellspark.plans.readings import (
+    by_well,
+    is_after,
+    of_completions,
+    per_well_month,
+    settled,
+    was_posted_before,
+)
 from wellspark.schemas import GAS, MEASURES, OIL, PRESSURES, VOLUMES, WATER
 from wellspark.sources.scratch import materialize
 
@@ -122,7 +129,7 @@ def touched_days(
     They have a reading posted on or after ``posted_since``, or at an unknown time, or they lie
     after ``loaded_until``, the last day that had settled then.
     """
-    is_new = F.col("posted_at").isNull() | (F.col("posted_at") >= midnight(posted_since))
+    is_new = F.col("posted_at").isNull() | ~was_posted_before(posted_since)
     unseen = settled(readings, last_day).where(is_new | is_after(loaded_until))
     days = at_midnight(by_well(unseen)).select(WELL_DAY).distinct()
     return days.join(wells.select("well_key"), "well_key", "left_semi")

@@ -29,6 +29,11 @@ def is_after(day: date) -> Column:
     return F.col("date_time") >= midnight(day + timedelta(days=1))
 
 
+def was_posted_before(day: date) -> Column:
+    """Whether a reading had landed when ``day`` began; null if its posting time is unknown."""
+    return F.col("posted_at") < midnight(day)
+
+
 def settled(readings: DataFrame, last_day: date) -> DataFrame:
     """The readings up to and including ``last_day``; later days may still be incomplete."""
     return readings.where(~is_after(last_day))

@@ -1,14 +1,26 @@
 """Queries that build the production history, alone or with the other target tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark import InputFolder, Settings, Target
-from wellspark.jobs.production import bootstrap_history, reload_history
+from wellspark.jobs.production import (
+    append_new_days,
+    bootstrap_history,
+    reload_history,
+    reload_in_portions,
+    upsert_late_days,
+)
 from wellspark.jobs.refresh import Refresh
-from wellspark.plans import production, wells
-from wellspark.plans.readings import by_well, settled
+from wellspark.jobs.wells import reload_basic_master
+from wellspark.plans import audits, production, wells
+from wellspark.plans.readings import by_well, settled, was_posted_before
 from wellspark.queries import DEFAULTS, shared
 
+# Loads that build on an earlier run first replay it, on the readings that had landed by then.
+PREVIOUS_RUN = date(2022, 12, 1)
+
 
 def production_full_reload(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
@@ -19,6 +31,63 @@ def production_full_reload(
     return history.read()
 
 
+def production_load_restart(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Reload the history with a stop after half its portions, and sum the result up by month."""
+    inputs, target = InputFolder(spark, folder), Target.scratch(spark)
+    readings, in_scope = inputs["readings"], shared.wells_in_scope(inputs, settings)
+    reload_in_portions(readings, in_scope, target["production_history"], settings, at_most=2)
+    reload_in_portions(readings, in_scope, target["production_history"], settings)
+    return production.monthly_summary(target["production_history"].read())
+
+
+def production_incremental_load(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    previous_run: date = PREVIOUS_RUN,
+) -> DataFrame:
+    """The history that two runs leave if each appends only the days after every well's mark."""
+    inputs, target = InputFolder(spark, folder), Target.scratch(spark)
+    readings, history = inputs["readings"], target["booked_history"]
+    master = reload_basic_master(
+        inputs["completions"], inputs["well_attributes"], target["well_master"], settings
+    )
+    landed_then = readings.where(was_posted_before(previous_run))
+    append_new_days(landed_then, master, history, settings.on(previous_run))
+    append_new_days(readings, master, history, settings)
+    return history.read()
+
+
+def incremental_drift_audit(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    previous_run: date = PREVIOUS_RUN,
+) -> DataFrame:
+    """The well days on which late readings or odd codes make that history differ from a reload."""
+    inputs = InputFolder(spark, folder)
+    in_scope = shared.wells_in_scope(inputs, settings)
+    full = production.daily_history(inputs["readings"], in_scope, settings.last_settled_day)
+    incremental = production_incremental_load(spark, folder, settings, previous_run)
+    return audits.history_drift(incremental, full)
+
+
+def production_late_upsert(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    previous_run: date = PREVIOUS_RUN,
+) -> DataFrame:
+    """An earlier run's history with late and new readings merged in, and how each day changed."""
+    inputs, history = InputFolder(spark, folder), Target.scratch(spark)["production_history"]
+    readings, in_scope = inputs["readings"], shared.wells_in_scope(inputs, settings)
+    landed_then = readings.where(was_posted_before(previous_run))
+    reload_history(landed_then, in_scope, history, settings.on(previous_run))
+    return upsert_late_days(readings, in_scope, history, settings, previous_run)
+
+
 def bootstrap_production_table(
     spark: SparkSession, folder: str, area_text: str = "Kenai", size: int = 200
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Queries about directional surveys."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellspark import InputFolder, Settings, Target
 from wellspark.jobs.configs import seed_configs
@@ -45,6 +46,26 @@ def survey_import_stations(
     return append_stations(outcomes, target["cwb_config_details"], target["unusable_stations"])
 
 
+def survey_import_resume(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rehearse a restart: import some wells wholly or in part, then all, and report each well."""
+    inputs, target = InputFolder(spark, folder), Target.scratch(spark)
+    configs, details = target["cwb_config"], target["cwb_config_details"]
+    seed_configs(inputs["wellbore_configs"], configs)
+    master = shared.enriched_master(inputs, settings)
+    wells = master.select("well_key", "api_fm", "field_name", "spud_date")
+    outcomes = classify_wells(wells, inputs["survey_responses"], settings)
+
+    # The first run gets through three quarters of the headers and half of the stations.
+    place = F.hash("well_key")
+    stopped_run = outcomes.where(place < 2**30), outcomes.where(place < 0)
+    for with_header, with_stations in (stopped_run, (outcomes, outcomes)):
+        insert_headers(with_header, configs, settings.run_date)
+        append_stations(with_stations, details, target["unusable_stations"])
+    return surveys.stored_per_well(outcomes, configs.read(), details.read())
+
+
 def survey_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """The hole's inclination between stations, with geometrically impossible intervals flagged."""
     responses = InputFolder(spark, folder)["survey_responses"]

@@ -16,7 +16,8 @@ def config_intake(
     """Check and number requests as they arrive.
 
     Ids continue from the stored tables, and the intake knows the requests it has seen, so neither
-    a restart nor a replayed batch leaves a gap or a repeat.
+    a restart nor a replayed batch leaves a gap or a repeat. A request without a date gets
+    ``run_date`` for as long as the stream runs.
     """
     return each_batch(
         requests, lambda batch, _: take_in_requests(batch, configs, accepted, rejected, run_date)
