@@ -10,8 +10,9 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Together these let every batch of a stream reuse the code compiled for the one before.
+    # A run compiles more pieces of code than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds jars or files to its session, so sessions need no class loaders of their own.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
