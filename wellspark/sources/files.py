@@ -11,6 +11,7 @@ class Folder:
     """A folder on a Hadoop file system: a local path, ``hdfs://``, ``s3a://`` and so on."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path).rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -18,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified(self) -> "Folder":
+        """The same folder by its full address, which means the same on every machine."""
+        return Folder(self.spark, self._system.makeQualified(self._new_path(self.path)).toString())
+
     def holds(self, name: str) -> bool:
         return self._system.exists(self._new_path(self / name))
 
