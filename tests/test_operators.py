@@ -106,16 +106,22 @@ def test_number_all_spans_slices_and_splits_copies(spark, chance, configure):
     assert_rows(ranking.number_all(rows, ["v"], "n"), enumerate([None, *sorted(values)], 1))
 
 
-def test_oversized_lists_are_cut_into_consecutive_stretches(spark, chance):
-    groups = {"small": [3, 1, 3], "hot": [chance.randrange(40) for _ in range(95)], None: [7] * 25}
+def test_hot_key_is_rendered_in_many_tasks_and_gives_one_row(spark, chance, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    groups = {"small": [3, 1, 3], "hot": [chance.randrange(40) for _ in range(400)], None: [7] * 200}
     rows = frame(spark, "k string, v int", [(k, v) for k in groups for v in groups[k]])
-    lists = ranking.collect_in_order(rows, ["k"], "items", most_rows=10).select("k", "items.v")
-    parts = defaultdict(list)
-    for key, values in lists.collect():
-        parts[key].append(values)
-    assert parts["small"] == [[1, 3, 3]]
-    for key, values in groups.items():
-        assert max(map(len, parts[key])) <= 10 and sum(sorted(parts[key]), []) == sorted(values)
+
+    def render(items):
+        return F.struct(F.array_join(items["v"], " ").alias("text"))
+
+    rendered = ranking.render_in_order(rows, ["k"], render).select(
+        "k", F.array_join("pieces.text", " "), F.size("pieces") > 2
+    )
+    expected = [(k, " ".join(map(str, sorted(vs))), k != "small") for k, vs in groups.items()]
+    assert_rows(rendered, expected)
+    monkeypatch.setattr(ranking, "LARGEST_TEXT_BYTES", 500)
+    with pytest.raises(Exception, match="the text of hot needs"):
+        ranking.render_in_order(rows, ["k"], render).collect()
 
 
 @pytest.mark.parametrize("fan_out", [256, 6])

@@ -47,6 +47,16 @@ def test_query_agrees_with_its_statement(spark, rough_folder, written_plans, nam
     assert bool(WINDOW_IN_ONE_TASK.search(plans)) == (name in SUMMARY_WINDOWS)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["well_json_export", "forecast_export_write", "config_validity_periods", "production_by_timestamp"],
+)
+def test_hot_key_that_spans_many_slices_gives_the_same_rows(spark, rough_folder, configure, name):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    expected = run_statement(statement(name), rough_folder)
+    assert_same_table(all_queries()[name](spark, rough_folder), expected)
+
+
 def test_snapshot_restores_the_master(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     master = run_statement(statement("well_master_enriched"), folder)

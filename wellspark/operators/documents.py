@@ -14,7 +14,7 @@ from wellspark.functions.arrays import once
 from wellspark.functions.logic import first_that_applies
 from wellspark.functions.text import matches
 from wellspark.functions.variants import json_value
-from wellspark.operators.ranking import collect_in_order
+from wellspark.operators.ranking import render_in_order
 
 _WHITE_SPACE = r"[ \t\r\n]*"
 _EXPORT_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
@@ -118,14 +118,17 @@ def with_defect(rows: DataFrame, column: str, unquoted_keys: bool = False) -> Da
 def rows_to_documents(
     rows: DataFrame, key: str, nested: str, members: Mapping[str, Column], order: Sequence[str]
 ) -> DataFrame:
-    """One ASCII-only ``document`` per key, listing the key's rows in ``order`` under ``nested``.
+    """One ASCII-only ``document`` per key, listing the key's rows in ``order`` under ``nested``."""
+
+    def render(items: Column) -> Column:
+        return F.struct(F.array_join(items["entry"], ",").alias("text"))
 
-    A key with too many rows for one value gets several documents; see ``collect_in_order``.
-    """
     entry = F.struct(*(value.alias(name) for name, value in members.items()))
-    listed = collect_in_order(rows.select(key, *order, entry.alias("entry")), [key], "items")
-    document = F.to_json(F.struct(key, F.col("items.entry").alias(nested)), _EXPORT_OPTIONS)
-    return listed.select(key, document.alias("document"))
+    entries = rows.select(key, *order, F.to_json(entry, _EXPORT_OPTIONS).alias("entry"))
+    without_entries = F.to_json(F.struct(key, F.array().alias(nested)), _EXPORT_OPTIONS)
+    opening = F.left(without_entries, F.length(without_entries) - len("]}"))
+    document = F.concat(opening, F.array_join("pieces.text", ","), F.lit("]}"))
+    return render_in_order(entries, [key], render).select(key, document.alias("document"))
 
 
 def profile_paths(rows: DataFrame, column: str) -> DataFrame:

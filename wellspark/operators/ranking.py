@@ -1,11 +1,12 @@
 """Picking, numbering and listing rows in order.
 
 A window puts a whole group in one task. Where a group has no bound, the operators here take a
-``block``: an expression that never falls along the order, such as the week of a time. Rows are
-ordered within their block, and only one summary row per block is ordered within the group.
+``block``: an expression that never falls along the order, such as the upper bits of a hash or the
+slice that ``with_slices`` gives. Rows are ordered within their block, and only one summary row per
+block is ordered within the group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from wellspark.functions import ColumnOrName
 from wellspark.operators.joins import skew_join
 from wellspark.sources.scratch import materialize
 
-# A text made from a much longer list would near the 2 GB that Spark allows a single value.
-MOST_ROWS_PER_LIST = 5_000_000
+# Spark holds a row in one array, which leaves about so much for a text and a little for its key.
+LARGEST_TEXT_BYTES = (1 << 31) - (1 << 20)
 
 
 def top_per_key(
@@ -66,19 +67,26 @@ def with_next(
     return both.select(*rows.columns, F.coalesce("_within", "_across").alias(name))
 
 
-def number_all(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number a whole table from 1, without gaps, in column ``name``.
+def with_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Cut a table into equally large slices along ``order``, numbered as ``_slice``.
 
-    A distributed sort cuts the table into slices; a row's number is its place in its slice plus
-    the sizes of the slices before. Equal rows may span slices, so that a mass of copies is split
-    too. The cuts come from a sample, so the slices are stored before they are counted.
+    Equal rows may span slices, so that a mass of copies is split too. The cuts come from a sample
+    and differ from run to run, so store the result before reading it twice.
     """
-    sliced = materialize(
+    return (
         rows.withColumn("_id", F.monotonically_increasing_id())
         .repartitionByRange(*order, "_id")
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
+
+
+def number_all(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number a whole table from 1, without gaps, in column ``name``.
+
+    A row's number is its place in its slice plus the sizes of the slices before.
+    """
+    sliced = with_slices(rows, order).sortWithinPartitions(*order)
+    sliced = materialize(sliced.withColumn("_id", F.monotonically_increasing_id()))
     slices = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.max("_id").alias("last_id"))
     last_number = F.sum("rows").over(Window.orderBy("_slice"))
     shifts = slices.select("_slice", (last_number - F.col("last_id")).alias("_shift"))
@@ -86,25 +94,34 @@ def number_all(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Dat
     return numbered.select((F.col("_id") + F.col("_shift")).alias(name), *rows.columns)
 
 
-def collect_in_order(
-    rows: DataFrame, key: Sequence[str], name: str, most_rows: int = MOST_ROWS_PER_LIST
+def render_in_order(
+    rows: DataFrame, key: Sequence[str], render: Callable[[Column], Column]
 ) -> DataFrame:
-    """One row per key, with its rows' other columns as a sorted list of structs called ``name``.
+    """One row per key, with its rows as consecutive ``pieces`` of text that only need joining.
 
-    A list has to fit in one task. A key with more than ``most_rows`` rows therefore gets several
-    rows, each with a consecutive stretch of its list.
+    Rows are sorted by their other columns and rendered slice by slice, so that a large key keeps
+    many tasks busy. A key whose text would be too large for one Spark value is an error.
+
+    Args:
+        render: Turns a sorted list of rows into a struct with their ``text``, and with whatever
+            else is needed to join it to its neighbours.
     """
     values = [column for column in rows.columns if column not in key]
-    oversized = rows.groupBy(*key).count().where(F.col("count") > most_rows).drop("count")
-    parted = rows.withColumn("_part", F.lit(0))
-    if not oversized.isEmpty():
-        large = skew_join(rows, oversized, key, "left_semi", match_nulls=True)
-        numbered = number_all(large, [*key, *values], "_part")
-        parted = skew_join(parted, oversized, key, "left_anti", match_nulls=True).unionByName(
-            numbered.withColumn("_part", F.ceil(F.col("_part") / most_rows))
-        )
-    items = F.sort_array(F.collect_list(F.struct(*values)))
-    return parted.groupBy(*key, "_part").agg(items.alias(name)).drop("_part")
+    pieces = (
+        with_slices(rows, [*key, *values])
+        .groupBy(*key, "_slice")
+        .agg(F.sort_array(F.collect_list(F.struct(*values))).alias("_items"))
+        .select(*key, "_slice", render(F.col("_items")).alias("_piece"))
+        .withColumn("_size", F.sum(F.octet_length("_piece.text")).over(Window.partitionBy(*key)))
+    )
+    refusal = F.format_string(
+        "the text of %s needs %d bytes, more than Spark can hold in one value",
+        F.concat_ws(", ", *key),
+        "_size",
+    )
+    piece = F.when(F.col("_size") > LARGEST_TEXT_BYTES, F.raise_error(refusal))
+    piece = piece.otherwise(F.struct("_slice", "_piece"))
+    return pieces.groupBy(*key).agg(F.sort_array(F.collect_list(piece))["_piece"].alias("pieces"))
 
 
 def _in_and_across_blocks(

@@ -9,20 +9,14 @@ from wellspark import schemas
 from wellspark.functions.keys import well_of
 from wellspark.functions.logic import first_that_applies, none_null
 from wellspark.functions.numbers import parse_decimal
-from wellspark.functions.times import (
-    clock_micros,
-    day_of,
-    iso_text,
-    local_to_utc,
-    midnight,
-    parse_day,
-)
+from wellspark.functions.times import clock_micros, iso_text, local_to_utc, midnight, parse_day
 from wellspark.operators.asof import asof_join
 from wellspark.operators.columns import conform, union_batches
 from wellspark.operators.documents import rows_to_documents
 from wellspark.operators.joins import skew_join
-from wellspark.operators.ranking import first_per_key, number_rows, with_next
+from wellspark.operators.ranking import first_per_key, number_rows, with_next, with_slices
 from wellspark.schemas import CONFIG_NUMBERS, WHOLE
+from wellspark.sources.scratch import materialize
 
 # The flow paths in the order of their stored codes, from 0; the first is the default.
 FLOW_PATHS = ("Tubing", "Annulus", "Both", "Casing")
@@ -75,15 +69,14 @@ def typed_requests(requests: DataFrame, run_date: date) -> DataFrame:
 
 def with_next_ids(requests: DataFrame, existing: DataFrame) -> DataFrame:
     """Add ``wb_config_id``, which continues each well's ids in the order of submission."""
-    # Request ids are unique, so a block holds at most 2^20 requests even for a flooded well.
-    block = F.shiftright("request_id", 20)
-    numbered = number_rows(requests, ["well_key"], ["request_id"], block, "place")
+    sliced = materialize(with_slices(requests, ["well_key", "request_id"]))
+    numbered = number_rows(sliced, ["well_key"], ["request_id"], F.col("_slice"), "place")
     last_ids = existing.groupBy("well_key").agg(F.max("wb_config_id").alias("last_id"))
     new_id = F.coalesce("last_id", F.lit(0)) + F.col("place")
     return (
         skew_join(numbered, last_ids, ["well_key"], "left")
         .withColumn("wb_config_id", new_id.cast(WHOLE))
-        .drop("place", "last_id")
+        .drop("_slice", "place", "last_id")
     )
 
 
@@ -103,7 +96,8 @@ def with_origin(configs: DataFrame, **additions: DataFrame) -> DataFrame:
 def validity_periods(configs: DataFrame) -> DataFrame:
     """Periods that do not overlap: each configuration holds until the well's next, exclusive."""
     starts = _one_per_time(configs).withColumnRenamed("date_time", "valid_from")
-    periods = with_next(starts, ["well_key"], "valid_from", day_of("valid_from"), "valid_to")
+    sliced = materialize(with_slices(starts, ["well_key", "valid_from"]))
+    periods = with_next(sliced, ["well_key"], "valid_from", F.col("_slice"), "valid_to")
     return periods.select("well_key", "valid_from", "valid_to", *_VALUES)
 
 

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark import schemas
-from wellspark.functions.arrays import split_before, with_previous
+from wellspark.functions.arrays import once, split_before, with_previous
 from wellspark.functions.logic import all_of, first_that_applies, none_null
 from wellspark.functions.text import folded, trimmed_or_null
 from wellspark.operators.columns import union_batches
 from wellspark.operators.joins import skew_join
-from wellspark.operators.ranking import collect_in_order, greatest_with_ties
+from wellspark.operators.ranking import greatest_with_ties, render_in_order
 
 # The layout of a script line, in characters; the qualifier takes the rest.
 INDENT = "  "
@@ -116,32 +116,62 @@ def fits_layout() -> Column:
 
 
 def script_texts(lines: DataFrame) -> DataFrame:
-    """One ``file_text`` per property and qualifier, from the decline lines that fit the layout.
-
-    A script with too many lines for one value gets several texts; see ``collect_in_order``.
-    """
+    """One ``file_text`` per property and qualifier, from the decline lines that fit the layout."""
     key = ["propnum", "qualifier"]
     order = ["sequence_no", "section_name", "keyword", "expression_text"]
     fitting = lines.where(fits_layout()).withColumnRenamed("well_key", "propnum")
-    body = F.array_join(F.transform(with_previous("lines"), _laid_out), "\n")
-    return collect_in_order(fitting.select(*key, *order), key, "lines").select(
+    scripts = render_in_order(
+        fitting.select(*key, *order), key, lambda some: _joined(F.transform(some, _laid_out))
+    ).select(*key, _joined(F.col("pieces")).alias("script"))
+    heading = _section_line(F.col("script.first_section"))
+    return scripts.select(
         *key,
-        F.size("lines").cast("long").alias("script_lines"),
-        F.concat_ws("\n", "propnum", body).alias("file_text"),
+        F.col("script.lines").alias("script_lines"),
+        F.concat_ws("\n", "propnum", heading, "script.text").alias("file_text"),
+    )
+
+
+def _piece(text: Column, lines: Column, first_section: Column, last_section: Column) -> Column:
+    """Consecutive script lines. Whether the first needs a heading depends on the piece before."""
+    return F.struct(
+        text.alias("text"),
+        lines.cast("long").alias("lines"),
+        first_section.alias("first_section"),
+        last_section.alias("last_section"),
     )
 
 
-def _laid_out(pair: Column) -> Column:
-    """A script line, under a heading if its section differs from that of the line before."""
-    line, section = pair["item"], pair["item"]["section_name"]
-    is_new = ~section.eqNullSafe(pair["previous"]["section_name"])
+def _laid_out(line: Column) -> Column:
     text = F.concat(
         F.lit(INDENT),
         F.rpad(line["keyword"], KEYWORD_WIDTH, " "),
         F.rpad(line["expression_text"], EXPRESSION_WIDTH, " "),
         F.col("qualifier"),
     )
-    return F.concat_ws("\n", F.when(is_new, F.concat(F.lit(" "), section)), text)
+    return _piece(text, F.lit(1), line["section_name"], line["section_name"])
+
+
+def _joined(pieces: Column) -> Column:
+    """Several pieces as one, with a heading wherever the section changes between two of them."""
+
+    def headed(pair: Column) -> Column:
+        section = pair["item"]["first_section"]
+        heading = F.when(section != pair["previous"]["last_section"], _section_line(section))
+        return F.concat_ws("\n", heading, pair["item"]["text"])
+
+    def join(known: Column) -> Column:
+        return _piece(
+            F.array_join(F.transform(with_previous(known), headed), "\n"),
+            F.aggregate(known["lines"], F.lit(0).cast("long"), lambda total, more: total + more),
+            known[0]["first_section"],
+            F.element_at(known, -1)["last_section"],
+        )
+
+    return once(pieces, join)
+
+
+def _section_line(section: Column) -> Column:
+    return F.concat(F.lit(" "), section)
 
 
 def _is_well(line: Column) -> Column:

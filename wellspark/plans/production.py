@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from wellspark import schemas
 from wellspark.functions.keys import well_of
-from wellspark.functions.times import day_of, midnight, week_of
+from wellspark.functions.times import day_of, midnight
 from wellspark.operators.joins import prefix_join, skew_join
-from wellspark.operators.ranking import number_rows
+from wellspark.operators.ranking import number_rows, with_slices
 from wellspark.plans.readings import (
     by_well,
     is_after,
@@ -62,7 +62,8 @@ def daily_history(readings: DataFrame, wells: DataFrame, last_day: date) -> Data
 def history_by_timestamp(readings: DataFrame, last_day: date) -> DataFrame:
     """One row per well and exact time, numbered in time order as ``row_no``."""
     times = fill_pressures(roll_up(by_well(settled(readings, last_day)), WELL_DAY))
-    numbered = number_rows(times, ["well_key"], ["date_time"], week_of("date_time"), "row_no")
+    sliced = materialize(with_slices(times, WELL_DAY))
+    numbered = number_rows(sliced, ["well_key"], ["date_time"], F.col("_slice"), "row_no")
     return numbered.select(*WELL_DAY, "row_no", *MEASURES)
 
 
