@@ -63,9 +63,8 @@ def new_file(path: str) -> Iterator[pa.NativeFile]:
 
 
 def open_stream(path: str) -> pa.NativeFile:
-    """A file's bytes from first to last, decompressed if its name ends in ``.gz`` or the like."""
     system, name = _locate(path)
-    return system.open_input_stream(name)
+    return system.open_input_stream(name, compression=None)
 
 
 def map_file(path: str) -> pa.Buffer:

@@ -6,7 +6,9 @@ checked against the declared total length. The files are read once for each of t
 costs less than storing or shuffling all payloads would.
 """
 
+import gzip
 import io
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ from wellspark.operators.joins import skew_join
 from wellspark.operators.ranking import first_per_key
 
 _BATCH_BYTES = 4 << 20
+_GZIP_MAGIC = b"\x1f\x8b"
 _TEXT_HEADERS = {
     "record_id": "warc-record-id",
     "record_type": "warc-type",
@@ -126,16 +129,15 @@ def _joined(segments: list[dict]) -> Iterator[dict]:
 
 def _stored_records(path: str) -> Iterator[dict]:
     """A file's records with their blocks as ``payload``. Segments, and only they, have an origin."""
-    with open_stream(path) as stream:
+    with io.BufferedReader(open_stream(path), 1 << 20) as stored:
+        stream = gzip.open(stored) if stored.peek(2).startswith(_GZIP_MAGIC) else stored
+        # Other failures to read may pass, so they are left to Spark, which repeats the task.
         try:
-            for headers, block in read_records(io.BufferedReader(stream, 1 << 16)):
+            for headers, block in read_records(stream):
                 yield {"path": path, "payload": block, **_described(headers)}
         except DamagedError as error:
             yield {"path": path, "defect": str(error)}
-        except OSError as error:
-            # Any other failure to read may pass, so it is left to Spark to repeat the task.
-            if not any(word in str(error) for word in ("zlib", "compressed stream")):
-                raise
+        except (EOFError, gzip.BadGzipFile, zlib.error):
             yield {"path": path, "defect": "the compression is broken"}
 
 
