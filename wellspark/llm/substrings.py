@@ -65,9 +65,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         _cut_batches,
         "text string, n_words long, n_removed long, removed array<struct<start long, end long>>",
     ).asNondeterministic()
-    rows = skew_join(rows, spans, _DOCUMENT, "left", match_nulls=True).select(
-        "row", cut(text_or_empty("row.text"), "spans").alias("cut")
-    )
+    # The spans grow with the corpus, so they are never broadcast. Hashing them spares the texts a
+    # sort.
+    rows = skew_join(rows, spans.hint("shuffle_hash"), _DOCUMENT, "left", match_nulls=True)
+    rows = rows.select("row", cut(text_or_empty("row.text"), "spans").alias("cut"))
     row = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
     for name in ("n_words", "n_removed", "removed"):
         row = row.withField(name, F.col(f"cut.{name}"))
