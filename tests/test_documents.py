@@ -1,4 +1,4 @@
-"""JSON columns. All documents, including the broken ones, are made up for the tests."""
+"""JSON columns. The broken documents are broken on purpose, and none is a real answer."""
 
 import json
 import re
@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import DecimalType, StringType, StructType
 
-from tests.builders import A, assert_rows, at, frame
+from tests.builders import A, assert_rows, at, frame, survey_body
 from wellspark.operators import documents
 from wellspark.plans.configs import config_documents
+from wellspark.plans.surveys import with_outcomes
 from wellspark.queries.documents import json_documents_to_rows, json_quarantine
 from wellspark.sources.survey_service import MD_FIELD, TVD_FIELD
 
@@ -68,6 +69,26 @@ def test_defects(spark):
     assert_rows(checked, expected, "body", "reason")
 
 
+def test_long_and_deep_values_hide_no_station(spark):
+    levels = documents.DEEPEST_NESTING - 1
+    extras = ['"' + "x" * 21_000_000 + '"', "9" * 1200, "[" * levels + "]" * levels]
+    extras.append('{"a":' * levels + "1" + "}" * levels)
+    bodies = [survey_body((5, 4))[:-1] + f',"extra":{extra}}}' for extra in extras]
+    answers = frame(spark, "survey_responses", [(n, f"{n}00", 200, None, b) for n, b in enumerate(bodies)])
+    answers = answers.repartition(2)
+    assert_rows(documents.with_defect(answers, "body"), [(None,)] * 4, "reason")
+    schema = StructType.fromDDL(f"{MD_FIELD} double")
+    rows = documents.documents_to_rows(answers, "body", schema, "$.elements")
+    assert_rows(rows, [(5,)] * 4, MD_FIELD)
+    wells = answers.selectExpr("api14", "left(api14, 1) AS api_fm")
+    assert_rows(with_outcomes(wells, answers), [("loaded",)] * 4, "outcome")
+
+
+def test_endless_nesting_is_quarantined_and_stops_no_job(spark):
+    checked = documents.with_defect(texts(spark, ["[" * 1_000_000]).repartition(1), "body")
+    assert_rows(checked, [("malformed",)], "reason")
+
+
 def test_path_profile(spark):
     deep = "[" * 40 + "]" * 40
     bodies = ['{"a":[1,2.5,{"B":null}],"\\u00e9":"x","k":1,"k":true}', '{"a":[3]}', deep]

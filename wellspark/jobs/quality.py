@@ -19,7 +19,7 @@ def screen_readings(
 
 def screen_documents(rows: DataFrame, column: str, usable: Table, quarantine: Table) -> None:
     """Put every JSON document in exactly one of two tables; quarantined ones get a ``reason``."""
-    _split(documents.with_defect(rows, column), usable, quarantine)
+    _split(materialize(documents.with_defect(rows, column)), usable, quarantine)
 
 
 def draw_trial_sample(

@@ -16,6 +16,16 @@ from wellspark.functions.text import matches
 from wellspark.functions.variants import json_value
 from wellspark.operators.ranking import render_in_order
 
+# Spark's parser calls itself for each level of nesting. A few thousand levels overflow a task's
+# stack, which ends the whole executor, so one hostile body could stop every run.
+DEEPEST_NESTING = 1500
+
+# By default a well-formed document with a long string or number would be read as malformed.
+_READ_LIMITS = {
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(DEEPEST_NESTING + 1),
+}
 _WHITE_SPACE = r"[ \t\r\n]*"
 _EXPORT_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
 _TYPE_NAMES = {
@@ -33,11 +43,13 @@ def with_document(
 ) -> DataFrame:
     """Add ``document``, the JSON text in ``column`` as a variant; null if it is malformed.
 
-    Of a repeated key the last counts. Spark offers that only as a session setting, which this
-    turns on.
+    Strings and numbers may have any length, and values may nest ``DEEPEST_NESTING`` levels. Of a
+    repeated key the last counts. Spark offers that only as a session setting that tasks read when
+    they run, so this turns it on and has to leave it on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     options = {
+        **_READ_LIMITS,
         "allowSingleQuotes": str(single_quotes),
         "allowUnquotedFieldNames": str(unquoted_keys),
         "allowNonNumericNumbers": "false",
