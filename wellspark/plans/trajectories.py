@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.arrays import with_previous
 from wellspark.functions.keys import api_of, survey_key
+from wellspark.functions.logic import none_null
+from wellspark.operators.asof import asof_join
 from wellspark.operators.joins import skew_join
 from wellspark.plans.surveys import latest_answers, sorted_stations, with_depths
+from wellspark.sources.scratch import materialize
 
-# The size of the tables of shortcuts that thinning works out at a time.
-_STARTS_PER_STEP = 128
+# The stations that thinning first looks ahead, and the most pairs of them that it holds at a time.
+_FIRST_VIEW = 64
 _CELLS_PER_STEP = 2_000_000
 
 
@@ -52,26 +55,41 @@ def intervals(paths: DataFrame, tolerance_ft: float = 0.5) -> DataFrame:
 
 def perforation_depths(completions: DataFrame, paths: DataFrame) -> DataFrame:
     """Each completion's perforated interval in vertical depth; null beyond the surveyed range."""
-    perforations = completions.select(
-        "well_key",
-        survey_key(api_of("wellhead_uwi")).alias("api14"),
-        "top_perf_md",
-        "bottom_perf_md",
-    )
-    return skew_join(perforations, paths, ["api14"], "left").select(
-        *perforations.columns,
-        _vertical_depth(F.col("top_perf_md")).alias("top_perf_tvd"),
-        _vertical_depth(F.col("bottom_perf_md")).alias("bottom_perf_tvd"),
+    ends = {"top_perf_md": "top_perf_tvd", "bottom_perf_md": "bottom_perf_tvd"}
+    rows = completions.select("well_key", survey_key(api_of("wellhead_uwi")).alias("api14"), *ends)
+    depths = rows.select("api14", F.explode(F.array(*ends)).alias("depth"))
+    converted = vertical_depths(depths.where(none_null("api14", "depth")).distinct(), paths)
+    converted = materialize(converted)
+    for measured, vertical in ends.items():
+        lookup = converted.toDF("api14", measured, vertical)
+        rows = skew_join(rows, lookup, ["api14", measured], "left")
+    return rows
+
+
+def vertical_depths(depths: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add to each ``api14`` and measured ``depth`` the TVD between the stations on either side.
+
+    An as-of join finds the station above, so the work does not grow with the length of a survey.
+    """
+    sections = F.transform(
+        "stations", lambda station, index: station.withField("below", F.get("stations", index + 1))
     )
+    sections = materialize(paths).select("api14", F.posexplode(sections).alias("place", "section"))
+    sections = sections.select("api14", "place", "section.*")
+    found = asof_join(depths, sections, ["api14"], at="depth", since="md", ticks=F.col("place"))
+    beyond = F.col("depth") - F.col("md")
+    drop = (F.col("below.tvd") - F.col("tvd")) * (beyond / (F.col("below.md") - F.col("md")))
+    tvd = F.when(beyond == 0, F.col("tvd")).otherwise(F.col("tvd") + drop)
+    return found.select(*depths.columns, tvd.alias("tvd"))
 
 
 def thinned_stations(paths: DataFrame, tolerance_ft: float = 1.0) -> DataFrame:
-    """The fewest stations from which interpolation gives every other's TVD within the tolerance."""
+    """Few stations from which interpolation gives every other's TVD within the tolerance."""
 
     @F.pandas_udf("array<int>")
     def kept(md: pd.Series, tvd: pd.Series) -> pd.Series:
         return pd.Series(
-            [None if x is None else fewest_stations(x, y, tolerance_ft) for x, y in zip(md, tvd)]
+            [None if x is None else few_stations(x, y, tolerance_ft) for x, y in zip(md, tvd)]
         )
 
     chosen = paths.select(
@@ -89,55 +107,77 @@ def thinned_stations(paths: DataFrame, tolerance_ft: float = 1.0) -> DataFrame:
     )
 
 
-def fewest_stations(md: np.ndarray, tvd: np.ndarray, tolerance: float) -> list[int]:
-    """Indexes along the shortest chain of allowed shortcuts (Imai and Iri, 1988)."""
-    count = len(md)
-    if count == 0:
-        return []
-    # A route is coded as hops * count + previous station, so that one minimum keeps both.
-    routes = np.full(count, count * count, dtype=np.int64)
-    routes[0] = 0
-    step = max(1, min(_STARTS_PER_STEP, _CELLS_PER_STEP // count))
-    for first in range(0, count - 1, step):
-        can_be_shortened = routes[first:].min() // count + 1 < routes[-1] // count
-        if not can_be_shortened:
-            break
-        shortcuts = _allowed_shortcuts(md[first:], tvd[first:], step, tolerance)
-        ends = routes[first : first + shortcuts.shape[1]]
-        for start, allowed in enumerate(shortcuts, first):
-            np.minimum(ends, (routes[start] // count + 1) * count + start, out=ends, where=allowed)
-    chain = [count - 1]
-    while chain[-1]:
-        chain.append(int(routes[chain[-1]] % count))
-    return chain[::-1]
+def few_stations(md: np.ndarray, tvd: np.ndarray, tolerance: float) -> list[int]:
+    """Indexes of at most twice as many stations as the fewest that keep within the tolerance.
+
+    The fewest are a shortest chain of allowed shortcuts (Imai and Iri, 1988), which takes quadratic
+    time to find. A search that goes on from only the farthest few stations of each step takes
+    linear time. It is widened only as long as a lower bound does not prove it good enough.
+    """
+    if len(md) < 3:
+        return list(range(len(md)))
+    least, width = _least_stations(md, tvd, tolerance), 4
+    while True:
+        chain, is_shortest = _narrow_search(md, tvd, tolerance, width)
+        if is_shortest or len(chain) <= 2 * least:
+            return chain
+        width *= 4
 
 
-def _allowed_shortcuts(
-    md: np.ndarray, tvd: np.ndarray, starts: int, tolerance: float
-) -> np.ndarray:
-    """For each of the first stations, the later ones that a straight line from it may reach.
+def _least_stations(md: np.ndarray, tvd: np.ndarray, tolerance: float) -> int:
+    """A number of stations that no thinning can go below.
 
-    Every station passed narrows the range of slopes that stay near it. The view ahead doubles
-    until all ranges have closed, so a crooked hole costs little however long it is.
+    Moved to any station that it passes, a shortcut stays within twice the tolerance of the rest. So
+    lines with that much room, each drawn as far as it goes, are never behind the best chain.
     """
+    count, start = 1, 0
+    while start < len(md) - 1:
+        _, is_open = _shortcuts(md, tvd, np.array([start]), 2 * tolerance)
+        count, start = count + 1, start + max(1, np.count_nonzero(is_open) - 1)
+    return count
+
+
+def _narrow_search(
+    md: np.ndarray, tvd: np.ndarray, tolerance: float, width: int
+) -> tuple[list[int], bool]:
+    """A chain found breadth first, ``width`` stations a step, and whether none was passed over."""
     # Stay a hair inside the tolerance, so that rounding cannot push a station over it.
-    room = tolerance * (1 - 1e-9)
-    ahead = 2 * _STARTS_PER_STEP
+    room, step = tolerance * (1 - 1e-9), max(1, _CELLS_PER_STEP // len(md))
+    previous = np.append(0, np.full(len(md) - 1, -1))
+    front, is_shortest = np.array([0]), True
+    while previous[-1] < 0:
+        is_shortest &= len(front) <= width
+        front, reached = front[-width:], []
+        for starts in np.split(front, range(step, len(front), step)):
+            allowed, _ = _shortcuts(md, tvd, starts, room)
+            ends = np.flatnonzero(allowed.any(axis=0))
+            ends = ends[previous[starts[0] + ends] < 0]
+            previous[starts[0] + ends] = starts[allowed[:, ends].argmax(axis=0)]
+            reached.append(starts[0] + ends)
+        front = np.sort(np.concatenate(reached))
+    chain = [len(md) - 1]
+    while chain[-1]:
+        chain.append(int(previous[chain[-1]]))
+    return chain[::-1], is_shortest
+
+
+def _shortcuts(
+    md: np.ndarray, tvd: np.ndarray, starts: np.ndarray, room: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each start and each station from the first start on: may a line end there, or pass it?
+
+    Every station passed narrows the range of slopes that stay near it. The view ahead grows until
+    all ranges have closed, so a crooked hole costs little however long it is.
+    """
+    ahead = starts[-1] - starts[0] + _FIRST_VIEW
     while True:
-        run = md[None, :ahead] - md[:starts, None]
-        rise = tvd[None, :ahead] - tvd[:starts, None]
-        later = run > 0
-        run[~later] = 1.0
-        low = np.maximum.accumulate(np.where(later, (rise - room) / run, -np.inf), axis=1)
-        high = np.minimum.accumulate(np.where(later, (rise + room) / run, np.inf), axis=1)
-        if ahead >= len(md) or (low[:, -1] > high[:, -1]).all():
-            slope = rise / run
-            return later & (low <= slope) & (slope <= high) | np.eye(*run.shape, k=1, dtype=bool)
-        ahead *= 2
-
-
-def _vertical_depth(md: Column) -> Column:
-    above = F.try_element_at(F.filter("stations", lambda it: it["md"] <= md), F.lit(-1))
-    below = F.try_element_at(F.filter("stations", lambda it: it["md"] >= md), F.lit(1))
-    fraction = F.coalesce(F.try_divide(md - above["md"], below["md"] - above["md"]), F.lit(0.0))
-    return above["tvd"] + (below["tvd"] - above["tvd"]) * fraction
+        view = np.arange(starts[0], min(starts[0] + ahead, len(md)))
+        steps = view - starts[:, None]
+        run = np.where(steps > 0, md[view] - md[starts, None], 1.0)
+        rise = tvd[view] - tvd[starts, None]
+        low = np.maximum.accumulate(np.where(steps > 0, (rise - room) / run, -np.inf), axis=1)
+        high = np.minimum.accumulate(np.where(steps > 0, (rise + room) / run, np.inf), axis=1)
+        if view[-1] == len(md) - 1 or (low[:, -1] > high[:, -1]).all():
+            fits = (low <= rise / run) & (rise / run <= high)
+            return (steps == 1) | (steps > 1) & fits, low <= high
+        ahead *= 4
