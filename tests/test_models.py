@@ -121,13 +121,19 @@ def test_every_fitted_well_gets_a_readable_script(spark, rough_folder):
 def test_remaining_gas_is_what_the_well_goes_on_to_give(spark):
     day = np.arange(4000)
     life = np.where(day < 140, 100, 600 * np.exp(-0.6 * day / 365.25))
-    rows = daily(A, life[:420]) + daily(B, [4] * 30) + daily(C, np.linspace(20, 30, 60))
-    found = reserves.remaining_gas(regimes.decline_regimes(frame(spark, "readings", rows)))
-    declining, spent, rising = sorted(found.collect())
+    rows = daily(A, life[:420]) + daily(B, 4 * np.exp(-day[:420] / 365.25))
+    rows += daily(C, np.linspace(20, 30, 420)) + daily("idle", life[140:240])
+    fits = regimes.decline_regimes(frame(spark, "readings", rows))
+    run_date = max(row["date_time"] for row in rows).date()
+    declining, spent, rising, idle = sorted(reserves.remaining_gas(fits, run_date).collect())
     future = life[420:][life[420:] >= 10]
     assert declining.remaining_gas == pytest.approx(future.sum(), rel=0.01)
     assert declining.remaining_years == pytest.approx(len(future) / 365.25, rel=0.01)
-    assert (spent.remaining_gas, rising.yearly_decline) == (0, 0.05)
+    assert (declining.is_idle, declining.assumed_decline, declining.assumed_gas) == (False, None, None)
+    assert spent.remaining_gas == 0
+    assert rising.fitted_decline < 0 and (rising.assumed_decline, rising.remaining_gas) == (0.05, None)
+    assert (idle.is_idle, idle.assumed_decline, idle.remaining_gas) == (True, None, None)
+    assert min(rising.assumed_gas, idle.assumed_gas) > 0
 
 
 def test_gas_forecast_beats_repeating_the_last_month(spark, data_dir):

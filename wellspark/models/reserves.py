@@ -1,5 +1,7 @@
 """What fitted declines mean for the forecast: script lines and remaining gas."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,26 +34,40 @@ def scripts_of_fits(fits: DataFrame, scenario: str, months: int = 360) -> DataFr
 
 
 def remaining_gas(
-    regimes: DataFrame, economic_rate: float = 10.0, least_decline: float = 0.05
+    regimes: DataFrame,
+    run_date: date,
+    economic_rate: float = 10.0,
+    least_decline: float = 0.05,
+    idle_days: int = 90,
 ) -> DataFrame:
     """The gas that each well's current regime still gives after its last flowing day.
 
+    ``remaining_years`` and ``remaining_gas`` rest on the ``fitted_decline`` alone, and are null for
+    a well that is idle or whose fit is too flat to end. Such a well has ``assumed_gas`` instead:
+    what it would give if it flowed on with its ``assumed_decline``, or else with its fitted one.
+
     Args:
         economic_rate: The daily rate below which a well is not worth producing.
-        least_decline: The yearly decline assumed for a well that is flatter than this or rising,
-            which would otherwise never end.
+        least_decline: The yearly decline assumed for a well that is flatter than this or rising.
+        idle_days: A well that has not flowed for longer than this before the run date ``is_idle``.
     """
     age = F.datediff("end_day", "start_day") / DAYS_PER_YEAR
     current = regimes.where("is_current").select(
         "well_key",
         F.col("end_day").alias("last_flowing_day"),
+        (F.datediff(F.lit(run_date), "end_day") > idle_days).alias("is_idle"),
         (F.col("initial_rate") * F.exp(-F.col("yearly_decline") * age)).alias("last_rate"),
-        F.greatest("yearly_decline", F.lit(least_decline)).alias("yearly_decline"),
+        F.col("yearly_decline").alias("fitted_decline"),
+        F.when(F.col("yearly_decline") < least_decline, least_decline).alias("assumed_decline"),
     )
-    rate, decline = F.greatest("last_rate", F.lit(economic_rate)), F.col("yearly_decline")
+    rate = F.greatest("last_rate", F.lit(economic_rate))
+    decline = F.coalesce("assumed_decline", "fitted_decline")
+    gas = (rate - economic_rate) / decline * DAYS_PER_YEAR
+    is_assumed = F.col("is_idle") | F.col("assumed_decline").isNotNull()
     return current.withColumns(
         {
-            "remaining_years": F.log(rate / economic_rate) / decline,
-            "remaining_gas": (rate - economic_rate) / decline * DAYS_PER_YEAR,
+            "remaining_years": F.when(~is_assumed, F.log(rate / economic_rate) / decline),
+            "remaining_gas": F.when(~is_assumed, gas),
+            "assumed_gas": F.when(is_assumed, gas),
         }
     )

@@ -14,6 +14,7 @@ from wellspark.models import (
     regimes,
     reserves,
 )
+from wellspark.plans.readings import settled
 from wellspark.queries import DEFAULTS
 
 
@@ -37,9 +38,12 @@ def fitted_forecast_scripts(spark: SparkSession, folder: str, scenario: str = "F
     return reserves.scripts_of_fits(hyperbolic_decline_fit(spark, folder), scenario)
 
 
-def remaining_gas_reserves(spark: SparkSession, folder: str) -> DataFrame:
-    """How much longer and how much more gas each well gives if its current decline holds."""
-    return reserves.remaining_gas(decline_regime_breaks(spark, folder))
+def remaining_gas_reserves(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The gas that each well still gives if its decline holds, apart from what is only assumed."""
+    readings = settled(InputFolder(spark, folder)["readings"], settings.last_settled_day)
+    return reserves.remaining_gas(regimes.decline_regimes(readings), settings.run_date)
 
 
 def next_month_gas_forecast(
