@@ -1,6 +1,7 @@
 """Small tables for tests."""
 
 import json
+import re
 from collections import Counter
 from datetime import date, datetime
 
@@ -73,3 +74,9 @@ def final_plan(rows):
     """Run a DataFrame and return its physical plan as it was executed."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(plans):
+    """How many rows went through the shuffles of these executed plans."""
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", "\n".join(plans))
+    return sum(map(float, counts))

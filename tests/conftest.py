@@ -2,6 +2,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.rough_tables import write_rough_copy
 from wellspark import Target
@@ -54,6 +55,21 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch):
+    """Collects the explanation of everything that the test writes, with its measured row counts."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def database_url(spark, tmp_path):
     """A new Derby database inside the Spark process; it needs no server."""

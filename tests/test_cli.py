@@ -1,16 +1,20 @@
 """The command line, and through it the full refresh."""
 
 import shutil
+from datetime import date
+from decimal import Decimal
+from functools import partial
 
 import pytest
 
-from tests.builders import assert_rows, bag, frame
+from tests.builders import A, assert_rows, at, bag, config_request, frame, reading, survey_body
 from tests.comparison import assert_same_table, run_statement
-from wellspark import InputFolder
+from wellspark import InputFolder, cli, schemas
 from wellspark.cli import main
 from wellspark.jobs.refresh import TABLES, Refresh
 from wellspark.operators.columns import SchemaError
 from wellspark.queries.statements import statement
+from wellspark.sources.survey_service import SurveyService
 
 
 @pytest.fixture
@@ -49,6 +53,16 @@ def test_refresh_resumes_repeats_and_publishes(
     for name in TABLES:
         assert_same_table(database.table(name).read(), run_statement(statements[name], folder))
 
+    report = f"{target.folder.path}-report"
+    main(["readiness", "--url", database_url, "--output", report])
+    expected = run_statement(statement("well_readiness_report"), folder)
+    assert_same_table(target.spark.read.parquet(report), expected)
+
+    published = database["production_history"].read().count()
+    run("deliver-history", "--url", database_url, run_date="2023-02-03")
+    (sent,) = target["delivery_log"].read().groupBy().sum("sent_rows").first()
+    assert sent and database["production_history"].read().count() == published + sent
+
     run("merge-exports", run_date=None)
     merged = run_statement(statement("forecast_export_merge"), folder)
     assert_same_table(target["decline_analyses"].read(), merged)
@@ -96,3 +110,109 @@ def test_query_writes_its_result(spark, folder, tmp_path):
     name, output = "history_freshness", str(tmp_path / "result")
     main(["query", name, "--input", folder, "--run-date", "2023-02-02", "--output", output])
     assert_same_table(spark.read.parquet(output), run_statement(statement(name), folder))
+
+
+def test_rows_that_users_enter_survive_refresh_and_publish(
+    spark, run, folder, target, database, database_url
+):
+    run("refresh")
+    request = target["accepted_requests"].read().orderBy("request_id").first()
+    key = {"well_key": request.well_key, "wb_config_id": request.wb_config_id}
+    by_hand = frame(spark, "wellbore_configs", [key | {"config_name": "by hand"}])
+    configs, details = database["cwb_config"], database["cwb_config_details"]
+    configs.append(by_hand)
+    details.create(schemas.CONFIG_DETAILS)
+    their_details = details.append(by_hand)
+
+    for _ in range(2):
+        main(["publish", "--target", target.folder.path, "--url", database_url])
+    main(["publish-configs", "--input", folder, "--url", database_url, "--run-date", "2023-02-02"])
+    ours = target["cwb_config"].read()
+    assert bag(configs.read().drop("wb_config_id")) == bag(ours.union(by_hand).drop("wb_config_id"))
+    assert bag(configs.read(), *key)[tuple(key.values())] == 1
+    assert bag(details.read()) == bag(target["cwb_config_details"].read().union(their_details))
+
+
+def test_later_extracts_add_their_new_configurations(spark, target, tmp_path):
+    first, second = (A, Decimal(1)), (A, Decimal(7))
+    for number, stored in enumerate([[first], [first, second]]):
+        inputs = InputFolder(spark, str(tmp_path / str(number)))
+        inputs.add("wellbore_configs", frame(spark, "wellbore_configs", stored))
+        inputs.add("config_requests", frame(spark, "config_requests", [config_request(number)]))
+        main(["take-in-requests", "--input", inputs.folder.path, "--target", target.folder.path])
+    assert_rows(target["cwb_config"].read(), [(1,), (2,), (7,), (8,)], "wb_config_id")
+
+
+def test_declared_publish_checks_the_well_table_first(spark, target, database, database_url):
+    master = frame(spark, "well_key string, well_name string", [(A, "x" * 51)])
+    target["well_information"].replace(master)
+    with pytest.raises(SchemaError, match="1 texts are too long"):
+        main(["publish", "--declared", "--target", target.folder.path, "--url", database_url])
+    assert not database["well_information"].exists()
+
+
+def test_dated_extracts_replace_their_range_and_nothing_else(
+    spark, database, database_url, tmp_path, executed_plans
+):
+    def extract(run_date, *more, sql="SELECT * FROM source"):
+        where = ["--url", database_url, "--input", str(tmp_path), "--sql", sql]
+        main(["extract-readings", *where, "--run-date", run_date, *more])
+
+    times = ["2021-03-01", "2021-03-27 23:59:59.999999", "2021-03-28 02:30", "2021-03-29", None]
+    database.table("source").replace(frame(spark, "readings", [reading(A, time) for time in times]))
+    extract("2021-03-30")
+    corrected = [reading(None, time, gas=1) for time in (times[0], times[3], times[3], "2021-03-30")]
+    database.table("source").replace(frame(spark, "readings", corrected))
+    for _ in range(2):
+        extract("2021-03-31", "--first-day", "2021-03-28")
+    assert "*LessThan(date_time" in executed_plans[-1]
+    assert "*GreaterThanOrEqual(date_time" in executed_plans[-1]
+    with pytest.raises(Exception, match="divide by zero"):
+        extract("2021-03-31", sql=f'SELECT * FROM source WHERE 1 / ("{schemas.GAS}" - 1) > 0')
+
+    inputs, first, second = InputFolder(spark, str(tmp_path)), date(2021, 3, 30), date(2021, 3, 31)
+    expected = [(A, at(times[0]), first), (A, at(times[1]), first), *[(None, at(times[3]), second)] * 2]
+    assert_rows(inputs.landed_readings().read(), expected, "well_key", "date_time", "extracted_on")
+    assert inputs["readings"].schema == schemas.READINGS and inputs["readings"].count() == 4
+
+
+def test_import_asks_only_for_the_surveys_that_are_missing(run, target, monkeypatch):
+    # The service, its one answer and its login are made up for this test.
+    answer = 200, survey_body((0, 0), (10, 9))
+    service = partial(SurveyService, transport=lambda _: answer, login=lambda: ("u", "p"))
+    monkeypatch.setattr(cli, "SurveyService", service)
+    run("refresh")
+    before = target["cwb_config_details"].read()
+    for _ in range(2):
+        main(["import-surveys", "--target", target.folder.path, "--base-url", "https://x.invalid"])
+
+    added = target["cwb_config_details"].read().exceptAll(before)
+    wells = target["well_information"].read().join(added, "well_key", "left_semi")
+    assert added.count() == 2 * wells.count() > 0
+    wanted = wells.selectExpr("concat(api_fm, '00')").distinct()
+    assert bag(target["survey_responses"].read(), "api14") == bag(wanted)
+
+
+def test_bootstrap_makes_both_tables(run, folder, target):
+    run("bootstrap", "--area-text", "Kenai", run_date=None)
+    tables = {"sample_wells": "bootstrap_well_table", "sample_history": "bootstrap_production_table"}
+    for table, name in tables.items():
+        assert_same_table(target[table].read(), run_statement(statement(name), folder))
+
+
+def test_merge_master_logs_the_wells_that_come_into_scope(run, folder, target):
+    run("merge-master", "--areas", "Kenai - KEN")
+    run("merge-master")
+    master = run_statement(statement("well_master_basic"), folder)
+    assert_same_table(target["well_master"].read(), master)
+    inserted = target["well_master_changes"].read().where("change_kind = 'inserted'")
+    assert inserted.count() == master.num_rows and len(bag(inserted, "master_version")) == 2
+
+
+def test_stream_takes_each_landed_file_once(spark, target, tmp_path):
+    where = ["--input", str(tmp_path / "inbox"), "--target", target.folder.path]
+    for day in ("2021-01-01", "2021-01-02"):
+        frame(spark, "readings", [reading(A, day, gas=1)]).write.mode("append").parquet(where[1])
+        main(["stream", "flow_sessions", *where])
+    main(["compact", "flow_sessions", *where[2:]])
+    assert_rows(target["flow_sessions"].read(), [(A, at("2021-01-01"), at("2021-01-02"), 2, 2, 0)])

@@ -30,7 +30,7 @@ def test_first_failure_is_the_reason(spark):
 
 def test_ids_continue_per_well_and_survive_a_stop(spark, target, monkeypatch):
     configs, accepted, rejected = (target[name] for name in ("configs", "accepted", "rejected"))
-    jobs.seed_configs(frame(spark, "wellbore_configs", [(A, Decimal(2)), (A, None)]), configs)
+    jobs.merge_existing(frame(spark, "wellbore_configs", [(A, Decimal(2)), (A, None)]), configs)
     rows = [
         config_request(1 << 40, config_name="O'Neil", datum_md_depth="1e3"),
         config_request(1, flow_path="Annulus", datum_md_depth="5000.5", date_time="2020-02-29"),

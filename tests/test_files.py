@@ -84,6 +84,19 @@ def test_files_are_sorted_and_replaced_folders_are_reported(spark, table):
     assert [row.k for row in table.read().collect()] == [2, 4, 7, 9]
 
 
+def test_writes_through_another_handle_are_seen_also_after_retention(spark, table):
+    other = ParquetTable(spark, table.folder.path)
+    table.replace(pairs(spark))
+    other.append(pairs(spark, (1, "a")))
+    assert table.read().count() == 1
+    for _ in range(2):
+        other.append(pairs(spark, (2, "b")))
+    for path in other.unused_paths():
+        if path.endswith(".json"):
+            Path(path).unlink()
+    assert table.read().count() == 3
+
+
 def test_unreadable_table_is_an_error_and_not_an_absent_table(spark, table):
     table.replace(pairs(spark, (1, "a")))
     # Made-up damage: a version file that is not JSON.

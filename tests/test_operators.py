@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.builders import assert_rows, final_plan, frame
-from wellspark.operators import ranking
+from wellspark.operators import joins, ranking
 from wellspark.operators.asof import asof_join
 from wellspark.operators.changes import apply_changes, find_changes
 from wellspark.operators.columns import SchemaError, check_schema, conform, union_batches
 from wellspark.operators.components import with_components
-from wellspark.operators.joins import prefix_join, skew_join, with_group_totals
+from wellspark.operators.joins import prefilter, prefix_join, skew_join, with_group_totals
 from wellspark.operators.quantiles import exact_quantiles
 
 
@@ -83,6 +83,18 @@ def test_first_per_key_limits_before_the_shuffle(spark):
     assert_rows(first, [(0, 98), (1, 99)])
 
 
+@pytest.mark.parametrize("slots", [3, 1 << 20])
+def test_prefilter_keeps_every_wanted_row_and_shuffles_none(spark, monkeypatch, configure, slots):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "PREFILTER_SLOTS", slots)
+    rows, wanted = [(k, v) for k in range(50) for v in range(10)], {k: k % 10 for k in range(0, 50, 7)}
+    tables = (frame(spark, "k int, v int", values) for values in (rows, wanted.items()))
+    kept = prefilter(*tables, ["k"], at_least="v")
+    exact, found = {(k, v) for k, v in rows if v >= wanted.get(k, 10)}, set(kept.collect())
+    assert exact < found if slots == 3 else exact == found
+    assert "SortMergeJoin" not in final_plan(kept)
+
+
 def test_greatest_with_ties(spark):
     values = [("a", 2), ("a", 2), ("a", 1), ("a", None), ("b", None), ("b", None), (None, 0)]
     kept = ranking.greatest_with_ties(frame(spark, "k string, v int", values), ["k"], "v")

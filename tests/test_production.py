@@ -4,12 +4,28 @@ from datetime import date
 
 import pytest
 
-from tests.builders import SETTINGS, A, B, C, Z, assert_rows, at, bag, final_plan, frame, reading
+from tests.builders import (
+    SETTINGS,
+    A,
+    B,
+    C,
+    Z,
+    assert_rows,
+    at,
+    bag,
+    final_plan,
+    frame,
+    reading,
+    shuffled_rows,
+)
 from wellspark import InputFolder
 from wellspark.jobs import production as jobs
 from wellspark.plans import audits, production
+from wellspark.plans.readings import was_posted_before
 from wellspark.plans.wells import distinct_wells
+from wellspark.queries import DEFAULTS, shared
 from wellspark.schemas import GAS, OIL, PRESSURES
+from wellspark.sources.scratch import materialize
 
 SHOWN = ("well_key", "date_time", GAS, OIL, *PRESSURES)
 LAST_DAY = SETTINGS.last_settled_day
@@ -85,7 +101,7 @@ def test_incremental_load_appends_only_after_each_wells_mark(spark, target, read
 
 def test_reading_counts_for_every_code_that_it_starts_with(spark, database, readings):
     wells = master(spark, (A, A), (B, f"{A}.02"), (C, A), (Z, None), ("x", ""), ("y", "0%"))
-    history = database.table("history")
+    history = database["history"]
     jobs.append_new_days(readings, wells, history, SETTINGS)
     assert_rows(history.read(), [(A, 15), (A, 9), (B, 5), (C, 15), (C, 9)], "well_key", GAS)
 
@@ -109,30 +125,77 @@ def test_upsert_recomputes_touched_days_from_all_their_readings(spark, target):
     assert bag(history.read()) == merged
 
 
-def test_reload_resumes_after_a_failed_portion(spark, target, readings):
-    target["production_history"].replace(readings.limit(1))
-
-    def run(rows, **more):
-        history = target["production_history"]
-        return jobs.reload_in_portions(rows, master(spark), history, SETTINGS, 3, 1, **more)
+def test_one_day_shuffles_a_small_part_of_the_readings(
+    spark, data_dir, target, configure, executed_plans
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    inputs, eve = InputFolder(spark, f"{data_dir}/sf0.01"), date(2023, 2, 1)
+    readings, wells = inputs["readings"], materialize(shared.basic_master(inputs, DEFAULTS))
+    history = target["booked_history"]
+    jobs.append_new_days(readings.where(was_posted_before(eve)), wells, history, DEFAULTS.on(eve))
+
+    executed_plans.clear()
+    added = jobs.append_new_days(readings, wells, history, DEFAULTS)
+    assert 0 < added.count() < shuffled_rows(executed_plans) < readings.count() / 10
+
+    new_well = min(history.read().groupBy("well_key").count().where("count > 700").collect())[0]
+    history.replace(history.read().where(f"well_key <> '{new_well}'"))
+    executed_plans.clear()
+    added = jobs.append_new_days(readings, wells, history, DEFAULTS)
+    assert 700 < added.count() < shuffled_rows(executed_plans) < readings.count() / 5
+
+    executed_plans.clear()
+    loaded_until, last_day = DEFAULTS.on(eve).last_settled_day, DEFAULTS.last_settled_day
+    touched = materialize(production.touched_days(readings, wells, eve, loaded_until, last_day))
+    recomputed = materialize(production.recompute_days(readings, touched))
+    assert 0 < recomputed.count() < shuffled_rows(executed_plans) < readings.count() / 20
+
+
+def test_delivery_continues_a_published_history_in_a_database(spark, database, readings):
+    history, wells = database["production_history"], master(spark, (A, A), (B, None), (Z, Z))
+    jobs.reload_history(readings, master(spark), history, SETTINGS.on(date(2024, 1, 9)))
+    seventh, never = date(2024, 1, 7), production.NO_MARK
+    first = [(A, seventh, LAST_DAY, 1, 2, 24), (Z, never, seventh, 1, 1, 9)]
+    second = [(A, LAST_DAY, LAST_DAY, 0, 2, 24), (Z, seventh, seventh, 0, 1, 9)]
+    for entries in (first, second):
+        expected = [(SETTINGS.run_date, *it) for it in [*entries, (B, never, never, 0, 0, None)]]
+        assert_rows(jobs.deliver_new_days(readings, wells, history, SETTINGS), expected)
+    assert_rows(history.read(), [SEVENTH, EIGHTH, (Z, at("2024-01-07"), 9, None, 0, 0)], *SHOWN)
+    assert "property_code" not in history.schema.names
+
+
+def test_reload_resumes_after_a_failed_step(spark, target, readings):
+    history = target["production_history"]
+    history.replace(readings.limit(1))
 
-    def failing_on(day):
-        stored = target[f"readings-{day}"].append(readings)
-        return stored.where(f"day(date_time) <> {day} OR assert_true({GAS} < 0) IS NULL")
+    def failing(rows):
+        return materialize(rows).where("assert_true(well_key = 'none') IS NULL")
 
-    assert not run(readings, at_most=1)
-    with pytest.raises(Exception, match="is not true"):
-        run(failing_on(8))
-    assert target["production_history"].read().count() == 1
-    assert run(readings)
+    for inputs in [(failing(readings), master(spark)), (readings, failing(master(spark)))]:
+        with pytest.raises(Exception, match="is not true"):
+            jobs.reload_in_portions(*inputs, target["production_history"], SETTINGS)
+        assert history.read().count() == 1
+    assert jobs.reload_in_portions(failing(readings), master(spark), history, SETTINGS)
     assert_rows(target["production_history"].read(), [SEVENTH, EIGHTH], *SHOWN)
 
 
-def test_restart_loads_only_the_unfinished_portions(spark, target, readings):
-    history = target["production_history"]
-    arguments = master(spark), history, SETTINGS, 2, 1
-    jobs.reload_in_portions(readings, *arguments, at_most=1)
-    jobs.reload_in_portions(readings.union(readings), *arguments)
-    assert_rows(history.read(), [(15,), (18,)], GAS)
-    jobs.reload_in_portions(readings.union(readings), *arguments)
-    assert_rows(history.read(), [(30,), (18,)], GAS)
+def test_restart_loads_only_the_unfinished_portions(spark, target):
+    rows = [reading(well, day, gas=1) for well in (A, B) for day in ("1975-03-01", "2024-01-01")]
+    readings, history = frame(spark, "readings", rows), target["production_history"]
+    assert not jobs.reload_in_portions(readings, master(spark), history, SETTINGS, 2, at_most=1)
+    for first_well in (A, B):
+        assert jobs.reload_in_portions(readings, master(spark, (B, B)), history, SETTINGS, 2)
+        days = [(first_well, at("1975-03-01")), (B, at("2024-01-01"))]
+        assert_rows(history.read(), days, "well_key", "date_time")
+
+
+def test_reload_scans_the_readings_once_and_cuts_equal_portions(
+    spark, data_dir, target, executed_plans
+):
+    inputs, history = InputFolder(spark, f"{data_dir}/sf0.01"), target["production_history"]
+    wells, long_after = shared.wells_in_scope(inputs, DEFAULTS), DEFAULTS.on(date(2040, 1, 1))
+    jobs.reload_in_portions(inputs["readings"], wells, history, long_after)
+    assert sum("readings.parquet" in plan for plan in executed_plans) == 1
+    writes = history.read().selectExpr("substring_index(input_file_name(), '/table_part', 1)")
+    sizes = bag(writes).values()
+    assert len(sizes) == 4 and max(sizes) < 1.5 * min(sizes)

@@ -57,6 +57,14 @@ def test_hot_key_that_spans_many_slices_gives_the_same_rows(spark, rough_folder,
     assert_same_table(all_queries()[name](spark, rough_folder), expected)
 
 
+def test_values_that_the_declared_table_loses_are_listed(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    master = run_statement(statement("well_master_enriched"), folder)
+    stored = steps.declared_well_table(spark, folder).where("primary_fluid IS NOT NULL").count()
+    listed = all_queries()["well_table_overflows"](spark, folder).where("problem = 'wrong type'")
+    assert listed.count() == pc.count(master["primary_fluid"]).as_py() - stored > 0
+
+
 def test_snapshot_restores_the_master(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     master = run_statement(statement("well_master_enriched"), folder)

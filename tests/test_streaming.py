@@ -18,7 +18,7 @@ from tests.builders import (
 from wellspark.plans.production import fill_pressures
 from wellspark.schemas import GAS
 from wellspark.streaming import runner
-from wellspark.streaming.catalog import STREAMS
+from wellspark.streaming.catalog import STREAMS, compact, current_rows
 
 
 @pytest.fixture
@@ -42,7 +42,7 @@ def feed(spark, target, tmp_path):
             if restarts or batch is batches[-1]:
                 drain()
         # Without its commit record, the last batch looks as if the stream had died within it.
-        last = len(batches) - 1
+        last = max(int(record.name) for record in Path(checkpoint, "commits").glob("[0-9]*"))
         for record in (f"{last}", f".{last}.crc"):
             Path(checkpoint, "commits", record).unlink(missing_ok=True)
         assert drain()["batchId"] == last
@@ -92,7 +92,7 @@ def test_late_reading_joins_two_sessions(feed, target):
         [reading(A, "2021-03-27", oil=5)],
     )
     expected = [(A, at(days[0]), at(days[1]), 3, 2, 5), (A, at(days[2]), at(days[2]), 1, 1, 0)]
-    assert_rows(target["flow_sessions"].read(), expected)
+    assert_rows(current_rows(target, "flow_sessions"), expected)
 
 
 def test_older_reading_never_replaces_a_newer_pressure(feed, target):
@@ -138,9 +138,25 @@ def test_only_a_later_good_answer_replaces_a_survey(feed, target):
             answer(7, "a", (1, 1), status=500),
         ],
     )
+    compact(target, "survey_stations")
     assert_rows(target["survey_stations"].read(), [("a", 1, 2, 7, 6), ("b", 1, 5, 5, 5)])
 
 
+@pytest.mark.parametrize("name", ["flow_sessions", "survey_stations"])
+def test_rows_written_follow_the_batch_and_not_the_table(spark, feed, target, name):
+    def row(number, key):
+        if name == "flow_sessions":
+            return reading(str(key), "2021-03-24", gas=number + 1)
+        return number, str(key), 200, None, survey_body((number, number))
+
+    feed(name, [row(key, key) for key in range(300)])
+    compact(target, name)
+    stored = set(target[name].read().inputFiles())
+    feed(name, [row(1000 + key, key) for key in range(290, 310)])
+    assert spark.read.parquet(*set(target[name].read().inputFiles()) - stored).count() == 20
+    assert current_rows(target, name).count() == 310
+
+
 def test_request_ids_continue_over_batches(feed, target):
     feed(
         "config_intake",

@@ -11,16 +11,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark import InputFolder, Settings, Target, schemas
-from wellspark.jobs import configs, declines, production, refresh, surveys, wells
-from wellspark.jobs.publish import create_declared_tables, publish_tables
+from wellspark.jobs import configs, declines, extracts, production, publish, refresh, surveys, wells
 from wellspark.plans.surveys import coverage, wanted_surveys, wells_to_survey
 from wellspark.plans.wells import basic_master, distinct_wells, first_completions, in_areas
 from wellspark.queries.catalog import all_queries
 from wellspark.session import get_session
 from wellspark.sources.database import Database, range_slices
 from wellspark.sources.survey_service import SurveyService
+from wellspark.sources.tables import Store
 from wellspark.streaming import runner
-from wellspark.streaming.catalog import STREAMS
+from wellspark.streaming.catalog import MERGES, STREAMS, compact
 
 # The JDBC properties of a database login, and the environment variables that hold them.
 DATABASE_LOGIN = {"user": "WELLSPARK_DATABASE_USER", "password": "WELLSPARK_DATABASE_PASSWORD"}
@@ -52,6 +52,24 @@ class Run:
         login = {key: os.environ[it] for key, it in DATABASE_LOGIN.items() if it in os.environ}
         return Database(self.spark, self.options.url, login)
 
+    @property
+    def store(self) -> Store:
+        """The database, if the command was given one, and else the target folder."""
+        return self.database if self.options.url else self.target
+
+    @property
+    def extracted(self) -> DataFrame:
+        """The result of the given SQL query, read in the given slices."""
+        options = self.options
+        slices = range_slices(options.slice_by, options.bounds) if options.slice_by else ()
+        return self.database.extract(options.sql, slices)
+
+    def report(self, result: DataFrame) -> None:
+        if self.options.output:
+            result.write.parquet(self.options.output)
+        else:
+            result.show()
+
     def read(self, *names: str) -> list[DataFrame]:
         """Input tables, after a check of their columns."""
         self.inputs.check(*names)
@@ -60,9 +78,12 @@ class Run:
 
 def extract(run: Run) -> None:
     """Land the result of a SQL query in the input folder, as one of the source tables."""
-    options = run.options
-    slices = range_slices(options.slice_by, options.bounds) if options.slice_by else ()
-    run.inputs.add(options.name, run.database.extract(options.sql, slices))
+    run.inputs.add(run.options.name, run.extracted)
+
+
+def extract_readings(run: Run) -> None:
+    """Land the settled readings of a range of days, in the place of those landed for it before."""
+    extracts.extract_readings(run.extracted, run.inputs, run.settings, run.options.first_day)
 
 
 def refresh_all(run: Run) -> None:
@@ -94,7 +115,6 @@ def reload_history(run: Run) -> None:
         run.target["production_history"],
         run.settings,
         portions=run.options.portions,
-        portion_days=run.options.portion_days,
         at_most=run.options.at_most,
     )
     print("The history has been replaced." if finished else "Portions remain; call again.")
@@ -102,11 +122,22 @@ def reload_history(run: Run) -> None:
 
 def append_history(run: Run) -> None:
     """Refresh the basic master, then append the settled days after each well's high-water mark."""
+    history = run.target["booked_history"]
+    added = production.append_new_days(*_readings_and_master(run), history, run.settings)
+    print(f"Appended {added.count()} well days.")
+
+
+def deliver_history(run: Run) -> None:
+    """Refresh the basic master, append new days to the published history, and log them by well."""
+    history = run.store["production_history"]
+    entries = production.deliver_new_days(*_readings_and_master(run), history, run.settings)
+    run.target["delivery_log"].append(entries).groupBy("run_date").sum("sent_rows").show()
+
+
+def _readings_and_master(run: Run) -> tuple[DataFrame, DataFrame]:
     completions, attributes, readings = run.read("completions", "well_attributes", "readings")
     table = run.target["well_master"]
-    master = wells.reload_basic_master(completions, attributes, table, run.settings)
-    added = production.append_new_days(readings, master, run.target["booked_history"], run.settings)
-    print(f"Appended {added.count()} well days.")
+    return readings, wells.reload_basic_master(completions, attributes, table, run.settings)
 
 
 def upsert_history(run: Run) -> None:
@@ -133,29 +164,41 @@ def import_surveys(run: Run) -> None:
     """Fetch the surveys that a refreshed target lacks, and store their headers and stations."""
     target, settings = run.target, run.settings
     master, responses = target["well_information"].read(), target["survey_responses"]
+    lacking = surveys.lacking_stations(master, target["cwb_config_details"])
     service = SurveyService(run.options.base_url, max_parallel=run.options.max_parallel)
-    wanted = wanted_surveys(wells_to_survey(master, settings.storage_text))
+    wanted = wanted_surveys(wells_to_survey(lacking, settings.storage_text))
     surveys.land_answers(wanted, service, responses)
-    outcomes = surveys.classify_wells(master, responses.read(), settings)
-    surveys.insert_headers(outcomes, target["cwb_config"], settings.run_date)
-    surveys.append_stations(outcomes, target["cwb_config_details"], target["unusable_stations"])
-    coverage(outcomes).show()
+    coverage(surveys.import_answers(lacking, responses.read(), target, settings)).show()
 
 
 def take_in_requests(run: Run) -> None:
     """Check and number new configuration requests, and append the valid ones."""
     existing, requests = run.read("wellbore_configs", "config_requests")
-    configs.seed_configs(existing, run.target["cwb_config"])
+    configs.merge_existing(existing, run.target["cwb_config"])
     tables = (run.target[name] for name in ("cwb_config", "accepted_requests", "rejected_requests"))
     added = configs.take_in_requests(requests, *tables, run.settings.run_date)
     print(f"Accepted {added.count()} new requests.")
 
 
-def publish(run: Run) -> None:
-    """Copy the five target tables to a SQL database, each in one transaction."""
+def publish_all(run: Run) -> None:
+    """Copy the five target tables to a SQL database; configurations are only ever added."""
     if run.options.declared:
-        create_declared_tables(run.database)
-    publish_tables(run.target, run.database)
+        publish.check_fits_declared_table(run.target["well_information"].read())
+        publish.create_declared_tables(run.database)
+    publish.publish_tables(run.target, run.database)
+
+
+def publish_configs(run: Run) -> None:
+    """Insert new surveys and requests into the configuration tables of a SQL database."""
+    maps, forms = ("bottom_holes", "surface_holes"), ("survey_responses", "config_requests")
+    run.inputs.check("completions", "well_attributes", *maps, *forms)
+    added = publish.publish_configs(run.inputs, run.database, run.settings)
+    print(f"Inserted {added.count()} new requests.")
+
+
+def readiness(run: Run) -> None:
+    """Report which wells of a target or a database lack a part that analysis needs."""
+    run.report(refresh.readiness_report(run.store))
 
 
 def stream(run: Run) -> None:
@@ -168,22 +211,29 @@ def stream(run: Run) -> None:
     runner.start(writer, checkpoint, run.options.every).awaitTermination()
 
 
+def compact_stream(run: Run) -> None:
+    """Merge what the batches of a stream have appended. Stop the stream first."""
+    compact(run.target, run.options.name)
+
+
 def query(run: Run) -> None:
     """Run a ready-made query, and show its first rows or write all of them as Parquet."""
     function = all_queries()[run.options.name]
     takes_settings = "settings" in inspect.signature(function).parameters
-    result = function(run.spark, run.options.input, *([run.settings] if takes_settings else []))
-    if run.options.output:
-        result.write.parquet(run.options.output)
-    else:
-        result.show()
+    run.report(function(run.spark, run.options.input, *([run.settings] if takes_settings else [])))
 
 
 def build_parser() -> argparse.ArgumentParser:
-    source, target, database, scope = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, target, database, scope, sql, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
     source.add_argument("--input", required=True, help="folder of the source tables")
     target.add_argument("--target", required=True, help="folder of the target tables")
     database.add_argument("--url", required=True, help="JDBC address of the database")
+    sql.add_argument("--sql", required=True, help="a query that gives the table's columns")
+    sql.add_argument("--slice-by", help="a column by which to read in parallel slices")
+    sql.add_argument("--bounds", nargs="+", default=(), help="ascending values to cut at")
+    output.add_argument("--output", help="new folder for the result")
     scope.add_argument(
         "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
     )
@@ -206,12 +256,20 @@ def build_parser() -> argparse.ArgumentParser:
     add("append-history", append_history, source, target, scope)
     add("take-in-requests", take_in_requests, source, target, scope)
     add("merge-exports", merge_exports, source, target)
+    add("publish-configs", publish_configs, source, database, scope)
 
-    command = add("extract", extract, database, source)
+    command = add("extract", extract, database, source, sql)
     command.add_argument("name", choices=schemas.INPUTS)
-    command.add_argument("--sql", required=True, help="a query that gives the table's columns")
-    command.add_argument("--slice-by", help="a column by which to read in parallel slices")
-    command.add_argument("--bounds", nargs="+", default=(), help="ascending values to cut at")
+
+    command = add("extract-readings", extract_readings, database, source, sql, scope)
+    command.add_argument("--first-day", type=date.fromisoformat, help="default: the very first")
+
+    command = add("deliver-history", deliver_history, source, target, scope)
+    command.add_argument("--url", help="JDBC address of the database; default: the target folder")
+
+    command = add("readiness", readiness, output).add_mutually_exclusive_group(required=True)
+    command.add_argument("--target", help="folder of the target tables")
+    command.add_argument("--url", help="JDBC address of the database")
 
     command = add("bootstrap", bootstrap, source, target)
     command.add_argument("--area-text", required=True, help="text that the area must contain")
@@ -219,7 +277,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("reload-history", reload_history, source, target, scope)
     command.add_argument("--portions", type=int, default=4, help="spans of time to load")
-    command.add_argument("--portion-days", type=int, default=180, help="days in all but the oldest")
     command.add_argument("--at-most", type=int, help="portions to load in this call")
 
     command = add("upsert-history", upsert_history, source, target, scope)
@@ -229,7 +286,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--base-url", required=True, help="address of the station list")
     command.add_argument("--max-parallel", type=int, default=8, help="requests under way at once")
 
-    command = add("publish", publish, target, database)
+    command = add("publish", publish_all, target, database)
     command.add_argument(
         "--declared", action="store_true", help="create absent tables as the tool prescribes them"
     )
@@ -240,9 +297,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int, help="default: all that have landed")
     command.add_argument("--buckets", type=int, help="parts of a new table that is upserted by key")
 
-    command = add("query", query, source, scope)
+    add("compact", compact_stream, target).add_argument("name", choices=MERGES)
+
+    command = add("query", query, source, scope, output)
     command.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
-    command.add_argument("--output", help="new folder for the result")
     return parser
 
 

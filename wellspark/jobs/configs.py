@@ -13,10 +13,9 @@ from wellspark.sources.tables import Table
 from wellspark.sources.text_files import write_texts
 
 
-def seed_configs(existing: DataFrame, configs: Table) -> None:
-    """Start a new configuration table from existing rows. A table that exists is left alone."""
-    if not configs.exists():
-        configs.replace(rules.as_config_rows(existing))
+def merge_existing(existing: DataFrame, configs: Table) -> None:
+    """Add the forecasting tool's rows that the table lacks, so that new ids continue after them."""
+    configs.append_missing(rules.as_config_rows(existing), schemas.WELLBORE_CONFIGS.names)
 
 
 def quarantine_requests(requests: DataFrame, rejected: Table) -> DataFrame:
@@ -27,19 +26,25 @@ def quarantine_requests(requests: DataFrame, rejected: Table) -> DataFrame:
 def take_in_requests(
     requests: DataFrame, configs: Table, accepted: Table, rejected: Table, run_date: date
 ) -> DataFrame:
-    """Number the valid requests and append them to ``configs``; return those that were new.
+    """Quarantine the invalid requests and insert the valid ones; return those that were new."""
+    quarantine_requests(requests, rejected)
+    return insert_requests(rules.typed_requests(requests, run_date), configs, accepted)
+
+
+def insert_requests(requests: DataFrame, configs: Table, accepted: Table) -> DataFrame:
+    """Number checked requests after the ids in ``configs``, and append those that are new.
 
     The configuration table has no request ids, so ``accepted`` records which id each request was
     given. It is written first, and ``configs`` then catches up with it. Sending requests again,
     also after a stop between the two writes, therefore uses up no further id.
     """
-    quarantine_requests(requests, rejected)
     configs.create(schemas.WELLBORE_CONFIGS)
     accepted.create(schemas.ACCEPTED_REQUESTS)
-    fresh = accepted.missing(rules.typed_requests(requests, run_date), ["request_id"])
+    fresh = accepted.missing(requests, ["request_id"])
     taken = union_batches(table.read().select(CONFIG_KEY) for table in (configs, accepted))
     numbered = accepted.append(rules.with_next_ids(fresh, taken))
-    configs.append_missing(accepted.read().join(requests, "request_id", "left_semi"), CONFIG_KEY)
+    sent = accepted.read().join(requests.select("request_id"), "request_id", "left_semi")
+    configs.append_missing(sent, CONFIG_KEY)
     return numbered
 
 

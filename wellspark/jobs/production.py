@@ -1,11 +1,12 @@
 """Loads of the production history.
 
-``reload_history`` is right whatever happened before, and reads everything. ``append_new_days`` is
-the cheapest, but never corrects a stored day. ``upsert_late_days`` lies between the two.
+``reload_history`` is right whatever happened before, and shuffles everything. ``append_new_days``
+shuffles only new readings, but never corrects a stored day. ``upsert_late_days`` shuffles those of
+the days that changed, and rewrites their months.
 """
 
-from datetime import date, timedelta
-from itertools import pairwise
+from collections import defaultdict
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 from wellspark import schemas
 from wellspark.plans import production
 from wellspark.plans.production import WELL_DAY
-from wellspark.plans.readings import is_after
 from wellspark.settings import Settings
-from wellspark.sources.parquet_tables import ParquetTable, Receipt
+from wellspark.sources.parquet_tables import Layout, ParquetTable, Receipt
 from wellspark.sources.scratch import materialize
 from wellspark.sources.tables import Table
+from wellspark.sources.target import MONTH
 
 
 def reload_history(
@@ -33,52 +34,87 @@ def reload_in_portions(
     history: ParquetTable,
     settings: Settings,
     portions: int = 4,
-    portion_days: int = 180,
     at_most: int | None = None,
 ) -> bool:
-    """Do the work of ``reload_history`` in portions, so that a stop loses only one of them.
+    """Do the work of ``reload_history`` in steps, so that a stop loses only one of them.
 
-    The portions collect in a draft, and the old history stays in place until all are there. A
-    later call with the same settings, from any process, loads only those still missing.
+    The readings are scanned once, and stored as days by month. Those are then sorted into a draft
+    in portions, and the old history stays in place until all are there. A later call with the same
+    settings, from any process, does only the steps that are still missing.
 
     Args:
-        portions: How many spans of time to load. Each but the oldest covers ``portion_days``.
-            Every portion scans a Parquet input again, but shuffles and writes only its own span.
+        portions: Into how many spans of whole months, with about equally many rows, to cut.
         at_most: Load no more portions than this now, to fit a maintenance window.
 
     Returns:
         Whether the history has been replaced.
     """
-    if min(portions, portion_days) < 1:
-        raise ValueError("a reload needs at least one portion of at least one day")
-    name = f"reload-{settings.fingerprint(portions, portion_days)}"
-    draft, loaded = history.draft(name), 0
-    ends = [
-        settings.last_settled_day - timedelta(days=portion_days * back)
-        for back in reversed(range(portions))
-    ]
-    for after, until in pairwise([None, *ends]):
-        receipt = Receipt(f"days until {until}")
-        if draft.has(receipt):
-            continue
-        if loaded == at_most:
-            return False
-        portion = readings.where(is_after(after)) if after else readings
-        draft.append(production.daily_history(portion, wells, until), receipt)
-        loaded += 1
+    if portions < 1:
+        raise ValueError("a reload needs at least one portion")
+    name = f"reload-{settings.fingerprint(portions)}"
+    staged, draft = history.draft(f"{name}-days", Layout(MONTH)), history.draft(name)
+    if not staged.exists():
+        staged.replace(production.settled_days(readings, settings.last_settled_day))
+    draft.create(staged.schema)
+    spans = {Receipt(f"months from {it[0]}"): it for it in _equal_spans(staged.read(), portions)}
+    missing = [receipt for receipt in spans if not draft.has(receipt)]
+    for receipt in missing[:at_most]:
+        draft.append(production.of_wells(staged.read_partitions(spans[receipt]), wells), receipt)
+    if at_most is not None and at_most < len(missing):
+        return False
     history.adopt_draft(name)
     return True
 
 
+def _equal_spans(days: DataFrame, count: int) -> list[list[int]]:
+    """The months that occur, in at most ``count`` runs with about equally many rows."""
+    months = sorted(days.groupBy(F.expr(MONTH)).count().collect())
+    total, before, spans = sum(rows for _, rows in months), 0, defaultdict(list)
+    for month, rows in months:
+        spans[(before + rows // 2) * count // total].append(month)
+        before += rows
+    return list(spans.values())
+
+
 def append_new_days(
     readings: DataFrame, master: DataFrame, history: Table, settings: Settings
 ) -> DataFrame:
     """Append each well's settled days after its high-water mark, and return the appended rows."""
-    last_day = settings.last_settled_day
     history.create(schemas.BOOKED_HISTORY)
-    marks = production.with_marks(master.select("well_key", "property_code"), history.read())
-    stale = materialize(marks.where(production.is_stale(last_day)))
-    return history.append(production.days_after_marks(readings, stale, last_day))
+    return append_after_marks(readings, stored_marks(master, history), history, settings)
+
+
+def deliver_new_days(
+    readings: DataFrame, master: DataFrame, history: Table, settings: Settings
+) -> DataFrame:
+    """Append new days to a history that a full reload has published, and return a log by well.
+
+    The days go in as one write, and each run takes the marks from the history itself. A run that
+    stopped is therefore simply made again.
+    """
+    history.create(schemas.DAILY_HISTORY)
+    marks = stored_marks(master, history)
+    sent = append_after_marks(readings, marks, history, settings)
+    after = history.totals_by(
+        "well_key",
+        date_time=("max", "date_time"),
+        target_rows=("count", "well_key"),
+        target_gas=("sum", schemas.GAS),
+    )
+    return materialize(production.delivery_log(marks, sent, after, settings.run_date))
+
+
+def stored_marks(master: DataFrame, history: Table) -> DataFrame:
+    """Each well with its property code and its mark, which a database works out itself."""
+    latest = history.totals_by("well_key", date_time=("max", "date_time"))
+    return materialize(production.with_marks(master.select("well_key", "property_code"), latest))
+
+
+def append_after_marks(
+    readings: DataFrame, marks: DataFrame, history: Table, settings: Settings
+) -> DataFrame:
+    stale = marks.where(production.is_stale(settings.last_settled_day))
+    return history.append(production.days_after_marks(readings, stale, settings.last_settled_day))
 
 
 def upsert_late_days(

@@ -1,13 +1,29 @@
-"""Handing the refreshed tables to the forecasting tool's SQL database."""
+"""Handing tables to the forecasting tool's SQL database.
 
-from collections.abc import Sequence
+Users of the tool enter configurations there by hand, and those cannot be rebuilt. So the two
+configuration tables are only ever inserted into, while the other tables are reloaded.
+"""
+
+import logging
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from wellspark import schemas
+from wellspark.jobs.configs import insert_requests, take_in_requests
 from wellspark.jobs.refresh import TABLES
-from wellspark.operators.columns import conform
+from wellspark.jobs.surveys import import_answers
+from wellspark.operators.columns import SchemaError, conform
+from wellspark.plans.audits import TOO_LONG, WRONG_TYPE, misfit_values
+from wellspark.plans.configs import CONFIG_KEY
+from wellspark.plans.wells import basic_master, enriched_master
+from wellspark.settings import Settings
 from wellspark.sources.database import Database
+from wellspark.sources.tables import Store
 from wellspark.sources.target import Target
 
+log = logging.getLogger(__name__)
+
 # The tables whose definition the forecasting tool prescribes, and the width of their text columns.
 DECLARED_TABLES = {
     "well_information": (schemas.WELL_INFORMATION, schemas.WELL_TEXT_WIDTH),
@@ -22,11 +38,49 @@ def create_declared_tables(database: Database) -> None:
         database.table(name, column_types).create(schema)
 
 
-def publish_tables(target: Target, database: Database, names: Sequence[str] = TABLES) -> None:
-    """Copy tables to the database, each in one transaction.
+def check_fits_declared_table(master: DataFrame) -> None:
+    """Refuse a master that the prescribed well table would refuse, and warn of values it loses."""
+    counts = dict(misfit_values(master).groupBy("problem").count().collect())
+    hint = "the query well_table_overflows lists them"
+    if TOO_LONG in counts:
+        raise SchemaError(f"{counts[TOO_LONG]} texts are too long for the well table; {hint}")
+    if WRONG_TYPE in counts:
+        log.warning("%d values will be null in the well table; %s", counts[WRONG_TYPE], hint)
 
-    A table that exists there keeps its definition, and its columns that we do not fill stay null.
+
+def publish_tables(target: Target, store: Store, names: Sequence[str] = TABLES) -> None:
+    """Copy the tables of a refreshed target.
+
+    A table that exists in the store keeps its definition, and its columns that we do not fill stay
+    null. Configurations and their details go in only under ids that the store does not have.
     """
     for name in names:
-        rows, table = target[name].read(), database.table(name)
-        table.reload(conform(rows, table.schema, missing="null") if table.exists() else rows)
+        rows, table = target[name].read(), store[name]
+        if name == "cwb_config":
+            _insert_configs(target, store)
+        elif name == "cwb_config_details":
+            table.append_missing(rows, CONFIG_KEY)
+        else:
+            table.reload(conform(rows, table.schema, missing="null") if table.exists() else rows)
+
+
+def publish_configs(inputs: Mapping[str, DataFrame], store: Store, settings: Settings) -> DataFrame:
+    """Insert new surveys and requests straight from the inputs; return the inserted requests.
+
+    Which surveys are missing and which ids are taken is read from the store every time. The store
+    also keeps the record of the requests that it has had, so any process may run this next.
+    """
+    basic = basic_master(inputs["completions"], inputs["well_attributes"], settings.areas)
+    master = enriched_master(basic, inputs["bottom_holes"], inputs["surface_holes"], settings)
+    import_answers(master, inputs["survey_responses"], store, settings)
+    tables = (store[name] for name in ("cwb_config", "accepted_requests", "rejected_requests"))
+    return take_in_requests(inputs["config_requests"], *tables, settings.run_date)
+
+
+def _insert_configs(target: Target, store: Store) -> None:
+    """Requests are numbered anew, as users may have taken their ids since the last extract."""
+    rows, accepted = target["cwb_config"].read(), target["accepted_requests"]
+    store["cwb_config"].append_missing(accepted.missing(rows, rows.columns), CONFIG_KEY)
+    if accepted.exists():
+        requests = accepted.read().drop("wb_config_id")
+        insert_requests(requests, store["cwb_config"], store["accepted_requests"])

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from wellspark.jobs import configs, declines, production, surveys
 from wellspark.jobs.wells import publish_master
 from wellspark.operators.columns import union_batches
+from wellspark.plans.audits import well_readiness
 from wellspark.plans.wells import basic_master, enriched_master
 from wellspark.settings import Settings
 from wellspark.sources.inputs import InputFolder
+from wellspark.sources.tables import Store
 from wellspark.sources.target import Target
 
 log = logging.getLogger(__name__)
@@ -94,13 +96,9 @@ class Refresh:
         declines.import_scripts(properties, lines, self.target["decline_analyses"], self.settings)
 
     def load_surveys(self) -> None:
-        target = self.target
-        configs.seed_configs(self.inputs["wellbore_configs"], target["cwb_config"])
-        master = target["well_information"].read()
-        wells = master.select("well_key", "api_fm", "field_name", "spud_date")
-        outcomes = surveys.classify_wells(wells, self.inputs["survey_responses"], self.settings)
-        surveys.insert_headers(outcomes, target["cwb_config"], self.settings.run_date)
-        surveys.append_stations(outcomes, target["cwb_config_details"], target["unusable_stations"])
+        configs.merge_existing(self.inputs["wellbore_configs"], self.target["cwb_config"])
+        master = self.target["well_information"].read()
+        surveys.import_answers(master, self.inputs["survey_responses"], self.target, self.settings)
 
     def load_requests(self) -> None:
         configs.take_in_requests(
@@ -127,3 +125,8 @@ def row_counts(target: Target, names: Sequence[str]) -> DataFrame:
         target[name].read().agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name in names
     )
+
+
+def readiness_report(store: Store) -> DataFrame:
+    """Check the five tables of a target or a database against each other, changing none."""
+    return well_readiness({name: store[name].read() for name in TABLES})

@@ -17,7 +17,7 @@ from wellspark.settings import Settings
 from wellspark.sources.parquet_tables import ParquetTable
 from wellspark.sources.scratch import materialize
 from wellspark.sources.survey_service import SurveyService
-from wellspark.sources.tables import Table
+from wellspark.sources.tables import Store, Table
 
 
 def land_answers(
@@ -58,11 +58,28 @@ def insert_headers(outcomes: DataFrame, configs: Table, run_date: date) -> DataF
     return configs.append_missing(headers, CONFIG_KEY)
 
 
+def lacking_stations(wells: DataFrame, details: Table) -> DataFrame:
+    """The wells whose first configuration has no details; those of other ones do not count."""
+    first = wells.withColumn("wb_config_id", F.lit(surveys.INITIAL_CONFIG_ID).cast(schemas.WHOLE))
+    return details.missing(first, CONFIG_KEY).drop("wb_config_id")
+
+
 def append_stations(outcomes: DataFrame, details: Table, unusable: Table) -> DataFrame:
     """Store the stations of the wells that have none yet, and return the new rows.
 
     Entries that lack a numeric depth go to ``unusable``.
     """
-    pending = details.missing(outcomes, ["well_key"])
+    pending = lacking_stations(outcomes, details)
     unusable.append_missing(surveys.unusable_entries(pending), ["well_key"])
     return details.append(surveys.config_details(pending))
+
+
+def import_answers(
+    master: DataFrame, responses: DataFrame, store: Store, settings: Settings
+) -> DataFrame:
+    """Insert the headers and stations that the store lacks, and return each well's outcome."""
+    wells = master.select("well_key", "api_fm", "field_name", "spud_date")
+    outcomes = classify_wells(wells, responses, settings)
+    insert_headers(outcomes, store["cwb_config"], settings.run_date)
+    append_stations(outcomes, store["cwb_config_details"], store["unusable_stations"])
+    return outcomes

@@ -1,7 +1,8 @@
 """Equi-joins that hold up under hot keys.
 
-None of them forces a broadcast. Spark broadcasts a side whose measured size is under its
-threshold, and otherwise shuffles both sides and splits oversized partitions.
+Spark broadcasts a side whose measured size is under its threshold, and otherwise shuffles both
+sides and splits oversized partitions. Only ``prefilter`` forces a broadcast, of a fixed greatest
+size.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.logic import all_of, none_null
 
+# A prefilter has at most so many rows, of a number and a date or the like: about 100 MB in memory.
+PREFILTER_SLOTS = 1 << 21
+
 
 def skew_join(
     left: DataFrame,
@@ -43,6 +47,24 @@ def skew_join(
     return left.join(right.withColumnsRenamed(partner), condition, how).drop(*partner.values())
 
 
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str], at_least: str | None = None
+) -> DataFrame:
+    """Drop most rows whose key is not in ``wanted``, without a shuffle. An exact join has to follow.
+
+    Keys are hashed into a fixed number of slots, and only the slots in use are broadcast. With many
+    more keys than slots it drops little, but it never drops a row that is wanted.
+
+    Args:
+        at_least: A column of both tables. A row is then wanted only from its key's value on.
+    """
+    slot = F.pmod(F.xxhash64(*on), F.lit(PREFILTER_SLOTS))
+    bound = F.col(at_least) if at_least else F.lit(0)
+    slots = wanted.groupBy(slot.alias("_slot")).agg(F.min(bound).alias("_least"))
+    passes = (slot == F.col("_slot")) & (bound >= F.col("_least"))
+    return rows.join(F.broadcast(slots), passes, "left_semi")
+
+
 def left_join_all(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join whose hot key may also be on the right.
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from wellspark.functions.geo import is_usable, site
 from wellspark.functions.keys import API_LENGTH, api_of, well_of
 from wellspark.functions.logic import any_of, first_that_applies, none_null
-from wellspark.functions.text import matches
+from wellspark.functions.text import folded, matches
 from wellspark.operators.columns import union_batches
 from wellspark.operators.components import with_components
 from wellspark.operators.joins import prefix_join, skew_join, with_group_totals
@@ -16,9 +17,12 @@ from wellspark.operators.proximity import nearest_in_area
 from wellspark.plans.locations import usable_sites
 from wellspark.plans.production import WELL_DAY
 from wellspark.plans.wells import distinct_wells
-from wellspark.schemas import GAS, MEASURES, WELL_INFORMATION, WELL_TEXT_WIDTH, text_columns
+from wellspark.schemas import GAS, MEASURES, TEXT, WELL_INFORMATION, WELL_TEXT_WIDTH
 from wellspark.sources.scratch import materialize
 
+TOO_LONG = "too long"
+WRONG_TYPE = "wrong type"
+
 
 def broken_links(inputs: Mapping[str, DataFrame]) -> DataFrame:
     """The keys that one source uses and its partner lacks, with the rows that use them.
@@ -152,11 +156,62 @@ def identity_groups(completions: DataFrame, attributes: DataFrame) -> DataFrame:
     return with_group_totals(grouped, ["group_key"], group_size=F.count("*"))
 
 
-def overlong_values(master: DataFrame) -> DataFrame:
-    """The master's texts that are too long for the declared well table, which would refuse them."""
-    texts = [name for name in text_columns(WELL_INFORMATION) if name in master.columns]
-    keyed = master.withColumn("well", F.col("well_key"))
-    cells = keyed.unpivot("well", texts, "column_name", "text")
-    return cells.select(
-        F.col("well").alias("well_key"), "column_name", F.length("text").alias("length"), "text"
-    ).where(F.col("length") > WELL_TEXT_WIDTH)
+def misfit_values(master: DataFrame) -> DataFrame:
+    """The master's values that the declared well table cannot hold, each with its ``problem``.
+
+    The table would refuse a text that is too long, and take null for a value of the wrong type.
+    """
+
+    def checked(column: StructField) -> Column:
+        value, text = F.col(column.name), F.col(column.name).cast("string")
+        if column.dataType == TEXT:
+            problem = F.when(F.length(text) > WELL_TEXT_WIDTH, TOO_LONG)
+        else:
+            problem = F.when(value.isNotNull() & value.try_cast(column.dataType).isNull(), WRONG_TYPE)
+        return F.struct(
+            F.lit(column.name).alias("column_name"),
+            problem.alias("problem"),
+            F.length(text).alias("length"),
+            text.alias("text"),
+        )
+
+    cells = [checked(column) for column in WELL_INFORMATION if column.name in master.columns]
+    return master.select("well_key", F.inline(F.array(cells))).where(none_null("problem"))
+
+
+def well_readiness(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each well key in the five target tables, what they hold of it and which parts it lacks.
+
+    Each table is reduced to one row per key first, so none multiplies another's rows.
+    """
+    rows = F.count("*")
+    measures = {
+        "well_information": [rows.alias("master_rows")],
+        "production_history": [rows.alias("history_days"), day_of(F.max("date_time")).alias("last_day")],
+        "decline_analyses": [F.count_distinct(folded("qualifier")).alias("scenarios")],
+        "cwb_config": [rows.alias("config_rows")],
+        "cwb_config_details": [rows.alias("station_rows")],
+    }
+    parts = {
+        "master": "master_rows",
+        "history": "history_days",
+        "forecast": "scenarios",
+        "config": "config_rows",
+        "survey": "station_rows",
+    }
+    by_table = (tables[name].groupBy("well_key").agg(*some) for name, some in measures.items())
+    wells = union_batches(by_table).groupBy("well_key").agg(
+        F.max("last_day").alias("last_day"),
+        *(F.zeroifnull(F.sum(count)).alias(count) for count in parts.values()),
+    )
+    missing = F.concat_ws(",", *(F.when(F.col(count) == 0, part) for part, count in parts.items()))
+    return wells.select(
+        "well_key",
+        (F.col("master_rows") > 0).alias("in_master"),
+        "history_days",
+        "last_day",
+        "scenarios",
+        "config_rows",
+        "station_rows",
+        F.nullif(missing, F.lit("")).alias("missing_parts"),
+    )

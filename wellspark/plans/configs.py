@@ -93,6 +93,22 @@ def with_origin(configs: DataFrame, **additions: DataFrame) -> DataFrame:
     return skew_join(configs, new_ids, CONFIG_KEY, "left").fillna({"origin": "stored"})
 
 
+def contents_by_id(configs: DataFrame, details: DataFrame) -> DataFrame:
+    """What the two configuration tables hold under each well and id, to check a publish by."""
+    headers = configs.select(*CONFIG_KEY, "config_name", F.lit(True).alias("is_header"))
+    stations = details.select(*CONFIG_KEY, "deviation_md", F.lit(False).alias("is_header"))
+    return (
+        union_batches([headers, stations])
+        .groupBy(CONFIG_KEY)
+        .agg(
+            F.count_if("is_header").alias("header_rows"),
+            F.count_if(~F.col("is_header")).alias("detail_rows"),
+            F.min("config_name").alias("config_name"),
+            F.max("deviation_md").alias("deepest_md"),
+        )
+    )
+
+
 def validity_periods(configs: DataFrame) -> DataFrame:
     """Periods that do not overlap: each configuration holds until the well's next, exclusive."""
     starts = _one_per_time(configs).withColumnRenamed("date_time", "valid_from")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wellspark import schemas
 from wellspark.functions.keys import well_of
 from wellspark.functions.times import day_of, midnight
-from wellspark.operators.joins import prefix_join, skew_join
+from wellspark.operators.joins import prefilter, prefix_join, skew_join
 from wellspark.operators.ranking import number_rows, with_slices
 from wellspark.plans.readings import (
     by_well,
@@ -55,7 +55,15 @@ def daily_history(readings: DataFrame, wells: DataFrame, last_day: date) -> Data
     The wells are joined after the roll-up, when no key is hot any more. Spark moves the join
     ahead of it where the wells are few enough to broadcast.
     """
-    days = roll_up(at_midnight(by_well(settled(readings, last_day))), WELL_DAY)
+    return of_wells(settled_days(readings, last_day), wells)
+
+
+def settled_days(readings: DataFrame, last_day: date) -> DataFrame:
+    return roll_up(at_midnight(by_well(settled(readings, last_day))), WELL_DAY)
+
+
+def of_wells(days: DataFrame, wells: DataFrame) -> DataFrame:
+    """The days of these wells, as rows of the history."""
     return fill_pressures(days.join(wells.select("well_key"), "well_key", "left_semi"))
 
 
@@ -111,17 +119,47 @@ def booked_readings(readings: DataFrame, codes: DataFrame) -> DataFrame:
 def days_after_marks(readings: DataFrame, marks: DataFrame, last_day: date) -> DataFrame:
     """The settled days after each well's mark, from the readings booked to its property code.
 
-    Readings at or before the marks are dropped before the roll-up, and wells that share a code
-    share one roll-up.
+    A first pass over keys and times finds the completions that have anything new, and from when.
+    The second pass drops all other readings as it scans them. A daily run thus shuffles about one
+    day, and the past of those wells that are new or behind. Wells that share a code share a roll-up.
     """
+    keyed = settled(readings, last_day).withColumnRenamed("well_key", "reading_key")
     is_new = day_of("date_time") > F.col("mark")
+    latest = keyed.groupBy("reading_key").agg(F.max("date_time").alias("date_time"))
     codes = marks.groupBy(_CODE).agg(F.min("mark").alias("mark"))
-    booked = booked_readings(settled(readings, last_day), codes).where(is_new)
+    claims = prefix_join(latest, "reading_key", codes, _CODE).where(is_new)
+    claims = materialize(claims.drop("date_time"))
+
+    wanted = claims.withColumn("date_time", midnight(F.date_add("mark", 1)))
+    likely = prefilter(keyed, wanted, ["reading_key"], at_least="date_time")
+    booked = skew_join(likely, claims, ["reading_key"], where=is_new)
     per_code = roll_up(at_midnight(booked), [_CODE, "date_time"])
     per_well = skew_join(per_code, marks, [_CODE], where=is_new)
     return fill_pressures(per_well).select(schemas.BOOKED_HISTORY.names)
 
 
+def delivery_log(before: DataFrame, sent: DataFrame, after: DataFrame, run_date: date) -> DataFrame:
+    """For each well, its marks around a delivery, the rows sent and what the target then holds.
+
+    Args:
+        before: The wells with their ``mark``.
+        after: By well, the stored history's latest ``date_time``, ``target_rows`` and ``target_gas``.
+    """
+    counts = sent.groupBy("well_key").agg(F.count("*").alias("sent_rows"))
+    return (
+        before.join(counts, "well_key", "left")
+        .join(after, "well_key", "left")
+        .select(
+            F.lit(run_date).alias("run_date"),
+            "well_key",
+            F.col("mark").alias("mark_before"),
+            F.coalesce(day_of("date_time"), F.lit(NO_MARK)).alias("mark_after"),
+            *(F.zeroifnull(name).cast("long").alias(name) for name in ("sent_rows", "target_rows")),
+            F.col("target_gas").cast("double"),
+        )
+    )
+
+
 def touched_days(
     readings: DataFrame, wells: DataFrame, posted_since: date, loaded_until: date, last_day: date
 ) -> DataFrame:
@@ -139,9 +177,12 @@ def touched_days(
 def recompute_days(readings: DataFrame, days: DataFrame) -> DataFrame:
     """History rows for these well days, from all their readings.
 
-    Adding late readings to the stored row would not do: its 0 may stand for "no pressure".
+    Adding late readings to the stored row would not do: its 0 may stand for "no pressure". Readings
+    of other days are dropped as they are scanned; the calendar bounds the list that this takes.
     """
-    needed = skew_join(at_midnight(by_well(readings)), days, WELL_DAY, "left_semi")
+    calendar = F.broadcast(days.select("date_time").distinct())
+    dated = at_midnight(by_well(readings)).join(calendar, "date_time", "left_semi")
+    needed = skew_join(prefilter(dated, days, WELL_DAY), days, WELL_DAY, "left_semi")
     return fill_pressures(roll_up(needed, WELL_DAY))
 
 

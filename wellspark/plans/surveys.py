@@ -6,7 +6,7 @@ arrives as one document, so its stations are checked and sorted inside that row,
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.keys import survey_key
@@ -101,9 +101,9 @@ def latest_good_stations(responses: DataFrame) -> DataFrame:
 
 
 def latest_only(stations: DataFrame) -> DataFrame:
-    """Of the stations of a few answers per API number, those of the latest answer."""
-    latest = F.max("response_id").over(Window.partitionBy("api14"))
-    return stations.withColumn("latest", latest).where("response_id = latest").drop("latest")
+    """Of the stations of any number of answers per API number, those of the latest answer."""
+    latest = stations.groupBy("api14").agg(F.max("response_id").alias("response_id"))
+    return skew_join(stations, latest, ["api14", "response_id"], "left_semi")
 
 
 def with_outcomes(wells: DataFrame, responses: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellspark import InputFolder, Settings, Target
 from wellspark.jobs.quality import draw_trial_sample, screen_readings
+from wellspark.jobs.refresh import Refresh, readiness_report
 from wellspark.plans import audits, readings
 from wellspark.queries import DEFAULTS, shared
 
@@ -59,8 +60,17 @@ def location_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
 def well_table_overflows(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The master's values that must be shortened before the declared well table can take it."""
-    return audits.overlong_values(shared.enriched_master(InputFolder(spark, folder), settings))
+    """The master's values that the declared well table would refuse, or would turn into null."""
+    return audits.misfit_values(shared.enriched_master(InputFolder(spark, folder), settings))
+
+
+def well_readiness_report(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """After a full refresh: which wells lack what analysis needs, and which rows have no well."""
+    target = Target.scratch(spark)
+    Refresh(InputFolder(spark, folder), target, settings).run()
+    return readiness_report(target)
 
 
 def well_identity_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark import InputFolder, Settings, Target, schemas
-from wellspark.jobs.configs import quarantine_requests, seed_configs, take_in_requests
+from wellspark.jobs.configs import merge_existing, quarantine_requests, take_in_requests
 from wellspark.jobs.surveys import insert_headers
 from wellspark.plans import configs
 from wellspark.queries import DEFAULTS, shared
@@ -14,7 +14,7 @@ def config_intake_accepted(
 ) -> DataFrame:
     """Check, encode and number the requests, and append the valid ones as configurations."""
     inputs, target = InputFolder(spark, folder), Target.scratch(spark)
-    seed_configs(inputs["wellbore_configs"], target["cwb_config"])
+    merge_existing(inputs["wellbore_configs"], target["cwb_config"])
     return _take_in(inputs, target, settings)
 
 

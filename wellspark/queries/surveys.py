@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark import InputFolder, Settings, Target
-from wellspark.jobs.configs import seed_configs
+from wellspark.jobs.configs import merge_existing
 from wellspark.jobs.surveys import append_stations, classify_wells, insert_headers
 from wellspark.plans import surveys, trajectories
 from wellspark.queries import DEFAULTS, shared
@@ -31,7 +31,7 @@ def survey_import_headers(
 ) -> DataFrame:
     """Insert a first wellbore configuration for every surveyed well that lacks one."""
     inputs, configs = InputFolder(spark, folder), Target.scratch(spark)["cwb_config"]
-    seed_configs(inputs["wellbore_configs"], configs)
+    merge_existing(inputs["wellbore_configs"], configs)
     outcomes = shared.survey_outcomes(shared.enriched_master(inputs, settings), inputs, settings)
     return insert_headers(outcomes, configs, settings.run_date)
 
@@ -52,7 +52,7 @@ def survey_import_resume(
     """Rehearse a restart: import some wells wholly or in part, then all, and report each well."""
     inputs, target = InputFolder(spark, folder), Target.scratch(spark)
     configs, details = target["cwb_config"], target["cwb_config_details"]
-    seed_configs(inputs["wellbore_configs"], configs)
+    merge_existing(inputs["wellbore_configs"], configs)
     master = shared.enriched_master(inputs, settings)
     wells = master.select("well_key", "api_fm", "field_name", "spud_date")
     outcomes = classify_wells(wells, inputs["survey_responses"], settings)
@@ -80,6 +80,6 @@ def perforation_vertical_depths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survey_station_thinning(spark: SparkSession, folder: str) -> DataFrame:
-    """The fewest stations of each survey that still give its vertical depth within one foot."""
+    """A few stations of each survey that still give its vertical depth within one foot."""
     responses = InputFolder(spark, folder)["survey_responses"]
     return trajectories.thinned_stations(trajectories.trajectories(responses))

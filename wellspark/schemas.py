@@ -154,9 +154,19 @@ ENRICHED_MASTER = _table(
     wellhead_latitude=REAL,
 )
 SAMPLE_HISTORY = _table(well_key=TEXT, date_time=DAY, **dict.fromkeys(MEASURES, REAL))
+DAILY_HISTORY = _table(well_key=TEXT, date_time=CLOCK, **dict.fromkeys(MEASURES, REAL))
 BOOKED_HISTORY = _table(
     date_time=CLOCK, well_key=TEXT, property_code=TEXT, **dict.fromkeys(MEASURES, REAL)
 )
+CONFIG_DETAILS = _table(
+    well_key=TEXT,
+    station_no=INT,
+    data_group_type=INT,
+    deviation_md=REAL,
+    deviation_tvd=REAL,
+    section_type=INT,
+    wb_config_id=WHOLE,
+)
 ACCEPTED_REQUESTS = _table(StructField("request_id", LONG), *WELLBORE_CONFIGS)
 
 # The 65 columns of the forecasting database's well table, in its order.

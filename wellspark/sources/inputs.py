@@ -1,6 +1,7 @@
 """The folder in which the source systems' extracts land."""
 
 from collections.abc import Iterator, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,14 +9,24 @@ from wellspark import schemas
 from wellspark.operators.columns import check_schema, conform
 from wellspark.sources.csv_files import read_csv
 from wellspark.sources.files import Folder
+from wellspark.sources.parquet_tables import Layout, ParquetTable
 from wellspark.sources.text_files import read_whole_files
 
+# Landed readings are partitioned by spans of seven days, so a daily extract rewrites little.
+_BY_WEEK = Layout("floor(unix_date(CAST(date_time AS DATE)) / 7)")
+
+
+def week_number(day: date) -> int:
+    """The partition of the landed readings in which a day lies."""
+    return (day - date(1970, 1, 1)).days // 7
+
 
 class InputFolder(Mapping[str, DataFrame]):
     """Source tables by name, each read with its declared schema: ``inputs["readings"]``.
 
     A table is a file or folder called ``<name>.parquet``, or ``<name>.csv`` if kept by hand.
-    Forecast exports may also come as the text files themselves, in ``forecast_exports/``.
+    Forecast exports may also come as the text files themselves, in ``forecast_exports/``, and
+    readings as the table ``readings/`` that dated extracts build up.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -28,6 +39,8 @@ class InputFolder(Mapping[str, DataFrame]):
             return self.spark.read.schema(schema).parquet(path)
         if path.endswith(".csv"):
             return read_csv(self.spark, path, schema)
+        if name == "readings":
+            return self.landed_readings().read().select(schema.names)
         return read_whole_files(self.spark, path)
 
     def __iter__(self) -> Iterator[str]:
@@ -40,6 +53,12 @@ class InputFolder(Mapping[str, DataFrame]):
         """Store rows as a source table that the folder does not hold yet."""
         conform(rows, schemas.INPUTS[name]).write.parquet(self.folder / f"{name}.parquet")
 
+    def landed_readings(self) -> ParquetTable:
+        """The table for dated extracts. A folder cannot also hold the readings as one extract."""
+        if self.folder.holds("readings.parquet") or self.folder.holds("readings.csv"):
+            raise FileExistsError(f"{self.folder.path} already holds undated readings")
+        return ParquetTable(self.spark, self.folder / "readings", _BY_WEEK)
+
     def check(self, *names: str) -> None:
         """Raise ``SchemaError`` unless the files have the declared columns and types.
 
@@ -52,8 +71,8 @@ class InputFolder(Mapping[str, DataFrame]):
                 check_schema(name, found.schema, schemas.INPUTS[name])
 
     def _locate(self, name: str) -> str:
-        endings = (".parquet", ".csv", "") if name == "forecast_exports" else (".parquet", ".csv")
-        for ending in endings:
+        may_be_folder = name in ("forecast_exports", "readings")
+        for ending in (".parquet", ".csv", "") if may_be_folder else (".parquet", ".csv"):
             if self.folder.holds(name + ending):
                 return self.folder / (name + ending)
         raise FileNotFoundError(f"{self.folder.path} holds no table {name}")

@@ -8,7 +8,7 @@ is ever deleted; ``unused_paths`` tells a retention job what it may remove.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -62,6 +62,7 @@ class ParquetTable(Table):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.layout = layout
+        self._last_seen = _Version()
 
     @property
     def version(self) -> int:
@@ -83,7 +84,7 @@ class ParquetTable(Table):
         current = self._existing()
         return self._scan(current, current.folders)
 
-    def read_partitions(self, values: Iterable[int]) -> DataFrame:
+    def read_partitions(self, values: Container[int]) -> DataFrame:
         """Only the rows of some partitions, such as ``range(202301, 202304)`` for three months."""
         current = self._existing()
         if not current.partition:
@@ -138,13 +139,24 @@ class ParquetTable(Table):
         untouched = set(current.folders) - set(touched)
         self._commit(current, sorted(untouched) + self._write(current, rows), receipt)
 
-    def draft(self, name: str) -> "ParquetTable":
+    def replace_where(self, condition: Column, rows: DataFrame, within: Container[int]) -> None:
+        """Put rows in the place of the stored rows that meet a condition.
+
+        Only the partitions ``within`` are looked at and rewritten.
+        """
+        current = self._current_or_new(rows.schema)
+        touched = _folders_of(current, within) if current.partition else current.folders
+        kept = self._scan(current, touched).where(~condition.eqNullSafe(True))
+        added = self._write(current, kept.unionByName(conform(rows, kept.schema)))
+        self._commit(current, sorted(set(current.folders) - set(touched)) + added)
+
+    def draft(self, name: str, layout: Layout | None = None) -> "ParquetTable":
         """A side table in which the next version can be built up, over several runs if need be.
 
         Any other write to the table makes it obsolete, and the name then gives a new draft.
         """
         path = self.folder / _data_folder(self._current(), name)
-        return ParquetTable(self.spark, path, self.layout)
+        return ParquetTable(self.spark, path, layout or self.layout)
 
     def adopt_draft(self, name: str) -> None:
         """Make a draft's rows the whole table, without copying them."""
@@ -155,7 +167,7 @@ class ParquetTable(Table):
     def unused_paths(self) -> list[str]:
         """What earlier and failed writes left behind. A write that is under way is not listed."""
         current = self._current()
-        used = {folder.split("/")[1] for folder in current.folders} | {_version_file(current)}
+        used = {folder.split("/")[1] for folder in current.folders} | {_version_file(current.number)}
         return [
             self.folder / f"{parent}/{name}"
             for parent in ("data", "versions")
@@ -164,10 +176,19 @@ class ParquetTable(Table):
         ]
 
     def _current(self) -> _Version:
-        name = self.folder.last_name("versions/*.json")
-        if name is None:
+        """The latest version. All versions are listed only if the last one seen has been removed."""
+        number = self._last_seen.number
+        if number and self.folder.holds(f"versions/{_version_file(number)}"):
+            while self.folder.holds(f"versions/{_version_file(number + 1)}"):
+                number += 1
+        elif name := self.folder.last_name("versions/*.json"):
+            number = int(name[:_DIGITS])
+        else:
             return _Version()
-        return _Version(**json.loads(self.folder.read_text(f"versions/{name}")))
+        if number != self._last_seen.number:
+            text = self.folder.read_text(f"versions/{_version_file(number)}")
+            self._last_seen = _Version(**json.loads(text))
+        return self._last_seen
 
     def _existing(self) -> _Version:
         current = self._current()
@@ -210,7 +231,9 @@ class ParquetTable(Table):
     def _commit(self, base: _Version, folders: list[str], receipt: Receipt | None = None) -> None:
         receipts = base.receipts | (dict([receipt]) if receipt else {})
         version = _Version(base.number + 1, base.schema, base.partition, folders, receipts)
-        self.folder.write_text(f"versions/{_version_file(version)}", json.dumps(asdict(version)))
+        text = json.dumps(asdict(version))
+        self.folder.write_text(f"versions/{_version_file(version.number)}", text)
+        self._last_seen = version
 
 
 def _partition_of(version: _Version) -> Column:
@@ -220,17 +243,16 @@ def _partition_of(version: _Version) -> Column:
 def _touched_folders(version: _Version, rows: DataFrame) -> list[str]:
     if not version.partition or not version.folders:
         return version.folders
-    return _folders_of(version, rows.agg(F.collect_set(_partition_of(version))).first()[0])
+    return _folders_of(version, set(rows.agg(F.collect_set(_partition_of(version))).first()[0]))
 
 
-def _folders_of(version: _Version, partitions: Iterable[int]) -> list[str]:
-    endings = tuple(f"/{_PARTITION}={value}" for value in partitions)
-    return [folder for folder in version.folders if folder.endswith(endings)]
+def _folders_of(version: _Version, partitions: Container[int]) -> list[str]:
+    return [folder for folder in version.folders if int(folder.rpartition("=")[2]) in partitions]
 
 
 def _data_folder(base: _Version, name: str) -> str:
     return f"data/{base.number + 1:0{_DIGITS}d}-{name}"
 
 
-def _version_file(version: _Version) -> str:
-    return f"{version.number:0{_DIGITS}d}.json"
+def _version_file(number: int) -> str:
+    return f"{number:0{_DIGITS}d}.json"

@@ -2,12 +2,17 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellspark.operators.joins import skew_join
 
+# An aggregate that every store knows, and the column to apply it to.
+Total = tuple[Literal["count", "max", "min", "sum"], str]
+
 
 class Table(ABC):
     """A table that a write changes wholly or not at all. One writer at a time is assumed."""
@@ -50,6 +55,11 @@ class Table(ABC):
         """The part of the table in which ``rows`` would be stored; at worst all of it."""
         return self.read()
 
+    def totals_by(self, key: str, **totals: Total) -> DataFrame:
+        """One row per value of a text column, aggregated where the table is stored."""
+        named = (getattr(F, how)(column).alias(name) for name, (how, column) in totals.items())
+        return self.read().groupBy(key).agg(*named)
+
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold. Null equals null.
 
@@ -65,3 +75,9 @@ class Table(ABC):
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append the rows whose key is new, which makes a load safe to repeat."""
         return self.append(self.missing(rows, key))
+
+
+class Store(Protocol):
+    """Tables by name: a ``Target`` folder or a ``Database``."""
+
+    def __getitem__(self, name: str) -> Table: ...

@@ -1,12 +1,19 @@
 """The folder that holds the tables which the jobs write."""
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 from wellspark.sources.files import Folder
 from wellspark.sources.parquet_tables import Layout, ParquetTable
 from wellspark.sources.scratch import scratch_path
 
-_MONTH = "year(date_time) * 100 + month(date_time)"
+MONTH = "year(date_time) * 100 + month(date_time)"
+
+
+def months_from(day: date) -> range:
+    """The partitions of a time series that hold this day and all later ones."""
+    return range(day.year * 100 + day.month, 1 << 31)
 
 
 class Target:
@@ -21,16 +28,13 @@ class Target:
         self.spark = spark
         self.folder = Folder(spark, path)
         buckets = buckets or spark.sparkContext.defaultParallelism
-        by_well = Layout(f"pmod(xxhash64(well_key), {buckets})")
         self._layouts = {
-            "production_history": Layout(_MONTH, order=("well_key", "date_time")),
-            "booked_history": Layout(_MONTH),
-            "daily_production": Layout(_MONTH),
-            "distinct_readings": Layout(_MONTH),
+            "production_history": Layout(MONTH, order=("well_key", "date_time")),
+            "booked_history": Layout(MONTH),
+            "daily_production": Layout(MONTH),
+            "distinct_readings": Layout(MONTH),
             "field_weekly_totals": Layout("year(week_start)"),
-            "flow_sessions": by_well,
-            "well_state": by_well,
-            "survey_stations": Layout(f"pmod(xxhash64(api14), {buckets})"),
+            "well_state": Layout(f"pmod(xxhash64(well_key), {buckets})"),
         }
 
     @classmethod

@@ -3,7 +3,9 @@
 Readings arrive up to months late and none may be dropped, so no stream has a watermark. Without
 one, Spark's state store would keep a second copy of the whole history for ever. Most streams
 therefore use the target table as their state: each batch is reduced and merged into the
-partitions that it touches, in one write that also records the batch.
+partitions that it touches, in one write that also records the batch. Flow sessions and survey
+stations have no partition that a batch would keep to, so their batches are only appended, and are
+merged by ``catalog.current_rows`` when they are read or by ``catalog.compact`` from time to time.
 
 Each function returns a ``DataStreamWriter``; ``runner.start`` gives it a checkpoint and starts it.
 """

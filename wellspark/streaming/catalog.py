@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from wellspark.plans.sessions import join_sessions
+from wellspark.plans.surveys import latest_only
 from wellspark.settings import Settings
 from wellspark.sources.target import Target
 from wellspark.streaming import configs, readings, surveys
@@ -64,3 +66,16 @@ STREAMS = {
         ),
     ),
 }
+
+# For the streams that only append, what makes one table of the rows of all their batches.
+MERGES = {"flow_sessions": join_sessions, "survey_stations": latest_only}
+
+
+def current_rows(target: Target, name: str) -> DataFrame:
+    """The table of one of those streams, as of its last batch."""
+    return MERGES[name](target[name].read())
+
+
+def compact(target: Target, name: str) -> None:
+    """Store that table in the place of the batches' rows. The stream then goes on from there."""
+    target[name].replace(current_rows(target, name))

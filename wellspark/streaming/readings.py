@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wellspark.functions.numbers import sum_or_zero
 from wellspark.functions.times import day_of
-from wellspark.jobs.production import append_new_days
+from wellspark.jobs.production import append_after_marks
 from wellspark.plans import field_reports, production, sessions
 from wellspark.plans.production import WELL_DAY
 from wellspark.plans.readings import by_well, is_keyed
@@ -16,8 +16,8 @@ from wellspark.schemas import BOOKED_HISTORY, GAS, MEASURES, OIL, WATER
 from wellspark.settings import Settings
 from wellspark.sources.parquet_tables import ParquetTable, Receipt
 from wellspark.sources.scratch import materialize
-from wellspark.sources.tables import Table
-from wellspark.streaming.runner import accumulate, each_batch
+from wellspark.sources.target import months_from
+from wellspark.streaming.runner import accumulate, append_reduced, each_batch
 
 
 def daily_production(readings: DataFrame, table: ParquetTable) -> DataStreamWriter:
@@ -50,14 +50,12 @@ def field_weekly_totals(
 def flow_sessions(
     readings: DataFrame, table: ParquetTable, gap: timedelta = sessions.LONGEST_PAUSE
 ) -> DataStreamWriter:
-    """Keep each well's uninterrupted flow periods. A late reading can join two of them."""
-    return accumulate(
-        readings.select(*WELL_DAY, GAS, OIL),
-        table,
-        ["well_key"],
-        lambda batch: sessions.flow_sessions(batch, gap),
-        lambda parts: sessions.join_sessions(parts, gap),
-    )
+    """Append each well's uninterrupted flow periods within a batch.
+
+    ``sessions.join_sessions`` joins them across batches, also where a late reading closes a gap.
+    """
+    flows = readings.select(*WELL_DAY, GAS, OIL)
+    return append_reduced(flows, table, lambda batch: sessions.flow_sessions(batch, gap))
 
 
 def distinct_readings(
@@ -96,15 +94,20 @@ def well_state(readings: DataFrame, table: ParquetTable) -> DataStreamWriter:
 
 
 def incremental_load(
-    readings: DataFrame, master: DataFrame, landed: ParquetTable, history: Table, settings: Settings
+    readings: DataFrame,
+    master: DataFrame,
+    landed: ParquetTable,
+    history: ParquetTable,
+    settings: Settings,
 ) -> DataStreamWriter:
     """Land each batch, then run the high-water-mark load as of the batch's latest posting day.
 
     Like that load, the history depends on when the runs happen. The first batch after a start
-    goes through all landed readings, since the master may have changed. After that, what an
-    earlier run has already found settled need not be read again.
+    scans all landed readings, since the master may have changed, though it shuffles only the new
+    ones. After that, what an earlier run has already found settled need not be read again.
     """
     history.create(BOOKED_HISTORY)
+    wells = master.select("well_key", "property_code")
     loaded_until: date | None = None
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
@@ -112,14 +115,18 @@ def incremental_load(
         earlier = landed.read() if loaded_until else None
         if not landed.has(receipt):
             batch = landed.append(batch, receipt)
+        run_date, first_day = batch.agg(day_of(F.max("posted_at")), F.min("reading_day")).first()
         if loaded_until:
             waiting = earlier.where(F.col("reading_day") > F.lit(loaded_until))
             candidates = waiting.unionByName(batch)
+            # A mark before all the candidates holds none of them back, so it need not be known.
+            stored = history.read_partitions(months_from(min(loaded_until, first_day or date.max)))
         else:
-            candidates = landed.read()
+            candidates, stored = landed.read(), history.read()
         loaded_until = None
-        if run_date := batch.agg(day_of(F.max("posted_at"))).first()[0]:
-            append_new_days(candidates, master, history, settings.on(run_date))
+        if run_date:
+            marks = materialize(production.with_marks(wells, stored))
+            append_after_marks(candidates, marks, history, settings.on(run_date))
             loaded_until = settings.on(run_date).last_settled_day
 
     # Spark skips Parquet files by the statistics of a date column, but not of a zoneless time.

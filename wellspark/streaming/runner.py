@@ -50,6 +50,18 @@ def accumulate(
     return each_batch(stream, handle)
 
 
+def append_reduced(
+    stream: DataFrame, table: ParquetTable, reduce: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Reduce each batch and append it once. Nothing that is stored is read or written again."""
+
+    def handle(batch: DataFrame, receipt: Receipt) -> None:
+        if not table.has(receipt):
+            table.append(reduce(batch), receipt)
+
+    return each_batch(stream, handle)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start or resume a stream from the progress saved in ``checkpoint``.
 

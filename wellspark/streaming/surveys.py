@@ -5,11 +5,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wellspark.plans import surveys
 from wellspark.sources.parquet_tables import ParquetTable
-from wellspark.streaming.runner import accumulate
+from wellspark.streaming.runner import append_reduced
 
 
 def survey_stations(responses: DataFrame, table: ParquetTable) -> DataStreamWriter:
-    """Keep the stations of each API number's latest good answer, in whatever order answers come."""
-    return accumulate(
-        responses, table, ["api14"], surveys.latest_good_stations, surveys.latest_only
-    )
+    """Append the stations of each API number's latest good answer in a batch.
+
+    ``surveys.latest_only`` lets them replace those of older answers, in whatever order they came.
+    """
+    return append_reduced(responses, table, surveys.latest_good_stations)
