@@ -91,7 +91,8 @@ def write_ngrams(
 def _shortened(words: list[np.ndarray], count: np.ndarray) -> tuple[list[np.ndarray], Records]:
     """What distinct n-grams add to the entries of their endings, and to those of their contexts."""
     none = np.zeros(len(count), np.uint8)
-    to_ending = (none + 1, none, none, none, none)
+    # A run of start marks is a context only, and has a count of zero.
+    to_ending = (count > 0, none, none, none, none)
     to_context = (none, count, count == 1, count == 2, count > 2)
     shorter = [np.concatenate(pair) for pair in zip(words[1:], words[:-1])]
     return shorter, dict(zip(COUNTS, map(np.concatenate, zip(to_ending, to_context))))
