@@ -34,6 +34,11 @@ class Folder:
         found = self._matches(pattern)
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder; 0 if it does not exist."""
+        path = self._new_path(self.path)
+        return self._system.getContentSummary(path).getLength() if self._system.exists(path) else 0
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._new_path(self / name))
         try:
