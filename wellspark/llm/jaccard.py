@@ -96,9 +96,7 @@ def _members(docs: DataFrame) -> DataFrame:
 
 def _grouped_rows(docs: DataFrame, rule: Similarity) -> DataFrame:
     with working_space(docs.sparkSession) as keep:
-        sets = _shingle_sets(docs, rule)
-        texts = sets.select("node", "key", "first_id", "n_shingles")
-        texts = with_components(texts, "node", _joining_links(sets, rule), "group")
+        texts = _grouped_texts(_shingle_sets(docs, rule), rule)
         least = F.min(F.struct(F.isnull("first_id").alias("lacks_id"), "first_id", "key"))
         texts = with_group_totals(texts, ["group"], leader=least)
         texts = keep(texts.select("key", "n_shingles", "leader"))
@@ -140,29 +138,30 @@ def _places(sets: DataFrame) -> DataFrame:
     return materialize(with_group_totals(places, ["bucket"], tiles=F.ceil(F.sum("weight"))))
 
 
-def _joining_links(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Enough links to join every group.
+def _grouped_texts(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Each distinct text with the number of its ``group``.
 
     A large bucket is first dealt into tiles in two different ways, and compared within the tiles
     only. That joins nearly all of a group of near copies. Then whatever is still outside the
     bucket's main group is compared with the whole bucket, which makes the result exact.
     """
-    places = _places(sets)
+    places, texts = _places(sets), sets.select("node", "key", "first_id", "n_shingles")
     deals = F.sequence(F.lit(0), (F.col("tiles") > 1).cast("int"))
     dealt = places.withColumn("deal", F.explode(deals)).withColumn(
         "tile", F.pmod(F.xxhash64("node", "deal"), F.col("tiles").cast("long"))
     )
     dealt = dealt.withColumns({"cell": F.array("deal", "tile"), "group": F.col("node")})
-    links = materialize(_compare(dealt, sets, rule))
+    texts = with_components(texts, "node", materialize(_compare(dealt, sets, rule)), "group")
 
     crowded = places.where("tiles > 1")
     if crowded.isEmpty():
-        return links
-    crowded = materialize(with_components(crowded, "node", links, "group"))
+        return texts
+    crowded = materialize(crowded.join(texts.select("node", "group"), "node"))
     sizes = crowded.groupBy("bucket", "group").count()
     main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("main"))
     crowded = skew_join(crowded, main, ["bucket"]).withColumn("is_main", F.expr("group = main"))
-    return links.union(materialize(_compare(_tile_pairs(crowded), sets, rule)))
+    links = materialize(_compare(_tile_pairs(crowded), sets, rule))
+    return with_components(texts.withColumnRenamed("group", "part"), "part", links, "group")
 
 
 def _tile_pairs(places: DataFrame) -> DataFrame:
@@ -192,7 +191,7 @@ def _compare(
 ) -> DataFrame:
     """Links between texts of different groups in each cell; from tile to tile if it has two.
 
-    Unless ``every_link`` is wanted, a cell returns at most one row per text.
+    Unless ``every_link`` is wanted, a cell returns links between the groups, at most one per text.
     """
 
     def compare(cell: pa.Table) -> pa.Table:
@@ -206,8 +205,8 @@ def _compare(
             sizes = cell["n_shingles"].to_numpy()
             jaccard = shared / (sizes[left] + sizes[right] - shared)
             return pa.table({"left": node[left], "right": node[right], "jaccard": jaccard})
-        least = node[_least_joined(len(node), left, right)]
-        return pa.table({"left": least[least != node], "right": node[least != node]})
+        least = group[_least_joined(len(node), left, right)]
+        return pa.table({"left": least[least != group], "right": group[least != group]})
 
     filled = skew_join(
         cells.select("bucket", "cell", "tile", "group", "node"),
