@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
+from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose, words_of
 from wellspark.llm.blocks import Shards
-from wellspark.llm.hash_arrays import HashTable, shard_file, write_shard
+from wellspark.llm.hash_arrays import TableReader, shard_file, write_shard
 from wellspark.llm.kneser_ney import FALLBACK_DISCOUNTS, load_model, train_model
+from wellspark.llm.lookups import MAPPABLE_BYTES
+from wellspark.llm.perplexity import with_scores
 
 START, END = " start", " end"
 TRAINING = [*((n, prose(n % 50, 60 + n)) for n in range(80)), *ODD_ROWS]
@@ -60,21 +62,30 @@ class Textbook:
         return len(grams), sum(map(bool, counts)), base, score, 10 ** (-score / len(grams))
 
 
-def scored(spark, model, rows):
-    found = documents(spark, rows).select("text", model.score()).collect()
-    assert len(found) == len(rows)
-    return dict(found)
+def scored(spark, model, rows, mappable_bytes=MAPPABLE_BYTES):
+    found = with_scores(documents(spark, rows), model, mappable_bytes).collect()
+    assert Counter(row[:-1] for row in found) == Counter((*row, *CLASHING) for row in rows)
+    return {row.text: row.scores for row in found}
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_follow_the_formulas(spark, tmp_path, many_shards, order):
-    train_model(documents(spark, TRAINING), str(tmp_path), order)
-    model, textbook = load_model(spark, str(tmp_path)), Textbook([t for _, t in TRAINING], order)
+@pytest.mark.parametrize("order, mappable_bytes", [(1, MAPPABLE_BYTES), (3, 0), (4, MAPPABLE_BYTES)])
+def test_scores_follow_the_formulas(spark, tmp_path, many_shards, order, mappable_bytes):
+    model = train_model(documents(spark, TRAINING), str(tmp_path), order, mappable_bytes)
+    textbook = Textbook([text for _, text in TRAINING], order)
     assert model.train_tokens == textbook.tokens.total()
-    for text, scores in scored(spark, model, [*TRAINING, *UNSEEN]).items():
+    for text, scores in scored(spark, model, [*TRAINING, *UNSEEN], mappable_bytes).items():
         assert scores == pytest.approx(textbook.scores(text), rel=1e-9)
 
 
+def test_model_loads_from_a_store_that_only_spark_reads(spark, tmp_path):
+    model = train_model(documents(spark, TRAINING), str(tmp_path))
+    mount = "fs.viewfs.mounttable.models.link./trained"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    spark._jsc.sc().conf().set(f"spark.hadoop.{mount}", tmp_path.as_uri())
+    loaded = load_model(spark, "viewfs://models/trained")
+    assert scored(spark, loaded, UNSEEN) == scored(spark, model, UNSEEN)
+
+
 def test_the_formulas_give_a_distribution():
     textbook = Textbook([text for _, text in TRAINING], 3)
     assert textbook.discounts[2][1:] != list(FALLBACK_DISCOUNTS)
@@ -105,6 +116,6 @@ def test_hash_arrays_find_what_was_stored_in_few_bytes(tmp_path):
     for shard in range(3):
         own = shards.of(stored) == shard
         write_shard(shard_file(str(tmp_path), shard), shards, stored[own], [values[own]])
-    rows, kind = HashTable(str(tmp_path), shards, [], 1).look_up(hashes)
+    rows, kind = TableReader(str(tmp_path), shards, [], 1).look_up(hashes)
     assert rows[kind, 0].tolist() == [*values.tolist(), *[0] * 100_000]
     assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 6 * len(stored)

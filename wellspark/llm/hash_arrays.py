@@ -67,7 +67,7 @@ class MappedShard:
         return found, self.rows.take(self.codes[at[found]], axis=0)
 
 
-class HashTable:
+class TableReader:
     """All shards in a folder. Each is mapped when a lookup first needs it."""
 
     def __init__(self, folder: str, shards: Shards, empty_shards: Collection[int], width: int):

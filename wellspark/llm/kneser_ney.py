@@ -1,33 +1,26 @@
-"""Scoring texts with an interpolated modified Kneser-Ney model (Chen and Goodman, 1998).
+"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998), counted by Spark.
 
-Spark counts the model into a folder of sorted hash arrays. Workers map those files, so all tasks on
-a machine share one copy through the page cache, and scoring shuffles nothing. Tokens are the words
-between white space, with A to Z in lower case, and one end mark per text.
+The model is a folder of sorted hash arrays. Tokens are the words between white space, with A to Z in
+lower case, and one end mark per text. ``perplexity.with_scores`` applies it to a table.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm.arrays import extend_hash, offsets_of
+from wellspark.llm.arrays import extend_hash
 from wellspark.llm.blocks import Shards
-from wellspark.llm.hash_arrays import HashTable, MappedShard, shard_file
-from wellspark.llm.ngram_counts import (
-    COUNTS,
-    token_hashes,
-    with_starts,
-    write_ngrams,
-    write_vocabulary,
-)
-from wellspark.llm.storage import empty_folder, is_mounted, working_space
-from wellspark.llm.texts import text_or_empty, text_slices, total_bytes
+from wellspark.llm.hash_arrays import MappedShard, shard_file
+from wellspark.llm.lookups import MAPPABLE_BYTES, Found, StoredTable, share_if_small
+from wellspark.llm.ngram_counts import COUNTS, longest_ngrams, write_ngrams, write_vocabulary
+from wellspark.llm.storage import empty_folder, working_space
+from wellspark.llm.texts import text_or_empty, total_bytes
 from wellspark.sources.files import Folder
 
 ORDER = 3
@@ -35,9 +28,6 @@ ORDER = 3
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _DESCRIPTION = "model.json"
-_VOCABULARY = "vocabulary"
-_SLICE_BYTES = 4 << 20
-_SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
 
 @dataclass(frozen=True)
@@ -66,68 +56,41 @@ class TableTotals:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Where a model's tables are, and the few numbers that go with them."""
+    """The tables and their totals: first the vocabulary, then the n-grams of length 1, 2 and on."""
 
-    path: str
-    order: int
-    shard_count: int
-    name: str = field(default_factory=lambda: uuid.uuid4().hex)
-    empty_shards: dict[str, list[int]] = field(default_factory=dict)
-    totals: dict[str, TableTotals] = field(default_factory=dict)
+    tables: list[StoredTable]
+    totals: list[TableTotals]
 
     @property
-    def train_tokens(self) -> int:
-        return self.totals[_VOCABULARY].total
+    def order(self) -> int:
+        return len(self.tables) - 1
 
-    def score(self, name: str = "text") -> Column:
-        """A struct of scores for the whole text in a column; null is scored as the empty text.
+    @property
+    def train_tokens(self) -> int:
+        return self.totals[0].total
 
-        ``n_tokens`` includes the end mark, and ``n_known`` counts the tokens seen in training.
-        ``score`` is the text's log10 probability and ``perplexity`` is that per token. Unknown words
-        all have the probability of one word. ``base_score`` is the log10 probability by single
-        words with one added to each count, as a yardstick.
-        """
+    @property
+    def choices(self) -> int:
+        """The known tokens, and one that stands for all others."""
+        return self.totals[0].entries + 1
 
-        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tables = {table: self.open(table) for table in self.empty_shards}
-            for texts in batches:
-                for part in text_slices(texts, _SLICE_BYTES):
-                    yield self._score(tables, texts[part])
-
-        return F.arrow_udf(score, _SCORES).asNondeterministic()(text_or_empty(name))
-
-    def _score(self, tables: dict[str, HashTable], texts: pa.Array) -> pa.Array:
-        hashes, lengths = token_hashes(texts)
-        rows, kind = tables[_VOCABULARY].look_up(hashes)
-        counts, ids = rows.T
-        choices = self.totals[_VOCABULARY].entries + 1
-        base = np.log10((counts + 1) / (self.train_tokens + choices))
-        probabilities = self._probabilities(tables, *with_starts(ids[kind], lengths, self.order))
-
-        starts = offsets_of(lengths)[:-1]
-        score = np.add.reduceat(np.log10(probabilities), starts)
-        fields = {
-            "n_tokens": lengths,
-            "n_known": np.add.reduceat((counts > 0)[kind], starts, dtype=np.int64),
-            "base_score": np.add.reduceat(base[kind], starts),
-            "score": score,
-            "perplexity": 10 ** (-score / lengths),
-        }
-        return pa.StructArray.from_arrays(fields.values(), names=list(fields))
-
-    def _probabilities(
-        self, tables: dict[str, HashTable], ids: np.ndarray, places: np.ndarray
-    ) -> np.ndarray:
-        """The probability of the token at each place, interpolated from the shortest context up."""
-        probabilities = np.full(len(places), 1 / (self.totals[_VOCABULARY].entries + 1))
-        names = self.gram_tables()
-        contexts, context_of = self.totals[names[0]].as_context(), np.zeros(len(places), np.int64)
+    def gram_hashes(self, ids: np.ndarray) -> Iterator[np.ndarray]:
+        """For each length, the hash of the n-gram that ends at each id."""
         hashes = np.zeros(len(ids), np.uint64)
-        for name in names:
-            # The n-gram that ends at a place extends the shorter one that ends just before it.
+        for _ in range(self.order):
             hashes = extend_hash(np.roll(hashes, 1), ids)
-            rows, kind = tables[name].look_up(hashes)
-            discounts = self.totals[name].discounts()
+            yield hashes
+
+    def probabilities(self, grams: Iterable[Found], places: np.ndarray) -> np.ndarray:
+        """The probability of the token at each place, interpolated from the shortest context up.
+
+        ``grams`` is what the tables hold for the ``gram_hashes``. A token's context is the shorter
+        n-gram that ends just before it.
+        """
+        probabilities = np.full(len(places), 1 / self.choices)
+        contexts, context_of = self.totals[1].as_context(), np.zeros(len(places), np.int64)
+        for (rows, kind), totals in zip(grams, self.totals[1:]):
+            discounts = totals.discounts()
             kept = (rows[:, 0] - discounts[np.minimum(rows[:, 0], 3)])[kind[places]]
             total = contexts[:, 1][context_of]
             freed = (contexts[:, 2:] @ discounts[1:])[context_of]
@@ -135,88 +98,62 @@ class KneserNeyModel:
             contexts, context_of = rows, kind[places - 1]
         return probabilities
 
-    def gram_tables(self) -> list[str]:
-        return [f"{length}-grams" for length in range(1, self.order + 1)]
-
-    def folder_of(self, table: str) -> str:
-        """A table's folder. Its name includes the model's, as Spark copies folders by name."""
-        return f"{self.path}/{table}-{self.name}"
 
-    def open(self, table: str) -> HashTable:
-        """A table as a task sees it."""
-        folder = self.folder_of(table)
-        if not is_mounted(folder):
-            folder = SparkFiles.get(folder.rpartition("/")[2])
-        width = {_VOCABULARY: 2, self.gram_tables()[-1]: 1}.get(table, len(COUNTS))
-        return HashTable(folder, Shards(self.shard_count), self.empty_shards[table], width)
-
-
-def train_model(docs: DataFrame, path: str, order: int = ORDER) -> KneserNeyModel:
+def train_model(
+    docs: DataFrame, path: str, order: int = ORDER, mappable_bytes: int = MAPPABLE_BYTES
+) -> KneserNeyModel:
     """Count every ``text`` into ``path``, a new or empty folder that all executors share.
 
     A null or empty text counts as its end mark, and repeated rows count each time. An empty table
     gives a model to which every token is the unknown word, with probability 1.
+
+    Args:
+        mappable_bytes: The most that every worker may map. It changes the plan, not the model.
     """
     if order < 1:
         raise ValueError("the order is at least 1")
     spark, texts = docs.sparkSession, docs.select(text_or_empty().alias("text"))
     folder, shards = empty_folder(spark, path), Shards.for_text(spark, total_bytes(docs))
-    blank = KneserNeyModel(folder.path, order, shards.count)
+    names = ["vocabulary", *(f"{length}-grams" for length in range(1, order + 1))]
+    words, *grams = (Folder(spark, folder / f"{name}-{uuid.uuid4().hex}") for name in names)
     with working_space(spark):
-        write_vocabulary(texts, blank.folder_of(_VOCABULARY), shards)
-        words = _with_tables(spark, blank, [_VOCABULARY])
-        folders = [blank.folder_of(table) for table in blank.gram_tables()]
-        write_ngrams(texts, folders, shards, lambda: words.open(_VOCABULARY))
-        model = _with_tables(spark, words, blank.gram_tables())
-    model = replace(model, totals=_table_totals(spark, model))
+        write_vocabulary(texts, words.path, shards)
+        tables = [StoredTable.describe(words, 2, shards)]
+        is_shared = share_if_small(spark, tables, mappable_bytes)
+        longest = longest_ngrams(texts, order, shards, tables[0], is_shared)
+        write_ngrams(longest, [each.path for each in grams], shards)
+    tables += (StoredTable.describe(each, len(COUNTS), shards) for each in grams[:-1])
+    tables.append(StoredTable.describe(grams[-1], 1, shards))
+    model = KneserNeyModel(tables, _table_totals(spark, tables))
     folder.write_text(_DESCRIPTION, json.dumps(asdict(model)))
     return model
 
 
 def load_model(spark: SparkSession, path: str) -> KneserNeyModel:
-    """A model that this or an earlier application has trained."""
+    """A model that this or an earlier application has trained. It may have been moved since."""
     folder = Folder(spark, path).qualified()
     stored = json.loads(folder.read_text(_DESCRIPTION))
-    totals = {table: TableTotals(**values) for table, values in stored["totals"].items()}
-    model = KneserNeyModel(**stored | {"path": folder.path, "totals": totals})
-    _distribute(spark, model, list(model.empty_shards))
-    return model
-
-
-def _with_tables(spark: SparkSession, model: KneserNeyModel, tables: list[str]) -> KneserNeyModel:
-    """The model with tables that have just been written."""
-    empty = dict(model.empty_shards)
-    for table in tables:
-        names = Folder(spark, model.folder_of(table)).names("*.arrow")
-        written = {int(name.partition(".")[0]) for name in names}
-        empty[table] = sorted(set(range(model.shard_count)) - written)
-    model = replace(model, empty_shards=empty)
-    _distribute(spark, model, tables)
-    return model
-
-
-def _distribute(spark: SparkSession, model: KneserNeyModel, tables: list[str]) -> None:
-    """Files in HDFS or an object store cannot be mapped, so Spark copies them to the executors."""
-    for table in tables:
-        if not is_mounted(model.path) and len(model.empty_shards[table]) < model.shard_count:
-            spark.sparkContext.addFile(model.folder_of(table), recursive=True)
+    tables = [
+        StoredTable(**table | {"folder": folder / table["folder"].rpartition("/")[2]})
+        for table in stored["tables"]
+    ]
+    return KneserNeyModel(tables, [TableTotals(**totals) for totals in stored["totals"]])
 
 
-def _table_totals(spark: SparkSession, model: KneserNeyModel) -> dict[str, TableTotals]:
+def _table_totals(spark: SparkSession, tables: list[StoredTable]) -> list[TableTotals]:
     """Each table's totals, from the short lists of distinct rows that its shards hold."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = {name: model.open(name) for name in model.empty_shards}
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            for name, table in tables.items():
-                if number not in table.empty:
+        for batch in batches:
+            for place, table in enumerate(tables):
+                for number in set(batch["id"].to_pylist()) - set(table.empty_shards):
                     shard = MappedShard(shard_file(table.folder, number))
-                    columns = [[name] * len(shard.uses), shard.rows[:, 0], shard.uses]
-                    yield pa.record_batch(columns, names=["name", "count", "uses"])
+                    columns = [np.full(len(shard.uses), place), shard.rows[:, 0], shard.uses]
+                    yield pa.record_batch(columns, names=["place", "count", "uses"])
 
     count, uses = F.col("count"), F.col("uses")
-    rows = spark.range(model.shard_count).mapInArrow(tally, "name string, count long, uses long")
+    rows = spark.range(tables[0].shard_count).mapInArrow(tally, "place long, count long, uses long")
     by_count = (F.sum(F.when(count == wanted, uses).otherwise(0)) for wanted in (1, 2, 3, 4))
-    sums = rows.where(count > 0).groupBy("name").agg(F.sum(uses), F.sum(count * uses), *by_count)
+    sums = rows.where(count > 0).groupBy("place").agg(F.sum(uses), F.sum(count * uses), *by_count)
     found = {row[0]: TableTotals(row[1], row[2], row[3:]) for row in sums.collect()}
-    return {name: found.get(name, TableTotals()) for name in model.empty_shards}
+    return [found.get(place, TableTotals()) for place in range(len(tables))]

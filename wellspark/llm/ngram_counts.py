@@ -15,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wellspark.llm.arrays import hash_rows, offsets_of, ranges, run_starts
 from wellspark.llm.blocks import BLOCK_SCHEMA, SHARD_BYTES, Records, Shards, unpack
-from wellspark.llm.hash_arrays import HashTable, shard_file, write_shard
+from wellspark.llm.hash_arrays import shard_file, write_shard
+from wellspark.llm.lookups import Found, StoredTable, look_up_by_shuffle
 from wellspark.llm.texts import Texts, Words, rebatched
 
 COUNTS = ("count", "total", "once", "twice", "more")
@@ -33,6 +35,12 @@ def token_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.offsets[1:], _END_HASH), words.counts + 1
 
 
+def read_tokens(chunk: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """What a chunk of texts asks of the vocabulary, and the number of tokens of each."""
+    hashes, lengths = token_hashes(chunk["text"])
+    return [hashes], lengths
+
+
 def with_starts(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with ``order - 1`` start marks before each text, and where the given ones now are."""
     offsets = offsets_of(lengths + order - 1)
@@ -59,19 +67,37 @@ def write_vocabulary(texts: DataFrame, folder: str, shards: Shards) -> None:
     _run(_for_each_shard(_for_each_slice(texts, shards, count), shards, store))
 
 
-def write_ngrams(
-    texts: DataFrame, folders: list[str], shards: Shards, open_vocabulary: Callable[[], HashTable]
-) -> None:
-    """Store the tables of lengths 1, 2 and so on, one in each of ``folders``."""
-    order = len(folders)
+def longest_ngrams(
+    texts: DataFrame, order: int, shards: Shards, vocabulary: StoredTable, is_shared: bool
+) -> DataFrame:
+    """Block rows with the n-grams of the highest order, summed within each slice of the texts."""
 
-    def count(part: Texts) -> Records:
-        hashes, lengths = token_hashes(part)
-        rows, kind = open_vocabulary().look_up(hashes)
+    def count(found: Found, lengths: np.ndarray, copies: np.ndarray) -> Records:
+        rows, kind = found
         ids, places = with_starts(rows[:, 1][kind], lengths, order)
         ids = _narrow(ids)
         words = [ids[places - back] for back in reversed(range(order))]
-        return _addressed(words, {"count": np.ones(len(places), np.uint32)}, shards)
+        return _addressed(words, {"count": np.repeat(copies, lengths)}, shards)
+
+    def count_slice(part: Texts) -> Records:
+        hashes, lengths = token_hashes(part)
+        once = np.ones(len(lengths), np.uint32)
+        return count(vocabulary.open(shared=True).look_up(hashes), lengths, once)
+
+    def count_chunk(chunk: pa.Table, found: list[Found], lengths: np.ndarray) -> pa.Table:
+        copies = chunk["count"].to_numpy().astype(np.uint64)
+        return shards.pack(chunk["chunk"][0].as_py(), count(found[0], lengths, copies))
+
+    if is_shared:
+        return _for_each_slice(texts, shards, count_slice)
+    distinct, spread = texts.groupBy("text").count(), F.xxhash64("text")
+    return look_up_by_shuffle(
+        distinct, spread, shards, [vocabulary], read_tokens, count_chunk, BLOCK_SCHEMA
+    )
+
+
+def write_ngrams(blocks: DataFrame, folders: list[str], shards: Shards) -> None:
+    """From the longest n-grams, store the tables of lengths 1, 2 and so on in ``folders``."""
 
     def store_and_shorten(length: int) -> Callable[[int, Records], Records | None]:
         def step(shard: int, records: Records) -> Records | None:
@@ -82,8 +108,7 @@ def write_ngrams(
 
         return step
 
-    blocks = _for_each_slice(texts, shards, count)
-    for length in range(order, 0, -1):
+    for length in range(len(folders), 0, -1):
         blocks = _for_each_shard(blocks, shards, store_and_shorten(length))
     _run(blocks)
 

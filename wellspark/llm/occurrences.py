@@ -6,6 +6,7 @@ A window that stands in a third of all texts thus costs one record per chunk.
 """
 
 from collections.abc import Callable
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from wellspark.llm.blocks import BLOCK_SCHEMA, Records, Shards, unpack
 
+Content = TypeVar("Content")
+
 
 def compare_chunks(
     rows: DataFrame,
@@ -30,7 +33,7 @@ def compare_chunks(
         spread: A hash of the row, which decides its chunk.
         ask: A chunk's questions, each with its ``shard``, in an order that the order of the
             chunk's rows does not affect.
-        answer: A number for each question that a shard got. Zeros are not sent back.
+        answer: A row of numbers for each question that a shard got. Zero rows are not sent back.
         use: The result for a chunk, from the places of its answered questions and the answers.
     """
 
@@ -44,17 +47,18 @@ def compare_chunks(
     def reply(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
         questions = unpack(blocks)
         answers = answer(questions)
-        given = np.flatnonzero(answers)
-        replies = {"shard": questions["chunk"], "place": questions["place"], "answer": answers}
+        given = np.flatnonzero(answers.any(axis=1))
+        replies = {"shard": questions["chunk"], "place": questions["place"]}
+        replies |= {f"answer{number}": column for number, column in enumerate(answers.T)}
         return shards.pack(key[0].as_py(), {name: part[given] for name, part in replies.items()})
 
     def receive(chunk: pa.Table, blocks: pa.Table) -> pa.Table:
-        nothing = np.zeros(0, np.uint32)
-        replies = unpack(blocks) if len(blocks) else {"place": nothing, "answer": nothing}
-        return use(chunk, replies["place"], replies["answer"])
+        places, *columns = unpack(blocks).values() if len(blocks) else np.zeros((2, 0), np.uint32)
+        return use(chunk, places, np.stack(columns, axis=1))
 
     chunks = rows.withColumn("chunk", F.pmod(spread, F.lit(shards.count))).groupBy("chunk")
-    replies = shards.group(chunks.applyInArrow(send, BLOCK_SCHEMA)).applyInArrow(reply, BLOCK_SCHEMA)
+    questions = chunks.applyInArrow(send, BLOCK_SCHEMA)
+    replies = shards.group(questions).applyInArrow(reply, BLOCK_SCHEMA)
     return chunks.cogroup(shards.group(replies)).applyInArrow(receive, schema)
 
 
@@ -62,8 +66,8 @@ def with_corpus_counts(
     rows: DataFrame,
     spread: Column,
     shards: Shards,
-    read: Callable[[pa.Table], object],
-    use: Callable[[pa.Table, object, np.ndarray], pa.Table],
+    read: Callable[[pa.Table], Content],
+    use: Callable[[pa.Table, Content, np.ndarray], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Apply ``use`` to each chunk, to what ``read`` makes of it, and to its corpus-wide counts.
@@ -84,12 +88,12 @@ def with_corpus_counts(
     def count_elsewhere(questions: Records) -> np.ndarray:
         _, group = np.unique(questions["hash"], return_inverse=True)
         totals = np.bincount(group, questions["count"]).astype(np.int64)
-        return totals[group] - questions["count"]
+        return (totals[group] - questions["count"])[:, None]
 
     def add_up(chunk: pa.Table, places: np.ndarray, elsewhere: np.ndarray) -> pa.Table:
         content = read(chunk)
         _, group, counts = np.unique(codes(content.hashes), return_inverse=True, return_counts=True)
-        counts[places] += elsewhere
+        counts[places] += elsewhere[:, 0]
         return use(chunk, content, counts[group])
 
     return compare_chunks(rows, spread, shards, ask, count_elsewhere, add_up, schema)

@@ -9,6 +9,7 @@ from wellspark.llm.kneser_ney import train_model
 from wellspark.llm.languages import fit_language_tagger, language_of
 from wellspark.llm.neighbours import nearest_neighbours
 from wellspark.llm.packing import pack_documents
+from wellspark.llm.perplexity import with_scores
 from wellspark.llm.storage import working_space
 from wellspark.llm.substrings import remove_repeats
 from wellspark.llm.token_counts import length_histogram
@@ -86,10 +87,9 @@ def kneser_ney_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a trigram model. A seventh is held out of training."""
     docs, held_out = read_table(spark, folder, "documents"), _is_held_out(folds=7)
     model = train_model(docs.where(~held_out), scratch_path(spark, "model"))
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("scores"))
-    return scored.select(
+    return with_scores(docs.select("doc_id", "text"), model).select(
         "doc_id",
-        "held_out",
+        held_out.alias("held_out"),
         "scores.n_tokens",
         "scores.n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),

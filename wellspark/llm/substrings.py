@@ -169,7 +169,7 @@ def _later_copies(passages: DataFrame, shards: Shards, window: int) -> DataFrame
         return {"shard": shard, **firsts}
 
     def answer(firsts: Records) -> np.ndarray:
-        return _first_occurrences(firsts)[2].astype(np.uint32)
+        return _first_occurrences(firsts)[2].astype(np.uint32)[:, None]
 
     def spans(chunk: pa.Table, earlier_elsewhere: np.ndarray, _: np.ndarray) -> pa.Table:
         windows, occurrences = read(chunk)
