@@ -45,7 +45,7 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive stretches starts, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
     return offsets
 
 

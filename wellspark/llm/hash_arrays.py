@@ -1,9 +1,9 @@
 """Read-only tables from 64-bit hashes to rows of counts, as sorted arrays in mapped files.
 
 A shard is one Arrow file. Its hashes are sorted into buckets by their upper half, of which only a
-directory is kept, and within a bucket by their lower half. Few different rows of counts occur, so
-each hash has a short code for its row. An entry takes about six bytes, and an absent hash is taken
-for a present one about once in a billion lookups.
+directory is kept, and within a bucket by their lower half. Few different rows of counts occur, and
+most hashes have the same one. So a bit for each hash tells whether it has another, and only then is
+there a short code for its row. An entry takes about five bytes.
 """
 
 from collections.abc import Collection
@@ -15,7 +15,8 @@ from wellspark.llm.arrays import hash_rows, offsets_of, run_starts
 from wellspark.llm.blocks import Shards
 from wellspark.llm.storage import map_file, new_file
 
-BUCKET_HASHES = 6
+# An absent hash is taken for a present one about so many times in four billion lookups.
+BUCKET_HASHES = 12
 # Systems limit the mappings of a process, commonly to 65,530.
 MOST_OPEN_SHARDS = 8192
 
@@ -24,20 +25,31 @@ def shard_file(folder: str, shard: int) -> str:
     return f"{folder}/{shard}.arrow"
 
 
-def write_shard(path: str, shards: Shards, hashes: np.ndarray, columns: list[np.ndarray]) -> None:
+def write_shard(
+    path: str,
+    shards: Shards,
+    hashes: np.ndarray,
+    columns: list[np.ndarray],
+    bucket_hashes: int = BUCKET_HASHES,
+) -> None:
     """Store the distinct hashes of one shard with their values in ``columns``."""
-    buckets = len(hashes) // BUCKET_HASHES + 1
+    buckets = len(hashes) // bucket_hashes + 1
     bucket = _bucket_of(hashes, shards, buckets)
     order = np.argsort(bucket.view(np.uint64) << 32 | hashes & 0xFFFFFFFF)
-    codes = pa.array(hash_rows(columns)).dictionary_encode().indices.to_numpy()
-    examples = np.zeros(codes.max() + 1, np.int64)
-    examples[codes] = np.arange(len(codes))
+    codes = pa.array(hash_rows(columns)[order]).dictionary_encode().indices.to_numpy()
+    uses = np.bincount(codes)
+    examples = np.zeros_like(uses)
+    examples[codes] = order
+    is_coded = codes != uses.argmax()
+    flags = np.packbits(np.pad(is_coded, (0, -len(codes) % 64)), bitorder="little").view("<u8")
     arrays = {
         "directory": offsets_of(np.bincount(bucket, minlength=buckets)).astype(np.uint32),
         "hashes": hashes[order].astype(np.uint32),
-        "codes": codes[order].astype(np.min_scalar_type(len(examples) - 1)),
+        "flags": flags,
+        "flags_before": offsets_of(np.bitwise_count(flags)).astype(np.uint32),
+        "codes": codes[is_coded].astype(np.min_scalar_type(len(uses) - 1)),
         "rows": np.stack([column[examples] for column in columns], axis=1).astype(np.int64).ravel(),
-        "uses": np.bincount(codes),
+        "uses": uses,
     }
     lists = {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in arrays.items()}
     batch = pa.record_batch(lists)
@@ -46,11 +58,11 @@ def write_shard(path: str, shards: Shards, hashes: np.ndarray, columns: list[np.
 
 
 class MappedShard:
-    """One shard's arrays. ``rows`` has its distinct rows, and ``uses`` how many hashes have each."""
+    """One shard's arrays: ``rows`` has its distinct rows, and ``uses`` counts their hashes."""
 
     def __init__(self, path: str):
         batch = pa.ipc.open_file(map_file(path)).get_batch(0)
-        self.directory, self.hashes, self.codes, rows, self.uses = (
+        self.directory, self.hashes, self.flags, self.flags_before, self.codes, rows, self.uses = (
             column.values.to_numpy() for column in batch.columns
         )
         self.rows = rows.reshape(len(self.uses), -1)
@@ -64,7 +76,15 @@ class MappedShard:
             probe = at + ((1 << power) - 1)
             at += ((probe < end) & (self.hashes.take(probe, mode="clip") < wanted)) * (1 << power)
         found = np.flatnonzero((at < end) & (self.hashes.take(at, mode="clip") == wanted))
-        return found, self.rows.take(self.codes[at[found]], axis=0)
+        return found, self.rows.take(self._codes_at(at[found]), axis=0)
+
+    def _codes_at(self, entries: np.ndarray) -> np.ndarray:
+        flags, bit = self.flags[entries >> 6], np.uint64(1) << (entries & 63).view(np.uint64)
+        coded = np.flatnonzero(flags & bit)
+        earlier = np.bitwise_count(flags[coded] & (bit[coded] - 1))
+        codes = np.full(len(entries), self.uses.argmax())
+        codes[coded] = self.codes[self.flags_before[entries[coded] >> 6] + earlier]
+        return codes
 
 
 class TableReader:

@@ -62,7 +62,8 @@ def write_vocabulary(texts: DataFrame, folder: str, shards: Shards) -> None:
         counts = np.bincount(kind, records["count"]).astype(np.int64)
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
         ids = START_ID + 1 + ranks * shards.count + shard
-        write_shard(shard_file(folder, shard), shards, hashes, [counts.view("u8"), ids.view("u8")])
+        columns = [counts.view(np.uint64), ids.view(np.uint64)]
+        write_shard(shard_file(folder, shard), shards, hashes, columns, bucket_hashes=1)
 
     _run(_for_each_shard(_for_each_slice(texts, shards, count), shards, store))
 
