@@ -23,7 +23,8 @@ def words_of(text, lower=False):
 
 def prose(seed, count, language="aa"):
     chance, syllables = random.Random(seed), SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(count))
+    words = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(count))
+    return " ".join(words)
 
 
 def reworded(text, seed, changes):

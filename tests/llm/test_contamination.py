@@ -14,7 +14,8 @@ from wellspark.llm.contamination import Leak, drop_contaminated, find_contaminat
 from wellspark.llm.qgrams import PassageIndex
 
 SHORT, LONG, NAMELESS = prose("short", 15, "bb"), prose("long", 90, "cc"), prose("none", 12, "bb")
-ITEMS = [(1, SHORT), (1, SHORT), (2, SHORT.upper()), (3, LONG), (4, "one"), (5, None), (None, NAMELESS)]
+ITEMS = [(1, SHORT), (1, SHORT), (2, SHORT.upper()), (3, LONG), (None, NAMELESS)]
+ITEMS += [(4, "one"), (5, None)]
 
 
 def least_distance(passage, text):

@@ -75,7 +75,7 @@ def test_no_link_between_different_texts_is_lost(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "TILE_TEXTS", 30)
     links, members = similar_pairs(documents(spark, ROWS))
     expected = all_links(text for _, text in ROWS)
-    pairs = [(*sorted(least_id({text}) for text in pair), value) for pair, value in expected.items()]
+    pairs = [(*sorted(least_id({text}) for text in pair), n) for pair, n in expected.items()]
     assert_rows(links, pairs)
     assert_rows(members, [(doc_id, least_id({text or ""})) for doc_id, text in ROWS])
 

@@ -56,7 +56,8 @@ class Textbook:
 
     def scores(self, text):
         grams = self.grams(text)
-        counts, mass = [self.tokens[g[-1]] for g in grams], self.tokens.total() + len(self.tokens) + 1
+        counts = [self.tokens[gram[-1]] for gram in grams]
+        mass = self.tokens.total() + len(self.tokens) + 1
         score = sum(math.log10(self.probability(gram)) for gram in grams)
         base = sum(math.log10((count + 1) / mass) for count in counts)
         return len(grams), sum(map(bool, counts)), base, score, 10 ** (-score / len(grams))
@@ -68,7 +69,9 @@ def scored(spark, model, rows, mappable_bytes=MAPPABLE_BYTES):
     return {row.text: row.scores for row in found}
 
 
-@pytest.mark.parametrize("order, mappable_bytes", [(1, MAPPABLE_BYTES), (3, 0), (4, MAPPABLE_BYTES)])
+@pytest.mark.parametrize(
+    "order, mappable_bytes", [(1, MAPPABLE_BYTES), (3, 0), (4, MAPPABLE_BYTES)]
+)
 def test_scores_follow_the_formulas(spark, tmp_path, many_shards, order, mappable_bytes):
     model = train_model(documents(spark, TRAINING), str(tmp_path), order, mappable_bytes)
     textbook = Textbook([text for _, text in TRAINING], order)
@@ -107,7 +110,8 @@ def test_empty_and_tiny_corpora(spark, tmp_path, many_shards):
     assert scored(spark, empty, []) == {}
     text = "a" + " " * 200_000
     sparse = train_model(documents(spark, [(1, text)]), str(tmp_path / "sparse"))
-    assert scored(spark, sparse, [(1, "a b")])["a b"] == pytest.approx(Textbook([text], 3).scores("a b"))
+    expected = Textbook([text], 3).scores("a b")
+    assert scored(spark, sparse, [(1, "a b")])["a b"] == pytest.approx(expected)
 
 
 def test_hash_arrays_find_what_was_stored_in_few_bytes(tmp_path):
@@ -118,4 +122,4 @@ def test_hash_arrays_find_what_was_stored_in_few_bytes(tmp_path):
         write_shard(shard_file(str(tmp_path), shard), shards, stored[own], [values[own]])
     rows, kind = TableReader(str(tmp_path), shards, [], 1).look_up(hashes)
     assert rows[kind, 0].tolist() == [*values.tolist(), *[0] * 100_000]
-    assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 6 * len(stored)
+    assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 5.7 * len(stored)

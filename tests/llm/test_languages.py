@@ -34,7 +34,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
     for start, end in pairwise([0, *np.cumsum(lengths)]):
         paths = [list(path) for path in product(range(3), repeat=end - start)]
         places = np.arange(start, end)
-        weights = np.exp([scores[places, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths])
+        totals = [scores[places, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths]
+        weights = np.exp(totals)
         for path, chance in zip(paths, weights / weights.sum()):
             marginals[places, path] += chance
             np.add.at(expected, (path[:-1], path[1:]), chance)

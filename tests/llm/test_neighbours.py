@@ -59,13 +59,13 @@ def test_calibration_reaches_the_recall_with_few_visits(spark, spread, most_visi
 
 def test_a_mass_of_equal_vectors_ties_to_the_smallest_ids(spark):
     random = np.random.default_rng(1)
-    rows = [(n, [3.1, 0.7, 1.9] if n % 4 == 0 else random.normal(size=3).tolist()) for n in range(900)]
+    rows = [(n, random.normal(size=3).tolist() if n % 4 else [3.1, 0.7, 1.9]) for n in range(900)]
     found = search(spark, rows, recall=1, block_rows=16)
     assert [row[:4] for row in found] == list(brute_force(rows, 20))
 
 
 def test_odd_vectors(spark):
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0]), (2, [-1.0, 5.0, 1.0]), (-20, [0.0, 1.0])]
+    usable = [*[(0, [1.0, 0.0])] * 2, (1, [2.0]), (2, [-1.0, 5.0, 1.0]), (-20, [0.0, 1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*usable, (None, [9.0, 9.0]), *((20 * n, v) for n, v in enumerate(unusable, 1))]
     assert [row[:4] for row in search(spark, rows)] == list(brute_force(usable, 20))

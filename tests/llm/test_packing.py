@@ -49,8 +49,9 @@ def test_each_item_takes_the_tightest_compatible_bin(items):
 
 
 def test_every_token_is_placed_once_and_bins_are_full(spark):
-    rows = [(n, "hot" if n % 3 == 0 else f"s{n % 17}", n // 2, n * 7919 % 230 + 1) for n in range(3000)]
-    rows += [(None, None, None, 10)] * 300 + [(1, "s", 1, 0), (2, "s", 1, None), (3, "s", 1, 50_000)]
+    rows = [(n, f"s{n % 17}" if n % 3 else "hot", n // 2, n * 7919 % 230 + 1) for n in range(3000)]
+    rows += [(None, None, None, 10)] * 300
+    rows += [(1, "s", 1, 0), (2, "s", 1, None), (3, "s", 1, 50_000)]
     packed = pack(documents(spark, rows, ITEMS), 100, pool_docs=500)
     pieces = packed.collect()
     expected = Counter(

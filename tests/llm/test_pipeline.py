@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.builders import bag, frame
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose, reworded
+from wellspark.llm.queries import read_table
 from wellspark.sources.scratch import materialize
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -30,9 +31,8 @@ def folder(spark, tmp_path):
 
 
 def test_each_stage_removes_its_cases_and_leaves_clean_documents_alone(spark, folder):
-    rows = [*CLEAN, *PLANTED, *((doc_id, text, None) for doc_id, text in ODD_ROWS)]
-    rows = [(n, text, lang, n and f"s{n % 7}", text and len(text) or None) for n, text, lang in rows]
-    first = docs = documents(spark, rows, COLUMNS)
+    rows = [(n, text, lang, f"s{n % 7}", len(text)) for n, text, lang in [*CLEAN, *PLANTED]]
+    first = docs = documents(spark, [*rows, *ODD_ROWS], COLUMNS)
     gone = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, folder))
@@ -53,3 +53,10 @@ def test_each_stage_removes_its_cases_and_leaves_clean_documents_alone(spark, fo
 def test_empty_corpus_gives_no_sequences(spark, folder):
     documents(spark, [], COLUMNS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_command_stores_every_stage(spark, data_dir, tmp_path):
+    corpus_pipeline.main(["--input", f"{data_dir}/sf0.001", "--output", str(tmp_path)])
+    stored = [read_table(spark, str(tmp_path), name) for name, _ in corpus_pipeline.STAGES]
+    kept = [bag(table, "doc_id").keys() for table in stored]
+    assert kept[0] > kept[1] >= kept[2] > kept[3] == kept[4]

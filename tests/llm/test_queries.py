@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from tests.builders import assert_rows
 from tests.comparison import assert_same_table
 from wellspark.llm import queries
+from wellspark.llm.__main__ import main
 from wellspark.llm.statements import corpus_statement
 from wellspark.llm.tokenizer import read_definition
 
@@ -48,7 +49,7 @@ def test_neighbours_reach_the_recall(spark, data_dir):
     ids, vectors = (np.array([row[name] for row in rows]) for name in ("vec_id", "embedding"))
     scores = vectors @ vectors.T - np.diag(np.full(len(ids), np.inf))
     asked = np.flatnonzero(ids % 20 == 0)
-    truth = {(ids[query], other) for query in asked for other in ids[np.argsort(-scores[query])[:20]]}
+    truth = {(ids[row], other) for row in asked for other in ids[np.argsort(-scores[row])[:20]]}
     found = queries.embedding_neighbours(spark, f"{data_dir}/sf0.1").collect()
     assert len(found) == len(truth)
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
@@ -85,3 +86,10 @@ def test_trigrams_beat_single_words_on_held_out_documents(spark, folder):
     assert (trained.n_known == trained.n_tokens).all()
     assert (scores.train_tokens == trained.n_tokens.sum()).all()
     assert held_out.base_score.sum() < held_out.score.sum() < 0
+
+
+def test_command_counts_the_tokens_that_packing_places(spark, folder, tmp_path):
+    main(["token_histogram", "--input", folder, "--output", str(tmp_path / "lengths")])
+    totals = spark.read.parquet(str(tmp_path / "lengths")).first()
+    (placed,) = queries.best_fit_packing(spark, folder).groupBy().sum("n_tokens").first()
+    assert placed == totals.total_tokens + totals.total_docs

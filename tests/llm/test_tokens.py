@@ -68,7 +68,7 @@ def test_histogram_answers_totals_quantiles_and_limits(spark, encode):
     limits = [*range(2100), lengths[-1] - 1, lengths[-1], 10**9]
     cut = [(n, kept(n), sum(lengths) - kept(n), sum(it > n for it in lengths)) for n in limits]
     assert_rows(truncated_totals(histogram, limits), cut)
-    ranks = {percent / 100: max(math.ceil(percent * len(lengths) / 100), 1) for percent in range(101)}
+    ranks = {n / 100: max(math.ceil(n * len(lengths) / 100), 1) for n in range(101)}
     quantiles = [(share, lengths[rank - 1]) for share, rank in ranks.items()]
     assert_rows(length_quantiles(histogram, list(ranks)), quantiles)
 

@@ -40,7 +40,7 @@ def segments(name, block, total=None, size=30):
 def test_round_trip_with_segments_in_many_files(spark, tmp_path):
     large, small = "é" * 500, "é" * 499 + "x"
     framing = "0\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00\U0001f600"
-    revisits = [(1, "http://a.invalid/", large), (1, None, large), (None, "http://b.invalid/", large)]
+    revisits = [(1, "http://a.invalid/", large), (1, None, large), (None, None, large)]
     responses = [
         *[(7, "http://c.invalid/", large)] * 2,
         *((n, None, small) for n in (10, 11)),
@@ -105,7 +105,7 @@ def test_damaged_files_give_their_good_records_and_a_defect(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(good + good[:-6])
     (tmp_path / "junk.warc").write_bytes(good + b"junk\r\n" + good)
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(good) + gzip.compress(good)[:20])
-    defects = ["the file ends within a record", "no record starts here", "the compression is broken"]
+    defects = "the file ends within a record", "no record starts here", "the compression is broken"
     expected = [*[(b"fine", None)] * 3, *((None, defect) for defect in defects)]
     assert_rows(read_archives(find_archives(spark, str(tmp_path))), expected, "payload", "defect")
 
@@ -117,7 +117,8 @@ def test_chunked_framing_round_trip(payload, size):
 
 def test_framing_as_other_servers_send_it():
     head = b"HTTP/1.1 200 OK\ntransfer-encoding: gzip, Chunked \n\n"
-    assert http_payload(head + b"0A;x=1\n0123456789\r\n1 \r\n!\n00\r\nTrailer: 1\r\n") == b"0123456789!"
+    chunks = b"0A;x=1\n0123456789\r\n1 \r\n!\n00\r\nTrailer: 1\r\n"
+    assert http_payload(head + chunks) == b"0123456789!"
     body = b"Transfer-Encoding: chunked\r\n\r\n1\r\n"
     assert http_payload(b"HTTP/1.0 200 OK\r\n\r\n" + body) == body
     for broken in (b"", b"5\r\nabc", b"2\r\nabc\r\n0\r\n\r\n", b"f" * 30 + b"\r\n"):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.llm.qgrams import PassageIndex, normal_form
+from wellspark.llm.rows import unwrap, wrap
 from wellspark.llm.storage import working_space
 from wellspark.llm.texts import rebatched, text_key, text_or_empty
 from wellspark.operators.joins import skew_join
@@ -54,8 +55,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(
 
     ``benchmark`` has ``item_id`` and ``text``. ``item_ids`` lists those that occur, in ascending
     order, and ``edit_distance`` is that of the closest passage, or null. Each row is judged by its
-    own text, whatever its id; a null or empty text is clean, as is everything if there are no items.
-    An item without an id contaminates but is not listed. Repeated items count once.
+    own text, whatever its id. A null or empty text is clean, as is everything if there are no
+    items. An item without an id contaminates but is not listed. Repeated items count once.
     """
     rows = docs.select("doc_id", text_key().alias("key"))
     rows = skew_join(rows, _leaking_texts(docs, benchmark, leak), ["key"], "left")
@@ -69,9 +70,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """The rows that ``find_contamination`` calls clean, unchanged."""
-    rows = docs.select(F.struct("*").alias("row"), text_key().alias("key"))
     leaking = _leaking_texts(docs, benchmark, leak).select("key")
-    return skew_join(rows, leaking, ["key"], "left_anti").select("row.*")
+    return unwrap(skew_join(wrap(docs, key=text_key()), leaking, ["key"], "left_anti"))
 
 
 def _leaking_texts(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:

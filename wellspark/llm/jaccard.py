@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wellspark.llm.blocks import Shards
 from wellspark.llm.occurrences import with_corpus_counts
+from wellspark.llm.rows import unwrap, wrap
 from wellspark.llm.shingles import ShingleSets, Similarity, linked_pairs, with_prefixes
 from wellspark.llm.storage import working_space
 from wellspark.llm.texts import ids_and_texts, text_key, total_bytes
@@ -58,13 +59,13 @@ def drop_near_copies(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
 
     def identity(key: Column) -> Column:
         doc_id = F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit(""))
-        return F.concat(key, doc_id.cast("binary")).alias("identity")
+        return F.concat(key, doc_id.cast("binary"))
 
-    leaders = _grouped_rows(docs, rule).where("leads").select(identity(F.col("key")))
-    rows = docs.select(F.struct("*").alias("row"), identity(text_key()))
+    leaders = _grouped_rows(docs, rule).where("leads")
+    leaders = leaders.select(identity(F.col("key")).alias("identity")).distinct()
     tie_break = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    rows = first_per_key(rows, ["identity"], [tie_break])
-    return rows.join(leaders.distinct(), "identity", "left_semi").select("row.*")
+    rows = first_per_key(wrap(docs, identity=identity(text_key())), ["identity"], [tie_break])
+    return unwrap(rows.join(leaders, "identity", "left_semi"))
 
 
 def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -132,8 +133,10 @@ def _places(sets: DataFrame) -> DataFrame:
     postings = sets.select("node", weight, "first_prefix").select(
         "node", "weight", F.explode("first_prefix").alias("shingle")
     )
-    buckets = postings.groupBy("shingle").agg(F.min("node").alias("bucket"), F.count("*").alias("n"))
-    places = skew_join(postings, buckets.where("n > 1"), ["shingle"])
+    buckets = postings.groupBy("shingle").agg(
+        F.min("node").alias("bucket"), F.count("*").alias("texts")
+    )
+    places = skew_join(postings, buckets.where("texts > 1"), ["shingle"])
     places = places.select("bucket", "node", "weight").distinct()
     return materialize(with_group_totals(places, ["bucket"], tiles=F.ceil(F.sum("weight"))))
 
@@ -174,7 +177,8 @@ def _tile_pairs(places: DataFrame) -> DataFrame:
         return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0))).cast("long")
 
     is_main, others, mains = F.col("is_main"), F.col("others"), F.col("mains")
-    places = with_group_totals(places, ["bucket"], others=tiles_for(~is_main), mains=tiles_for(is_main))
+    tiles = {"others": tiles_for(~is_main), "mains": tiles_for(is_main)}
+    places = with_group_totals(places, ["bucket"], **tiles)
     spread = F.xxhash64("node")
     tile = F.when(is_main, others + F.pmod(spread, mains)).otherwise(F.pmod(spread, others))
     last_partner = F.when(is_main, others).otherwise(others + mains) - 1

@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney model (Chen and Goodman, 1998), counted by Spark.
 
-The model is a folder of sorted hash arrays. Tokens are the words between white space, with A to Z in
-lower case, and one end mark per text. ``perplexity.with_scores`` applies it to a table.
+The model is a folder of sorted hash arrays. Tokens are the words between white space, with A to Z
+in lower case, and one end mark per text. ``perplexity.with_scores`` applies it to a table.
 """
 
 import json

@@ -4,11 +4,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.llm.arrays import owners, run_starts
 from wellspark.llm.language_tagger import LanguageTagger, Tokens
+from wellspark.llm.rows import unwrap, wrap
 from wellspark.llm.texts import text_or_empty, text_slices
 from wellspark.operators.ranking import top_per_key
 
@@ -32,11 +34,12 @@ def fit_language_tagger(
     the order of the rows. Rows without a language or a letter teach nothing; with no others, the
     tagger knows no language.
     """
-    rows = labelled.select(F.col("lang").cast("string").alias("lang"), text_or_empty().alias("text"))
+    rows = labelled.select(F.col("lang").cast("string"), text_or_empty()).toDF("lang", "text")
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.withColumn("lot", F.xxhash64("lang", "text"))
-    lots = top_per_key(rows.select("lang", "lot").distinct(), ["lang"], ["lot"], sample_docs, "turn")
-    lots = lots.orderBy("turn", "lot").limit(sample_docs).select("lot")
+    lots = rows.select("lang", "lot").distinct()
+    turns = top_per_key(lots, ["lang"], ["lot"], sample_docs, "turn")
+    lots = turns.orderBy("turn", "lot").limit(sample_docs).select("lot")
 
     start = F.pmod("lot", F.greatest(F.length("text") - sample_chars + 1, F.lit(1))).cast("int")
     excerpts = rows.join(F.broadcast(lots), "lot", "left_semi").select(
@@ -76,9 +79,9 @@ def keep_identified(
 
     Texts without a letter and texts that are too mixed go. Repeated rows are judged alike.
     """
-    rows = docs.select(F.struct("*").alias("row"), language_of(tagger).alias("found"))
+    rows = wrap(docs, found=language_of(tagger))
     rows = rows.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= least_score))
-    return rows.select(F.col("row").withField("lang", F.col("found.lang")).alias("row")).select("row.*")
+    return unwrap(rows, lang=F.col("found.lang"))
 
 
 def _identify(tagger: LanguageTagger, texts: pa.Array) -> pa.Array:
@@ -93,9 +96,9 @@ def _identify(tagger: LanguageTagger, texts: pa.Array) -> pa.Array:
     first = run_starts(text * len(names) + labels)
     last = np.append(first, len(labels))[1:] - 1
     before = tokens.words.offsets[text[first]]
-    spans = pa.StructArray.from_arrays(
-        [tokens.chosen[first] - before, tokens.chosen[last] + 1 - before, names.take(labels[first])],
-        names=["start", "end", "lang"],
+    starts, ends = tokens.chosen[first] - before, tokens.chosen[last] + 1 - before
+    spans = pc.make_struct(
+        starts, ends, names.take(labels[first]), field_names=["start", "end", "lang"]
     )
     spans = pa.ListArray.from_arrays(np.searchsorted(text[first], np.arange(len(texts) + 1)), spans)
     return pa.StructArray.from_arrays(

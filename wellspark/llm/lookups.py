@@ -1,8 +1,8 @@
 """Two ways for tasks to look hashes up in stored tables, which give the same rows.
 
 Tables that fit one machine's page cache are mapped by every worker, and nothing is shuffled. With
-larger ones a worker would go to storage for each word. The hashes then travel to the tables instead,
-and a task maps only the few shards that its range of hashes lies in.
+larger ones a worker would go to storage for each word. The hashes then travel to the tables
+instead, and a task maps only the few shards that its range of hashes lies in.
 """
 
 from collections.abc import Callable, Sequence

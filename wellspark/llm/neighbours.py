@@ -68,8 +68,8 @@ def nearest_neighbours(
     ``k``. Repeated vectors are each found; repeated queries are answered once.
 
     Returns:
-        ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id``, the exact ``score``, and
-        the outcome of the calibration as ``leaf_visits`` and ``calibrated_recall``.
+        ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id``, the exact ``score``,
+        and the outcome of the calibration as ``leaf_visits`` and ``calibrated_recall``.
     """
     spark = vectors.sparkSession
     with working_space(spark) as keep:
@@ -90,7 +90,8 @@ def _usable(rows: DataFrame) -> DataFrame:
         return total + value.cast("double") * value.cast("double")
 
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), add_square))
-    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", norm.alias("norm"))
+    vec_id = F.col("vec_id").cast("long").alias("vec_id")
+    rows = rows.select(vec_id, "embedding", norm.alias("norm"))
     is_usable = F.col("vec_id").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < math.inf)
     return rows.where(is_usable).withColumn("lot", F.xxhash64("vec_id", "embedding"))
 
@@ -215,7 +216,8 @@ def _calibrate(
 def _search(router: _Router, index: DataFrame, visits: DataFrame, search: Search) -> DataFrame:
     """Compare each shard with its visitors, both cut into blocks, however crowded a leaf is."""
     spark, shard_of, width = index.sparkSession, router.shard_of_leaves(), router.width
-    pieces = -(-np.bincount(shard_of, router.leaf_sizes).astype(np.int64) // (2 * search.block_rows))
+    shard_sizes = np.bincount(shard_of, router.leaf_sizes)
+    pieces = np.ceil(shard_sizes / (2 * search.block_rows)).astype(np.int64)
     layout = {"leaf": np.arange(len(shard_of)), "shard": shard_of, "pieces": pieces[shard_of]}
     layout = spark.createDataFrame(pa.table(layout)).where("pieces > 0")
     blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / search.block_rows).alias("blocks"))

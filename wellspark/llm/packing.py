@@ -115,7 +115,8 @@ def _number_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for first in range(0, ends.max(initial=0), 1 << 16):
             copies = np.arange(first, min(first + (1 << 16), ends[-1]))
             rows = np.searchsorted(ends, copies, "right")
-            yield batch.select(_ITEM).take(rows).append_column("count", pa.array(ends[rows] - copies))
+            numbers = pa.array(ends[rows] - copies)
+            yield batch.select(_ITEM).take(rows).append_column("count", numbers)
 
 
 def _pack_pool(number: int, pool: pa.Table, capacity: int) -> pa.Table:

@@ -13,6 +13,7 @@ from wellspark.llm.blocks import Records, Shards
 from wellspark.llm.kneser_ney import KneserNeyModel
 from wellspark.llm.lookups import MAPPABLE_BYTES, Found, look_up_by_shuffle, share_if_small
 from wellspark.llm.ngram_counts import read_tokens, token_hashes, with_starts
+from wellspark.llm.rows import unwrap, wrap
 from wellspark.llm.storage import working_space
 from wellspark.llm.texts import text_key, text_or_empty, text_slices, total_bytes
 from wellspark.operators.joins import skew_join
@@ -28,10 +29,11 @@ def with_scores(
 ) -> DataFrame:
     """Add to every row the struct ``scores``, which replaces a column of that name.
 
-    ``n_tokens`` includes the end mark, and ``n_known`` counts the tokens seen in training. ``score``
-    is the text's log10 probability, and ``perplexity`` is that per token. Unknown words all have the
-    probability of one word. ``base_score`` is a yardstick: the log10 probability by single words,
-    with one added to each count. Only ``text`` is read, and null is scored as the empty text.
+    ``n_tokens`` includes the end mark, and ``n_known`` counts the tokens seen in training.
+    ``score`` is the text's log10 probability, and ``perplexity`` is that per token. Unknown words
+    all have the probability of one word. ``base_score`` is a yardstick: the log10 probability by
+    single words, with one added to each count. Only ``text`` is read, so repeated rows are scored
+    alike, and null is scored as the empty text.
 
     Args:
         mappable_bytes: A model up to this size is mapped by every worker, and nothing is shuffled.
@@ -39,9 +41,8 @@ def with_scores(
     """
     if share_if_small(docs.sparkSession, model.tables, mappable_bytes):
         return docs.withColumn("scores", _scores_in_place(model))
-    rows = docs.select(F.struct("*").alias("row"), text_key().alias("key"))
-    rows = skew_join(rows, _scores_by_shuffle(docs, model), ["key"])
-    return rows.select(F.col("row").withField("scores", F.col("scores")).alias("row")).select("row.*")
+    rows = skew_join(wrap(docs, key=text_key()), _scores_by_shuffle(docs, model), ["key"])
+    return unwrap(rows, scores=F.col("scores"))
 
 
 def _scores_in_place(model: KneserNeyModel) -> Column:

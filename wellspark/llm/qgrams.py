@@ -51,8 +51,8 @@ class PassageIndex:
         self.bits = min(int(grams.sum()).bit_length() + 4, 23)
         slots = self._slots(self.codes)[ranges(self.starts, grams)]
         order = np.argsort(slots, kind="stable")
-        self.slot_offsets = offsets_of(np.bincount(slots, minlength=1 << self.bits)).astype(np.int32)
-        self.is_filled = np.diff(self.slot_offsets) > 0
+        in_slot = np.bincount(slots, minlength=1 << self.bits)
+        self.slot_offsets, self.is_filled = offsets_of(in_slot).astype(np.int32), in_slot > 0
         self.gram_passages = owners(grams)[order].astype(np.int32)
         self.gram_places = ranges(0, grams)[order].astype(np.int32)
 

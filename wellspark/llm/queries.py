@@ -119,6 +119,20 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    embedding_neighbours,
+    jaccard_groups,
+    language_id,
+    substring_dedup,
+    best_fit_packing,
+    token_histogram,
+    token_files,
+    benchmark_decontamination,
+    kneser_ney_scores,
+    warc_round_trip,
+)
+
+
 def _is_held_out(folds: int) -> Column:
     """Whether a document is in fold 2. One without an id is in no fold, and is trained on."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

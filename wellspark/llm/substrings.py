@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wellspark.llm.arrays import true_runs, window_hashes
 from wellspark.llm.blocks import Records, Shards
 from wellspark.llm.occurrences import compare_chunks, with_corpus_counts
+from wellspark.llm.rows import unwrap, wrap
 from wellspark.llm.storage import working_space
 from wellspark.llm.texts import (
     Words,
@@ -35,6 +36,7 @@ SHORTEST_LEVEL = 4
 _DOCUMENT = ["doc_id", "text_hash"]
 _PASSAGES = "doc_id long, text_hash long, start long, text string"
 _SPANS = "doc_id long, text_hash long, start long, end long"
+_CUT = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
 _LAST = np.iinfo(np.int64).max
 
 
@@ -53,26 +55,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
     with working_space(docs.sparkSession) as keep:
-        spans = _repeated_spans(docs, window).groupBy(*_DOCUMENT)
-        spans = keep(spans.agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans")))
+        listed = F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans")
+        spans = keep(_repeated_spans(docs, window).groupBy(*_DOCUMENT).agg(listed))
 
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(text_or_empty()).alias("text_hash"),
-    )
-    cut = F.arrow_udf(
-        _cut_batches,
-        "text string, n_words long, n_removed long, removed array<struct<start long, end long>>",
-    ).asNondeterministic()
+    rows = wrap(docs, doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64(text_or_empty()))
     # The spans grow with the corpus, so they are never broadcast. Hashing them spares the texts a
     # sort.
     rows = skew_join(rows, spans.hint("shuffle_hash"), _DOCUMENT, "left", match_nulls=True)
-    rows = rows.select("row", cut(text_or_empty("row.text"), "spans").alias("cut"))
-    row = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
-    for name in ("n_words", "n_removed", "removed"):
-        row = row.withField(name, F.col(f"cut.{name}"))
-    return rows.select(row.alias("row")).select("row.*")
+    cut = F.arrow_udf(_cut_batches, _CUT).asNondeterministic()(text_or_empty("row.text"), "spans")
+    counts = {name: F.col(f"cut.{name}") for name in ("n_words", "n_removed", "removed")}
+    return unwrap(rows.withColumn("cut", cut), text=F.coalesce("cut.text", "row.text"), **counts)
 
 
 def level_lengths(window: int) -> list[int]:
@@ -95,9 +87,8 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
 def _whole_documents(docs: DataFrame) -> tuple[DataFrame, int]:
     """Each distinct document as one passage, and their size."""
-    passages = ids_and_texts(docs).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.lit(0).cast("long").alias("start"), "text"
-    )
+    place = {"text_hash": F.xxhash64("text"), "start": F.lit(0).cast("long")}
+    passages = ids_and_texts(docs).withColumns(place)
     distinct = passages.groupBy(*_DOCUMENT, row_bytes().alias("size")).count()
     size, most_copies = distinct.agg(F.sum("size"), F.max("count")).first()
     # Equal rows would share a chunk. Most tables have none, and are spared this shuffle.
@@ -219,11 +210,12 @@ def _cut(texts: pa.Array, spans: list[list[tuple[int, int]]]) -> pa.Array:
         edges = [first, *starts[np.ravel(spans[row])], end]
         return b"".join(words.data[a:b] for a, b in zip(edges[0::2], edges[1::2])).decode()
 
-    span_type = pa.struct({"start": pa.int64(), "end": pa.int64()})
+    rests = [rest(row) if cuts else None for row, cuts in enumerate(spans)]
+    removed = [sum(end - start for start, end in cuts) for cuts in spans]
     fields = {
-        "text": pa.array([rest(row) if cuts else None for row, cuts in enumerate(spans)], pa.string()),
+        "text": pa.array(rests, pa.string()),
         "n_words": pa.array(words.counts),
-        "n_removed": pa.array([sum(end - start for start, end in row) for row in spans], pa.int64()),
-        "removed": pa.array(spans, pa.list_(span_type)),
+        "n_removed": pa.array(removed, pa.int64()),
+        "removed": pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
     }
     return pa.StructArray.from_arrays(fields.values(), names=list(fields))

@@ -120,9 +120,10 @@ class TokenShard:
             buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(wide)]
             ids = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
             named = pa.array(self.doc_ids[part])
+            nameless = pa.nulls(len(ids) - len(named), pa.int64())
             yield pa.record_batch(
                 {
-                    "doc_id": pa.concat_arrays([named, pa.nulls(len(ids) - len(named), pa.int64())]),
+                    "doc_id": pa.concat_arrays([named, nameless]),
                     "start": self.token_base + offsets[:-1],
                     "n_tokens": np.diff(offsets),
                     "ids": ids,

@@ -128,7 +128,7 @@ def _joined(segments: list[dict]) -> Iterator[dict]:
 
 
 def _stored_records(path: str) -> Iterator[dict]:
-    """A file's records with their blocks as ``payload``. Segments, and only they, have an origin."""
+    """A file's records with their blocks as ``payload``. Only segments have an origin."""
     with io.BufferedReader(open_stream(path), 1 << 20) as stored:
         stream = gzip.open(stored) if stored.peek(2).startswith(_GZIP_MAGIC) else stored
         # Other failures to read may pass, so they are left to Spark, which repeats the task.

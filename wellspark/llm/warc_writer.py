@@ -81,7 +81,7 @@ def write_archives(
     rows = rows.withColumn("key", F.unhex(F.sha2("payload", 256)))
     with working_space(spark):
         rows = skew_join(rows, materialize(_originals(rows, layout)), ["key"], "left")
-        rows = rows.select("page_id", "url", "payload", "original", F.sha1("payload").alias("digest"))
+        rows = rows.drop("key").withColumn("digest", F.sha1("payload"))
         files = rows.mapInArrow(write, "path string, n_records long, n_bytes long")
         files.write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
