@@ -5,6 +5,9 @@ input tables. All but the last return documents with the columns that they were
 in ``wellspark.llm`` say what becomes of nulls, ties and repeated rows; an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ from wellspark.llm.jaccard import drop_near_copies
 from wellspark.llm.languages import fit_language_tagger, keep_identified
 from wellspark.llm.packing import pack_documents
 from wellspark.llm.queries import read_table
+from wellspark.llm.rows import unwrap, wrap
 from wellspark.llm.substrings import remove_repeats
+from wellspark.session import get_session
 from wellspark.sources.scratch import materialize
 
 
@@ -35,16 +40,16 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A shortened document gets a new ``n_chars``. The others stay exactly as they are.
     """
-    others = F.struct("*").withField("text", F.lit(None).cast("string"))
-    cut = remove_repeats(docs.select("doc_id", "text", others.alias("original")))
+    rows = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    # The text travels beside the row, and need not be shuffled in it as well.
+    without_text = F.col("row").withField("text", F.lit(None).cast("string"))
+    cut = remove_repeats(rows.withColumn("row", without_text))
     is_shortened = F.col("n_removed") > 0
-    row = F.col("original").withField("text", F.col("text"))
+    changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        length = F.when(is_shortened, length).otherwise(F.col("original.n_chars"))
-        row = row.withField("n_chars", length)
-    kept = cut.where(~is_shortened | (F.col("n_removed") < F.col("n_words")))
-    return kept.select(row.alias("row")).select("row.*")
+        changes["n_chars"] = F.when(is_shortened, length).otherwise(F.col("row.n_chars"))
+    return unwrap(cut.where(~is_shortened | (F.col("n_removed") < F.col("n_words"))), **changes)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +77,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for one table per stage")
+    options = parser.parse_args(arguments)
+    spark = get_session()
+    docs = read_table(spark, options.input, "documents")
+    for name, stage in STAGES:
+        stage(spark, docs, options.input).write.parquet(f"{options.output}/{name}.parquet")
+        docs = read_table(spark, options.output, name)
+
+
+if __name__ == "__main__":
+    main()
