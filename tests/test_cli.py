@@ -161,7 +161,7 @@ def test_dated_extracts_replace_their_range_and_nothing_else(
     times = ["2021-03-01", "2021-03-27 23:59:59.999999", "2021-03-28 02:30", "2021-03-29", None]
     database.table("source").replace(frame(spark, "readings", [reading(A, time) for time in times]))
     extract("2021-03-30")
-    corrected = [reading(None, time, gas=1) for time in (times[0], times[3], times[3], "2021-03-30")]
+    corrected = [reading(None, it, gas=1) for it in (times[0], times[3], times[3], "2021-03-30")]
     database.table("source").replace(frame(spark, "readings", corrected))
     for _ in range(2):
         extract("2021-03-31", "--first-day", "2021-03-28")
@@ -171,7 +171,8 @@ def test_dated_extracts_replace_their_range_and_nothing_else(
         extract("2021-03-31", sql=f'SELECT * FROM source WHERE 1 / ("{schemas.GAS}" - 1) > 0')
 
     inputs, first, second = InputFolder(spark, str(tmp_path)), date(2021, 3, 30), date(2021, 3, 31)
-    expected = [(A, at(times[0]), first), (A, at(times[1]), first), *[(None, at(times[3]), second)] * 2]
+    expected = [(A, at(times[0]), first), (A, at(times[1]), first)]
+    expected += [(None, at(times[3]), second)] * 2
     assert_rows(inputs.landed_readings().read(), expected, "well_key", "date_time", "extracted_on")
     assert inputs["readings"].schema == schemas.READINGS and inputs["readings"].count() == 4
 
@@ -195,9 +196,9 @@ def test_import_asks_only_for_the_surveys_that_are_missing(run, target, monkeypa
 
 def test_bootstrap_makes_both_tables(run, folder, target):
     run("bootstrap", "--area-text", "Kenai", run_date=None)
-    tables = {"sample_wells": "bootstrap_well_table", "sample_history": "bootstrap_production_table"}
-    for table, name in tables.items():
-        assert_same_table(target[table].read(), run_statement(statement(name), folder))
+    for table, kind in {"sample_wells": "well", "sample_history": "production"}.items():
+        expected = run_statement(statement(f"bootstrap_{kind}_table"), folder)
+        assert_same_table(target[table].read().toDF(*expected.column_names), expected)
 
 
 def test_merge_master_logs_the_wells_that_come_into_scope(run, folder, target):

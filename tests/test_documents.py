@@ -74,8 +74,8 @@ def test_long_and_deep_values_hide_no_station(spark):
     extras = ['"' + "x" * 21_000_000 + '"', "9" * 1200, "[" * levels + "]" * levels]
     extras.append('{"a":' * levels + "1" + "}" * levels)
     bodies = [survey_body((5, 4))[:-1] + f',"extra":{extra}}}' for extra in extras]
-    answers = frame(spark, "survey_responses", [(n, f"{n}00", 200, None, b) for n, b in enumerate(bodies)])
-    answers = answers.repartition(2)
+    rows = [(number, f"{number}00", 200, None, body) for number, body in enumerate(bodies)]
+    answers = frame(spark, "survey_responses", rows).repartition(2)
     assert_rows(documents.with_defect(answers, "body"), [(None,)] * 4, "reason")
     schema = StructType.fromDDL(f"{MD_FIELD} double")
     rows = documents.documents_to_rows(answers, "body", schema, "$.elements")

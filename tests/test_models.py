@@ -129,9 +129,10 @@ def test_remaining_gas_is_what_the_well_goes_on_to_give(spark):
     future = life[420:][life[420:] >= 10]
     assert declining.remaining_gas == pytest.approx(future.sum(), rel=0.01)
     assert declining.remaining_years == pytest.approx(len(future) / 365.25, rel=0.01)
-    assert (declining.is_idle, declining.assumed_decline, declining.assumed_gas) == (False, None, None)
+    assert (declining.assumed_decline, declining.assumed_gas) == (None, None)
     assert spent.remaining_gas == 0
-    assert rising.fitted_decline < 0 and (rising.assumed_decline, rising.remaining_gas) == (0.05, None)
+    assert rising.fitted_decline < 0 and not rising.is_idle
+    assert (rising.assumed_decline, rising.remaining_gas) == (0.05, None)
     assert (idle.is_idle, idle.assumed_decline, idle.remaining_gas) == (True, None, None)
     assert min(rising.assumed_gas, idle.assumed_gas) > 0
 

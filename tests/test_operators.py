@@ -87,7 +87,8 @@ def test_first_per_key_limits_before_the_shuffle(spark):
 def test_prefilter_keeps_every_wanted_row_and_shuffles_none(spark, monkeypatch, configure, slots):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "PREFILTER_SLOTS", slots)
-    rows, wanted = [(k, v) for k in range(50) for v in range(10)], {k: k % 10 for k in range(0, 50, 7)}
+    rows = [(k, v) for k in range(50) for v in range(10)]
+    wanted = {k: k % 10 for k in range(0, 50, 7)}
     tables = (frame(spark, "k int, v int", values) for values in (rows, wanted.items()))
     kept = prefilter(*tables, ["k"], at_least="v")
     exact, found = {(k, v) for k, v in rows if v >= wanted.get(k, 10)}, set(kept.collect())
@@ -120,7 +121,7 @@ def test_number_all_spans_slices_and_splits_copies(spark, chance, configure):
 
 def test_hot_key_is_rendered_in_many_tasks_and_gives_one_row(spark, chance, configure, monkeypatch):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    groups = {"small": [3, 1, 3], "hot": [chance.randrange(40) for _ in range(400)], None: [7] * 200}
+    groups = {"small": [3, 1, 3], "hot": chance.choices(range(40), k=400), None: [7] * 200}
     rows = frame(spark, "k string, v int", [(k, v) for k in groups for v in groups[k]])
 
     def render(items):

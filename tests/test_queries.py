@@ -49,7 +49,13 @@ def test_query_agrees_with_its_statement(spark, rough_folder, written_plans, nam
 
 @pytest.mark.parametrize(
     "name",
-    ["well_json_export", "forecast_export_write", "config_validity_periods", "production_by_timestamp"],
+    [
+        "well_json_export",
+        "forecast_export_write",
+        "config_intake_accepted",
+        "config_validity_periods",
+        "production_by_timestamp",
+    ],
 )
 def test_hot_key_that_spans_many_slices_gives_the_same_rows(spark, rough_folder, configure, name):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -50,7 +50,7 @@ def skew_join(
 def prefilter(
     rows: DataFrame, wanted: DataFrame, on: Sequence[str], at_least: str | None = None
 ) -> DataFrame:
-    """Drop most rows whose key is not in ``wanted``, without a shuffle. An exact join has to follow.
+    """Drop most rows whose key is not in ``wanted``, without a shuffle, ahead of an exact join.
 
     Keys are hashed into a fixed number of slots, and only the slots in use are broadcast. With many
     more keys than slots it drops little, but it never drops a row that is wanted.

@@ -10,6 +10,7 @@ from wellspark.functions.geo import is_usable, site
 from wellspark.functions.keys import API_LENGTH, api_of, well_of
 from wellspark.functions.logic import any_of, first_that_applies, none_null
 from wellspark.functions.text import folded, matches
+from wellspark.functions.times import day_of
 from wellspark.operators.columns import union_batches
 from wellspark.operators.components import with_components
 from wellspark.operators.joins import prefix_join, skew_join, with_group_totals
@@ -167,7 +168,8 @@ def misfit_values(master: DataFrame) -> DataFrame:
         if column.dataType == TEXT:
             problem = F.when(F.length(text) > WELL_TEXT_WIDTH, TOO_LONG)
         else:
-            problem = F.when(value.isNotNull() & value.try_cast(column.dataType).isNull(), WRONG_TYPE)
+            is_lost = value.isNotNull() & value.try_cast(column.dataType).isNull()
+            problem = F.when(is_lost, WRONG_TYPE)
         return F.struct(
             F.lit(column.name).alias("column_name"),
             problem.alias("problem"),
@@ -184,10 +186,10 @@ def well_readiness(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is reduced to one row per key first, so none multiplies another's rows.
     """
-    rows = F.count("*")
+    rows, last_day = F.count("*"), day_of(F.max("date_time"))
     measures = {
         "well_information": [rows.alias("master_rows")],
-        "production_history": [rows.alias("history_days"), day_of(F.max("date_time")).alias("last_day")],
+        "production_history": [rows.alias("history_days"), last_day.alias("last_day")],
         "decline_analyses": [F.count_distinct(folded("qualifier")).alias("scenarios")],
         "cwb_config": [rows.alias("config_rows")],
         "cwb_config_details": [rows.alias("station_rows")],

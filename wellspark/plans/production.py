@@ -121,7 +121,7 @@ def days_after_marks(readings: DataFrame, marks: DataFrame, last_day: date) -> D
 
     A first pass over keys and times finds the completions that have anything new, and from when.
     The second pass drops all other readings as it scans them. A daily run thus shuffles about one
-    day, and the past of those wells that are new or behind. Wells that share a code share a roll-up.
+    day, and the past of wells that are new or behind. Wells that share a code share a roll-up.
     """
     keyed = settled(readings, last_day).withColumnRenamed("well_key", "reading_key")
     is_new = day_of("date_time") > F.col("mark")
@@ -143,7 +143,7 @@ def delivery_log(before: DataFrame, sent: DataFrame, after: DataFrame, run_date:
 
     Args:
         before: The wells with their ``mark``.
-        after: By well, the stored history's latest ``date_time``, ``target_rows`` and ``target_gas``.
+        after: By well, the history's latest ``date_time``, ``target_rows`` and ``target_gas``.
     """
     counts = sent.groupBy("well_key").agg(F.count("*").alias("sent_rows"))
     return (

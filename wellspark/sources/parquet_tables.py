@@ -167,7 +167,7 @@ class ParquetTable(Table):
     def unused_paths(self) -> list[str]:
         """What earlier and failed writes left behind. A write that is under way is not listed."""
         current = self._current()
-        used = {folder.split("/")[1] for folder in current.folders} | {_version_file(current.number)}
+        used = {_version_file(current.number), *(it.split("/")[1] for it in current.folders)}
         return [
             self.folder / f"{parent}/{name}"
             for parent in ("data", "versions")
@@ -176,7 +176,7 @@ class ParquetTable(Table):
         ]
 
     def _current(self) -> _Version:
-        """The latest version. All versions are listed only if the last one seen has been removed."""
+        """The latest version, found without listing all of them once one has been seen."""
         number = self._last_seen.number
         if number and self.folder.holds(f"versions/{_version_file(number)}"):
             while self.folder.holds(f"versions/{_version_file(number + 1)}"):
