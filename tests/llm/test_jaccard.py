@@ -84,7 +84,7 @@ def test_empty_table(spark):
     assert similarity_groups(documents(spark, [])).collect() == []
 
 
-def test_joined_near_copies_are_not_compared_again(spark, monkeypatch):
+def test_work_on_a_crowd_of_copies_follows_its_size(spark, monkeypatch):
     sent, compare = [], jaccard._compare
 
     def counting(cells, *more):
@@ -93,9 +93,13 @@ def test_joined_near_copies_are_not_compared_again(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard, "TILE_TEXTS", 20)
     monkeypatch.setattr(jaccard, "_compare", counting)
-    rows = [(seed, f"{prose('crowd', 100)} copy{seed}") for seed in range(1000)]
-    assert set(bag(similarity_groups(documents(spark, rows)), "component_id")) == {(0,)}
-    assert sent == [2 * len(rows), 0]
+    # Copies with two changes are linked with the original but hardly ever with each other, and
+    # most of those with four are linked with nothing.
+    original = prose("crowd", 100)
+    rows = [(0, original), *((n, reworded(original, n, 2 if n % 3 else 4)) for n in range(1, 1500))]
+    groups = bag(similarity_groups(documents(spark, rows)), "component_id")
+    assert groups[(0,)] == sum(bool(all_links([original, text])) for _, text in rows) + 1
+    assert len(rows) < sent[0] < 4 * len(rows) and sent[1] == 0
 
 
 def test_further_orders_spare_verifications_and_lose_no_link(monkeypatch):

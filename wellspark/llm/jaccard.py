@@ -32,7 +32,7 @@ TILE_SHINGLES = 400_000
 TILE_TEXTS = 800
 
 _SETS = (
-    "key binary, first_id long, n_shingles long, "
+    "key binary, first_id long, n_shingles long, commonness double, "
     "shingles array<long>, in_prefix array<byte>, first_prefix array<long>"
 )
 
@@ -80,7 +80,8 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
     """
     with working_space(docs.sparkSession) as keep:
         sets = _shingle_sets(docs, rule)
-        places = _places(sets).withColumns({"group": F.col("node"), "is_main": F.lit(False)})
+        unjoined = {"group": F.col("node"), "is_main": F.lit(False)}
+        places = _places(sets, rule).withColumns(unjoined)
         links = _compare(_tile_pairs(places), sets, rule, every_link=True).distinct()
         for side in ("left", "right"):
             ids = sets.select(F.col("node").alias(side), F.col("first_id").alias(f"{side}_id"))
@@ -125,35 +126,50 @@ def _shingle_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _places(sets: DataFrame) -> DataFrame:
-    """Which texts go to which buckets, with the share of a tile that each text and bucket fill."""
-    weight = F.greatest(F.size("in_prefix") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS))
-    # As decimals, weights add up to the same sum in any order.
-    weight = F.least(weight, F.lit(1)).cast("decimal(7,6)").alias("weight")
-    postings = sets.select("node", weight, "first_prefix").select(
-        "node", "weight", F.explode("first_prefix").alias("shingle")
-    )
+def _places(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Which texts go to which buckets.
+
+    Returns:
+        ``bucket`` and ``node``; the share of a tile that the text fills as ``weight``; and the
+        bucket's number of ``tiles`` and most common text, its ``hub``.
+    """
+    about = ["node", "n_shingles", "commonness", "shared"]
+    postings = sets.withColumn("shared", F.size("in_prefix").cast("long"))
+    postings = postings.select(*about, F.explode("first_prefix").alias("shingle"))
     buckets = postings.groupBy("shingle").agg(
         F.min("node").alias("bucket"), F.count("*").alias("texts")
     )
     places = skew_join(postings, buckets.where("texts > 1"), ["shingle"])
-    places = places.select("bucket", "node", "weight").distinct()
-    return materialize(with_group_totals(places, ["bucket"], tiles=F.ceil(F.sum("weight"))))
+    # As decimals, weights add up to the same sum in any order.
+    weight = F.least(F.greatest(F.col("shared") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS)), F.lit(1))
+    places = with_group_totals(
+        places.select("bucket", *about, weight.cast("decimal(7,6)").alias("weight")).distinct(),
+        ["bucket"],
+        tiles=F.ceil(F.sum("weight")).cast("long"),
+        hub=F.max(F.struct("commonness", "node"))["node"],
+        smallest=F.min("n_shingles"),
+    )
+    may_link = rule.is_reached(F.col("shared"), F.col("n_shingles") + F.col("smallest"))
+    return materialize(places.where(may_link).select("bucket", "node", "weight", "tiles", "hub"))
 
 
 def _grouped_texts(sets: DataFrame, rule: Similarity) -> DataFrame:
     """Each distinct text with the number of its ``group``.
 
-    A large bucket is first dealt into tiles in two different ways, and compared within the tiles
-    only. That joins nearly all of a group of near copies. Then whatever is still outside the
-    bucket's main group is compared with the whole bucket, which makes the result exact.
+    A large bucket is first dealt into tiles in two different ways, with its hub in every tile, and
+    compared within the tiles only. That joins nearly all of a group of near copies, also if they
+    are linked through their original alone. Then whatever is still outside the bucket's main group
+    is compared with the whole bucket, which makes the result exact.
     """
-    places, texts = _places(sets), sets.select("node", "key", "first_id", "n_shingles")
-    deals = F.sequence(F.lit(0), (F.col("tiles") > 1).cast("int"))
-    dealt = places.withColumn("deal", F.explode(deals)).withColumn(
-        "tile", F.pmod(F.xxhash64("node", "deal"), F.col("tiles").cast("long"))
+    places, texts = _places(sets, rule), sets.select("node", "key", "first_id", "n_shingles")
+    node, tiles = F.col("node"), F.col("tiles")
+    own_tiles = F.when(node == F.col("hub"), F.sequence(F.lit(0), tiles - 1))
+    own_tiles = own_tiles.otherwise(F.array(F.pmod(F.xxhash64(node, "deal"), tiles)))
+    dealt = (
+        places.withColumn("deal", F.explode(F.sequence(F.lit(0), (tiles > 1).cast("int"))))
+        .withColumn("tile", F.explode(own_tiles))
+        .withColumns({"cell": F.array("deal", "tile"), "group": node})
     )
-    dealt = dealt.withColumns({"cell": F.array("deal", "tile"), "group": F.col("node")})
     texts = with_components(texts, "node", materialize(_compare(dealt, sets, rule)), "group")
 
     crowded = places.where("tiles > 1")

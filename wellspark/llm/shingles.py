@@ -4,10 +4,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from wellspark.llm.arrays import extend_hash, offsets_of, owners, ranges, window_hashes
 from wellspark.llm.texts import Texts, Words
 
+Numbers = np.ndarray | Column
+
 # How many 64-bit words of bit sets are compared in one step.
 _STEP_WORDS = 1 << 18
 
@@ -35,7 +38,8 @@ class Similarity:
         """Under any one order, two linked sets share a shingle among their first so many."""
         return sizes - (sizes * self.percent + 99) // 100 + 1
 
-    def is_reached(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+    def is_reached(self, shared: Numbers, both_sizes: Numbers) -> Numbers:
+        """Whether two sets are linked that share so many shingles and have so many together."""
         return 100 * shared >= self.percent * (both_sizes - shared)
 
 
@@ -70,7 +74,8 @@ def with_prefixes(sets: ShingleSets, counts: np.ndarray, rule: Similarity) -> di
 
     Returns:
         ``shingles``: those that other sets have too. ``in_prefix``: for each of them, one bit per
-        order. ``first_prefix``: those in the prefix of the first order.
+        order. ``first_prefix``: those in the prefix of the first order. ``commonness``: the mean
+        number of binary digits of the counts, which is highest for the original of many copies.
     """
     is_shared = counts > 1
     shared = np.diff(offsets_of(is_shared)[sets.offsets])
@@ -88,7 +93,9 @@ def with_prefixes(sets: ShingleSets, counts: np.ndarray, rule: Similarity) -> di
 
     in_first = (in_prefix & 1).astype(bool)
     hashes = hashes.view(np.int64)
+    digits = np.diff(offsets_of(np.frexp(counts)[1])[offsets])
     return {
+        "commonness": pa.array(digits / np.maximum(sets.sizes, 1)),
         "shingles": pa.ListArray.from_arrays(offsets, hashes),
         "in_prefix": pa.ListArray.from_arrays(offsets, in_prefix),
         "first_prefix": pa.ListArray.from_arrays(offsets_of(in_first)[offsets], hashes[in_first]),
