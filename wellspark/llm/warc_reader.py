@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wellspark.llm.rows import unwrap, wrap
 from wellspark.llm.storage import open_stream
 from wellspark.llm.warc_format import DamagedError, http_payload, read_records, whole_number
 from wellspark.llm.warc_writer import PAGE_ID_HEADER
@@ -88,11 +89,11 @@ def with_revisited(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     targets = first_per_key(records.where(~is_revisit), ["record_id"], columns).select(
         F.col("record_id").alias("target"), F.struct(*columns).alias("revisited")
     )
-    rows = records.select(
-        F.struct("*").alias("row"), F.when(is_revisit, F.col("refers_to_id")).alias("target")
-    )
-    row = F.col("row").withField("revisited", F.col("revisited"))
-    return skew_join(rows, targets, ["target"], "left").select(row.alias("row")).select("row.*")
+    # Other records keep their own id as a key, since a null would send them all to one task.
+    target = F.when(is_revisit, F.col("refers_to_id")).otherwise(F.col("record_id"))
+    rows = wrap(records, target=target, is_revisit=is_revisit)
+    rows = skew_join(rows, targets, ["target"], "left", where=F.col("is_revisit"))
+    return unwrap(rows, revisited=F.col("revisited"))
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
