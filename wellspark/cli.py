@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellspark import InputFolder, Settings, Target, schemas
 from wellspark.jobs import configs, declines, extracts, production, publish, refresh, surveys, wells
+from wellspark.jobs.readiness import readiness_report
 from wellspark.plans.surveys import coverage, wanted_surveys, wells_to_survey
 from wellspark.plans.wells import basic_master, distinct_wells, first_completions, in_areas
 from wellspark.queries.catalog import all_queries
@@ -198,7 +199,7 @@ def publish_configs(run: Run) -> None:
 
 def readiness(run: Run) -> None:
     """Report which wells of a target or a database lack a part that analysis needs."""
-    run.report(refresh.readiness_report(run.store))
+    run.report(readiness_report(run.store))
 
 
 def stream(run: Run) -> None:

@@ -98,7 +98,7 @@ def deliver_new_days(
     after = history.totals_by(
         "well_key",
         date_time=("max", "date_time"),
-        target_rows=("count", "well_key"),
+        target_rows=("count", "*"),
         target_gas=("sum", schemas.GAS),
     )
     return materialize(production.delivery_log(marks, sent, after, settings.run_date))

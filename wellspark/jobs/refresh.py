@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from wellspark.jobs import configs, declines, production, surveys
 from wellspark.jobs.wells import publish_master
 from wellspark.operators.columns import union_batches
-from wellspark.plans.audits import well_readiness
 from wellspark.plans.wells import basic_master, enriched_master
 from wellspark.settings import Settings
 from wellspark.sources.inputs import InputFolder
-from wellspark.sources.tables import Store
 from wellspark.sources.target import Target
 
 log = logging.getLogger(__name__)
@@ -125,8 +123,3 @@ def row_counts(target: Target, names: Sequence[str]) -> DataFrame:
         target[name].read().agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name in names
     )
-
-
-def readiness_report(store: Store) -> DataFrame:
-    """Check the five tables of a target or a database against each other, changing none."""
-    return well_readiness({name: store[name].read() for name in TABLES})

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellspark import InputFolder, Settings, Target
 from wellspark.jobs.quality import draw_trial_sample, screen_readings
-from wellspark.jobs.refresh import Refresh, readiness_report
+from wellspark.jobs.readiness import readiness_report
+from wellspark.jobs.refresh import Refresh
 from wellspark.plans import audits, readings
 from wellspark.queries import DEFAULTS, shared
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from wellspark.operators.joins import skew_join
 
-# An aggregate that every store knows, and the column to apply it to.
+# An aggregate that every store knows, and the column to apply it to; "*" counts the rows.
 Total = tuple[Literal["count", "max", "min", "sum"], str]
 
 
