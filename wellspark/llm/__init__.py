@@ -3,4 +3,5 @@
 Nothing else in the library imports this package. Unless an operator says otherwise, it takes a
 table with a whole-number ``doc_id`` and a ``text``, treats every row as a document and reads a null
 text as an empty one. Other columns may have any name; they are ignored or passed through.
+Most operators read their input more than once, so store a costly one first.
 """
