@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import assert_rows, bag
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
-from wellspark.llm.crf import forward_backward
+from wellspark.llm import crf
 from wellspark.llm.languages import fit_language_tagger, keep_identified, language_of
 
 COLUMNS = "doc_id long, text string, lang string"
@@ -27,7 +27,9 @@ def identified(spark, tagger, rows):
     return {text: result for _, text, result in found}
 
 
-def test_forward_backward_equals_summing_over_all_labellings():
+@pytest.mark.parametrize("block_steps", [1, 2, 96])
+def test_forward_backward_equals_summing_over_all_labellings(monkeypatch, block_steps):
+    monkeypatch.setattr(crf, "BLOCK_STEPS", block_steps)
     random, lengths = np.random.default_rng(0), np.array([3, 0, 5, 1, 5])
     scores, transitions = 3 * random.normal(size=(lengths.sum(), 3)), random.normal(size=(3, 3))
     marginals, expected = np.zeros_like(scores), np.zeros_like(transitions)
@@ -39,7 +41,7 @@ def test_forward_backward_equals_summing_over_all_labellings():
         for path, chance in zip(paths, weights / weights.sum()):
             marginals[places, path] += chance
             np.add.at(expected, (path[:-1], path[1:]), chance)
-    found = forward_backward(scores, lengths, transitions)
+    found = crf.forward_backward(scores, lengths, transitions)
     assert np.allclose(found[0], marginals) and np.allclose(found[1], expected)
 
 

@@ -1,10 +1,10 @@
 """Inference in a linear-chain conditional random field, for many sequences at once."""
 
-from itertools import pairwise
-
 import numpy as np
 
-from wellspark.llm.arrays import offsets_of, owners, ranges
+from wellspark.llm.arrays import ranges
+
+BLOCK_STEPS = 96
 
 
 def forward_backward(
@@ -17,31 +17,42 @@ def forward_backward(
         lengths: The number of positions of each sequence.
         transitions: The score for label ``[before, after]``.
     """
-    # Rows are laid out step by step, the longest sequence first. The sequences that reach a step
-    # are then a leading slice of those in the step before, and no padding is needed.
-    steps = ranges(0, lengths)
-    edges = offsets_of(np.bincount(steps))
-    rank = np.argsort(np.argsort(-lengths, kind="stable"))
-    rows = edges[steps] + rank[owners(lengths)]
-    spans = [slice(*pair) for pair in pairwise(edges.tolist())]
-    links = [(slice(a.start, a.start + b.stop - b.start), b) for a, b in pairwise(spans)]
-
+    by_label = np.ascontiguousarray(scores.T)
+    weights = np.exp(by_label - by_label.max(axis=0))
     moves = np.exp(transitions - transitions.max()).astype(scores.dtype)
-    ones = np.ones((len(moves), 1), scores.dtype)
-    weights = np.empty_like(scores)
-    weights[rows] = np.exp(scores - scores.max(axis=1, keepdims=True))
-
-    forward = weights / (weights @ ones)
-    for before, here in links:
-        reached = forward[before] @ moves
-        # Dividing the weights by the step's total scales the backward pass too.
-        weights[here] /= (reached * weights[here]) @ ones
-        np.multiply(reached, weights[here], out=forward[here])
-
-    backward, expected = np.ones_like(weights), np.zeros_like(moves)
-    for before, here in reversed(links):
-        ahead = weights[here] * backward[here]
-        backward[before] = ahead @ moves.T
-        expected += forward[before].T @ ahead
-    forward *= backward
-    return (forward / (forward @ ones))[rows], expected * moves
+    is_first = ranges(0, lengths) == 0
+    is_last = np.roll(is_first, -1)
+
+    from_left = _messages(weights, is_first, moves)
+    from_right = _messages(weights[:, ::-1], is_last[::-1], moves.T)[:, ::-1]
+    forward = from_left * weights
+    marginals = forward * from_right
+    marginals /= marginals.sum(axis=0)
+    surprise = marginals[:, 1:] / (moves.T @ forward[:, :-1]) * ~is_first[1:]
+    return marginals.T, moves * (forward[:, :-1] @ surprise.T)
+
+
+def _messages(weights: np.ndarray, is_first: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """For each position, how the positions before it in its sequence weigh its labels.
+
+    So that a long sequence is no slower than many short ones, all positions are cut into blocks
+    that advance side by side. Each sweep starts a block from where the one before it ended in the
+    last sweep. When those starts no longer change, the recurrence holds at every position. A chain
+    soon forgets its start, so that usually takes two sweeps, and never more than there are blocks.
+    """
+    labels, count = weights.shape
+    padding = BLOCK_STEPS - count % BLOCK_STEPS
+    padded = np.pad(weights, ((0, 0), (0, padding)), constant_values=1)
+    by_step = np.ascontiguousarray(padded.reshape(labels, -1, BLOCK_STEPS).transpose(2, 0, 1))
+    restarts = np.pad(is_first, (0, padding), constant_values=True).reshape(-1, BLOCK_STEPS).T
+
+    messages, starts = np.empty_like(by_step), np.ones_like(by_step[0])
+    while True:
+        message = starts
+        for step in range(BLOCK_STEPS):
+            messages[step] = np.where(restarts[step], 1, message)
+            message = moves.T @ (messages[step] * by_step[step])
+            message /= message.sum(axis=0)
+        earlier, starts = starts, np.roll(message, 1, axis=1)
+        if np.allclose(starts, earlier, 16 * np.finfo(starts.dtype).eps, 0, equal_nan=True):
+            return messages.transpose(1, 2, 0).reshape(labels, -1)[:, :count]
