@@ -16,11 +16,14 @@ class KMeansTree:
 
     Attributes:
         centres: One row per node.
+        margins: By how much a node's best point is expected to beat its centre, in its inner
+            product with a unit vector. A large, wide node has a greater one than a tight cluster.
         children: For each node, the range of its children, which is empty for a leaf.
         leaf_numbers: The number of each leaf, by node.
     """
 
     centres: np.ndarray
+    margins: np.ndarray
     children: list[range]
     leaf_numbers: dict[int, int]
 
@@ -29,7 +32,7 @@ class KMeansTree:
         """Split the distinct points again and again, until about ``leaf_points`` share a leaf."""
         random, points = np.random.default_rng(0), np.unique(points, axis=0)
         centres, children, leaf_numbers = [points.mean(axis=0)], [range(0)], {}
-        waiting = [(0, points)]
+        margins, waiting = [_margin(points)], [(0, points)]
         while waiting:
             node, members = waiting.pop()
             parts = min(branching, math.floor(len(members) / leaf_points + 0.5))
@@ -40,8 +43,9 @@ class KMeansTree:
             children[node] = range(len(centres), len(centres) + len(found))
             waiting += zip(children[node], found)
             centres += [part.mean(axis=0) for part in found]
+            margins += map(_margin, found)
             children += [range(0)] * len(found)
-        return cls(np.array(centres), children, leaf_numbers)
+        return cls(np.array(centres), np.array(margins), children, leaf_numbers)
 
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always taking the nearest child."""
@@ -55,19 +59,25 @@ class KMeansTree:
                 leaves[rows] = self.leaf_numbers[node]
         return leaves
 
-    def best_bins(self, point: np.ndarray) -> Iterator[int]:
-        """All leaves, by always opening the nearest of the nodes that have been seen so far."""
+    def best_bins(self, direction: np.ndarray) -> Iterator[int]:
+        """All leaves, by always opening the waiting node that promises most in a direction."""
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
             if children := self.children[node]:
-                gaps = self.centres[children.start : children.stop] - point
-                for entry in zip(np.einsum("ij,ij->i", gaps, gaps).tolist(), children):
+                rows = slice(children.start, children.stop)
+                promises = self.centres[rows] @ direction + self.margins[rows]
+                for entry in zip((-promises).tolist(), children):
                     heapq.heappush(queue, entry)
             else:
                 yield self.leaf_numbers[node]
 
 
+def _margin(points: np.ndarray) -> float:
+    """About the greatest of so many normal deviates with the points' mean variance."""
+    return math.sqrt(2 * math.log(len(points)) * points.var(axis=0).mean())
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - 2 * (points @ centres.T)).argmin(axis=1)
 
