@@ -13,6 +13,7 @@ from tests.builders import (
     config_request,
     frame,
     reading,
+    shuffled_rows,
     survey_body,
 )
 from wellspark.plans.production import fill_pressures
@@ -125,6 +126,15 @@ def test_incremental_load_waits_for_days_to_settle(feed, target, restarts):
     assert target["landed_readings"].read().count() == 5
 
 
+def test_restart_does_not_shuffle_the_landed_readings(feed, target, configure, executed_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    feed("incremental_load", [reading(A, "2024-01-03", "2024-01-05", gas=1)] * 2000)
+    executed_plans.clear()
+    feed("incremental_load", [reading(A, "2024-01-04", "2024-01-06", gas=1)])
+    assert 0 < shuffled_rows(executed_plans) < 100
+    assert_rows(target["booked_history"].read(), [(2000,), (1,)], GAS)
+
+
 def test_only_a_later_good_answer_replaces_a_survey(feed, target):
     def answer(number, api14, *depths, status=200):
         return number, api14, status, None, survey_body(*depths)
