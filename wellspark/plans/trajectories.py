@@ -2,10 +2,10 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.arrays import with_previous
+from wellspark.functions.arrays import once, with_previous
 from wellspark.functions.keys import api_of, survey_key
 from wellspark.functions.logic import none_null
 from wellspark.operators.asof import asof_join
@@ -69,14 +69,16 @@ def perforation_depths(completions: DataFrame, paths: DataFrame) -> DataFrame:
 def vertical_depths(depths: DataFrame, paths: DataFrame) -> DataFrame:
     """Add to each ``api14`` and measured ``depth`` the TVD between the stations on either side.
 
-    An as-of join finds the station above, so the work does not grow with the length of a survey.
+    An as-of join finds the station above, so the work hardly grows with the length of a survey.
     """
-    sections = F.transform(
-        "stations", lambda station, index: station.withField("below", F.get("stations", index + 1))
-    )
-    sections = materialize(paths).select("api14", F.posexplode(sections).alias("place", "section"))
-    sections = sections.select("api14", "place", "section.*")
-    found = asof_join(depths, sections, ["api14"], at="depth", since="md", ticks=F.col("place"))
+
+    def with_below(stations: Column) -> Column:
+        return F.transform(stations, lambda it, i: it.withField("below", F.get(stations, i + 1)))
+
+    sections = once("stations", with_below)
+    sections = paths.select("api14", F.posexplode(sections).alias("place", "section"))
+    sections = materialize(sections.select("api14", "place", "section.*"))
+    found = asof_join(depths, sections, ["api14"], "depth", "md", F.col("place"), fan_out=128)
     beyond = F.col("depth") - F.col("md")
     drop = (F.col("below.tvd") - F.col("tvd")) * (beyond / (F.col("below.md") - F.col("md")))
     tvd = F.when(beyond == 0, F.col("tvd")).otherwise(F.col("tvd") + drop)
