@@ -23,9 +23,9 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
-def text_key() -> Column:
+def text_key(name: str = "text") -> Column:
     """Sixteen bytes that stand for a row's text in joins."""
-    return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
+    return F.unhex(F.substring(F.sha2(text_or_empty(name), 256), 1, 32))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

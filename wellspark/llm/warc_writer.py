@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.llm.storage import empty_folder, new_file, working_space
-from wellspark.llm.texts import text_or_empty
+from wellspark.llm.texts import text_key, text_or_empty
 from wellspark.llm.warc_format import chunked, header_uri, http_head, record_bytes
 from wellspark.operators.joins import skew_join
 from wellspark.sources.scratch import materialize
@@ -76,9 +76,9 @@ def write_archives(
         F.col("page_id").cast("long").alias("page_id"),
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         text_or_empty("html").cast("binary").alias("payload"),
+        # Pages can be crafted to share a SHA-1, so their digest would not do as a key.
+        text_key("html").alias("key"),
     )
-    # Pages can be crafted to share a SHA-1, so equal payloads are recognized by SHA-256.
-    rows = rows.withColumn("key", F.unhex(F.sha2("payload", 256)))
     with working_space(spark):
         rows = skew_join(rows, materialize(_originals(rows, layout)), ["key"], "left")
         rows = rows.drop("key").withColumn("digest", F.sha1("payload"))
