@@ -3,8 +3,8 @@
 1. Equal texts are merged, and every shingle is counted over the distinct texts.
 2. Each text takes its prefix under each order. Most have only shingles of their own there, and
    drop out.
-3. Texts that share a shingle of the first prefix meet in a bucket, named after the least of them.
-   A text therefore travels to a few buckets and not once for every shingle.
+3. Texts that share a shingle of the first prefix meet in a bucket, named after the most common of
+   them. A text therefore travels to a few buckets and not once for every shingle.
 4. In a bucket, pairs that pass the filters of all orders are verified. A large bucket is cut into
    tiles, so that no task gets more than two tiles.
 
@@ -136,9 +136,8 @@ def _places(sets: DataFrame, rule: Similarity) -> DataFrame:
     about = ["node", "n_shingles", "commonness", "shared"]
     postings = sets.withColumn("shared", F.size("in_prefix").cast("long"))
     postings = postings.select(*about, F.explode("first_prefix").alias("shingle"))
-    buckets = postings.groupBy("shingle").agg(
-        F.min("node").alias("bucket"), F.count("*").alias("texts")
-    )
+    hub = F.max(F.struct("commonness", "node"))["node"]
+    buckets = postings.groupBy("shingle").agg(hub.alias("bucket"), F.count("*").alias("texts"))
     places = skew_join(postings, buckets.where("texts > 1"), ["shingle"])
     # As decimals, weights add up to the same sum in any order.
     weight = F.least(F.greatest(F.col("shared") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS)), F.lit(1))
@@ -146,7 +145,7 @@ def _places(sets: DataFrame, rule: Similarity) -> DataFrame:
         places.select("bucket", *about, weight.cast("decimal(7,6)").alias("weight")).distinct(),
         ["bucket"],
         tiles=F.ceil(F.sum("weight")).cast("long"),
-        hub=F.max(F.struct("commonness", "node"))["node"],
+        hub=hub,
         smallest=F.min("n_shingles"),
     )
     may_link = rule.is_reached(F.col("shared"), F.col("n_shingles") + F.col("smallest"))
