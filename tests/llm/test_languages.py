@@ -8,7 +8,8 @@ import pytest
 from tests.builders import assert_rows, bag
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
 from wellspark.llm import crf
-from wellspark.llm.languages import fit_language_tagger, keep_identified, language_of
+from wellspark.llm.languages import SAMPLE_DOCS, fit_language_tagger, keep_identified, language_of
+from wellspark.sources.scratch import materialize
 
 COLUMNS = "doc_id long, text string, lang string"
 LANGUAGES = list(SYLLABLES)
@@ -92,6 +93,20 @@ def test_sample_is_bounded_even_and_independent_of_row_order(spark):
     assert np.array_equal(first.weights, second.weights)
 
 
+def test_each_task_cuts_a_language_to_the_sample_size_before_the_shuffle(spark, monkeypatch):
+    # Spark plans no limit for a table in memory that it knows to be shorter.
+    docs = materialize(documents(spark, LABELLED[:3], COLUMNS))
+    plans, fetch = [], type(docs).toArrow
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return fetch(rows)
+
+    monkeypatch.setattr(type(docs), "toArrow", recording)
+    fit_language_tagger(docs)
+    assert f"row_number(), {SAMPLE_DOCS}, Partial" in plans[0]
+
+
 def test_without_labels_no_language_is_known(spark):
     tagger = fit_language_tagger(documents(spark, [], COLUMNS))
     found = documents(spark, [(1, "word")]).select(language_of(tagger).alias("found"))

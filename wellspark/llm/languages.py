@@ -13,6 +13,7 @@ from wellspark.llm.language_tagger import LanguageTagger, Tokens
 from wellspark.llm.rows import unwrap, wrap
 from wellspark.llm.texts import text_or_empty, text_slices
 from wellspark.operators.ranking import top_per_key
+from wellspark.session import session_options
 
 UNDETERMINED = "und"
 SAMPLE_DOCS = 2000
@@ -45,7 +46,10 @@ def fit_language_tagger(
     excerpts = rows.join(F.broadcast(lots), "lot", "left_semi").select(
         "lot", "lang", F.substr("text", start + 1, F.lit(sample_chars)).alias("text")
     )
-    sample = excerpts.distinct().toArrow().sort_by("lot")
+    # Above this threshold Spark limits only after the shuffle, with a whole language in one task.
+    limit_early = {"spark.sql.optimizer.windowGroupLimitThreshold": str(sample_docs)}
+    with session_options(labelled.sparkSession, limit_early):
+        sample = excerpts.distinct().toArrow().sort_by("lot")
     labels = sample["lang"].to_pylist()
     if len(set(labels)) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
