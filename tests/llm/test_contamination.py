@@ -12,6 +12,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 from wellspark.llm import qgrams
 from wellspark.llm.contamination import Leak, drop_contaminated, find_contamination
 from wellspark.llm.qgrams import PassageIndex
+from wellspark.sources.scratch import materialize
 
 SHORT, LONG, NAMELESS = prose("short", 15, "bb"), prose("long", 90, "cc"), prose("none", 12, "bb")
 ITEMS = [(1, SHORT), (1, SHORT), (2, SHORT.upper()), (3, LONG), (None, NAMELESS)]
@@ -85,14 +86,22 @@ def test_documents_with_an_item_are_found(spark, leak):
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
-def test_clean_rows_stay_unchanged(spark):
+@pytest.mark.parametrize("leak", [Leak(), Leak(block_chars=500)])
+def test_clean_rows_stay_unchanged(spark, leak):
     docs = documents(spark, [(909, f"x {SHORT}"), (None, LONG), *ODD_ROWS])
-    kept = drop_contaminated(docs, frame(spark, "item_id long, text string", ITEMS))
+    kept = drop_contaminated(docs, frame(spark, "item_id long, text string", ITEMS), leak)
     assert bag(kept) == bag(documents(spark, ODD_ROWS))
 
 
+def test_one_block_is_applied_without_shuffling_the_corpus(spark):
+    docs = materialize(documents(spark, [(1, SHORT), (2, "clean")]))
+    kept = drop_contaminated(docs, frame(spark, "item_id long, text string", ITEMS))
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark):
     benchmark = frame(spark, "item_id long, text string", ITEMS)
     assert find_contamination(documents(spark, []), benchmark).collect() == []
     found = find_contamination(documents(spark, [(1, SHORT)]), benchmark.limit(0))
     assert found.collect() == [(1, False, [], None)]
+    assert drop_contaminated(documents(spark, [(1, SHORT)]), benchmark.limit(0)).count() == 1

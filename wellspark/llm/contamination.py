@@ -1,7 +1,7 @@
 """Finding the documents that hold benchmark items, literally or with a few edits.
 
 Items are cut into passages, the passages are indexed in blocks of bounded size, and the corpus is
-scanned once for each block. Only matches are shuffled.
+scanned once for each block. The search itself shuffles only matches.
 """
 
 import math
@@ -9,14 +9,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.llm.qgrams import PassageIndex, normal_form
 from wellspark.llm.rows import unwrap, wrap
 from wellspark.llm.storage import working_space
-from wellspark.llm.texts import rebatched, text_key, text_or_empty
+from wellspark.llm.texts import rebatched, text_key, text_or_empty, text_slices
 from wellspark.operators.joins import skew_join
 from wellspark.sources.scratch import materialize
 
@@ -58,8 +59,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(
     own text, whatever its id. A null or empty text is clean, as is everything if there are no
     items. An item without an id contaminates but is not listed. Repeated items count once.
     """
-    rows = docs.select("doc_id", text_key().alias("key"))
-    rows = skew_join(rows, _leaking_texts(docs, benchmark, leak), ["key"], "left")
+    passages = materialize(_passages(benchmark, leak))
+    leaking = _leaking_texts(docs, passages, _blocks(passages, leak), leak)
+    rows = skew_join(docs.select("doc_id", text_key().alias("key")), leaking, ["key"], "left")
     return rows.select(
         "doc_id",
         F.col("edit_distance").isNotNull().alias("contaminated"),
@@ -69,21 +71,33 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
-    """The rows that ``find_contamination`` calls clean, unchanged."""
-    leaking = _leaking_texts(docs, benchmark, leak).select("key")
+    """The rows that ``find_contamination`` calls clean, unchanged.
+
+    If the benchmark fits one block, rows are dropped as they are scanned, with no shuffle. For a
+    larger one, the matches of all blocks are gathered first and joined to the corpus once.
+    """
+    passages = materialize(_passages(benchmark, leak))
+    blocks = _blocks(passages, leak)
+    if len(blocks) == 1:
+        return docs.where(~_holds_passage(blocks[0].toArrow(), leak))
+    leaking = _leaking_texts(docs, passages, blocks, leak).select("key")
     return unwrap(skew_join(wrap(docs, key=text_key()), leaking, ["key"], "left_anti"))
 
 
-def _leaking_texts(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
+def _blocks(passages: DataFrame, leak: Leak) -> list[DataFrame]:
+    """The distinct passages, dealt into blocks of about ``block_chars``."""
+    distinct = passages.select("passage_id", "passage").distinct()
+    count = math.ceil((distinct.agg(F.sum(F.length("passage"))).first()[0] or 0) / leak.block_chars)
+    return [distinct.where(F.pmod("passage_id", F.lit(count)) == n) for n in range(count)]
+
+
+def _leaking_texts(
+    docs: DataFrame, passages: DataFrame, blocks: list[DataFrame], leak: Leak
+) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(text_key().alias("key"), text_or_empty().alias("text"))
     with working_space(spark) as keep:
-        passages = materialize(_passages(benchmark, leak))
-        distinct = passages.select("passage_id", "passage").distinct()
-        size = distinct.agg(F.sum(F.length("passage"))).first()[0] or 0
-        blocks = math.ceil(size / leak.block_chars)
-        block = F.pmod("passage_id", F.lit(blocks))
-        found = [_scan(texts, distinct.where(block == n).toArrow(), leak) for n in range(blocks)]
+        found = [_scan(texts, block.toArrow(), leak) for block in blocks]
         found = reduce(DataFrame.union, found or [spark.createDataFrame([], _MATCHES)])
         items = skew_join(found, passages.select("passage_id", "item_id"), ["passage_id"])
         return keep(
@@ -129,3 +143,14 @@ def _scan(texts: DataFrame, block: pa.Table, leak: Leak) -> DataFrame:
     if not len(block):
         return texts.sparkSession.createDataFrame([], _MATCHES)
     return materialize(texts.mapInArrow(scan, _MATCHES))
+
+
+def _holds_passage(block: pa.Table, leak: Leak) -> Column:
+    def holds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = PassageIndex(block["passage"], leak.q, leak.error_rate)
+        for texts in batches:
+            for part in text_slices(texts, _SCAN_BYTES):
+                rows, _, _ = index.find(texts[part])
+                yield pa.array(np.isin(np.arange(part.stop - part.start), rows))
+
+    return F.arrow_udf(holds, "boolean")(text_or_empty())
