@@ -100,6 +100,27 @@ def test_segments_are_ordered_and_checked(spark, tmp_path):
     assert_rows(found, expected, "record_id", "payload", "defect")
 
 
+def test_an_origin_with_a_mass_of_segments_gives_one_row(spark, tmp_path):
+    payload = prose(3, 20).encode()
+    block = http_head() + chunked(payload, 50)
+    copied = segments("copied", block)
+    records = [
+        *copied,
+        *copied[1:] * 300,
+        *(segments("claimed", b"%060d" % number)[1] for number in range(2000)),
+        *segments("large", block + b" "),
+    ]
+    for part in range(3):
+        (tmp_path / f"{part}.warc").write_bytes(b"".join(records[part::3]))
+    expected = [
+        ("copied", payload, None),
+        ("claimed", None, "segments conflict"),
+        ("large", None, "the record is too large"),
+    ]
+    found = read_archives(find_archives(spark, str(tmp_path)), most_record_bytes=len(block))
+    assert_rows(found, expected, "record_id", "payload", "defect")
+
+
 def test_damaged_files_give_their_good_records_and_a_defect(spark, tmp_path):
     good = record_bytes({"WARC-Type": "resource"}, b"fine")
     (tmp_path / "cut.warc").write_bytes(good + good[:-6])

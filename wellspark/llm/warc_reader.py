@@ -1,9 +1,11 @@
 """Reading WARC archives, with records that were cut into segments put together again.
 
 A task streams one file at a time. Whole records pass straight through. Segments may lie in any
-files, so they alone are shuffled: grouped by the record that they continue, ordered by number and
-checked against the declared total length. The files are read once for each of the two kinds, which
-costs less than storing or shuffling all payloads would.
+files, so they alone are stored. Their numbers and sizes are summed up by the record that they
+continue, and checked against its declared total length. Only then are the bytes of a sound record
+gathered and ordered, so no task holds more than one record's length, however many segments claim
+it. The files are read once for each of the two kinds, which costs less than storing or shuffling
+all payloads would.
 """
 
 import gzip
@@ -16,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wellspark.functions.logic import first_that_applies
 from wellspark.llm.rows import unwrap, wrap
 from wellspark.llm.storage import open_stream
 from wellspark.llm.warc_format import DamagedError, http_payload, read_records, whole_number
 from wellspark.llm.warc_writer import PAGE_ID_HEADER
-from wellspark.operators.joins import skew_join
-from wellspark.operators.ranking import first_per_key
+from wellspark.operators.joins import left_join_all, skew_join
+from wellspark.operators.ranking import LARGEST_TEXT_BYTES, first_per_key
+from wellspark.sources.scratch import materialize
 
 _BATCH_BYTES = 4 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -50,7 +54,7 @@ def find_archives(spark: SparkSession, pattern: str) -> DataFrame:
     return files.select("path")
 
 
-def read_archives(files: DataFrame) -> DataFrame:
+def read_archives(files: DataFrame, most_record_bytes: int = LARGEST_TEXT_BYTES) -> DataFrame:
     """One row for each logical record in the plain or gzipped archives that ``path`` names.
 
     ``payload`` is an HTTP message's body without chunked framing, any other record's whole block,
@@ -60,6 +64,10 @@ def read_archives(files: DataFrame) -> DataFrame:
     for a record with missing or conflicting segments, a wrong total length or broken framing, and
     for one extra row that stands for the unreadable rest of a file.
 
+    Args:
+        most_record_bytes: Segments that add up to more are a defect too. The default is the most
+            that Spark can hold in one value.
+
     Returns:
         ``path``, ``record_id``, ``record_type``, ``url``, ``date``, ``content_type``,
         ``declared_digest``, ``refers_to_id``, ``page_id``, ``payload`` and ``defect``.
@@ -76,7 +84,7 @@ def read_archives(files: DataFrame) -> DataFrame:
 
         return paths.mapInArrow(read, from_arrow_schema(pa.schema(fields)))
 
-    return scan(False, _RECORD).union(_reassembled(scan(True, _SEGMENT)))
+    return scan(False, _RECORD).union(_reassembled(scan(True, _SEGMENT), most_record_bytes))
 
 
 def with_revisited(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -96,36 +104,51 @@ def with_revisited(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return unwrap(rows, revisited=F.col("revisited"))
 
 
-def _reassembled(segments: DataFrame) -> DataFrame:
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = (group.as_py() for batch in batches for group in batch["segments"])
-        return _batches((row for group in groups for row in _joined(group)), _RECORD)
+def _reassembled(segments: DataFrame, most_bytes: int) -> DataFrame:
+    """Each segmented record, as often as its first segment was stored, or once if that is lost."""
+
+    def joined(record: dict) -> dict:
+        return _decoded({**record, "payload": b"".join(record["blocks"] or ()), "blocks": None})
 
-    # Copies are counted first, so that a group is no larger than its record.
-    distinct = segments.groupBy(*[name for name in _SEGMENT if name != "path"]).agg(
-        F.min("path").alias("path"), F.count("*").alias("copies")
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        return _batches(map(joined, rows), _RECORD)
+
+    measures = {"size": F.octet_length("payload"), "hash": F.xxhash64("payload")}
+    segments = materialize(segments.withColumns(measures))
+    origins = materialize(_checked_origins(segments, most_bytes))
+    sound = skew_join(segments, origins.where(F.isnotnull("defect")), ["origin"], "left_anti")
+    in_order = F.sort_array(F.collect_set(F.struct("number", "payload")))["payload"]
+    blocks = sound.groupBy("origin").agg(in_order.alias("blocks"))
+
+    heads = segments.where(F.col("number") == 1).select("origin", "path", "page_id", *_TEXT_HEADERS)
+    records = left_join_all(origins, heads, ["origin"]).withColumns(
+        {"path": F.coalesce("path", "any_path"), "record_id": F.col("origin")}
+    )
+    records = skew_join(records, blocks, ["origin"], "left").drop("origin", "any_path")
+    return records.mapInArrow(join, from_arrow_schema(pa.schema(_RECORD)))
+
+
+def _checked_origins(segments: DataFrame, most_bytes: int) -> DataFrame:
+    """Each ``origin`` with its ``defect`` or null, found without moving a segment's bytes."""
+    places = segments.groupBy("origin", "number").agg(
+        (F.min("hash") != F.max("hash")).alias("conflicts"),
+        F.max("size").alias("size"),
+        F.min("total").alias("least_total"),
+        F.max("total").alias("most_total"),
+        F.min("path").alias("path"),
+    )
+    length, least_total, most_total = F.sum("size"), F.min("least_total"), F.max("most_total")
+    has_gap = (F.min("number") != 1) | (F.max("number") != F.count("*"))
+    defect = first_that_applies(
+        {
+            "segments conflict": F.bool_or("conflicts"),
+            "a segment is missing": has_gap | most_total.isNull(),
+            "the total length is wrong": (least_total != length) | (most_total != length),
+            "the record is too large": length > most_bytes,
+        }
     )
-    groups = distinct.groupBy("origin").agg(F.collect_list(F.struct("*")).alias("segments"))
-    return groups.select("segments").mapInArrow(join, from_arrow_schema(pa.schema(_RECORD)))
-
-
-def _joined(segments: list[dict]) -> Iterator[dict]:
-    """The record that these segments make, as often as its first segment was stored."""
-    blocks = sorted({(segment["number"], segment["payload"]) for segment in segments})
-    numbers, block = [number for number, _ in blocks], b"".join(part for _, part in blocks)
-    totals = {segment["total"] for segment in segments} - {None}
-    if len(set(numbers)) < len(numbers):
-        defect = "segments conflict"
-    elif numbers != list(range(1, len(numbers) + 1)) or not totals:
-        defect = "a segment is missing"
-    else:
-        defect = None if totals == {len(block)} else "the total length is wrong"
-
-    stand_in = {"path": min(each["path"] for each in segments), "record_id": segments[0]["origin"]}
-    for first in [each for each in segments if each["number"] == 1] or [stand_in]:
-        record = _decoded({**first, "payload": block, "defect": defect})
-        for _ in range(first.get("copies", 1)):
-            yield record
+    return places.groupBy("origin").agg(defect.alias("defect"), F.min("path").alias("any_path"))
 
 
 def _stored_records(path: str) -> Iterator[dict]:
