@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return documents with the columns that they were given. The operators
-in ``wellspark.llm`` say what becomes of nulls, ties and repeated rows; an empty table stays empty.
+input tables. All but the last return documents with the columns that they were given. Further columns
+may have any name, texts of any length are read whole, and an empty table stays empty.
 """
 
 import argparse
@@ -26,19 +26,25 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the documents that are mostly in one known language, and label them with it.
 
     The languages are learned from the documents that have a ``lang``. If none has, none is kept.
+    Null and empty texts go, tied languages go by name, and repeated rows are judged alike.
     """
     return keep_identified(docs, fit_language_tagger(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A null id counts as the greatest, and of repeated rows one stays. Null and empty texts are no
+    copies of each other.
+    """
     return drop_near_copies(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus, and drop documents that lose every word.
 
-    A shortened document gets a new ``n_chars``. The others stay exactly as they are.
+    A shortened document gets a new ``n_chars``. The others stay exactly as they are, null and empty
+    texts included. A null id counts as the latest, and repeated rows are cut alike.
     """
     rows = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     # The text travels beside the row, and need not be shuffled in it as well.
@@ -53,12 +59,19 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold an item of the folder's ``benchmark`` table.
+
+    Each row is judged by its text alone, so repeated rows fare alike. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every document its place in a training sequence."""
+    """Give every token of every document its place in a training sequence.
+
+    A null or empty text takes its end token only, and a null source conflicts with nothing.
+    Repeated rows are all packed, in different sequences. Of equally full ones the oldest is taken.
+    """
     return pack_documents(docs)
 
 
