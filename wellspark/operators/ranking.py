@@ -24,7 +24,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in column ``name``.
 
-    Spark applies the limit in each task before the shuffle too, so a hot key costs nothing.
+    Spark applies the limit in each task before the shuffle too, so a hot key costs nothing. That
+    holds for ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1,000.
     """
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= n)
