@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return documents with the columns that they were given. Further columns
-may have any name, texts of any length are read whole, and an empty table stays empty.
+input tables. All but the last return documents with the columns that they were given. Further
+columns may have any name, texts of any length are read whole, and an empty table stays empty.
 """
 
 import argparse
