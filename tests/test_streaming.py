@@ -18,6 +18,7 @@ from tests.builders import (
 )
 from wellspark.plans.production import fill_pressures
 from wellspark.schemas import GAS
+from wellspark.sources import parquet_tables
 from wellspark.streaming import runner
 from wellspark.streaming.catalog import STREAMS, compact, current_rows
 
@@ -61,6 +62,27 @@ def test_daily_production_is_corrected_by_late_readings(feed, target):
     assert_rows(days, [(2, 3, -999), (1, 8, 0)], "reading_count", GAS, "tubing_pressure")
 
 
+def monthly_readings(wells):
+    return [reading(str(well), f"2021-0{month}-05", gas=1) for well in wells for month in (1, 2, 3)]
+
+
+def test_daily_production_shuffles_a_row_once(feed, target, configure, executed_plans, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(parquet_tables, "MOST_TASK_ROWS", 100)
+    feed("daily_production", monthly_readings(range(100)), monthly_readings(range(50, 150)))
+    assert 0 < shuffled_rows(executed_plans) <= 300 + 600
+    days = target["daily_production"].read()
+    assert_rows(days, [(1, 1)] * 300 + [(2, 2)] * 150, "reading_count", GAS)
+    # Six tasks, of which two may hold the end of one month and the start of the next.
+    assert 6 <= len(days.inputFiles()) <= 8
+
+
+def test_frequent_readings_are_added_up_before_the_shuffle(feed, target, executed_plans):
+    feed("daily_production", [reading(A, "2021-01-05 09:00", gas=1)] * 2000)
+    assert 0 < shuffled_rows(executed_plans) < 10
+    assert_rows(target["daily_production"].read(), [(2000, 2000)], "reading_count", GAS)
+
+
 def test_copies_land_once_and_restatements_again(feed, target):
     first, unkeyed = reading(A, "2021-01-05", "2021-01-06", gas=1), reading(None, "2021-01-05")
     copy, restated = first | {"posted_at": at("2023-01-01")}, first | {GAS: None}

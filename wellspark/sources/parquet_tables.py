@@ -7,6 +7,7 @@ is ever deleted; ``unused_paths`` tells a retention job what it may remove.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Container, Sequence
 from dataclasses import asdict, dataclass, field
@@ -19,11 +20,17 @@ from pyspark.sql.types import StructType
 from wellspark.operators.columns import conform, no_rows
 from wellspark.operators.joins import skew_join
 from wellspark.sources.files import Folder
+from wellspark.sources.scratch import materialize
 from wellspark.sources.tables import Table
 
 _PARTITION = "table_part"
 _DIGITS = 10
 
+# A task that merges new and stored rows holds them all in memory. It gets about so many at most,
+# and fewer only to keep all cores busy.
+MOST_TASK_ROWS = 500_000
+_FEWEST_TASK_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -124,20 +131,21 @@ class ParquetTable(Table):
 
         Args:
             rows: Read more than once, so store them first if they are costly.
-            combine: Given the new and the stored rows of these keys together, returns the rows
-                to keep. It is skipped where there is nothing stored to combine with.
+            combine: Aggregates by key. It is given the new rows together with all stored rows of
+                their partitions, and returns the rows to keep. Combining some rows beforehand
+                must not change its result.
         """
         current = self._current_or_new(rows.schema)
         rows = conform(rows, StructType.fromJson(current.schema))
-        touched = _touched_folders(current, rows)
-        if touched:
+        if combine:
+            rows, count, touched = _prepare_merge(current, rows, key, combine)
+            stored = self._scan(current, touched)
+            rows = combine(_with_stored(current, rows, count, stored, key))
+        elif touched := _touched_folders(current, rows):
             stored, keys = self._scan(current, touched), rows.select(*key).distinct()
-            if combine:
-                replaced = skew_join(stored, keys, key, "left_semi", match_nulls=True)
-                rows = combine(replaced.unionByName(rows))
             rows = skew_join(stored, keys, key, "left_anti", match_nulls=True).unionByName(rows)
-        untouched = set(current.folders) - set(touched)
-        self._commit(current, sorted(untouched) + self._write(current, rows), receipt)
+        added = self._write(current, rows, clustered=bool(combine))
+        self._commit(current, sorted(set(current.folders) - set(touched)) + added, receipt)
 
     def replace_where(self, condition: Column, rows: DataFrame, within: Container[int]) -> None:
         """Put rows in the place of the stored rows that meet a condition.
@@ -213,7 +221,7 @@ class ParquetTable(Table):
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*(self.folder / folder for folder in folders))
 
-    def _write(self, version: _Version, rows: DataFrame) -> list[str]:
+    def _write(self, version: _Version, rows: DataFrame, clustered: bool = False) -> list[str]:
         folder = _data_folder(version, uuid.uuid4().hex[:8])
         parts = [_PARTITION] if version.partition else []
         if parts:
@@ -221,7 +229,7 @@ class ParquetTable(Table):
         if self.layout.order:
             order = [*parts, *self.layout.order]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif parts:
+        elif parts and not clustered:
             rows = rows.hint("rebalance", *parts)
         rows.write.partitionBy(parts).parquet(self.folder / folder)
         if not parts:
@@ -246,6 +254,43 @@ def _touched_folders(version: _Version, rows: DataFrame) -> list[str]:
     return _folders_of(version, set(rows.agg(F.collect_set(_partition_of(version))).first()[0]))
 
 
+def _prepare_merge(
+    version: _Version,
+    rows: DataFrame,
+    key: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, int, list[str]]:
+    """The rows to merge into a table, their number, and the folders that they touch.
+
+    Combining them on their own takes a further shuffle, which pays only if it halves them.
+    """
+    partition = _partition_of(version) if version.partition else F.lit(0)
+    key_count = F.approx_count_distinct(F.xxhash64(*key))
+    sizes = rows.groupBy(partition.alias(_PARTITION)).agg(F.count("*"), key_count).collect()
+    partitions = {value for value, _, _ in sizes}
+    count = sum(size for _, size, _ in sizes)
+    if 2 * sum(keys for _, _, keys in sizes) < count:
+        rows = materialize(combine(rows))
+        count = rows.count()
+    touched = _folders_of(version, partitions) if version.partition else version.folders
+    return rows, count, touched
+
+
+def _with_stored(
+    version: _Version, rows: DataFrame, count: int, stored: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """``count`` new rows and the stored ones, cut by ranges of their key into bounded tasks.
+
+    This one shuffle serves both to group by the key and to write: the columns that decide the
+    partition lead, so a task's rows fall into few files.
+    """
+    count += stored.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, math.ceil(count / MOST_TASK_ROWS), min(cores, count // _FEWEST_TASK_ROWS))
+    order = sorted(key, key=lambda name: name not in (version.partition or ""))
+    return stored.unionByName(rows).repartitionByRange(tasks, *order)
+
+
 def _folders_of(version: _Version, partitions: Container[int]) -> list[str]:
     return [folder for folder in version.folders if int(folder.rpartition("=")[2]) in partitions]
 

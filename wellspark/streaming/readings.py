@@ -30,8 +30,9 @@ def daily_production(readings: DataFrame, table: ParquetTable) -> DataStreamWrit
     def add_up(parts: DataFrame) -> DataFrame:
         return production.roll_up(parts, WELL_DAY, F.sum("reading_count").alias("reading_count"))
 
-    counted = production.at_midnight(by_well(readings)).withColumn("reading_count", F.lit(1))
-    return accumulate(counted.drop("posted_at"), table, WELL_DAY, add_up, add_up)
+    one = F.lit(1).cast("long").alias("reading_count")
+    counted = production.at_midnight(by_well(readings)).select(*WELL_DAY, one, *MEASURES)
+    return accumulate(counted, table, WELL_DAY, None, add_up)
 
 
 def field_weekly_totals(

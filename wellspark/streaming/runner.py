@@ -38,14 +38,17 @@ def accumulate(
     stream: DataFrame,
     table: ParquetTable,
     key: Sequence[str],
-    reduce: Callable[[DataFrame], DataFrame],
+    reduce: Callable[[DataFrame], DataFrame] | None,
     combine: Callable[[DataFrame], DataFrame],
 ) -> DataStreamWriter:
-    """Reduce each batch, and combine it with the stored rows of the same keys."""
+    """Reduce each batch, and combine it with the stored rows of the same keys.
+
+    A stream that has the table's columns needs no ``reduce``, which saves a shuffle and a copy.
+    """
 
     def handle(batch: DataFrame, receipt: Receipt) -> None:
         if not table.has(receipt):
-            table.upsert(materialize(reduce(batch)), key, combine, receipt)
+            table.upsert(materialize(reduce(batch)) if reduce else batch, key, combine, receipt)
 
     return each_batch(stream, handle)
 
