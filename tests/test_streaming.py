@@ -91,6 +91,22 @@ def test_copies_land_once_and_restatements_again(feed, target):
     assert target["unkeyed_readings"].read().count() == 2
 
 
+def test_landing_shuffles_a_row_once(feed, target, configure, executed_plans, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(parquet_tables, "MOST_TASK_ROWS", 100)
+    monkeypatch.setattr(parquet_tables, "PREFILTER_SLOTS", 100)
+    feed("distinct_readings", monthly_readings(range(100)), monthly_readings(range(50, 150)))
+    assert 0 < shuffled_rows(executed_plans) <= 300 + 600
+    expected = [(row["well_key"], row["date_time"]) for row in monthly_readings(range(150))]
+    assert_rows(target["distinct_readings"].read(), expected, "well_key", "date_time")
+
+
+def test_small_batch_does_not_shuffle_the_distinct_readings(feed, target, executed_plans):
+    feed("distinct_readings", monthly_readings(range(100)), monthly_readings([99, 100]))
+    assert 0 < shuffled_rows(executed_plans) < 300 + 30
+    assert target["distinct_readings"].read().count() == 303
+
+
 def test_weekly_totals_add_up_over_batches(feed, target):
     sunday, monday = "2024-01-07 23:59", "2024-01-08"
     feed(

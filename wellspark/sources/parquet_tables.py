@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellspark.operators.columns import conform, no_rows
-from wellspark.operators.joins import skew_join
+from wellspark.operators.joins import PREFILTER_SLOTS, prefilter, skew_join
 from wellspark.sources.files import Folder
 from wellspark.sources.scratch import materialize
 from wellspark.sources.tables import Table
@@ -120,6 +120,28 @@ class ParquetTable(Table):
         self._commit(current, current.folders + added, receipt)
         return self._scan(current, added)
 
+    def append_distinct(
+        self, rows: DataFrame, spread_by: Sequence[str], receipt: Receipt | None = None
+    ) -> None:
+        """Append one of each row that the table does not hold yet; null equals null.
+
+        Args:
+            rows: Read more than once, so store them first if they are costly.
+            spread_by: Columns that few rows have in common, by which tasks share out the work.
+        """
+        current = self._current_or_new(rows.schema)
+        rows = conform(rows, StructType.fromJson(current.schema), missing="null")
+        content = rows.columns
+        rows, count, touched = _prepare_merge(current, rows, content, lambda it: it.distinct())
+        stored = self._scan(current, touched)
+        # More rows would fill so many slots that the prefilter dropped little.
+        if touched and count < PREFILTER_SLOTS // 4:
+            stored = materialize(prefilter(stored, rows, spread_by))
+        rows, stored = rows.withColumn("_new", F.lit(True)), stored.withColumn("_new", F.lit(False))
+        copies = _with_stored(current, rows, count, stored, spread_by).groupBy(content)
+        new = copies.agg(F.every("_new").alias("_new")).where("_new").select(content)
+        self._commit(current, current.folders + self._write(current, new, clustered=True), receipt)
+
     def upsert(
         self,
         rows: DataFrame,

@@ -68,7 +68,8 @@ def distinct_readings(
     def handle(batch: DataFrame, receipt: Receipt) -> None:
         if not unkeyed.has(receipt):
             unkeyed.append(batch.where(~is_keyed()), receipt)
-        landed.append_missing(batch.where(is_keyed()).select(content).distinct(), content)
+        if not landed.has(receipt):
+            landed.append_distinct(batch.where(is_keyed()).select(content), WELL_DAY, receipt)
 
     return each_batch(readings, handle)
 
