@@ -1,8 +1,8 @@
 """Equi-joins that hold up under hot keys.
 
 Spark broadcasts a side whose measured size is under its threshold, and otherwise shuffles both
-sides and splits oversized partitions. Only ``prefilter`` forces a broadcast, of a fixed greatest
-size.
+sides and splits oversized partitions. Only ``prefilter`` and ``with_membership`` force a
+broadcast, of a fixed greatest size.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,9 @@ from wellspark.functions.logic import all_of, none_null
 # A prefilter has at most so many rows, of a number and a date or the like: about 100 MB in memory.
 PREFILTER_SLOTS = 1 << 21
 
+# A set of keys is broadcast as long as it takes about so many bytes in memory at most.
+KEY_SET_BYTES = 100 << 20
+
 
 def skew_join(
     left: DataFrame,
@@ -65,6 +68,22 @@ def prefilter(
     return rows.join(F.broadcast(slots), passes, "left_semi")
 
 
+def with_membership(rows: DataFrame, keys: DataFrame, column: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether the text in ``column`` is among ``keys``. Null never is.
+
+    Only the keys are held in memory. The rows stream past them unsorted, so a task needs no more
+    memory for a hot key, even where the keys are too many to broadcast.
+
+    Args:
+        keys: Each key once. They are read twice, so store them first if they are costly.
+    """
+    # A hash table holds each text twice, as its key and in its row.
+    size = keys.agg(F.sum(2 * F.octet_length(column) + 80)).first()[0] or 0
+    members = keys.select(column, F.lit(True).alias(flag))
+    members = members.hint("broadcast" if size <= KEY_SET_BYTES else "shuffle_hash")
+    return skew_join(rows, members, [column], "left").withColumn(flag, F.col(flag).isNotNull())
+
+
 def left_join_all(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join whose hot key may also be on the right.
 

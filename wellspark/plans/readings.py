@@ -9,7 +9,7 @@ from wellspark.functions.keys import well_of
 from wellspark.functions.logic import all_of, any_of, first_that_applies, none_null
 from wellspark.functions.numbers import sum_or_zero
 from wellspark.functions.times import day_of, midnight, month_of
-from wellspark.operators.joins import skew_join
+from wellspark.operators.joins import skew_join, with_membership
 from wellspark.operators.quantiles import exact_quantiles
 from wellspark.schemas import GAS, MEASURES, OIL, PRESSURES, VOLUMES
 from wellspark.sources.scratch import materialize
@@ -69,7 +69,6 @@ def with_defect(readings: DataFrame, completions: DataFrame) -> DataFrame:
     # a shuffle long after the list of completions has ceased to be.
     listed = completions.select("well_key").distinct()
     unlisted = readings.select("well_key").distinct().join(listed, "well_key", "left_anti")
-    unlisted = materialize(unlisted).withColumn("_unlisted", F.lit(True))
     reason = first_that_applies(
         {
             "no_key": F.col("well_key").isNull(),
@@ -80,7 +79,7 @@ def with_defect(readings: DataFrame, completions: DataFrame) -> DataFrame:
             "negative_pressure": any_of(F.col(name) < 0 for name in PRESSURES),
         }
     )
-    flagged = skew_join(readings, unlisted, ["well_key"], "left")
+    flagged = with_membership(readings, materialize(unlisted), "well_key", "_unlisted")
     return flagged.withColumn("reason", reason).drop("_unlisted")
 
 
